@@ -83,7 +83,7 @@ def balanced_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     cores = files.sparkSession.sparkContext.defaultParallelism
     ordinary = batch_records(files.where(size <= large_file_bytes))
     large = batch_records(files.where(size > large_file_bytes))
-    return ordinary.unionByName(large.repartition(cores, "file_id", "pos"))
+    return ordinary.unionByName(large.repartition(cores, "pos"))
 
 
 def png_records(files: DataFrame) -> DataFrame:

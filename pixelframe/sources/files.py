@@ -22,7 +22,7 @@ from pixelframe.partitioning import pack_small_files
 from pixelframe.sources.filesystem import TaskFileSystems, escape_glob, glob, make_folder
 from pixelframe.sources.tables import literal_table
 
-_ENTRIES = "location string, is_folder boolean, n_bytes bigint, modified_micros bigint"
+_ENTRIES = "location string, is_folder boolean, n_bytes bigint, modified_millis bigint"
 _FETCHED_BYTES_PER_BATCH = 16 << 20
 
 
@@ -48,7 +48,7 @@ def from_binary_scan(scan: DataFrame, root: str) -> DataFrame:
     """Give the rows of a batch or streaming ``binaryFile`` scan this module's columns."""
     return scan.select(
         _relative_path(F.col("path"), root).alias("file_path"),
-        _utc_time(F.unix_micros("modificationTime")).alias("modified_at"),
+        _utc_time(F.unix_millis("modificationTime")).alias("modified_at"),
         F.col("length").alias("n_bytes"),
         F.col("content").alias("file_data"),
     )
@@ -64,7 +64,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .mapInArrow(partial(_expand_folders, recursive=True), _ENTRIES)
         .select(
             _relative_path(F.col("location"), _common_folder(roots)).alias("file_path"),
-            _utc_time(F.col("modified_micros")).alias("modified_at"),
+            _utc_time(F.col("modified_millis")).alias("modified_at"),
             "n_bytes",
             "location",
         )
@@ -131,8 +131,8 @@ def _relative_path(location: Column, root: str) -> Column:
     return F.when(location == root, F.substring_index(location, "/", -1)).otherwise(below_root)
 
 
-def _utc_time(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+def _utc_time(millis: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def _expand_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def _expand_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Itera
             entries = []
             for location, info in _children(systems, waiting.pop()):
                 if info.is_file:
-                    entries.append((location, False, info.size, info.mtime_ns // 1000))
+                    entries.append((location, False, info.size, info.mtime_ns // 10**6))
                 elif recursive:
                     waiting.append(location)
                 else:
