@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    classify = add_command("classify", _classify, "fit a forest on batch files; report its accuracy")
+    classify = add_command("classify", _classify, "fit and test a forest on batch files")
     study = add_command("study", _study, "rank five scenarios on one split of batch files")
     ingest = add_command("ingest", _ingest, "store batch files as one table of PNGs and labels")
     for command in (classify, study, ingest):

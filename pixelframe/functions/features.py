@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from pixelframe.functions.stacks import (
     channel_planes,
@@ -21,11 +21,18 @@ from pixelframe.functions.stacks import (
     list_array,
     luma,
     model_samples,
-    stack_udf,
     vector_array,
 )
+from pixelframe.functions.udfs import ImageFunction, stack_udf
 from pixelframe.schema import MAX_SAMPLE
 
+DIGEST_SUMS = ("digest.n_features", "digest.feature_sum", "digest.weighted_sum")
+
+_FIGURES = ("feature_sum", "weighted_sum", "min_feature", "max_feature")
+_DIGEST = StructType(
+    [StructField("n_features", IntegerType()), *(StructField(n, DoubleType()) for n in _FIGURES)]
+)
+
 
 @stack_udf(ArrayType(IntegerType()))
 def flat_samples(stack: np.ndarray) -> pa.Array:
@@ -57,6 +64,33 @@ def channel_means(stack: np.ndarray) -> pa.Array:
     return list_array(channel_planes(stack).mean(axis=2) / MAX_SAMPLE)
 
 
+def with_digest(function: ImageFunction) -> ImageFunction:
+    """Extend one of the functions above to a struct of ``features`` and their ``digest``.
+
+    The digest has the figures of ``feature_digest`` and the range. Stored beside the features, it
+    lets a table be reported on without reading thousands of doubles per row back.
+    """
+    kernel = function.kernel
+    fields = [StructField("features", function.return_type), StructField("digest", _DIGEST)]
+
+    @stack_udf(StructType(fields))
+    def described(stack: np.ndarray) -> pa.Array:
+        features = kernel(stack)
+        lists = features.field("values") if pa.types.is_struct(features.type) else features
+        values = lists.flatten().to_numpy().reshape(len(stack), -1)
+        figures = [
+            np.full(len(values), values.shape[1]),
+            values.sum(axis=1),
+            np.einsum("ij,j->i", values, np.arange(1.0, values.shape[1] + 1)),
+            values.min(axis=1),
+            values.max(axis=1),
+        ]
+        digest = pa.StructArray.from_arrays(figures, _DIGEST.names)
+        return pa.StructArray.from_arrays([features, digest], ["features", "digest"])
+
+    return described
+
+
 def extract_vector(
     image: Column | str, function: Callable[[np.ndarray], Sequence[float]]
 ) -> Column:

@@ -7,7 +7,7 @@ calls run in one Python stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from pixelframe.functions import png
-from pixelframe.functions.stacks import image_array, luma, slices, stack_udf
+from pixelframe.functions.stacks import Slice, image_array, luma
+from pixelframe.functions.udfs import slice_udf, stack_udf
 from pixelframe.schema import IMAGE, SIDE
 
 _INSPECTED = StructType([StructField("status", StringType()), StructField("image", IMAGE)])
@@ -47,25 +48,20 @@ def to_image(stack: np.ndarray) -> pa.Array:
     return image_array(stack)
 
 
-@F.arrow_udf(_INSPECTED)
-def inspect_png(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@slice_udf(_INSPECTED)
+def inspect_png(files: Slice) -> pa.Array:
     """Decode PNG bytes to ``image``, with a ``status``: ok, missing, unsupported or corrupt."""
-    for files in batches:
-        for part in slices(files):
-            status = pa.array([part.faults.get(row, png.OK) for row in range(part.length)])
-            image = part.apply(image_array, to_arrow_type(IMAGE))
-            yield pa.StructArray.from_arrays([status, image], _INSPECTED.names)
+    status = pa.array([files.faults.get(row, png.OK) for row in range(files.length)])
+    image = files.apply(image_array, to_arrow_type(IMAGE))
+    return pa.StructArray.from_arrays([status, image], _INSPECTED.names)
 
 
-@F.arrow_udf(IMAGE)
-def decode_png(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@slice_udf(IMAGE)
+def decode_png(files: Slice) -> pa.Array:
     """Decode PNG bytes, failing the job on a file that is neither null nor readable."""
-    for files in batches:
-        for part in slices(files):
-            faults = set(part.faults.values()) - {png.MISSING}
-            if faults:
-                raise ValueError(f"{min(faults)} PNG; use to_image to get null for such files")
-            yield part.apply(image_array, to_arrow_type(IMAGE))
+    if faults := set(files.faults.values()) - {png.MISSING}:
+        raise ValueError(f"{min(faults)} PNG; use to_image to get null for such files")
+    return files.apply(image_array, to_arrow_type(IMAGE))
 
 
 @stack_udf(BinaryType())
@@ -108,6 +104,11 @@ def map_image(image: Column | str, function: Callable[[np.ndarray], np.ndarray])
     return mapped(image)
 
 
+def pixel_position(pixel_no: Column) -> list[Column]:
+    """The row ``y`` and column ``x`` of a pixel that is numbered row by row."""
+    return [(pixel_no / SIDE).cast("int").alias("y"), (pixel_no % SIDE).cast("int").alias("x")]
+
+
 def image_digest(image: Column) -> list[Column]:
     """The size of a decoded image and the MD5 of its samples, which no encoder setting affects."""
     sizes = [image[name].alias(name) for name in ("height", "width", "channels")]

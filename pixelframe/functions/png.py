@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Iterator, Mapping
 
 import numpy as np
 
@@ -15,12 +16,14 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _HEADER = ">IIBBBBB"
 _COLOUR_TYPE_OF_CHANNELS = {1: 0, 3: 2}
 _CHANNELS_OF_COLOUR_TYPE = {0: 1, 2: 3}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 _MAX_DEFLATE_RATIO = 1032
 
 # A decoded image has to fit into one Spark row.
 _MAX_IMAGE_BYTES = 1 << 30
 
+Shape = tuple[int, int, int]
+
 
 class UnreadablePng(ValueError):
     """A file that cannot be decoded. Its message is the status: missing, unsupported or corrupt."""
@@ -38,7 +41,7 @@ def encode(stack: np.ndarray) -> list[bytes]:
     return [head + _chunk(b"IDAT", zlib.compress(image, 1)) + tail for image in scanlines]
 
 
-def inflate(data: bytes | None) -> tuple[tuple[int, int, int], bytes]:
+def inflate(data: bytes | None) -> tuple[Shape, bytes]:
     """Check one file and return its (height, width, channels) and its still filtered rows."""
     if data is None:
         raise UnreadablePng(MISSING)
@@ -68,49 +71,72 @@ def inflate(data: bytes | None) -> tuple[tuple[int, int, int], bytes]:
     return (height, width, channels), scanlines
 
 
-def unfilter(shape: tuple[int, int, int], inflated: list[bytes]) -> np.ndarray:
-    """Undo the row filters of same-shaped images and return them as an N x H x W x C stack.
+def unfilter(inflated: Mapping[Shape, Collection[bytes]]) -> dict[Shape, np.ndarray]:
+    """Undo the row filters of inflated images, giving an N x H x W x C stack per shape."""
+    stacks, similar_sizes = {}, defaultdict(list)
+    for shape, images in inflated.items():
+        scanlines = np.frombuffer(b"".join(images), np.uint8).reshape(len(images), shape[0], -1)
+        filters, residuals = scanlines[:, :, 0], scanlines[:, :, 1:].reshape(-1, *shape)
+        if (filters == _UP).all():
+            stacks[shape] = _undo_up(residuals)
+        else:
+            similar_sizes[_size_class(*shape[:2])].append((filters, residuals))
+    for filtered in similar_sizes.values():
+        stacks.update((stack.shape[1:], stack) for stack in _undo_any(filtered))
+    return stacks
+
+
+def _undo_up(residuals: np.ndarray) -> np.ndarray:
+    stack = residuals.copy()
+    for y in range(1, stack.shape[1]):
+        stack[:, y] += stack[:, y - 1]
+    return stack
+
+
+def _size_class(height: int, width: int) -> Hashable:
+    """Sizes that can share a canvas without wasting most of it."""
+    short, long = sorted((max(height, 32), max(width, 32)))
+    return (long - 1).bit_length() if long <= 2 * short else (height, width)
+
+
+def _undo_any(filtered: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Undo any mix of filters, with every channel of every image as one lane of a canvas.
 
-    A pixel depends on its left, upper and upper-left neighbours, so the pixels of one
-    anti-diagonal are independent. Each step restores one anti-diagonal of all images at once.
+    A sample depends on its left, upper and upper-left neighbours, so the samples of an
+    anti-diagonal are independent. Each step restores one anti-diagonal in all lanes.
     """
-    height, width, channels = shape
-    count = len(inflated)
-    scanlines = np.frombuffer(b"".join(inflated), np.uint8).reshape(count, height, -1)
-    residuals = scanlines[:, :, 1:].reshape(count, height, width, channels)
-    filters = np.ascontiguousarray(scanlines[:, :, 0].T)[:, None, :]
-    if (filters == _UP).all():
-        stack = residuals.copy()
-        for y in range(1, height):
-            stack[:, y] += stack[:, y - 1]
-        return stack
-
-    padded = np.zeros((height + 1, width + 1, channels, count), np.int16)
-    padded[1:, 1:] = residuals.transpose(1, 2, 3, 0)
-    cells = padded.reshape(-1, channels, count)
+    counts, heights, widths, channels = np.array([residuals.shape for _, residuals in filtered]).T
+    height, width, ends = int(heights.max()), int(widths.max()), np.cumsum(counts * channels)
+    canvas = np.zeros((height + 1, width + 1, ends[-1]), np.uint8)
+    kinds = np.zeros((height, ends[-1]), np.uint8)
+    stacks = []
+    for (filters, residuals), end in zip(filtered, ends):
+        n, h, w, c = residuals.shape
+        lanes = slice(end - n * c, end)
+        kinds[:h, lanes] = np.tile(filters.T, c)
+        stacks.append(np.moveaxis(canvas[1 : h + 1, 1 : w + 1, lanes].reshape(h, w, c, n), -1, 0))
+        stacks[-1][...] = residuals
+
+    uses = np.stack([kinds == kind for kind in (_SUB, _UP, _AVERAGE, _PAETH)]).view(np.uint8)
+    cells = canvas.reshape(-1, ends[-1])
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(diagonal, height - 1)
         first, last = ((y + 1) * width + diagonal + 2 for y in (top, bottom))
         here, left, up, corner = (
             cells[first - back : last - back + 1 : width] for back in (0, 1, width + 1, width + 2)
         )
-        here += _predict(filters[top : bottom + 1], left, up, corner)
-        here &= 0xFF
-    return padded[1:, 1:].astype(np.uint8).transpose(3, 0, 1, 2)
+        average = (left & up) + ((left ^ up) >> 1)
+        for used, predicted in zip(uses, (left, up, average, _paeth(left, up, corner))):
+            here += used[top : bottom + 1] * predicted
+    return stacks
 
 
-def _predict(kind: np.ndarray, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
-    across, down = up - corner, left - corner
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """The neighbour nearest to ``left + up - corner``; ties go to left, then to up."""
+    across, down = (np.subtract(side, corner, dtype=np.int16) for side in (up, left))
     off_left, off_up, off_corner = np.abs(across), np.abs(down), np.abs(across + down)
-    takes_left = (off_left <= off_up) & (off_left <= off_corner)
-    takes_up = ~takes_left & (off_up <= off_corner)
-    paeth = corner + takes_left * down + takes_up * across
-    return (
-        (kind == _SUB) * left
-        + (kind == _UP) * up
-        + (kind == _AVERAGE) * ((left + up) >> 1)
-        + (kind == _PAETH) * paeth
-    )
+    nearest = corner + (off_up <= off_corner).view(np.uint8) * (up - corner)
+    return nearest + (off_left <= np.minimum(off_up, off_corner)).view(np.uint8) * (left - nearest)
 
 
 def _chunk(name: bytes, body: bytes) -> bytes:

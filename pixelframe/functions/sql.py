@@ -23,4 +23,4 @@ SQL_FUNCTIONS = {
 def register_sql_functions(spark: SparkSession) -> None:
     """Register the functions in the session under their Python names."""
     for name, function in SQL_FUNCTIONS.items():
-        spark.udf.register(name, function)
+        spark.udf.register(name, function.udf())

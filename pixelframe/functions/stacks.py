@@ -15,10 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
 
 from pixelframe.functions import png
 from pixelframe.schema import CHANNELS, GRAY, IMAGE, NUM_FEATURES, SIDE
@@ -27,7 +23,7 @@ from pixelframe.schema import CHANNELS, GRAY, IMAGE, NUM_FEATURES, SIDE
 LUMA_WEIGHTS = (19595, 38470, 7471)
 
 # Decoding and widening multiply a batch's size, so batches are worked off in slices this large.
-SLICE_SAMPLES = 1 << 21
+SLICE_SAMPLES = 1 << 22
 
 
 class Slice(NamedTuple):
@@ -69,36 +65,6 @@ def slices(images: pa.Array) -> Iterator[Slice]:
     return _raw_slices(images) if pa.types.is_struct(images.type) else _png_slices(images)
 
 
-def stack_udf(return_type: DataType) -> Callable[[Callable], Callable]:
-    """Decorate a kernel from a stack to an Arrow array, making it a function of an image column."""
-    result_type = to_arrow_type(return_type)
-
-    def decorate(kernel: Callable[[np.ndarray], pa.Array]) -> Callable:
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for images in batches:
-                for part in slices(images):
-                    yield part.apply(kernel, result_type)
-
-        run.__name__, run.__doc__ = kernel.__name__, kernel.__doc__
-        function = F.arrow_udf(run, return_type)
-        function.kernel = kernel
-        return function
-
-    return decorate
-
-
-def together(image: Column | str, /, **functions: Callable) -> Column:
-    """A struct of several ``stack_udf`` functions of one image, which is read only once."""
-    kernels = {name: function.kernel for name, function in functions.items()}
-    fields = [StructField(name, function.returnType) for name, function in functions.items()]
-
-    @stack_udf(StructType(fields))
-    def derived(stack: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([run(stack) for run in kernels.values()], list(kernels))
-
-    return derived(image)
-
-
 def luma(stack: np.ndarray) -> np.ndarray:
     """Reduce a stack to one gray channel, rounded to 8 bits. Gray stacks pass through."""
     if stack.shape[3] == 1:
@@ -203,9 +169,7 @@ def _png_slices(files: pa.Array) -> Iterator[Slice]:
             by_shape[shape][row - start] = scanlines
             held += len(scanlines)
         if held >= SLICE_SAMPLES or row + 1 == len(files):
-            groups = [
-                (np.array(list(found)), png.unfilter(shape, list(found.values())))
-                for shape, found in by_shape.items()
-            ]
+            stacks = png.unfilter({shape: found.values() for shape, found in by_shape.items()})
+            groups = [(np.array(list(found)), stacks[shape]) for shape, found in by_shape.items()]
             yield Slice(start, row + 1 - start, groups, faults)
             start, held, by_shape, faults = row + 1, 0, defaultdict(dict), {}

@@ -48,7 +48,7 @@ def rank_by_accuracy(scores: DataFrame, name: str, baseline: str = BASELINE) ->
 
 
 def scenario_accuracy(predictions: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """The known scenarios that have a prediction to judge, with their accuracy."""
+    """The known scenarios that have a right or wrong prediction, with their accuracy."""
     return accuracy(predictions.where(is_judged()), ["scenario_id"]).join(scenarios, "scenario_id")
 
 

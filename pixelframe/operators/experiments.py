@@ -1,4 +1,4 @@
-"""Ways to train on some examples and judge the model on the others.
+"""Ways to train on some examples and test the model on the others.
 
 Each function widens and caches its examples once, however many models it fits. Only counts and
 fitted models come back from the cluster.
@@ -110,11 +110,12 @@ def cross_validate(
     spark = examples.sparkSession
     dealt = assign_folds(examples, key, n_folds, seed)
     columns = [*dealt.drop("image").columns, "prediction"]
-    labels = dict(dealt.groupBy("fold").agg(F.collect_set("label")).collect())
+    census = dealt.groupBy("fold").agg(F.collect_set("label"), F.count("*")).collect()
+    labels, n_images = {fold: found for fold, found, _ in census}, sum(row[2] for row in census)
     if len(labels) < 2:
         predictions = without_predictions(dealt).select(*columns)
     else:
-        with training_set(dealt, key, dealt.count(), [feature_kind]) as data:
+        with training_set(dealt, key, n_images, [feature_kind]) as data:
             rows = data.with_features(feature_kind)
 
             def predict_fold(fold: int) -> DataFrame:
@@ -124,12 +125,12 @@ def cross_validate(
 
             folds = map_concurrently(spark, predict_fold, sorted(labels), data.concurrency())
             predictions = materialize(union_all(folds), "folds")
-    per_fold = accuracy(predictions, ["fold"]).select("fold", F.col("accuracy").alias("fold_accuracy"))
+    per_fold = accuracy(predictions, ["fold"]).withColumnRenamed("accuracy", "fold_accuracy")
     return predictions.join(F.broadcast(per_fold), "fold").select(*columns, "fold_accuracy")
 
 
 def without_predictions(rows: DataFrame) -> DataFrame:
-    """Rows with a null ``prediction`` and ``confidence``, for when there was nothing to learn from."""
+    """Rows with a null ``prediction`` and ``confidence``, for when there is no model."""
     return rows.withColumns(dict.fromkeys(("prediction", "confidence"), F.lit(None).cast("double")))
 
 
@@ -155,7 +156,8 @@ def _fit_and_count(
     scored, counts = data.rows, []
     for number, (trial, classifier) in enumerate(zip(trials.values(), classifiers)):
         output = f"prediction_{number}"
-        scored = classifier.predict(scored.withColumn("features", F.col(trial.feature_kind)), output)
-        right = F.col(output) == F.col("label")
-        counts.append(F.struct(F.count_if(right & _is_test()), F.count_if(right & _learns_from(trial))))
+        featured = scored.withColumn("features", F.col(trial.feature_kind))
+        scored, right = classifier.predict(featured, output), F.col(output) == F.col("label")
+        sides = (_is_test(), _learns_from(trial))
+        counts.append(F.struct(*(F.count_if(right & side) for side in sides)))
     return dict(zip(trials, scored.agg(*counts).first()))

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pixelframe.functions.images import pixel_position
 from pixelframe.functions.scores import best_class, is_class, is_correct, probability_of
 from pixelframe.functions.stacks import list_array, slices
 from pixelframe.functions.trees import WHOLE, Cut, Forest, forests_from_nodes
 from pixelframe.operators.image_tables import union_all
-from pixelframe.operators.profiles import pixel_position
 from pixelframe.operators.sampling import sample_classes
 from pixelframe.schema import CHANNELS, NUM_CLASSES, RGB, SEED, SIDE
 from pixelframe.sources.workspace import materialize

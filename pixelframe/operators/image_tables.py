@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.functions import png
-from pixelframe.functions.features import gray_vector
+from pixelframe.functions.features import gray_vector, with_digest
 from pixelframe.functions.images import (
     evaluated_once,
     gray_png,
@@ -20,8 +20,8 @@ from pixelframe.functions.images import (
     to_image,
 )
 from pixelframe.functions.scores import is_class
-from pixelframe.functions.stacks import together
-from pixelframe.sources.batch_files import IMAGES, QUARANTINE
+from pixelframe.functions.udfs import ImageFunction, together
+from pixelframe.schema import IMAGES, QUARANTINE
 
 
 def as_labelled_images(
@@ -47,6 +47,12 @@ def append_gray_features(table: DataFrame, image: Column | str = "image_data") -
     return table.withColumn("derived", derived).select(*table.columns, "derived.*")
 
 
+def feature_table(table: DataFrame, image: Column | str, function: ImageFunction) -> DataFrame:
+    """``image_id``, ``label``, the ``features`` that a function gives, and their ``digest``."""
+    described = table.withColumn("described", with_digest(function)(image))
+    return described.select("image_id", "label", "described.*")
+
+
 def keep_decodable(table: DataFrame, source: Column | str) -> DataFrame:
     """Decode a column to ``image`` and leave out the rows where that fails."""
     decoded = table.withColumn("image", evaluated_once(to_image(source)))

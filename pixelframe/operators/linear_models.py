@@ -100,8 +100,8 @@ def fit_softmax_regression(
     )
     with training_set(examples, key, n_images) as data:
         fitted = fit_classifier(estimator, data.with_features(), classes).model
-    model = LinearModel(classes, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
-    return model, fitted.summary.totalIterations
+    intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+    return LinearModel(classes, intercepts, weights), fitted.summary.totalIterations
 
 
 def class_losses(examples: DataFrame, model: LinearModel) -> DataFrame:

@@ -152,7 +152,10 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         predictions.where(is_class("label") & has_probabilities())
         .select(*by, "label", F.posexplode("probability").alias("class", "score"))
         .groupBy(*curve, "score")
-        .agg(F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative"))
+        .agg(
+            F.count_if(is_positive).alias("n_positive"),
+            F.count_if(~is_positive).alias("n_negative"),
+        )
         .withColumn("wins", F.col("n_positive") / 2 * F.col("n_negative"))
     )
     ranged = scores.repartitionByRange(*curve, "score").withColumn("range", F.spark_partition_id())
@@ -173,13 +176,15 @@ def worst_mistakes(predictions: DataFrame, by: Sequence[str], keep: int = 20) ->
     Spark applies the rank limit in every task before the shuffle.
     """
     order = Window.partitionBy(*by).orderBy(F.desc("confidence"), "prediction_id")
-    details = ["prediction_id", "image_id", "label", "prediction", "confidence"]
+    figures = ["confidence", "label_probability"]
+    details = ["prediction_id", "image_id", "label", "prediction", *figures]
     return (
         _with_confidence(predictions)
         .where(~is_correct())
-        .select(*by, *details, probability_of("label").alias("label_probability"))
+        .withColumn("label_probability", probability_of("label"))
+        .select(*by, *details)
         .distinct()
-        .select(*by, F.row_number().over(order).alias("mistake_rank"), *details, "label_probability")
+        .select(*by, F.row_number().over(order).alias("mistake_rank"), *details)
         .where(F.col("mistake_rank") <= keep)
     )
 

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from pixelframe.functions.images import pixel_position
 from pixelframe.functions.scores import is_class
-from pixelframe.functions.stacks import channel_planes, luma, model_batches, stack_udf
-from pixelframe.partitioning import few_tasks_per_core
-from pixelframe.schema import GRAY, MAX_SAMPLE, NUM_CLASSES, NUM_FEATURES, SIDE
-from pixelframe.sources.png_folders import class_lookup
+from pixelframe.functions.stacks import channel_planes, luma, model_batches
+from pixelframe.functions.udfs import stack_udf
+from pixelframe.partitioning import pack_for_partials
+from pixelframe.schema import GRAY, MAX_SAMPLE, NUM_CLASSES, NUM_FEATURES
+from pixelframe.sources.tables import class_lookup
 
 _COLOUR_CHANNELS = ("red", "green", "blue")
 _CHANNEL_SUMS = StructType(
@@ -113,7 +115,7 @@ def pixel_quantiles(images: DataFrame, quantiles: Mapping[str, float]) -> DataFr
         for name, quantile in quantiles.items()
     }
     return (
-        few_tasks_per_core(images.select("image"))
+        pack_for_partials(images.select("image"))
         .mapInArrow(_partial_histograms, "feature_no int, level int, n bigint")
         .groupBy("feature_no", "level")
         .agg(F.sum("n").alias("n"))
@@ -124,11 +126,6 @@ def pixel_quantiles(images: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     )
 
 
-def pixel_position(pixel_no: Column) -> list[Column]:
-    """The row ``y`` and column ``x`` of a pixel that is numbered row by row."""
-    return [(pixel_no / SIDE).cast("int").alias("y"), (pixel_no % SIDE).cast("int").alias("x")]
-
-
 def _mean_and_spread(count: str) -> list[Column]:
     # In whole numbers the difference is exact: equal samples give 0 and not a rounding error.
     n, total, squares = (F.col(name).cast(_WIDE_INTEGER) for name in (count, "total", "squares"))

@@ -26,13 +26,16 @@ def sample_classes(
     runs out, and only that band is sorted. The rows themselves are filtered where they lie. Both
     broadcast tables have one row per class.
     """
+    if not isinstance(share, Fraction) or not 0 < share <= 1:
+        raise ValueError("the share must be a Fraction above 0 and at most 1")
     draw = uniform_draw(key, seed, "sample")
     drawn = rows.where(is_class("label")).withColumn("ticket", F.struct(draw.alias("draw"), *key))
     band = F.floor(F.col("ticket.draw") * _BANDS).alias("band")
     tickets = materialize(drawn.select("label", band, "ticket"), "tickets")
 
     by_class = Window.partitionBy("label")
-    quota = F.expr(f"(class_size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    taken, out_of = share.as_integer_ratio()
+    quota = F.expr(f"(class_size * {taken} + {out_of - 1}) div {out_of}")
     earlier = F.sum("count").over(by_class.orderBy("band")) - F.col("count")
     last_bands = (
         tickets.groupBy("label", "band")

@@ -25,8 +25,9 @@ ALL_CLASSES = tuple(range(NUM_CLASSES))
 
 # Every task of a tree fit ships a full set of histograms, so partitions should be large.
 _FEATURE_BYTES_PER_PARTITION = 256 << 20
-_SMALL_SET_ROWS_PER_PARTITION = 1500
+_SMALL_SET_ROWS_PER_PARTITION = 2500
 _SMALL_SET_PARTITIONS = 8
+_CACHED_VECTOR_BYTES_PER_CORE = 128 << 20
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
@@ -76,11 +77,19 @@ class TrainingSet(NamedTuple):
 def training_set(
     examples: DataFrame, key: Sequence[str], n_rows: int, feature_kinds: Sequence[str] = (GRAY,)
 ) -> Iterator[TrainingSet]:
-    """Lay examples out by key, widen their images to vectors, and cache them while in use."""
-    n_partitions = training_partitions(n_rows, sum(NUM_FEATURES[kind] for kind in feature_kinds))
-    vectors = [required_features(kind).alias(kind) for kind in feature_kinds]
-    with cached(lay_out(examples, key, n_partitions).select("*", *vectors).drop("image")) as rows:
-        yield TrainingSet(rows, n_partitions)
+    """Lay examples out by key, widen their images to vectors, and cache them while in use.
+
+    Vectors are eight times the size of images. Where they would not stay in memory, the images are
+    cached instead and widened again in each pass.
+    """
+    n_features = sum(NUM_FEATURES[kind] for kind in feature_kinds)
+    n_partitions = training_partitions(n_rows, n_features)
+    images = lay_out(examples, key, n_partitions)
+    vectors = images.withColumns({kind: required_features(kind) for kind in feature_kinds})
+    vectors = vectors.drop("image")
+    room = examples.sparkSession.sparkContext.defaultParallelism * _CACHED_VECTOR_BYTES_PER_CORE
+    with cached(vectors if n_rows * n_features * 8 <= room else images):
+        yield TrainingSet(vectors, n_partitions)
 
 
 def training_partitions(n_rows: int, n_features: int) -> int:
@@ -90,7 +99,7 @@ def training_partitions(n_rows: int, n_features: int) -> int:
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], n_partitions: int) -> DataFrame:
-    """Fix each row's partition and place. MLlib's random draws depend on both, not on the seed alone."""
+    """Fix each row's partition and place. MLlib's seeded draws depend on both."""
     return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
 
 

@@ -98,7 +98,7 @@ def grow_until_plateau(
         with training_set(sided, key, sizes.total()) as data:
             rows, grown, previous = data.with_features(), [], None
             for step in range(1, max_steps + 1):
-                # MLlib adds the partition number to the seed, so seeds that are close would repeat draws.
+                # MLlib adds the partition number to the seed, so close seeds would repeat draws.
                 estimator = random_forest(trees_per_step, max_depth, seed + ((step - 1) << 32))
                 grown.append(fit_classifier(estimator, rows.where(side == TRAIN)).model)
                 current = _joint_accuracy(grown, rows.where(side == TEST))

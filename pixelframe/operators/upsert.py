@@ -24,9 +24,9 @@ def newest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 class UpsertTable:
     """A stored table with one row per key, into which newer rows are merged.
 
-    A merge writes only what changes: inserted rows, and updated rows together with the version
-    each one retires. It costs in proportion to the update, not to the table. After ``max_commits``
-    merges the table is rewritten without its retired rows. Key and order columns hold no nulls.
+    A merge reads only the table's key and order columns, and writes only what changes: inserted
+    rows, and updated rows together with the version each one retires. After ``max_commits`` merges
+    the table is rewritten without its retired rows. Key and order columns hold no nulls.
     """
 
     def __init__(

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Spark does not cut files into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 _SMALL_FILE_BYTES_PER_TASK = 16 << 20
-_TASKS_PER_CORE = 8
+_BYTES_PER_PARTIAL = 1 << 30
 
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 250_000
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def spread(table: DataFrame) -> DataFrame:
     Larger tables are returned as they are and are not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = estimated_bytes(table) < cores * _MIN_SPLIT_BYTES / 2
+    too_few_splits = input_bytes(table) < cores * _MIN_SPLIT_BYTES / 2
     return table.repartition(cores) if too_few_splits else table
 
 
@@ -33,13 +33,12 @@ def pack_small_files(scan: DataFrame) -> DataFrame:
 
     Spark charges every file 4 MB, which would start a task for each 32 files of a few kilobytes.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, math.ceil(estimated_bytes(scan) / _SMALL_FILE_BYTES_PER_TASK)))
+    return _merge_splits(scan, _SMALL_FILE_BYTES_PER_TASK)
 
 
-def few_tasks_per_core(table: DataFrame) -> DataFrame:
+def pack_for_partials(table: DataFrame) -> DataFrame:
     """Merge splits, without a shuffle, ahead of a step that emits a sizeable partial per task."""
-    return table.coalesce(_TASKS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
+    return _merge_splits(table, _BYTES_PER_PARTIAL)
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -56,6 +55,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Catalyst's size estimate, which for a scan is the size of its files. Runs no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, from Spark's own listing. Runs no job."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def _merge_splits(table: DataFrame, bytes_per_task: int) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(input_bytes(table) / bytes_per_task))
+    # A source of unknown size reports the largest size there is.
+    return table.coalesce(tasks) if tasks < 2**31 else table

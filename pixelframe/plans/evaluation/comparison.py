@@ -44,7 +44,9 @@ def upsert_latest_predictions(
         "scenario_id", "image_id", "prediction_id", "label", "prediction", "scored_at"
     )
     folder = run_folder(spark, "latest_predictions", output)
-    table = UpsertTable(spark, folder, log.schema, comparison.SCORED_IMAGE, comparison.SCORING_ORDER)
+    table = UpsertTable(
+        spark, folder, log.schema, key=comparison.SCORED_IMAGE, order=comparison.SCORING_ORDER
+    )
     for wave in in_waves(log, "prediction_id", n_waves):
         table.merge(wave)
     return table.read().withColumn("prediction", F.nanvl("prediction", F.lit(None)))

@@ -12,8 +12,7 @@ from pixelframe.functions.scores import report_line
 from pixelframe.operators import metrics
 from pixelframe.operators.bootstrap import accuracy_interval
 from pixelframe.operators.comparison import collection_accuracy, newest_predictions
-from pixelframe.sources.png_folders import class_lookup
-from pixelframe.sources.tables import read_table
+from pixelframe.sources.tables import class_lookup, read_table
 from pixelframe.sources.workspace import run_folder, store
 
 CONFIDENCE_QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
@@ -65,7 +64,7 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scenario's class probabilities, by log loss, Brier score and top-3 and top-5 accuracy."""
+    """Log loss, Brier score and top-3 and top-5 accuracy of each scenario's probabilities."""
     return metrics.probability_scores(_log(spark, data_dir), _SCENARIO)
 
 

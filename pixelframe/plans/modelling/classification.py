@@ -61,7 +61,7 @@ def study_batches(
     output: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit several scenarios on one split of batch files, and store them ranked against ``baseline``."""
+    """Fit scenarios on one split of batch files, and store them ranked against ``baseline``."""
     folder = run_folder(files.sparkSession, "study", output)
     _, scores = _try_on_batches(files, scenarios or standard_scenarios(seed), folder, seed)
     named = scores.select(
@@ -89,7 +89,9 @@ def classify_gray_batches(
     return classify_batch_folders(spark, paths, GRAY, output, batch_files.file_id_from_name())
 
 
-def classify_rgb_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify_rgb_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How well ten trees classify the delivered images from their 3,072 colour samples."""
     paths = [delivery_folder(spark, data_dir)]
     return classify_batch_folders(spark, paths, RGB, output, batch_files.file_id_from_name())
@@ -101,7 +103,7 @@ def scenario_study(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def fit_image_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a model from PNG bytes to classes, save it, and score every upload with the loaded copy."""
+    """Fit a model from PNG bytes to classes, save it, load it and score every upload with it."""
     uploads = spread(read_table(spark, data_dir, "png_images"))
     sided = assign_sides(uploads.select("image_id", "label", "image_data"), ["image_id"])
     train = sided.where((F.col("side") == TRAIN) & is_class("label")).dropDuplicates(["image_id"])

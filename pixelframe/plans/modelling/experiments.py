@@ -69,7 +69,8 @@ def sweep_forest_params(
 
 def cross_validate_forest(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Predict every picture with a forest that never saw it, so no single split decides."""
-    return cross_validate(_gray_examples(spark, data_dir), _KEY, estimators.random_forest(), n_folds)
+    examples = _gray_examples(spark, data_dir)
+    return cross_validate(examples, _KEY, estimators.random_forest(), n_folds)
 
 
 def learning_curve(
@@ -148,7 +149,7 @@ def boosted_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduced_feature_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit and save a forest on 32 principal components of the colour samples; classify both sides."""
+    """Classify both sides with a forest on 32 principal components of colour, and save it."""
     sided = assign_sides(_pictures(spark, data_dir), _KEY)
     train = sided.where(F.col("side") == TRAIN)
     try:

@@ -8,10 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import (
+    DIGEST_SUMS,
     array_sum,
     dense_values,
     dense_vector,
@@ -24,7 +25,7 @@ from pixelframe.functions.features import (
     weighted_sum,
 )
 from pixelframe.functions.images import planar_image
-from pixelframe.operators.image_tables import append_gray_features
+from pixelframe.operators.image_tables import append_gray_features, feature_table
 from pixelframe.operators.split import DEFAULT_SHARES, assign_sides
 from pixelframe.partitioning import spread
 from pixelframe.schema import MAX_SAMPLE, SEED
@@ -50,15 +51,10 @@ def flatten_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw images, of any size, as flat arrays scaled to the range 0 to 1."""
-    raw = spread(read_table(spark, data_dir, "planar_images"))
-    arrays = raw.select("image_id", "label", normalized_samples(planar_image()).alias("features"))
-    return store(arrays, run_folder(spark, "normalized", output)).select(
-        "image_id",
-        "label",
-        *feature_digest(F.col("features")),
-        F.array_min("features").alias("min_feature"),
-        F.array_max("features").alias("max_feature"),
-    )
+    raw = read_table(spark, data_dir, "planar_images")
+    arrays = feature_table(spread(raw), planar_image(), normalized_samples)
+    stored = store(arrays, run_folder(spark, "normalized", output))
+    return stored.select("image_id", "label", "digest.*")
 
 
 def assemble_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,13 +76,13 @@ def assemble_vectors(spark: SparkSession, data_dir: str, output: str | None = No
 def rgb_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each upload's samples as a normalised vector: 3,072 features for a colour picture."""
     folder = run_folder(spark, "rgb_features", output)
-    return _store_vectors(spark, data_dir, feature_vector("image_data"), folder)
+    return _store_vectors(spark, data_dir, feature_vector, folder)
 
 
 def gray_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each upload's gray values as a normalised vector: 1,024 features at 32 x 32."""
     folder = run_folder(spark, "gray_features", output)
-    return _store_vectors(spark, data_dir, gray_vector("image_data"), folder)
+    return _store_vectors(spark, data_dir, gray_vector, folder)
 
 
 def append_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +104,9 @@ def extract_features(
     """Apply the caller's image-to-vector function to the readable uploads; one row per element."""
     return (
         spread(read_table(spark, data_dir, "png_images"))
-        .withColumn("features", extract_vector("image_data", function))
+        .withColumn("values", dense_values(extract_vector("image_data", function)))
         .select(
-            "image_id",
-            "label",
-            F.posexplode_outer(dense_values(F.col("features"))).alias("feature_no", "feature_value"),
+            "image_id", "label", F.posexplode_outer("values").alias("feature_no", "feature_value")
         )
         .where(F.col("feature_no").isNotNull())
     )
@@ -131,7 +125,7 @@ def train_test_split(
     return stored.select("image_id", "label", "side")
 
 
-def _store_vectors(spark: SparkSession, data_dir: str, vector: Column, folder: str) -> DataFrame:
+def _store_vectors(spark: SparkSession, data_dir: str, vector: Callable, folder: str) -> DataFrame:
     uploads = spread(read_table(spark, data_dir, "png_images"))
-    stored = store(uploads.select("image_id", "label", vector.alias("features")), folder)
-    return stored.select("image_id", "label", *feature_digest(dense_values(F.col("features"))))
+    stored = store(feature_table(uploads, "image_data", vector), folder)
+    return stored.select("image_id", "label", *DIGEST_SUMS)

@@ -20,7 +20,7 @@ from pixelframe.functions.images import (
     to_image,
 )
 from pixelframe.functions.sql import register_sql_functions
-from pixelframe.functions.stacks import together
+from pixelframe.functions.udfs import together
 from pixelframe.operators.image_tables import triage_uploads
 from pixelframe.partitioning import spread
 from pixelframe.sources.png_folders import read_png_folders, write_png_folders
@@ -109,7 +109,7 @@ def sql_image_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_and_read_png_folders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the uploads as files in one folder per class, then load that tree as a labelled table."""
+    """Write the uploads as files in a folder per class, and load that tree as a table."""
     class_names = read_table(spark, data_dir, "class_names")
     folder = run_folder(spark, "png_folders", output)
     write_png_folders(read_table(spark, data_dir, "png_images"), class_names, folder)

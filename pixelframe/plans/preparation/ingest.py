@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.functions.features import dense_values, feature_digest, gray_vector
+from pixelframe.functions.features import DIGEST_SUMS, gray_vector, with_digest
 from pixelframe.functions.images import (
     decoded_md5,
     encode_png,
@@ -16,9 +16,8 @@ from pixelframe.functions.images import (
     image_digest,
     planar_image,
     sample_sum,
-    to_image,
 )
-from pixelframe.functions.stacks import together
+from pixelframe.functions.udfs import together
 from pixelframe.operators.batch_store import BatchStore, CurrentImages
 from pixelframe.operators.image_tables import as_labelled_images, keep_decodable, union_all
 from pixelframe.operators.split import in_waves
@@ -54,7 +53,7 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def scan_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report for every delivered file what it holds or why it is rejected, without storing images."""
+    """Report for every delivered file what it holds or why it is rejected."""
     paths = [delivery_folder(spark, data_dir)]
     files = batch_files.read_batch_files(spark, paths, file_id_from_name())
     delivered_as = read_table(spark, data_dir, "batch_files").select("file_id", "file_path")
@@ -84,7 +83,8 @@ def ingest_image_table(spark: SparkSession, data_dir: str, output: str | None =
 def project_labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered images as just ``image_data`` and ``label``, computed lazily and not stored."""
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_data")
-    return as_labelled_images(images_of(batch_files.png_records(files)), "image_data", "label")
+    images = images_of(batch_files.png_records(spread(files)))
+    return as_labelled_images(images, "image_data", "label")
 
 
 def build_gray_feature_table(
@@ -95,17 +95,22 @@ def build_gray_feature_table(
     All three derived columns come from the raw samples, so no PNG is decoded on the way.
     """
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_path", "file_data")
-    derived = together("image", image_data=encode_png, grayscale_data=gray_png, features=gray_vector)
-    records = batch_files.balanced_records(spread(files)).withColumn("derived", derived)
-    records = records.select("*", "derived.*").drop("image", "derived")
+    derived = together(
+        "image", image_data=encode_png, grayscale_data=gray_png, gray=with_digest(gray_vector)
+    )
+    records = (
+        batch_files.balanced_records(spread(files))
+        .withColumn("derived", derived)
+        .select("*", "derived.image_data", "derived.grayscale_data", "derived.gray.*")
+        .drop("image", "derived")
+    )
     stored = images_of(store_records(records, run_folder(spark, "gray_feature_table", output)))
-    digests = feature_digest(dense_values(F.col("features")))
     gray_md5 = decoded_md5("grayscale_data").alias("gray_md5")
-    return stored.select("file_id", "pos", "label", gray_md5, *digests)
+    return stored.select("file_id", "pos", "label", gray_md5, *DIGEST_SUMS)
 
 
 def union_image_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pool batch files, raw rows and uploads into one table of decoded images, duplicates and all."""
+    """Pool batch files, raw rows and uploads into one decoded table, keeping duplicates."""
 
     def decoded(table: DataFrame, origin: str, key: str, pos: Column, image: Column) -> DataFrame:
         identity = [F.lit(origin).alias("origin"), F.col(key).alias("source_id"), pos.alias("pos")]

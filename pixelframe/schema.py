@@ -15,6 +15,9 @@ NUM_FEATURES = {kind: SIDE * SIDE * channels for kind, channels in CHANNELS.item
 
 TRAIN, TEST = "train", "test"
 
+IMAGES, ACCEPTED, QUARANTINE = "images", "accepted", "quarantine"
+"""Values of ``part``, the partition column by which one write stores good rows and bad ones."""
+
 IMAGE = StructType(
     [
         StructField("height", IntegerType()),

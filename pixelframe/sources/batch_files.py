@@ -19,14 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelframe.functions.images import encode_png
-from pixelframe.schema import NUM_CLASSES, SIDE
+from pixelframe.partitioning import input_bytes
+from pixelframe.schema import ACCEPTED, IMAGES, NUM_CLASSES, QUARANTINE, SIDE
 from pixelframe.sources.files import read_files, write_files
 from pixelframe.sources.pickles import OK, UnsoundBatch, load_batch
 from pixelframe.sources.workspace import store
 
-IMAGES, ACCEPTED, QUARANTINE = "images", "accepted", "quarantine"
-
-OUTCOME = "struct<status:string, fault:string, n_images:bigint, n_labelled:bigint, sample_sum:bigint>"
+OUTCOME = (
+    "struct<status:string, fault:string, n_images:bigint, n_labelled:bigint, sample_sum:bigint>"
+)
 BATCH_SHAPE = (SIDE, SIDE, 3)
 """Height, width and channels of the images in a batch file, unless the caller says otherwise."""
 
@@ -34,6 +35,7 @@ LARGE_FILE_BYTES = 32 << 20
 
 _PARSED = f"pos int, label bigint, planes binary, outcome {OUTCOME}"
 _RECORDS_PER_BATCH = 1024
+_BYTES_PER_FOLDER = 1 << 30
 
 
 def read_batch_files(
@@ -52,9 +54,12 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, subfolder: Column | No
     """Write each row of a table of deliveries as the file ``<file_id>.batch``; return how many.
 
     The delivered path cannot be the name: it is untrusted, and it repeats when a file is resent.
+    A large table is dealt into numbered subfolders, so that no folder outgrows a listing.
     """
     name = F.concat("file_id", F.lit(".batch"))
-    path = name if subfolder is None else F.concat_ws("/", subfolder, name)
+    n_shards = math.ceil(input_bytes(deliveries) / _BYTES_PER_FOLDER)
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(n_shards)) if n_shards > 1 else None
+    path = F.concat_ws("/", *(level for level in (subfolder, shard, name) if level is not None))
     return write_files(deliveries.withColumn("file_path", path), folder)
 
 
@@ -80,10 +85,9 @@ def balanced_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     out to all cores, while those of ordinary files stay where they are and are never shuffled.
     """
     size = F.col("n_bytes") if "n_bytes" in files.columns else F.zeroifnull(F.length("file_data"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
     ordinary = batch_records(files.where(size <= large_file_bytes))
     large = batch_records(files.where(size > large_file_bytes))
-    return ordinary.unionByName(large.repartition(cores, "pos"))
+    return ordinary.unionByName(large.hint("rebalance"))
 
 
 def png_records(files: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from pixelframe.partitioning import pack_small_files
 from pixelframe.sources.filesystem import TaskFileSystems, escape_glob, glob, make_folder
@@ -73,15 +72,18 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def fetch_files(listing: DataFrame) -> DataFrame:
     """Replace ``location`` by ``file_data``, so that only the files left in a listing are read."""
-    return listing.withColumn("file_data", _read_location("location")).drop("location")
+    content = F.arrow_udf(_read_location, "binary")("location")
+    return listing.withColumn("file_data", content).drop("location")
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``file_data`` to its ``file_path`` below a folder; return the row count.
+    """Write each row's ``file_data`` to its ``file_path`` in a new folder; return the row count.
 
     Executors write the files. Each one gets its name only when it is whole, so a lost or
     repeated task leaves no partial file in sight.
     """
+    if glob(files.sparkSession, escape_glob(folder)):
+        raise FileExistsError(folder)
     root = make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +168,6 @@ def _children(systems: TaskFileSystems, location: str) -> list[tuple[str, arrow_
     ]
 
 
-@F.arrow_udf(BinaryType())
 def _read_location(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     systems = TaskFileSystems()
     for locations in batches:

@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.images import to_image
-from pixelframe.functions.scores import is_class
 from pixelframe.sources.files import read_files, write_files
 from pixelframe.sources.filesystem import escape_glob
+from pixelframe.sources.tables import class_lookup
 
 NO_CLASS = "no_class"
 
 
-def class_lookup(class_names: DataFrame) -> DataFrame:
-    """One name per class. That makes ten rows at most, so joins broadcast it."""
-    named = class_names.where(is_class("label"))
-    return F.broadcast(named.groupBy("label").agg(F.min("class_name").alias("class_name")))
-
-
 def write_png_folders(uploads: DataFrame, class_names: DataFrame, folder: str) -> int:
     """Write each distinct upload that has any bytes, unchanged; return the number of files."""
     class_folder = F.coalesce("class_name", F.lit(NO_CLASS))

@@ -29,7 +29,7 @@ _NAIVE_BAYES = "label bigint, feature_no int, n_images bigint, prior double, wei
 
 
 class DailyAccuracy(StreamJob):
-    """Each scenario's accuracy per UTC day. A row counts once, on its own day, however late it is."""
+    """Each scenario's accuracy per UTC day. A row counts once, however late it comes."""
 
     def writer(self) -> DataStreamWriter:
         day = F.to_date("scored_at").alias("scored_day")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pixelframe.functions.features import gray_vector
+from pixelframe.functions.features import gray_vector, with_digest
 from pixelframe.operators import forests
 from pixelframe.operators.image_tables import triage_uploads
+from pixelframe.schema import IMAGES, QUARANTINE
 from pixelframe.sources import batch_files
 from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.files import empty_files
@@ -27,15 +29,18 @@ class AppendJob(StreamJob):
         """The stream of rows to store."""
 
     def writer(self) -> DataStreamWriter:
-        rows = self.rows()
-        writer = rows.writeStream.format("parquet").option("path", self.table_path)
-        return writer.partitionBy("part") if "part" in rows.columns else writer
+        writer = self._stream.writeStream.format("parquet").option("path", self.table_path)
+        return writer.partitionBy("part") if "part" in self._stream.columns else writer
 
     def read(self) -> DataFrame:
         return self._stored()
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.rows()
+
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.rows().schema).parquet(self.table_path)
+        return self.spark.read.schema(self._stream.schema).parquet(self.table_path)
 
 
 class BatchFileIngest(AppendJob):
@@ -71,20 +76,21 @@ class BatchFileIngest(AppendJob):
 
 
 class GrayFeatureIngest(AppendJob):
-    """Stores each arriving upload's gray feature vector once, and quarantines unreadable uploads."""
+    """Stores each arriving upload's gray features once, and quarantines unreadable uploads."""
 
     def rows(self) -> DataFrame:
         uploads = watch_rows(self.spark, self.inbox, "png_images")
         new = first_arrivals(uploads.select("image_id", "label", "image_data"), "image_id")
-        return triage_uploads(new).withColumn("features", gray_vector("image")).drop("image")
+        described = triage_uploads(new).withColumn("gray", with_digest(gray_vector)("image"))
+        return described.select("*", "gray.*").drop("image", "gray")
 
     def read(self) -> DataFrame:
-        readable = self._stored().where(F.col("part") == batch_files.IMAGES)
-        return readable.select("image_id", "label", "features")
+        readable = self._stored().where(F.col("part") == IMAGES)
+        return readable.select("image_id", "label", "features", "digest")
 
     def quarantine(self) -> DataFrame:
         """The unreadable uploads, with their bytes and ``status``."""
-        unreadable = self._stored().where(F.col("part") == batch_files.QUARANTINE)
+        unreadable = self._stored().where(F.col("part") == QUARANTINE)
         return unreadable.select("image_id", "label", "image_data", "status")
 
 
@@ -96,10 +102,9 @@ class UploadScoring(AppendJob):
     ) -> None:
         super().__init__(spark, inbox, output)
         self.nodes = nodes.where(F.col("model_name") == model_name)
-        if not 0 < (n_nodes := self.nodes.count()) <= forests.MAX_BROADCAST_NODES:
-            raise ValueError(
-                f"{model_name!r} has {n_nodes} nodes; a stream takes 1 to {forests.MAX_BROADCAST_NODES}"
-            )
+        n_nodes, most = self.nodes.count(), forests.MAX_BROADCAST_NODES
+        if not 0 < n_nodes <= most:
+            raise ValueError(f"{model_name!r} has {n_nodes} nodes; a stream takes 1 to {most}")
 
     def rows(self) -> DataFrame:
         uploads = watch_rows(self.spark, self.inbox, "png_images")

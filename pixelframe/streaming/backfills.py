@@ -11,9 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.functions.features import dense_values, feature_digest
+from pixelframe.functions.features import DIGEST_SUMS
 from pixelframe.functions.images import decoded_md5
-from pixelframe.partitioning import estimated_bytes
+from pixelframe.partitioning import input_bytes
 from pixelframe.schema import SEED
 from pixelframe.sources.batch_files import file_id_from_name, unpack_deliveries
 from pixelframe.sources.filesystem import escape_glob, glob, make_folder, move
@@ -41,11 +41,13 @@ def stream_ingest_batches(
     return job.read().select("file_id", "pos", "label", decoded_md5())
 
 
-def stream_gray_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_gray_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the uploads into a table that holds each readable image's gray features once."""
     job = GrayFeatureIngest(spark, *_folders(spark, "feature_stream", output))
     stored = backfill(job, read_table(spark, data_dir, "png_images"))
-    return stored.select("image_id", "label", *feature_digest(dense_values(F.col("features"))))
+    return stored.select("image_id", "label", *DIGEST_SUMS)
 
 
 def stream_score_images(
@@ -77,7 +79,7 @@ def backfill(job: StreamJob, rows: DataFrame) -> DataFrame:
     """Feed all rows to a job that watches for Parquet files, and return its table."""
     pieces = f"{job.output}/pieces"
     rows.withColumn("piece", _piece_no()).write.partitionBy("piece").parquet(pieces)
-    needed = math.ceil(estimated_bytes(rows) / _INPUT_BYTES_PER_STATE_PARTITION)
+    needed = math.ceil(input_bytes(rows) / _INPUT_BYTES_PER_STATE_PARTITION)
     _feed(job, pieces, max(job.spark.sparkContext.defaultParallelism, needed))
     return job.read()
 
@@ -87,9 +89,9 @@ def _feed(job: StreamJob, pieces: str, state_partitions: int | None = None) -> N
     waiting = sorted(glob(job.spark, f"{escape_glob(pieces)}/piece=*"))
     for piece in waiting:
         move(job.spark, piece, f"{inbox}/backfill-{piece.rpartition('=')[2]}")
-        job.start(state_partitions=state_partitions).awaitTermination()
+        job.catch_up(state_partitions)
     if not waiting:
-        job.start(state_partitions=state_partitions).awaitTermination()
+        job.catch_up(state_partitions)
 
 
 def _piece_no() -> Column:

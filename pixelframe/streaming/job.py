@@ -16,6 +16,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -49,6 +50,18 @@ class StreamJob(ABC):
         with _session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
+    def catch_up(self, state_partitions: int | None = None) -> StreamingQuery:
+        """Work off what is in the inbox, and return the query once it has stopped."""
+        # Spark looks each new file up again, by default with a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _session_settings(self.spark, {_LISTING_TASKS: cores}):
+            query = self.start(state_partitions=state_partitions)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+        return query
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

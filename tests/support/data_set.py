@@ -53,7 +53,8 @@ class DataSet:
 
     @cached_property
     def examples(self):
-        return [r for r in self.raw if plain.shape(r.picture) == (32, 32, 3) and r.label in range(10)]
+        labelled = [row for row in self.raw if row.label in range(10)]
+        return [row for row in labelled if plain.shape(row.picture) == (32, 32, 3)]
 
     @cached_property
     def gray_examples(self):

@@ -202,7 +202,7 @@ def uploads(rng):
     ]
     files += [(file, 5) for file, _ in unreadable_pngs(rng)]
     rows = [
-        (5 * n - 10, COLLECTIONS[n % 9], None if n % 8 == 0 else START - dt.timedelta(days=n), *file)
+        (5 * n - 10, COLLECTIONS[n % 9], START - dt.timedelta(days=n) if n % 8 else None, *file)
         for n, file in enumerate(files)
     ]
     rows += [(HIGHEST, "unlabelled", START, b"?", 77)]

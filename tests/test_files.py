@@ -71,15 +71,16 @@ def test_data_cannot_name_a_file_outside_the_output_folder(spark, tmp_path, outp
     assert not (tmp_path / "outside").exists()
 
 
-def test_a_large_file_is_dealt_out_and_a_small_one_stays_put(spark):
+def test_a_large_file_is_encoded_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
     rng = np.random.default_rng(0)
-    rows = [("large", made_up.batch_file(rng, [1] * 200)), ("small", made_up.batch_file(rng, [2] * 9))]
-    records = batch_files.balanced_records(literal_table(spark, rows, FILES), large_file_bytes=10**5)
-    placed = batch_files.images_of(records).select("file_path", F.spark_partition_id().alias("task"))
-    sizes = placed.groupBy("file_path", "task").count().collect()
-    assert [row["count"] for row in sizes if row.file_path == "small"] == [9]
-    large = [row["count"] for row in sizes if row.file_path == "large"]
-    assert sum(large) == 200
+    for name, n_images in [("large", 11_000), ("small", 9)]:
+        (tmp_path / name).write_bytes(made_up.batch_file(rng, [1] * n_images))
+    records = batch_files.png_records(batch_files.read_batch_files(spark, [str(tmp_path)]))
+    placed = batch_files.images_of(records).withColumn("task", F.spark_partition_id())
+    sizes = placed.groupBy("file_path", "task").agg(F.count("image_data").alias("n")).collect()
+    assert [row.n for row in sizes if row.file_path == "small"] == [9]
+    large = [row.n for row in sizes if row.file_path == "large"]
+    assert sum(large) == 11_000
     assert len(large) >= min(4, spark.sparkContext.defaultParallelism)
 
 
@@ -102,6 +103,8 @@ def test_an_existing_table_is_never_overwritten(spark, output):
     store(spark.range(3), output)
     with pytest.raises(AnalysisException, match="already exists"):
         store(spark.range(1), output)
+    with pytest.raises(FileExistsError):
+        write_files(literal_table(spark, [("_SUCCESS", b"x")], FILES), output)
     assert spark.read.parquet(output).count() == 3
 
 

@@ -19,7 +19,8 @@ from tests.support.compare import assert_rows, grouped
 
 
 def judged_rows(data):
-    return [r for r in data.table("predictions") if r.label in range(10) and r.prediction in range(10)]
+    rows = data.table("predictions")
+    return [row for row in rows if row.label in range(10) and row.prediction in range(10)]
 
 
 def test_ungrouped_metrics_agree_with_mllib(spark, awkward):
@@ -66,7 +67,7 @@ def test_without_a_baseline_there_are_no_gains_and_no_pairs(spark, awkward):
 
 
 def test_bootstrap_accuracy_interval(spark, data):
-    result = {row.scenario_id: row for row in bootstrap_accuracy_interval(spark, data.path).collect()}
+    result = {r.scenario_id: r for r in bootstrap_accuracy_interval(spark, data.path).collect()}
     scenarios = grouped(judged_rows(data), lambda row: row.scenario_id)
     assert result.keys() == scenarios.keys()
     for scenario, rows in scenarios.items():

@@ -1,5 +1,7 @@
 """The PNG helper and the Arrow slices around it, without Spark."""
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,12 +16,17 @@ SHAPES = st.tuples(st.integers(1, 3), st.integers(1, 6), st.integers(1, 6), st.s
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(arrays(np.uint8, SHAPES), st.lists(st.integers(0, 4), min_size=3, max_size=8))
-def test_any_mix_of_row_filters_is_undone(stack, filters):
-    files = [plain.write_png(picture, filters[n:]) for n, picture in enumerate(stack)]
-    shapes, inflated = zip(*map(png.inflate, files))
-    assert set(shapes) == {stack.shape[1:]}
-    np.testing.assert_array_equal(png.unfilter(shapes[0], inflated), stack)
+@given(
+    st.lists(arrays(np.uint8, SHAPES), max_size=3, unique_by=lambda stack: stack.shape[1:]),
+    st.lists(st.integers(0, 4), min_size=3, max_size=8),
+)
+def test_any_mix_of_shapes_and_row_filters_is_undone(originals, filters):
+    inflated = defaultdict(list)
+    for stack in originals:
+        for number, picture in enumerate(stack):
+            shape, scanlines = png.inflate(plain.write_png(picture, filters[number:]))
+            inflated[shape].append(scanlines)
+    np.testing.assert_equal(png.unfilter(inflated), {stack.shape[1:]: stack for stack in originals})
 
 
 @settings(max_examples=100, deadline=None, database=None)
@@ -46,7 +53,8 @@ def test_slices_stay_small_and_keep_every_row_in_place(monkeypatch):
     pictures = [shape and made_up.picture(rng, shape=shape) for shape in shapes]
     files = pa.array([None if p is None else plain.write_png(p, (4, 1)) for p in pictures])
     image_type = stacks.image_array(pictures[0][None]).type
-    decoded = pa.array([None if p is None else (*p.shape, p.tobytes()) for p in pictures], image_type)
+    rows = [None if p is None else (*p.shape, p.tobytes()) for p in pictures]
+    decoded = pa.array(rows, image_type)
 
     for column in (files[1:], decoded[1:]):
         parts = list(stacks.slices(column))

@@ -15,7 +15,7 @@ from tests.support.compare import plan_of
 @pytest.fixture
 def large_plan(spark, awkward, monkeypatch):
     """The plan of a job for tables of a terabyte, which Spark would not broadcast unasked."""
-    monkeypatch.setattr(partitioning, "estimated_bytes", lambda table: 1 << 40)
+    monkeypatch.setattr(partitioning, "input_bytes", lambda table: 1 << 40)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")

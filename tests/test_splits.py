@@ -53,7 +53,8 @@ def test_a_sample_is_the_lowest_draws_of_each_class(spark, share):
     label = F.when(F.col("id") < 1, 7).when(F.col("id") < 31, 3).otherwise(0)
     rows = spark.range(300_032).withColumn("label", label)
     quotas = {0: math.ceil(300_001 * share), 3: math.ceil(30 * share), 7: 1}
-    place = F.row_number().over(Window.partitionBy("label").orderBy(uniform_draw(["id"], 42, "sample")))
+    draw = uniform_draw(["id"], 42, "sample")
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     quota = F.lit([quotas.get(label, 0) for label in range(10)])[F.col("label")]
     lowest = rows.withColumn("place", place).where(F.col("place") <= quota)
 

@@ -59,7 +59,8 @@ def test_a_restart_redoes_the_lost_commit_and_opens_no_finished_file(spark, tmp_
     for number in range(6):
         (inbox / str(number)).write_bytes(made_up.batch_file(rng, [number]))
     settings = {"paths": [str(inbox)], "file_id": F.col("file_path").cast("long")}
-    assert BatchStore(spark, output).load_folders(**settings, files_per_commit=2, max_commits=2) == 2
+    first_run = BatchStore(spark, output)
+    assert first_run.load_folders(**settings, files_per_commit=2, max_commits=2) == 2
 
     # As if the run had died just before its second commit was marked finished.
     next(Path(output).glob("commit=00000002-*/_SUCCESS")).unlink()

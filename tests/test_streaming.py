@@ -1,4 +1,4 @@
-"""The streaming jobs: their final tables, and what a stop or a repeated micro-batch does to them."""
+"""The streaming jobs: their final tables, also after a stop or a repeated micro-batch."""
 
 import datetime as dt
 import os
@@ -29,9 +29,7 @@ def deliver(job, table, rows):
 
 
 def run(job):
-    query = job.start(state_partitions=2)
-    query.awaitTermination()
-    return query
+    return job.catch_up(state_partitions=2)
 
 
 def lose_last_commit(job):
@@ -46,8 +44,9 @@ def lose_last_commit(job):
 def test_stream_ingest_batches(spark, data, output):
     expected = [(r.file_id, r.pos, r.label, plain.md5(r.picture)) for r in data.batch_images]
     assert_rows(backfills.stream_ingest_batches(spark, data.path, output), expected)
-    held = BatchFileIngest(spark, f"{output}/inbox", output).quarantine().select("file_id", "status")
-    assert_rows(held, [(f.file_id, f.status) for f in data.files if f.status != "ok"])
+    held = BatchFileIngest(spark, f"{output}/inbox", output).quarantine()
+    rejected = [(file.file_id, file.status) for file in data.files if file.status != "ok"]
+    assert_rows(held.select("file_id", "status"), rejected)
 
 
 def test_stream_gray_features(spark, data, output):
@@ -75,7 +74,8 @@ def test_stream_naive_bayes_update(spark, data):
     n_images, expected = sum(map(len, classes.values())), []
     for label, rows in classes.items():
         sums = sum(plain.model_features(r.picture, "gray") for r in rows)
-        prior, weights = (len(rows) + 1) / (n_images + len(classes)), (sums + 1) / (sums.sum() + 1024)
+        prior = (len(rows) + 1) / (n_images + len(classes))
+        weights = (sums + 1) / (sums.sum() + 1024)
         expected += [(label, n, len(rows), prior, weight) for n, weight in enumerate(weights)]
     assert_rows(backfills.stream_naive_bayes_update(spark, data.path), expected)
 

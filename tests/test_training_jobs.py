@@ -1,4 +1,4 @@
-"""The jobs that fit models: held-out accuracy, consistent counts, and data with nothing to learn."""
+"""The jobs that fit models: held-out accuracy, consistent counts, and too little data."""
 
 import math
 
@@ -32,7 +32,8 @@ def share_right(rows):
 
 def assert_equal_pictures_agree(result, sources):
     predicted = {row.image_id: row.prediction for row in result}
-    copies = [rows for rows in grouped(sources, lambda r: plain.md5(r.picture)).values() if rows[1:]]
+    by_picture = grouped(sources, lambda row: plain.md5(row.picture))
+    copies = [rows for digest, rows in by_picture.items() if digest and len(rows) > 1]
     assert copies
     assert all(len({predicted[row.image_id] for row in rows}) == 1 for rows in copies)
 
@@ -62,7 +63,8 @@ def test_classify_batches(spark, learnable, job):
 def test_the_report_does_not_depend_on_the_order_of_deliveries(spark, awkward, tmp_path):
     rows = [row.values() for row in reversed(awkward.table("batch_files"))]
     reordered = made_up.write_tables(tmp_path, {"batch_files": rows})
-    first, second = (classification.classify_gray_batches(spark, d) for d in (awkward.path, reordered))
+    first = classification.classify_gray_batches(spark, awkward.path)
+    second = classification.classify_gray_batches(spark, reordered)
     assert first.collect() == second.collect()
     assert first.first().n_rejected_files == sum(file.status != "ok" for file in awkward.files)
 
@@ -285,4 +287,5 @@ def test_copies_of_one_picture_of_one_class(spark, tmp_path, job):
     result = job(spark, made_up.write_tables(tmp_path, {"planar_images": rows})).collect()
     perfect = {"prediction": 7.0, "accuracy": 1.0, "log_loss": 0.0}
     assert result
-    assert all(row[name] == value for row in result for name, value in perfect.items() if name in row)
+    for row in result:
+        assert all(row[name] == value for name, value in perfect.items() if name in row)
