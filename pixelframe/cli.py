@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelframe.catalog import table_jobs
@@ -13,6 +15,7 @@ from pixelframe.plans.modelling.classification import classify_batch_folders, st
 from pixelframe.plans.preparation.ingest import ingest_batch_folders
 from pixelframe.schema import CHANNELS, GRAY, SEED
 from pixelframe.sources.batch_files import read_batch_files
+from pixelframe.sources.filesystem import require_new
 from pixelframe.sources.workspace import run_folder, store
 
 
@@ -23,12 +26,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in table_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"pixelframe {options.command}").getOrCreate()
-    folder = run_folder(spark, options.command, options.output)
-    options.handler(spark, options, folder).show(truncate=40)
+    spark = _session(f"pixelframe {options.command}")
+    try:
+        folder = run_folder(spark, options.command, options.output)
+        require_new(spark, folder)
+        options.handler(spark, options, folder).show(truncate=40)
+    except (AnalysisException, IllegalArgumentException, OSError, ValueError) as mistake:
+        raise SystemExit(f"pixelframe: {mistake}") from None
     print(f"Written to {folder}")
 
 
+def _session(name: str) -> SparkSession:
+    builder = SparkSession.builder.appName(name)
+    # Unless spark-submit has sized the JVM, it would get 1 GB: too little for a few batch files.
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config("spark.driver.memory", "4g")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def _classify(spark: SparkSession, options: argparse.Namespace, folder: str) -> DataFrame:
     return classify_batch_folders(
         spark,

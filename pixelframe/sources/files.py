@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.partitioning import pack_small_files
-from pixelframe.sources.filesystem import TaskFileSystems, escape_glob, glob, make_folder
+from pixelframe.sources.filesystem import (
+    TaskFileSystems,
+    escape_glob,
+    glob,
+    make_folder,
+    require_new,
+)
 from pixelframe.sources.tables import literal_table
 
 _ENTRIES = "location string, is_folder boolean, n_bytes bigint, modified_millis bigint"
@@ -82,8 +88,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     Executors write the files. Each one gets its name only when it is whole, so a lost or
     repeated task leaves no partial file in sight.
     """
-    if glob(files.sparkSession, escape_glob(folder)):
-        raise FileExistsError(folder)
+    require_new(files.sparkSession, folder)
     root = make_folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +120,7 @@ def _resolve_roots(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     for path in paths:
         matches = glob(spark, path)
         if not matches:
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"no file or folder matches {path}")
         roots.update(matches)
     return sorted(root for root in roots if roots.isdisjoint(_ancestors(root)))
 

@@ -27,6 +27,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail if something is there already."""
+    if glob(spark, escape_glob(path)):
+        raise FileExistsError(f"{path} exists already; name a new folder")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -48,3 +48,10 @@ def test_list_describes_every_job(capsys):
 def test_no_paths_is_an_error():
     with pytest.raises(SystemExit):
         main(["classify"])
+
+
+def test_mistaken_paths_get_one_line(spark, batch_folder):
+    with pytest.raises(SystemExit, match="^pixelframe: no file or folder matches"):
+        main(["classify", f"{batch_folder}/nowhere"])
+    with pytest.raises(SystemExit, match="exists already; name a new folder$"):
+        main(["ingest", batch_folder, "--output", batch_folder])
