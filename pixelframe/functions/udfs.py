@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -30,7 +30,9 @@ class ImageFunction:
     def udf(self) -> Callable[[Column | str], Column]:
         """A new UDF. One that has been used stays tied to its session, so none is kept."""
         kernel, takes_stacks = self.kernel, self.takes_stacks
-        result_type = to_arrow_type(self.return_type)
+        # Arrow cannot cast null vectors, so results get the exact type before nulls are filled in.
+        large = SparkSession.active().conf.get("spark.sql.execution.arrow.useLargeVarTypes")
+        result_type = to_arrow_type(self.return_type, prefers_large_types=large.lower() == "true")
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for images in batches:

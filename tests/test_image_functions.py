@@ -106,7 +106,14 @@ def test_extracted_vectors_may_differ_in_length(spark):
     ]
 
 
-def test_appending_features_keeps_rows_and_columns(spark):
+@pytest.fixture(params=["false", "true"], ids=["32-bit offsets", "64-bit offsets"])
+def either_arrow_layout(spark, request):
+    spark.conf.set("spark.sql.execution.arrow.useLargeVarTypes", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.useLargeVarTypes")
+
+
+def test_appending_features_keeps_rows_and_columns(spark, either_arrow_layout):
     file = plain.write_png(np.array(INTERLEAVED, np.uint8).reshape(2, 3, 3))
     table = files_table(spark, file, None).withColumn("note", F.lit("kept"))
     readable, missing = append_gray_features(table).collect()
