@@ -69,7 +69,7 @@ def luma(stack: np.ndarray) -> np.ndarray:
     """Reduce a stack to one gray channel, rounded to 8 bits. Gray stacks pass through."""
     if stack.shape[3] == 1:
         return stack
-    total = sum(stack[..., c] * np.uint32(weight) for c, weight in enumerate(LUMA_WEIGHTS))
+    total = sum(stack[..., c].astype(np.uint32) * weight for c, weight in enumerate(LUMA_WEIGHTS))
     return ((total + (1 << 15)) >> 16).astype(np.uint8)[..., None]
 
 

@@ -17,7 +17,7 @@ from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.files import fetch_files, list_files
 from pixelframe.sources.workspace import materialize
 
-_FILE_KEY = ["file_id", "file_path"]
+_FILE_KEY = ["file_id", "file_path", "modified_at"]
 _DELIVERY = "file_id bigint, file_path string, modified_at timestamp_ntz"
 _RECORD = (
     f"{_DELIVERY}, run_no int, pos int, label bigint, image_data binary, "
@@ -28,8 +28,9 @@ _IMAGES_PER_BLOCK = 1024
 
 
 class BatchStore:
-    """PNG images and labels from batch files, holding each file exactly once.
+    """PNG images and labels from batch files, holding each delivery exactly once.
 
+    A delivery is one ``file_id``, ``file_path`` and ``modified_at``; a changed file is a new one.
     A file's images and the record that it is finished or rejected go into the same commit. A stop
     therefore loses at most the commit under way, and the next run needs nothing but the store.
     """
@@ -59,10 +60,12 @@ class BatchStore:
     ) -> int:
         """Load the files that are not finished yet, and return the number of commits made.
 
-        Finished files are dropped from the listing, so they are not even opened. With
-        ``max_commits`` the run stops early and leaves the rest to the next one.
+        Finished files are dropped from the listing, so they are not even opened. They are known by
+        their full location, whichever paths a run names. With ``max_commits`` the run stops early
+        and leaves the rest to the next one.
         """
-        listing = batch_files.with_file_id(list_files(self.spark, paths), file_id)
+        located = list_files(self.spark, paths).withColumn("file_path", F.col("location"))
+        listing = batch_files.with_file_id(located, file_id)
         waiting = materialize(listing.join(self.outcomes(), _FILE_KEY, "left_anti"), "waiting")
         n_files, n_bytes, lowest, highest = waiting.agg(
             F.count("*"), F.sum("n_bytes"), F.min("file_id"), F.max("file_id")
@@ -78,11 +81,20 @@ class BatchStore:
         return len(due)
 
     def load_deliveries(self, deliveries: DataFrame) -> None:
-        """Load, as one commit, those rows of a table of files that are not finished yet."""
-        if self.records.commits():
-            finished = self.outcomes().join(deliveries, _FILE_KEY, "left_semi").select(*_FILE_KEY)
-            deliveries = deliveries.join(broadcast_if_few(finished), _FILE_KEY, "left_anti")
-        self._commit(deliveries.select(*_FILE_KEY, "modified_at", "file_data"), self._next_run_no())
+        """Load, as one commit, those rows of a table of files that are not finished yet.
+
+        The keys are looked at first. Usually all are new and distinct, and no file is shuffled.
+        """
+        files = deliveries.select(*_FILE_KEY, "file_data")
+        offers = files.groupBy(*_FILE_KEY).count().join(self.outcomes(), _FILE_KEY, "left")
+        is_repeated = F.col("count") > 1
+        n_finished, n_repeated = offers.agg(F.count("status"), F.count_if(is_repeated)).first()
+        if n_finished:
+            finished = offers.where(F.col("status").isNotNull()).select(*_FILE_KEY)
+            files = files.join(broadcast_if_few(finished), _FILE_KEY, "left_anti")
+        if n_repeated:
+            files = files.dropDuplicates(_FILE_KEY)
+        self._commit(files, self._next_run_no())
 
     def _commit(self, files: DataFrame, run_no: int) -> None:
         self.records.append(batch_files.png_records(files).withColumn("run_no", F.lit(run_no)))
@@ -121,6 +133,8 @@ class CurrentImages:
 
     def compact(self) -> None:
         """Rewrite the table without retired images, keeping the record of every file."""
+        # A merge that stopped between its two writes has left images that are not retired but due.
+        self.versions.merge(self._sound_files())
         self.store.records.replace(self._without_retired(self.store.records.read()))
 
     def _sound_files(self) -> DataFrame:

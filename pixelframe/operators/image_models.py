@@ -20,7 +20,13 @@ from pixelframe.functions.features import linear_scores, model_vector
 from pixelframe.functions.images import evaluated_once
 from pixelframe.functions.scores import is_class
 from pixelframe.operators.components import leading_components
-from pixelframe.operators.training import fit_classifier, lay_out, training_partitions
+from pixelframe.operators.training import (
+    ALL_CLASSES,
+    fit_classifier,
+    lay_out,
+    predicted_label,
+    training_partitions,
+)
 from pixelframe.partitioning import cached
 from pixelframe.schema import GRAY, NUM_FEATURES, RGB, SEED
 
@@ -79,11 +85,19 @@ class ProjectedFeatures(ImageFeatures):
 class Verdict(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Leaves ``prediction``, ``probability`` (an array) and ``confidence``; null unless usable."""
 
+    classes = Param(Params._dummy(), "classes", "the label of each class number")
+
+    def __init__(self, classes: Sequence[int] = ALL_CLASSES) -> None:
+        super().__init__()
+        self._set(classes=list(classes))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        usable = F.col("usable")
+        usable, classes = F.col("usable"), self.getOrDefault(self.classes)
+        by_label = [F.zeroifnull(F.get("probability", classes.index(c))) for c in ALL_CLASSES]
         return (
-            dataset.withColumn("prediction", F.when(usable, F.col("prediction")))
-            .withColumn("probability", F.when(usable, vector_to_array("probability")))
+            dataset.withColumn("prediction", F.when(usable, predicted_label(classes)))
+            .withColumn("probability", vector_to_array("probability"))
+            .withColumn("probability", F.when(usable, F.array(*by_label)))
             .withColumn("confidence", F.array_max("probability"))
             .drop("features", "rawPrediction")
         )
@@ -123,6 +137,8 @@ def fit_projected_model(
 
 def _fit_behind(features: ImageFeatures, estimator: Estimator, rows: DataFrame) -> PipelineModel:
     with cached(rows.where("usable").select("label", "features")) as train:
-        if train.isEmpty():
+        labels = train.agg(F.collect_set("label")).first()[0]
+        if not labels:
             raise NothingToLearn("no image is both usable and labelled")
-        return PipelineModel([features, fit_classifier(estimator, train).model, Verdict()])
+        model, classes = fit_classifier(estimator, train, labels)
+    return PipelineModel([features, model, Verdict(classes)])

@@ -40,7 +40,8 @@ class Classifier(NamedTuple):
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted label, as a double, to rows that have ``features``."""
-        return self.model.transform(rows).select(*rows.columns, self._label().alias(output))
+        label = predicted_label(self.classes).alias(output)
+        return self.model.transform(rows).select(*rows.columns, label)
 
     def predict_with_confidence(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, and its probability as ``confidence`` if the model gives one."""
@@ -48,14 +49,9 @@ class Classifier(NamedTuple):
         confidence = F.lit(None).cast("double")
         if "probability" in scored.columns:
             confidence = F.array_max(vector_to_array("probability"))
-        added = [self._label().alias("prediction"), confidence.alias("confidence")]
+        added = [predicted_label(self.classes).alias("prediction"), confidence.alias("confidence")]
         return scored.select(*rows.columns, *added)
 
-    def _label(self) -> Column:
-        # A network has ten outputs even when it was shown fewer classes.
-        labels = [*self.classes, *(label for label in ALL_CLASSES if label not in self.classes)]
-        return F.lit(labels)[F.col("prediction").cast("int")].cast("double")
-
 
 class TrainingSet(NamedTuple):
     """Cached examples with one vector column per feature kind, named after the kind."""
@@ -121,7 +117,14 @@ def fit_classifier(
     number = (F.array_position(F.lit(list(classes)), F.col("label")) - 1).cast("double")
     metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
     numbered = train.select(number.alias("label", metadata=metadata), "features")
-    return Classifier(estimator.fit(numbered), classes)
+    # A network has ten outputs even when it was shown fewer classes.
+    unseen = tuple(label for label in ALL_CLASSES if label not in classes)
+    return Classifier(estimator.fit(numbered), classes + unseen)
+
+
+def predicted_label(classes: Sequence[int]) -> Column:
+    """The label, as a double, of the class number in ``prediction``."""
+    return F.lit(list(classes))[F.col("prediction").cast("int")].cast("double")
 
 
 def map_concurrently(

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from pixelframe.partitioning import input_bytes
 from pixelframe.sources.commits import CommittedTable
 
+# Below this share of the table's size, it pays to pick out the touched keys before shuffling.
+_SMALL_UPDATE = 0.1
+
 
 def newest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that sorts last by the order columns.
@@ -26,7 +30,7 @@ class UpsertTable:
 
     A merge reads only the table's key and order columns, and writes only what changes: inserted
     rows, and updated rows together with the version each one retires. After ``max_commits`` merges
-    the table is rewritten without its retired rows. Key and order columns hold no nulls.
+    the table is rewritten without its retired rows.
     """
 
     def __init__(
@@ -48,23 +52,34 @@ class UpsertTable:
         """The current row of every key."""
         rows = self.table.read()
         retired = rows.where(F.col("retires").isNotNull()).select(*self.key, "retires.*")
-        return rows.join(retired, self.key + self.order, "left_anti").select(*self.columns)
+        return _match(rows, retired, "left_anti").select(*self.columns)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert unknown keys and update known ones. Rows that are not newer change nothing."""
         version, stored_version = F.struct(*self.order), F.col("retires")
-        stored = (
-            self.table.read()
-            .join(updates.select(*self.key).distinct(), self.key, "left_semi")
+        others = F.struct(*(name for name in self.columns if name not in self.key))
+        offered = updates.select(*self.key, version.alias("version"), others.alias("row"))
+        stored = self.table.read().select(*self.key, version.alias("retires"))
+        if input_bytes(updates) < input_bytes(stored) * _SMALL_UPDATE:
+            stored = _match(stored, updates.select(*self.key).distinct(), "left_semi")
+        changes = (
+            offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.key)
-            .agg(F.max(version).alias("retires"))
+            .agg(F.max_by("row", "version").alias("row"), F.max(stored_version).alias("retires"))
+            .where(F.col("row").isNotNull())
+            .select(*self.key, "row.*", stored_version)
+            .where(stored_version.isNull() | (version > stored_version))
         )
-        offered = newest_rows(updates.select(*self.columns), self.key, self.order)
-        matched = offered.join(stored, self.key, "left")
-        self.table.append(matched.where(stored_version.isNull() | (version > stored_version)))
+        self.table.append(changes)
         if len(self.table.commits()) > self.max_commits:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one commit that holds only current rows."""
         self.table.replace(self.read().withColumn("retires", F.lit(None).cast(self.version_type)))
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, with null equal to null."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)

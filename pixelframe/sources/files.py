@@ -45,7 +45,7 @@ def read_files(spark: SparkSession, paths: Sequence[str], keep_empty: bool = Tru
 
 def empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files of length zero below the given paths."""
-    empty = list_files(spark, paths).where(F.col("n_bytes") == 0)
+    empty = list_files(spark, paths).where(F.col("n_bytes") == 0).hint("rebalance")
     return empty.withColumn("file_data", F.lit(b"")).drop("location")
 
 

@@ -7,6 +7,7 @@ whose length has been checked.
 
 from __future__ import annotations
 
+import functools
 import io
 import pickle
 import pickletools
@@ -19,6 +20,7 @@ BAD_PIXELS, BAD_LABELS = "bad_pixels", "bad_labels"
 
 _UINT8_NAMES = ("u1", "uint8", "B")
 _MAX_FAULT_LENGTH = 300
+_TUPLE_WEIGHT_PER_BYTE = 64
 
 
 class UnsoundBatch(ValueError):
@@ -80,8 +82,13 @@ _STAND_INS = {
 
 
 class _InertUnpickler(pickle.Unpickler):
+    def __init__(self, content: bytes) -> None:
+        super().__init__(io.BytesIO(content), encoding="bytes")
+        # Encoding one long text over and over must not multiply the memory that a file takes.
+        self.stand_ins = _STAND_INS | {"_codecs.encode": functools.cache(_text_to_bytes)}
+
     def find_class(self, module: str, name: str):
-        stand_in = _STAND_INS.get(f"{module}.{name}")
+        stand_in = self.stand_ins.get(f"{module}.{name}")
         if stand_in is None:
             raise pickle.UnpicklingError(f"the global {module}.{name} is not allowed")
         # A pickle can set attributes on what it is given; a fresh wrapper keeps that in one file.
@@ -92,15 +99,43 @@ def _unpickle(content: bytes | None) -> object:
     if not content:
         raise UnsoundBatch(UNREADABLE, "the file is empty")
     try:
-        # The unpickler allocates whatever a length or memo index asks for, so check those first.
-        for opcode, argument, _ in pickletools.genops(content):
-            if opcode.name in ("PUT", "LONG_BINPUT") and argument > len(content):
-                raise pickle.UnpicklingError("a memo index is larger than the file")
-        return _InertUnpickler(io.BytesIO(content), encoding="bytes").load()
+        _refuse_bombs(content)
+        return _InertUnpickler(content).load()
     except Exception as error:
         raise UnsoundBatch(UNREADABLE, f"{type(error).__name__}: {error}") from None
 
 
+def _refuse_bombs(content: bytes) -> None:
+    """Reject what would take the worker down, where no exception could be caught.
+
+    The unpickler allocates whatever a length or memo index asks for, and hashes nested tuples
+    without a depth limit. This dry run gives each value a weight that doubles with every tuple
+    around it.
+    """
+    weights, marks, memo = [], [], {}
+    for opcode, argument, _ in pickletools.genops(content):
+        name, takes = opcode.name, opcode.stack_before
+        if name == "MARK":
+            marks.append(len(weights))
+        elif name.endswith("GET"):
+            weights.append(memo[argument])
+        elif name.endswith(("PUT", "MEMOIZE")):
+            index = len(memo) if argument is None else argument
+            if index > len(content):
+                raise pickle.UnpicklingError("a memo index is larger than the file")
+            memo[index] = weights[-1]
+        elif name == "POP" and marks[-1:] == [len(weights)]:
+            marks.pop()
+        else:
+            marked = pickletools.markobject in takes
+            first = marks.pop() - (len(takes) - 2) if marked else len(weights) - len(takes)
+            taken = weights[first:] or [1]
+            weight = 2 * sum(taken) if name.startswith("TUPLE") else taken[0]
+            if weight > _TUPLE_WEIGHT_PER_BYTE * len(content):
+                raise pickle.UnpicklingError("tuples are nested too deeply")
+            weights[first:] = [weight] * len(opcode.stack_after)
+
+
 def _sample_rows(array: object, row_length: int) -> np.ndarray:
     if not isinstance(array, _NotedArray):
         raise UnsoundBatch(BAD_PIXELS, "data is not an array")

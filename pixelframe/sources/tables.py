@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelframe.functions.scores import is_class
+from pixelframe.sources.filesystem import escape_glob
 
 SCHEMAS = {
     "batch_files": (
@@ -44,7 +45,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one input table with its declared schema, which spares the job that infers one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
 
 
 def class_lookup(class_names: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelframe.sources.files import from_binary_scan
-from pixelframe.sources.filesystem import make_folder
+from pixelframe.sources.filesystem import escape_glob, make_folder
 from pixelframe.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -59,5 +59,5 @@ def _watch(spark: SparkSession, inbox: str, file_format: str, schema: str) -> Da
             "maxBytesPerTrigger",
             _BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism,
         )
-        .load(make_folder(spark, inbox))
+        .load(escape_glob(make_folder(spark, inbox)))
     )

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# The ids seen so far outgrow any heap, so state lives in RocksDB and only its changes are uploaded.
+# The ids seen so far outgrow any heap. Unless the session says otherwise, state lives in RocksDB
+# and only its changes are uploaded.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +44,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.output}/progress")
-        settings = dict(_STATE_ON_DISK)
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_ON_DISK.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query copies the session's settings when it starts.

@@ -1,8 +1,10 @@
 """Opening one batch file. The damaged and hostile files here are made up for the tests."""
 
+import codecs
 import os
 import pickle
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -85,13 +87,34 @@ def test_an_array_without_samples_neither_allocates_nor_exposes_memory(rows):
         b"\x80\x02Nr" + struct.pack("<I", 2**31 - 1) + b".",
         b"\x80\x04\x8e" + struct.pack("<Q", 2**40) + b".",
         b"\x80\x02c_codecs\nencode\nX\x01\x00\x00\x00aX\x04\x00\x00\x00idna\x86R.",
+        b"\x80\x02})" + b"\x85" * 10**6 + b"Ns.",
+        b"\x80\x02})" + b"q\x00h\x00\x86" * 80 + b"Ns.",
     ],
-    ids=["huge memo", "huge bytes", "other codec"],
+    ids=["huge memo", "huge bytes", "other codec", "deep key", "exponential key"],
 )
-def test_requests_for_memory_or_codecs_are_refused(content):
+def test_requests_for_memory_time_or_codecs_are_refused(content):
     assert status_of(content) == "unreadable"
 
 
+def test_repeated_encoding_does_not_multiply_memory():
+    text = "x" * 10**6
+    content = pickle.dumps([Call(codecs.encode, text, "latin1") for _ in range(500)])
+    tracemalloc.start()
+    status = status_of(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert status == "missing_key" and peak < 10 * len(content)
+
+
+@pytest.mark.parametrize("protocol", [2, 4])
+def test_other_keys_may_hold_any_plain_values(protocol):
+    boxes = tuple(((n, 0), (n, 1.5)) for n in range(5000))
+    loop = ([], 1, 2, 3)
+    loop[0].append(loop)
+    batch = {b"data": SAMPLES, b"labels": LABELS, (1, 2): {"boxes": boxes}, None: loop}
+    assert status_of(pickle.dumps(batch, protocol), 6) == "ok"
+
+
 def test_one_file_cannot_change_how_the_next_is_read():
     tampering = b"\x80\x02cnumpy\ndtype\nN}X\x08\x00\x00\x00__init__Ns\x86b."
     status_of(tampering)

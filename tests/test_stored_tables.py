@@ -1,5 +1,6 @@
 """Tables that change over time: commits, merges, stops and restarts."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,19 @@ from pyspark.sql import functions as F
 from pixelframe.operators.batch_store import BatchStore, CurrentImages
 from pixelframe.operators.split import in_waves
 from pixelframe.operators.upsert import UpsertTable
+from pixelframe.sources.batch_files import read_batch_files
 from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.tables import literal_table, read_table
 from tests.support import made_up
 from tests.support.compare import assert_rows
 
 
+def deliver(path, content, modified=1000):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
+
+
 def test_appends_add_and_a_replacement_starts_over(spark, output):
     table = CommittedTable(spark, output, spark.range(0).schema)
     assert table.read().collect() == []
@@ -53,12 +61,44 @@ def test_merges_keep_the_newest_row_and_write_only_changes(spark, output, max_co
     assert_rows(table.read(), [("a", 2, None), ("b", 5, "kept"), ("c", 2, "newer")])
 
 
+def test_a_small_merge_into_a_large_table_with_a_null_key(spark, output):
+    many = spark.range(5000).selectExpr("nullif(id, 0) AS key", "1 AS version")
+    table = UpsertTable(spark, output, many.schema, ["key"], ["version"])
+    table.merge(many)
+    table.merge(literal_table(spark, [(None, 2), (7, 0), (8, 3), (-1, 0)], many.schema))
+    expected = dict.fromkeys(range(1, 5000), 1) | {None: 2, 8: 3, -1: 0}
+    assert_rows(table.read(), expected.items())
+
+
+def test_a_file_is_loaded_once_whichever_paths_lead_to_it(spark, tmp_path, output):
+    rng, store = np.random.default_rng(0), BatchStore(spark, output)
+    for day in (1, 2):
+        deliver(tmp_path / f"day{day}" / "same name", made_up.batch_file(rng, [day]))
+        assert store.load_folders([f"{tmp_path}/day{day}"]) == 1
+    assert store.load_folders([f"{tmp_path}/day*"]) == 0
+    assert_rows(store.images().select("label"), [(1,), (2,)])
+
+
+def test_a_correction_survives_a_stop_in_its_merge_and_a_compaction(spark, tmp_path, output):
+    rng, table, file = np.random.default_rng(0), CurrentImages(spark, output), tmp_path / "in" / "f"
+    deliver(file, made_up.batch_file(rng, [1, 1]))
+    files = read_batch_files(spark, [str(file)])
+    table.merge(files.union(files))
+    assert_rows(table.read().select("label"), [(1,)] * 2)
+
+    deliver(file, made_up.batch_file(rng, [2, 2, 2]), modified=2000)
+    table.store.load_deliveries(read_batch_files(spark, [str(file)]))
+    assert_rows(table.read().select("label"), [(1,)] * 2)
+    table.compact()
+    assert_rows(table.read().select("label"), [(2,)] * 3)
+
+
 def test_a_restart_redoes_the_lost_commit_and_opens_no_finished_file(spark, tmp_path, output):
     rng, inbox = np.random.default_rng(0), tmp_path / "inbox"
-    inbox.mkdir()
     for number in range(6):
-        (inbox / str(number)).write_bytes(made_up.batch_file(rng, [number]))
-    settings = {"paths": [str(inbox)], "file_id": F.col("file_path").cast("long")}
+        deliver(inbox / str(number), made_up.batch_file(rng, [number]))
+    file_id = F.substring_index("file_path", "/", -1).cast("long")
+    settings = {"paths": [str(inbox)], "file_id": file_id}
     first_run = BatchStore(spark, output)
     assert first_run.load_folders(**settings, files_per_commit=2, max_commits=2) == 2
 
@@ -67,7 +107,7 @@ def test_a_restart_redoes_the_lost_commit_and_opens_no_finished_file(spark, tmp_
     assert_rows(BatchStore(spark, output).images().select("label"), [(0,), (1,)])
 
     # Damaged on purpose: opening this finished file again would put it into quarantine.
-    (inbox / "0").write_bytes(b"no longer a batch")
+    deliver(inbox / "0", b"no longer a batch")
     store = BatchStore(spark, output)
     assert [store.load_folders(**settings), store.load_folders(**settings)] == [1, 0]
     expected = [(number, 1 if number < 2 else 2) for number in range(6)]

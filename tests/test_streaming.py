@@ -18,8 +18,9 @@ from tests.support.compare import assert_rows, grouped
 
 @pytest.fixture
 def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
+    """A folder whose name would match nothing if it were taken as a pattern."""
+    (tmp_path / "inbox [1]").mkdir()
+    return tmp_path / "inbox [1]"
 
 
 def deliver(job, table, rows):

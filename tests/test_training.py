@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pixelframe.operators import estimators
 from pixelframe.operators.components import exact_components, leading_components
 from pixelframe.operators.experiments import Trial, cross_validate, predict_both_sides, run_trials
+from pixelframe.operators.image_models import ImageFeatures, fit_pixel_model
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.split import assign_folds, assign_sides
 from pixelframe.operators.training import training_partitions
@@ -55,6 +56,16 @@ def test_gaps_in_the_labels_do_not_shift_predictions(pictures):
     assert np.mean([row.prediction == row.label for row in result]) > 0.8
 
 
+def test_a_model_from_images_answers_in_labels_despite_gaps(pictures):
+    features = ImageFeatures(inputCol="image")
+    model = fit_pixel_model(pictures, KEY, estimators.naive_bayes(), features)
+    result = model.transform(pictures).collect()
+    assert np.mean([row.prediction == row.label for row in result]) > 0.8
+    for row in result:
+        assert row.probability[int(row.prediction)] == row.confidence
+        assert row.probability[0] == row.probability[5] == 0
+
+
 def test_training_on_mixed_sizes_says_what_is_wrong_and_leaves_no_cache(spark, awkward):
     spark.catalog.clearCache()
     uploads = read_table(spark, awkward.path, "png_images").where("label = 1").distinct()
