@@ -30,7 +30,6 @@ _IMAGES_PER_BLOCK = 1024
 class BatchStore:
     """PNG images and labels from batch files, holding each delivery exactly once.
 
-    A delivery is one ``file_id``, ``file_path`` and ``modified_at``; a changed file is a new one.
     A file's images and the record that it is finished or rejected go into the same commit. A stop
     therefore loses at most the commit under way, and the next run needs nothing but the store.
     """
@@ -60,19 +59,19 @@ class BatchStore:
     ) -> int:
         """Load the files that are not finished yet, and return the number of commits made.
 
-        Finished files are dropped from the listing, so they are not even opened. They are known by
-        their full location, whichever paths a run names. With ``max_commits`` the run stops early
-        and leaves the rest to the next one.
+        Finished files are dropped from the listing, so they are not even opened. A file is known by
+        its full location, or by ``file_id`` if that is given. Once loaded it stays finished, while
+        a rejected file gets another chance when it changes. Commits hold about ``files_per_commit``
+        files. With ``max_commits`` the run stops early and leaves the rest to the next one.
         """
-        located = list_files(self.spark, paths).withColumn("file_path", F.col("location"))
-        listing = batch_files.with_file_id(located, file_id)
-        waiting = materialize(listing.join(self.outcomes(), _FILE_KEY, "left_anti"), "waiting")
+        unfinished = self._unfinished_files(paths, file_id)
+        waiting = materialize(unfinished.withColumn("turn", F.xxhash64(*_FILE_KEY)), "waiting")
         n_files, n_bytes, lowest, highest = waiting.agg(
-            F.count("*"), F.sum("n_bytes"), F.min("file_id"), F.max("file_id")
+            F.count("*"), F.sum("n_bytes"), F.min("turn"), F.max("turn")
         ).first()
         if not n_files:
             return 0
-        portions = id_ranges("file_id", lowest, highest, math.ceil(n_files / files_per_commit))
+        portions = id_ranges("turn", lowest, highest, math.ceil(n_files / files_per_commit))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(n_bytes / len(portions) / _BYTES_PER_TASK))
         run_no, due = self._next_run_no(), portions[:max_commits]
@@ -83,7 +82,8 @@ class BatchStore:
     def load_deliveries(self, deliveries: DataFrame) -> None:
         """Load, as one commit, those rows of a table of files that are not finished yet.
 
-        The keys are looked at first. Usually all are new and distinct, and no file is shuffled.
+        A delivery is one ``file_id``, ``file_path`` and ``modified_at``. These keys are looked at
+        first. Usually all are new and distinct, and no file is shuffled.
         """
         files = deliveries.select(*_FILE_KEY, "file_data")
         offers = files.groupBy(*_FILE_KEY).count().join(self.outcomes(), _FILE_KEY, "left")
@@ -96,6 +96,13 @@ class BatchStore:
             files = files.dropDuplicates(_FILE_KEY)
         self._commit(files, self._next_run_no())
 
+    def _unfinished_files(self, paths: Sequence[str], file_id: Column | None) -> DataFrame:
+        located = list_files(self.spark, paths).withColumn("file_path", F.col("location"))
+        listed, known = batch_files.with_file_id(located, file_id), self.outcomes()
+        name = "file_path" if file_id is None else "file_id"
+        is_settled = (known.status == pickles.OK) | (known.modified_at == listed.modified_at)
+        return listed.join(known, (listed[name] == known[name]) & is_settled, "left_anti")
+
     def _commit(self, files: DataFrame, run_no: int) -> None:
         self.records.append(batch_files.png_records(files).withColumn("run_no", F.lit(run_no)))
 
@@ -112,7 +119,10 @@ class CurrentImages:
     one write inserts, replaces or deletes all images of a path. ``compact`` sheds the old ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_broadcast_files: int = 2_000_000
+    ) -> None:
+        self.max_broadcast_files = max_broadcast_files
         self.store = BatchStore(spark, f"{path}/records")
         self.versions = UpsertTable(
             spark,
@@ -141,15 +151,16 @@ class CurrentImages:
         return self.store.outcomes().where(F.col("status") == pickles.OK)
 
     def _without_retired(self, records: DataFrame) -> DataFrame:
-        # Matching on blocks of positions keeps a very large file from becoming a hot join key.
-        blocks = F.sequence(F.lit(0), F.floor(F.col("n_images") / _IMAGES_PER_BLOCK))
-        retired = (
-            self._sound_files()
-            .join(self.versions.read(), _FILE_KEY, "left_anti")
-            .select(*_FILE_KEY, F.explode(blocks).alias("block"))
-        )
-        return (
-            records.withColumn("block", F.floor(F.col("pos") / _IMAGES_PER_BLOCK))
-            .join(broadcast_if_few(retired), [*_FILE_KEY, "block"], "left_anti")
-            .drop("block")
-        )
+        retired = self._sound_files().join(self.versions.read(), _FILE_KEY, "left_anti")
+        delivery, position = ["file_id", "modified_at"], F.col("pos")
+        if retired.count() <= self.max_broadcast_files:
+            # One block per file. A file's own record has no position, so it never matches.
+            keys = F.broadcast(retired.select(*delivery, F.lit(0).alias("block")))
+            block = F.when(position.isNotNull(), 0)
+        else:
+            # Blocks of positions keep a very large file from becoming a hot key of the shuffle.
+            blocks = F.sequence(F.lit(0), F.floor(F.col("n_images") / _IMAGES_PER_BLOCK))
+            keys = retired.select(*delivery, F.explode(blocks).alias("block"))
+            block = F.floor(position / _IMAGES_PER_BLOCK)
+        kept = records.withColumn("block", block).join(keys, keys.columns, "left_anti")
+        return kept.select(*records.columns)

@@ -27,6 +27,7 @@ ALL_CLASSES = tuple(range(NUM_CLASSES))
 _FEATURE_BYTES_PER_PARTITION = 256 << 20
 _SMALL_SET_ROWS_PER_PARTITION = 2500
 _SMALL_SET_PARTITIONS = 8
+_MOST_SHUFFLED_PARTITIONS = 4000
 _CACHED_VECTOR_BYTES_PER_CORE = 128 << 20
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
@@ -95,7 +96,13 @@ def training_partitions(n_rows: int, n_features: int) -> int:
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], n_partitions: int) -> DataFrame:
-    """Fix each row's partition and place. MLlib's seeded draws depend on both."""
+    """Fix each row's partition and place. MLlib's seeded draws depend on both.
+
+    That is not worth a shuffle of terabytes. A set that large stays as it was scanned, and gives
+    the same model again for the same files and settings.
+    """
+    if n_partitions > _MOST_SHUFFLED_PARTITIONS:
+        return rows
     return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
 
 

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pixelframe.partitioning import input_bytes
+from pixelframe.partitioning import MAX_BROADCAST_KEYS
 from pixelframe.sources.commits import CommittedTable
 
-# Below this share of the table's size, it pays to pick out the touched keys before shuffling.
-_SMALL_UPDATE = 0.1
-
 
 def newest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one that sorts last by the order columns.
@@ -58,16 +55,17 @@ class UpsertTable:
         """Insert unknown keys and update known ones. Rows that are not newer change nothing."""
         version, stored_version = F.struct(*self.order), F.col("retires")
         others = F.struct(*(name for name in self.columns if name not in self.key))
-        offered = updates.select(*self.key, version.alias("version"), others.alias("row"))
+        offered = updates.select(*self.key, version.alias("_version"), others.alias("_row"))
         stored = self.table.read().select(*self.key, version.alias("retires"))
-        if input_bytes(updates) < input_bytes(stored) * _SMALL_UPDATE:
-            stored = _match(stored, updates.select(*self.key).distinct(), "left_semi")
+        # A small update picks out its keys on the scan, so the rest of the table is not shuffled.
+        if self.table.commits() and updates.count() <= MAX_BROADCAST_KEYS:
+            stored = _match(stored, F.broadcast(updates.select(*self.key)), "left_semi")
         changes = (
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.key)
-            .agg(F.max_by("row", "version").alias("row"), F.max(stored_version).alias("retires"))
-            .where(F.col("row").isNotNull())
-            .select(*self.key, "row.*", stored_version)
+            .agg(F.max_by("_row", "_version").alias("_row"), F.max(stored_version).alias("retires"))
+            .where(F.col("_row").isNotNull())
+            .select(*self.key, "_row.*", stored_version)
             .where(stored_version.isNull() | (version > stored_version))
         )
         self.table.append(changes)

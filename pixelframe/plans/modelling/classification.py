@@ -19,6 +19,7 @@ from pixelframe.partitioning import spread
 from pixelframe.plans.preparation.ingest import delivery_folder
 from pixelframe.schema import GRAY, RGB, SEED, TRAIN
 from pixelframe.sources import batch_files
+from pixelframe.sources.filesystem import escape_glob
 from pixelframe.sources.tables import read_table
 from pixelframe.sources.workspace import run_folder, store
 
@@ -110,7 +111,7 @@ def fit_image_model(spark: SparkSession, data_dir: str, output: str | None = Non
     features, folder = ImageFeatures(featureKind=GRAY), run_folder(spark, "image_model", output)
     try:
         fit_pixel_model(train, ["image_id"], random_forest(), features).save(folder)
-        scored = PipelineModel.load(folder).transform(sided)
+        scored = PipelineModel.load(escape_glob(folder)).transform(sided)
     except NothingToLearn:
         scored = without_predictions(features.transform(sided))
     side = F.when(F.col("usable") & is_class("label"), F.col("side")).alias("side")

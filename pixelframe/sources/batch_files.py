@@ -64,8 +64,9 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, subfolder: Column | No
 
 
 def file_id_from_name() -> Column:
-    """The ``file_id`` of a file that ``unpack_deliveries`` wrote."""
-    return F.regexp_extract("file_path", r"(-?\d+)\.batch$", 1).cast("long")
+    """The ``file_id`` of a file that ``unpack_deliveries`` wrote; for others, the usual hash."""
+    named = F.regexp_extract("file_path", r"(?:^|/)(-?\d+)\.batch$", 1).try_cast("long")
+    return F.coalesce(named, F.xxhash64("file_path"))
 
 
 def scan_batches(files: DataFrame, shape: tuple[int, int, int] = BATCH_SHAPE) -> DataFrame:

@@ -1,12 +1,15 @@
 """Backfills: the stored tables of a data folder, fed through the streaming jobs piece by piece.
 
 The job stops after each piece and resumes from its stored progress, as it does when it runs on a
-schedule. Afterwards it can go on with live data in ``<output>/inbox``.
+schedule. An interrupted backfill goes on when it is called again with the same ``output``.
+Afterwards the job can take live data in ``<output>/inbox``.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +36,9 @@ def stream_ingest_batches(
 ) -> DataFrame:
     """Stream the deliveries, as files, into a table of PNGs and labels."""
     job = BatchFileIngest(spark, *_folders(spark, "batch_stream", output), file_id_from_name())
-    pieces = f"{job.output}/pieces"
-    folder = F.concat(F.lit("piece="), _piece_no())
-    unpack_deliveries(read_table(spark, data_dir, "batch_files"), pieces, folder)
-    _feed(job, pieces)
+    deliveries = read_table(spark, data_dir, "batch_files")
+    piece = F.concat(F.lit("piece="), _piece_no())
+    _feed(job, lambda folder: unpack_deliveries(deliveries, folder, piece))
     job.quarantine_empty_files()
     return job.read().select("file_id", "pos", "label", decoded_md5())
 
@@ -77,15 +79,20 @@ def stream_naive_bayes_update(
 
 def backfill(job: StreamJob, rows: DataFrame) -> DataFrame:
     """Feed all rows to a job that watches for Parquet files, and return its table."""
-    pieces = f"{job.output}/pieces"
-    rows.withColumn("piece", _piece_no()).write.partitionBy("piece").parquet(pieces)
+    writer = rows.withColumn("piece", _piece_no()).write.partitionBy("piece")
     needed = math.ceil(input_bytes(rows) / _INPUT_BYTES_PER_STATE_PARTITION)
-    _feed(job, pieces, max(job.spark.sparkContext.defaultParallelism, needed))
+    _feed(job, writer.parquet, max(job.spark.sparkContext.defaultParallelism, needed))
     return job.read()
 
 
-def _feed(job: StreamJob, pieces: str, state_partitions: int | None = None) -> None:
-    inbox = make_folder(job.spark, job.inbox)
+def _feed(
+    job: StreamJob, write_pieces: Callable[[str], object], state_partitions: int | None = None
+) -> None:
+    inbox, pieces = make_folder(job.spark, job.inbox), f"{job.output}/pieces"
+    if not glob(job.spark, escape_glob(pieces)):
+        unfinished = f"{pieces}-{uuid.uuid4().hex}"
+        write_pieces(unfinished)
+        move(job.spark, unfinished, pieces)
     waiting = sorted(glob(job.spark, f"{escape_glob(pieces)}/piece=*"))
     for piece in waiting:
         move(job.spark, piece, f"{inbox}/backfill-{piece.rpartition('=')[2]}")

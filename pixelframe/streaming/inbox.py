@@ -1,6 +1,7 @@
 """Folders that files arrive in, read as streams.
 
-Producers should write under a hidden name and rename, so that only whole files appear.
+Producers should write under a hidden name and rename, so that only whole files appear. Spark knows
+a file by its path, so a resend needs a name of its own.
 """
 
 from __future__ import annotations

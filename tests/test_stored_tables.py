@@ -61,7 +61,9 @@ def test_merges_keep_the_newest_row_and_write_only_changes(spark, output, max_co
     assert_rows(table.read(), [("a", 2, None), ("b", 5, "kept"), ("c", 2, "newer")])
 
 
-def test_a_small_merge_into_a_large_table_with_a_null_key(spark, output):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_null_is_a_key_like_any_other(spark, output, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("pixelframe.operators.upsert.MAX_BROADCAST_KEYS", broadcast_limit)
     many = spark.range(5000).selectExpr("nullif(id, 0) AS key", "1 AS version")
     table = UpsertTable(spark, output, many.schema, ["key"], ["version"])
     table.merge(many)
@@ -95,29 +97,40 @@ def test_a_correction_survives_a_stop_in_its_merge_and_a_compaction(spark, tmp_p
 
 def test_a_restart_redoes_the_lost_commit_and_opens_no_finished_file(spark, tmp_path, output):
     rng, inbox = np.random.default_rng(0), tmp_path / "inbox"
-    for number in range(6):
+    for number in range(60):
         deliver(inbox / str(number), made_up.batch_file(rng, [number]))
-    file_id = F.substring_index("file_path", "/", -1).cast("long")
-    settings = {"paths": [str(inbox)], "file_id": file_id}
-    first_run = BatchStore(spark, output)
-    assert first_run.load_folders(**settings, files_per_commit=2, max_commits=2) == 2
+    paths = [str(inbox)]
+    assert BatchStore(spark, output).load_folders(paths, files_per_commit=20, max_commits=2) == 2
+    n_written = BatchStore(spark, output).images().count()
 
     # As if the run had died just before its second commit was marked finished.
     next(Path(output).glob("commit=00000002-*/_SUCCESS")).unlink()
-    assert_rows(BatchStore(spark, output).images().select("label"), [(0,), (1,)])
+    finished = {row.label for row in BatchStore(spark, output).images().collect()}
+    assert 0 < len(finished) < n_written < 60
 
     # Damaged on purpose: opening this finished file again would put it into quarantine.
-    deliver(inbox / "0", b"no longer a batch")
+    deliver(inbox / str(min(finished)), b"no longer a batch", modified=2000)
     store = BatchStore(spark, output)
-    assert [store.load_folders(**settings), store.load_folders(**settings)] == [1, 0]
-    expected = [(number, 1 if number < 2 else 2) for number in range(6)]
+    assert [store.load_folders(paths), store.load_folders(paths)] == [1, 0]
+    expected = [(number, 1 if number in finished else 2) for number in range(60)]
     assert_rows(store.images().select("label", "run_no"), expected)
     assert store.quarantine().isEmpty()
 
 
+def test_a_file_that_was_still_being_written_is_loaded_once_it_is_whole(spark, tmp_path, output):
+    content, file = made_up.batch_file(np.random.default_rng(0), [4]), tmp_path / "in" / "f"
+    store, n_commits = BatchStore(spark, output), []
+    for arrived, modified in [(content[:99], 1), (content[:99], 1), (content, 2), (content, 3)]:
+        deliver(file, arrived, modified)
+        n_commits.append(store.load_folders([str(file)]))
+    assert n_commits == [1, 0, 1, 0]
+    assert_rows(store.images().select("label"), [(4,)])
+
+
 def test_current_images_do_not_depend_on_order_repeats_or_compaction(spark, awkward, tmp_path):
     deliveries = read_table(spark, awkward.path, "batch_files")
-    at_once, piecemeal = (CurrentImages(spark, str(tmp_path / name)) for name in ("one", "many"))
+    at_once = CurrentImages(spark, str(tmp_path / "at once"))
+    piecemeal = CurrentImages(spark, str(tmp_path / "piecemeal"), max_broadcast_files=0)
     at_once.merge(deliveries)
     expected = at_once.read().drop("run_no").collect()
 

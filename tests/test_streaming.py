@@ -94,6 +94,15 @@ def test_old_files_are_ingested_and_a_repeated_micro_batch_adds_nothing(spark, i
     assert_rows(job.read().select("file_path", "pos", "label"), expected)
 
 
+def test_an_interrupted_backfill_goes_on_past_a_stray_file(spark, awkward, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchFileIngest, "writer", lambda job: 1 / 0)
+        backfills.stream_ingest_batches(spark, awkward.path, output)
+    Path(output, "inbox", "notes.txt").write_text("not a batch file")
+    result = backfills.stream_ingest_batches(spark, awkward.path, output)
+    assert_rows(result.select("file_id", "pos"), [(r.file_id, r.pos) for r in awkward.batch_images])
+
+
 def test_daily_figures_follow_late_and_repeated_rows(spark, inbox, output):
     def logged(prediction_id, year, prediction):
         return prediction_id, 1, 1, 3, prediction, None, dt.datetime(year, 1, 1, 23, 59)

@@ -10,7 +10,7 @@ from pixelframe.operators.experiments import Trial, cross_validate, predict_both
 from pixelframe.operators.image_models import ImageFeatures, fit_pixel_model
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.split import assign_folds, assign_sides
-from pixelframe.operators.training import training_partitions
+from pixelframe.operators.training import lay_out, training_partitions
 from pixelframe.operators.tuning import sweep_forests
 from pixelframe.sources.tables import read_table
 from tests.support.compare import assert_rows
@@ -75,9 +75,10 @@ def test_training_on_mixed_sizes_says_what_is_wrong_and_leaves_no_cache(spark, a
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_partitions_of_a_large_training_set_stay_bounded():
+def test_partitions_stay_bounded_and_a_huge_training_set_is_not_shuffled(pictures):
     n_rows = 30_000_000_000
     assert n_rows / training_partitions(n_rows, 3072) * 3072 * 8 <= 256 << 20
+    assert lay_out(pictures, KEY, training_partitions(n_rows, 1024)) is pictures
 
 
 def test_sketched_components_are_close_to_the_exact_ones(spark, learnable):
