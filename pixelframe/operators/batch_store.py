@@ -14,7 +14,7 @@ from pixelframe.operators.upsert import UpsertTable
 from pixelframe.partitioning import broadcast_if_few
 from pixelframe.sources import batch_files, pickles
 from pixelframe.sources.commits import CommittedTable
-from pixelframe.sources.files import fetch_files, list_files
+from pixelframe.sources.files import list_files
 from pixelframe.sources.workspace import materialize
 
 _FILE_KEY = ["file_id", "file_path", "modified_at"]
@@ -76,7 +76,7 @@ class BatchStore:
         tasks = max(cores, math.ceil(n_bytes / len(portions) / _BYTES_PER_TASK))
         run_no, due = self._next_run_no(), portions[:max_commits]
         for portion in due:
-            self._commit(fetch_files(waiting.where(portion).repartition(tasks, *_FILE_KEY)), run_no)
+            self._commit(waiting.where(portion).repartition(tasks, *_FILE_KEY), run_no)
         return len(due)
 
     def load_deliveries(self, deliveries: DataFrame) -> None:

@@ -28,12 +28,15 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if too_few_splits else table
 
 
-def pack_small_files(scan: DataFrame) -> DataFrame:
+def pack_small_files(scan: DataFrame, most_splits_per_task: int) -> DataFrame:
     """Merge the splits of a scan by their real size, without a shuffle.
 
     Spark charges every file 4 MB, which would start a task for each 32 files of a few kilobytes.
+    It also puts the largest files into neighbouring splits, so where sizes vary widely only a few
+    splits may be merged.
     """
-    return _merge_splits(scan, _SMALL_FILE_BYTES_PER_TASK)
+    fewest_tasks = math.ceil(scan.rdd.getNumPartitions() / most_splits_per_task)
+    return _merge_splits(scan, _SMALL_FILE_BYTES_PER_TASK, fewest_tasks)
 
 
 def pack_for_partials(table: DataFrame) -> DataFrame:
@@ -61,8 +64,8 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
-def _merge_splits(table: DataFrame, bytes_per_task: int) -> DataFrame:
+def _merge_splits(table: DataFrame, bytes_per_task: int, fewest_tasks: int = 1) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(input_bytes(table) / bytes_per_task))
+    tasks = max(cores, fewest_tasks, math.ceil(input_bytes(table) / bytes_per_task))
     # A source of unknown size reports the largest size there is.
     return table.coalesce(tasks) if tasks < 2**31 else table

@@ -123,7 +123,7 @@ def _try_on_batches(
     files: DataFrame, trials: Mapping[str, Trial], folder: str, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Open each file once, store its records, and run the trials on the labelled images."""
-    records = batch_files.batch_records(files.select("file_id", "file_path", "file_data"))
+    records = batch_files.balanced_records(files.select("file_id", "file_path", "file_data"))
     if all(trial.feature_kind == GRAY for trial in trials.values()):
         records = records.withColumn("image", to_gray("image"))
     stored = batch_files.store_records(records, f"{folder}/records")

@@ -13,7 +13,7 @@ from pixelframe.functions.trees import Cut
 from pixelframe.operators import forests
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.partitioning import spread
-from pixelframe.sources.batch_files import batch_records, images_of
+from pixelframe.sources.batch_files import balanced_records, images_of
 from pixelframe.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_stored_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy on the labelled images of the delivered batch files."""
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_data")
-    return forests.evaluate(images_of(batch_records(files)), _nodes(spark, data_dir))
+    return forests.evaluate(images_of(balanced_records(files)), _nodes(spark, data_dir))
 
 
 def forest_size_curve(

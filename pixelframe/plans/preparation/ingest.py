@@ -118,7 +118,7 @@ def union_image_tables(spark: SparkSession, data_dir: str, output: str | None =
 
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_data")
     raw, uploads = (read_table(spark, data_dir, name) for name in ("planar_images", "png_images"))
-    batches = images_of(batch_files.batch_records(files))
+    batches = images_of(batch_files.balanced_records(files))
     pooled = union_all(
         [
             decoded(batches, "batch", "file_id", F.col("pos"), F.col("image")),

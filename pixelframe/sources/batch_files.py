@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from pixelframe.functions.images import encode_png
 from pixelframe.partitioning import input_bytes
 from pixelframe.schema import ACCEPTED, IMAGES, NUM_CLASSES, QUARANTINE, SIDE
-from pixelframe.sources.files import read_files, write_files
+from pixelframe.sources.files import file_contents, read_files, write_files
 from pixelframe.sources.pickles import OK, UnsoundBatch, load_batch
 from pixelframe.sources.workspace import store
 
@@ -88,7 +88,7 @@ def balanced_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     size = F.col("n_bytes") if "n_bytes" in files.columns else F.zeroifnull(F.length("file_data"))
     ordinary = batch_records(files.where(size <= large_file_bytes))
     large = batch_records(files.where(size > large_file_bytes))
-    return ordinary.unionByName(large.hint("rebalance"))
+    return ordinary.unionByName(large.hint("rebalance", "pos"))
 
 
 def png_records(files: DataFrame) -> DataFrame:
@@ -127,24 +127,24 @@ def require_sound(records: DataFrame) -> DataFrame:
 
 def _parse(files: DataFrame, shape: tuple[int, int, int], with_images: bool) -> DataFrame:
     files = files.drop("n_bytes")
-    parsed = StructType.fromDDL(_PARSED)
+    carried, parsed = files.drop("file_data", "location").schema, StructType.fromDDL(_PARSED)
     parsed_fields, row_length = to_arrow_schema(parsed), math.prod(shape)
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = (
                 (row, *record)
-                for row, content in enumerate(batch["file_data"])
-                for record in _file_records(content.as_py(), row_length, with_images)
+                for row, content in enumerate(file_contents(batch))
+                for record in _file_records(content, row_length, with_images)
             )
             while block := list(islice(records, _RECORDS_PER_BATCH)):
                 rows, *columns = zip(*block)
-                result = batch.drop_columns("file_data").take(pa.array(rows))
+                result = batch.select(carried.names).take(pa.array(rows))
                 for field, values in zip(parsed_fields, columns):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
 
-    schema = StructType([*files.drop("file_data").schema, *parsed])
+    schema = StructType([*carried, *parsed])
     sizes = [F.lit(size).alias(name) for name, size in zip(("height", "width", "channels"), shape)]
     is_image, is_sound = F.col("pos").isNotNull(), F.col("outcome.status") == OK
     return (

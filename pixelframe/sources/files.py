@@ -28,17 +28,19 @@ from pixelframe.sources.filesystem import (
 from pixelframe.sources.tables import literal_table
 
 _ENTRIES = "location string, is_folder boolean, n_bytes bigint, modified_millis bigint"
-_FETCHED_BYTES_PER_BATCH = 16 << 20
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], keep_empty: bool = True) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: Sequence[str], keep_empty: bool = True, splits_per_task: int = 4
+) -> DataFrame:
     """Read all files below the given files, folders or patterns, skipping hidden names.
 
     Spark's file scan passes over files of length zero, so ``keep_empty`` adds those from a listing.
+    Files that are all tiny can do with more ``splits_per_task``.
     """
     roots = _resolve_roots(spark, paths)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    scan = pack_small_files(reader.load([escape_glob(root) for root in roots]))
+    scan = pack_small_files(reader.load([escape_glob(root) for root in roots]), splits_per_task)
     files = from_binary_scan(scan, _common_folder(roots))
     return files.unionByName(empty_files(spark, paths)) if keep_empty else files
 
@@ -76,10 +78,16 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def fetch_files(listing: DataFrame) -> DataFrame:
-    """Replace ``location`` by ``file_data``, so that only the files left in a listing are read."""
-    content = F.arrow_udf(_read_location, "binary")("location")
-    return listing.withColumn("file_data", content).drop("location")
+def file_contents(files: pa.RecordBatch) -> Iterator[bytes | None]:
+    """In a task: each row's ``file_data``, or for a listing what is at each row's ``location``."""
+    if "file_data" in files.schema.names:
+        yield from (content.as_py() for content in files["file_data"])
+        return
+    systems = TaskFileSystems()
+    for location in files["location"].to_pylist():
+        system, path = systems.resolve(location)
+        with system.open_input_file(path) as source:
+            yield source.read()
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -171,17 +179,3 @@ def _children(systems: TaskFileSystems, location: str) -> list[tuple[str, arrow_
         for child in system.get_file_info(arrow_fs.FileSelector(path))
         if not child.base_name.startswith((".", "_"))
     ]
-
-
-def _read_location(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    systems = TaskFileSystems()
-    for locations in batches:
-        contents, held = [], 0
-        for number, location in enumerate(locations.to_pylist(), start=1):
-            system, path = systems.resolve(location)
-            with system.open_input_file(path) as source:
-                contents.append(source.read())
-            held += len(contents[-1])
-            if held >= _FETCHED_BYTES_PER_BATCH or number == len(locations):
-                yield pa.array(contents, pa.binary())
-                contents, held = [], 0

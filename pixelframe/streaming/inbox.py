@@ -18,18 +18,21 @@ from pixelframe.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_CORE_AND_TRIGGER = 128 << 20
+_FILES_PER_CORE_AND_TRIGGER = 256
 
 
 def watch_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of arriving Parquet files, which have the declared schema of an input table."""
-    return _watch(spark, inbox, "parquet", SCHEMAS[table])
+    most_bytes = _BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+    return _watch(spark, inbox, "parquet", SCHEMAS[table], maxBytesPerTrigger=most_bytes)
 
 
 def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
     """Arriving files, one per row."""
-    scan = _watch(spark, inbox, "binaryFile", _BINARY_FILE)
-    files = from_binary_scan(scan, make_folder(spark, inbox))
-    return files.coalesce(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    most_files = _FILES_PER_CORE_AND_TRIGGER * cores
+    scan = _watch(spark, inbox, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=most_files)
+    return from_binary_scan(scan, make_folder(spark, inbox)).coalesce(cores)
 
 
 def first_arrivals(rows: DataFrame, id_column: str) -> DataFrame:
@@ -49,16 +52,13 @@ def first_arrivals(rows: DataFrame, id_column: str) -> DataFrame:
     return identified.mapInArrow(drop_nearby_repeats, rows.schema).dropDuplicates([id_column])
 
 
-def _watch(spark: SparkSession, inbox: str, file_format: str, schema: str) -> DataFrame:
+def _watch(spark: SparkSession, inbox: str, file_format: str, schema: str, **limits) -> DataFrame:
     return (
         spark.readStream.format(file_format)
         .schema(schema)
         .option("recursiveFileLookup", "true")
         # By default Spark ignores files that are a week older than the newest one.
         .option("maxFileAge", "365000d")
-        .option(
-            "maxBytesPerTrigger",
-            _BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism,
-        )
+        .options(**limits)
         .load(escape_glob(make_folder(spark, inbox)))
     )

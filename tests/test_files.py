@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixelframe.functions.images import to_image
 from pixelframe.plans.modelling.classification import classify_batch_folders
 from pixelframe.sources import batch_files
-from pixelframe.sources.files import fetch_files, list_files, read_files, write_files
+from pixelframe.sources.files import file_contents, list_files, read_files, write_files
 from pixelframe.sources.tables import literal_table
 from pixelframe.sources.workspace import run_folder, shared_folder, store
 from tests.support import made_up
@@ -38,7 +38,9 @@ def tree(spark, tmp_path):
 def test_scan_and_listing_agree_on_every_visible_file(spark, tree):
     scanned = read_files(spark, [tree])
     assert_rows(scanned.select("file_path", "file_data"), TREE.items())
-    assert_rows(fetch_files(list_files(spark, [tree])), scanned.collect())
+    (listed,) = list_files(spark, [tree]).toArrow().combine_chunks().to_batches()
+    details = listed.drop_columns("location").to_pydict().values()
+    assert_rows(scanned, zip(*details, file_contents(listed)))
 
 
 @pytest.mark.parametrize(
