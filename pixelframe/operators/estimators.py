@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelframe.operators.training import fit_classifier, map_concurrently
+from pixelframe.operators.training import fit_classifier, map_fits, training_partitions
 from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SEED
 
 
@@ -79,17 +79,18 @@ class EachAgainstRest(Estimator):
     PySpark's own ``OneVsRest`` caches the features a second time and scores row by row in Python.
     """
 
-    def __init__(self, binary: Estimator, parallelism: int = 5) -> None:
+    def __init__(self, binary: Estimator) -> None:
         super().__init__()
-        self.binary, self.parallelism = binary, parallelism
+        self.binary = binary
 
     def _fit(self, dataset: DataFrame) -> EachAgainstRestModel:
         def fit_one(number: int) -> Model:
             marked = dataset.withColumn("label", (F.col("label") == number).cast("int"))
             return fit_classifier(self.binary.copy(), marked, classes=(0, 1)).model
 
-        numbers = range(int(dataset.agg(F.max("label")).first()[0]) + 1)
-        models = map_concurrently(dataset.sparkSession, fit_one, numbers, self.parallelism)
+        highest, n_rows = dataset.agg(F.max("label"), F.count("*")).first()
+        n_partitions = training_partitions(n_rows, NUM_FEATURES[GRAY])
+        models = map_fits(dataset.sparkSession, fit_one, range(int(highest) + 1), n_partitions)
         return EachAgainstRestModel(models)
 
 

@@ -21,7 +21,7 @@ from pixelframe.operators.training import (
     Classifier,
     TrainingSet,
     fit_classifier,
-    map_concurrently,
+    map_fits,
     required_features,
     training_set,
 )
@@ -123,7 +123,7 @@ def cross_validate(
                 model = fit_classifier(estimator.copy(), rows.where(rows.fold != fold), classes)
                 return model.predict(rows.where(rows.fold == fold)).select(*columns)
 
-            folds = map_concurrently(spark, predict_fold, sorted(labels), data.concurrency())
+            folds = map_fits(spark, predict_fold, sorted(labels), data.n_partitions)
             predictions = materialize(union_all(folds), "folds")
     per_fold = accuracy(predictions, ["fold"]).withColumnRenamed("accuracy", "fold_accuracy")
     return predictions.join(F.broadcast(per_fold), "fold").select(*columns, "fold_accuracy")
@@ -152,7 +152,7 @@ def _fit_and_count(
         train = data.with_features(trial.feature_kind).where(_learns_from(trial))
         return fit_classifier(trial.estimator.copy(), train, classes[name])
 
-    classifiers = map_concurrently(data.rows.sparkSession, fit, list(trials), data.concurrency())
+    classifiers = map_fits(data.rows.sparkSession, fit, list(trials), data.n_partitions)
     scored, counts = data.rows, []
     for number, (trial, classifier) in enumerate(zip(trials.values(), classifiers)):
         output = f"prediction_{number}"

@@ -29,6 +29,7 @@ _SMALL_SET_ROWS_PER_PARTITION = 2500
 _SMALL_SET_PARTITIONS = 8
 _MOST_SHUFFLED_PARTITIONS = 4000
 _CACHED_VECTOR_BYTES_PER_CORE = 128 << 20
+_TASKS_PER_CORE = 4
 
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
@@ -64,11 +65,6 @@ class TrainingSet(NamedTuple):
         """The rows, with one kind's vectors as ``features``."""
         return self.rows.withColumn("features", F.col(feature_kind))
 
-    def concurrency(self) -> int:
-        """How many fits it takes to keep the cluster busy. One, once the set is large."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(4 * cores / self.n_partitions)
-
 
 @contextmanager
 def training_set(
@@ -134,10 +130,15 @@ def predicted_label(classes: Sequence[int]) -> Column:
     return F.lit(list(classes))[F.col("prediction").cast("int")].cast("double")
 
 
-def map_concurrently(
-    spark: SparkSession, function: Callable[[Item], Result], items: Sequence[Item], threads: int
+def map_fits(
+    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item], n_partitions: int
 ) -> list[Result]:
-    """Submit the Spark jobs of several independent fits side by side, in the caller's job group."""
-    calls = [inheritable_thread_target(spark)(function) for _ in items]
+    """Run independent fits, as many side by side as it takes to keep the cluster busy.
+
+    A set with many partitions does that by itself, and is fitted one model at a time.
+    """
+    threads = math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / n_partitions)
+    # Each call gets its own copy of the caller's job group and other local properties.
+    calls = [inheritable_thread_target(spark)(fit) for _ in items]
     with ThreadPoolExecutor(threads) as pool:
         return list(pool.map(lambda call, item: call(item), calls, items))

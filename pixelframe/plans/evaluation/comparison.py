@@ -13,7 +13,10 @@ from pixelframe.sources.workspace import run_folder
 
 
 def rank_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All logged scenarios by accuracy, with each one's gain over the baseline."""
+    """All logged scenarios by accuracy, with each one's gain over the baseline.
+
+    Ties share a rank. Without a scenario named exactly ``baseline``, gains are null.
+    """
     scores = comparison.scenario_accuracy(*_log_and_scenarios(spark, data_dir))
     return comparison.rank_by_accuracy(scores, "scenario_name").select(
         "scenario_id", "scenario_name", "n_test", "accuracy", "accuracy_rank", "gain"
@@ -21,25 +24,39 @@ def rank_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_scenario_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each scenario really beats the baseline, on the images that both scored."""
+    """Whether each scenario really beats the baseline, on the images that both scored.
+
+    Each side's newest right or wrong prediction counts. ``significant`` is at the 5% level.
+    """
     return comparison.paired_test(*_log_and_scenarios(spark, data_dir))
 
 
 def parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What more trees, more depth or colour do to accuracy, with everything else held equal."""
+    """What more trees, more depth or colour do to accuracy, with everything else held equal.
+
+    One row per model family, setting and step from a lower value to a higher one, over all pairs of
+    scenarios that differ in only that step.
+    """
     scores = comparison.scenario_accuracy(*_log_and_scenarios(spark, data_dir))
     return comparison.setting_effects(scores)
 
 
 def ensemble_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average all scenarios into one prediction per image, as a forest does with its trees."""
+    """Average all scenarios into one prediction per image, as a forest does with its trees.
+
+    Each scenario takes part with its newest complete list of probabilities.
+    """
     return comparison.average_scenarios(read_table(spark, data_dir, "predictions"))
 
 
 def upsert_latest_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, n_waves: int = 3
 ) -> DataFrame:
-    """Merge the log, wave by wave, into a table of each scenario's newest prediction per image."""
+    """Merge the log, wave by wave, into a table of each scenario's newest prediction per image.
+
+    The newest row wins whatever it holds; late and repeated rows change nothing. The result is read
+    back from the stored table, with NaN shown as null.
+    """
     log = read_table(spark, data_dir, "predictions").select(
         "scenario_id", "image_id", "prediction_id", "label", "prediction", "scored_at"
     )

@@ -21,7 +21,10 @@ _SCENARIO = ("scenario_id",)
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each scenario's predictions that equal the label."""
+    """The share of each scenario's predictions that equal the label.
+
+    Rows whose label or prediction names no class are counted as skipped.
+    """
     return metrics.accuracy(_log(spark, data_dir), _SCENARIO)
 
 
@@ -46,7 +49,10 @@ def accuracy_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which classes each scenario mistakes for which."""
+    """Which classes each scenario mistakes for which.
+
+    A hundred rows per scenario. ``label_share`` is a cell's share of the rows with its true label.
+    """
     return metrics.confusion(_log(spark, data_dir), _SCENARIO)
 
 
@@ -64,27 +70,43 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log loss, Brier score and top-3 and top-5 accuracy of each scenario's probabilities."""
+    """Log loss, Brier score and top-3 and top-5 accuracy of each scenario's probabilities.
+
+    Only rows with a class and ten probabilities from 0 to 1 count. Nothing is rescaled.
+    """
     return metrics.probability_scores(_log(spark, data_dir), _SCENARIO)
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each scenario is right as often as its confidence claims."""
+    """Whether each scenario is right as often as its confidence claims.
+
+    Confidence is the probability of the predicted class. One row per tenth of its range that
+    occurs.
+    """
     return metrics.calibration(_log(spark, data_dir), _SCENARIO)
 
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each scenario's probabilities separate each class from the rest."""
+    """How well each scenario's probabilities separate each class from the rest.
+
+    Ten rows per scenario. The area is exact, and null without both positive and negative rows.
+    """
     return metrics.roc_auc(_log(spark, data_dir), _SCENARIO)
 
 
 def confident_mistakes(spark: SparkSession, data_dir: str, keep: int = 20) -> DataFrame:
-    """Each scenario's most confident wrong predictions, for a person to look at."""
+    """Each scenario's most confident wrong predictions, for a person to look at.
+
+    They often point to wrong labels. A repeated log row counts once.
+    """
     return metrics.worst_mistakes(_log(spark, data_dir), _SCENARIO, keep)
 
 
 def accuracy_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image sources on which each scenario does better or worse than it does overall."""
+    """The image sources on which each scenario does better or worse than it does overall.
+
+    Images that are not among the uploads fall into the null collection.
+    """
     return collection_accuracy(_log(spark, data_dir), read_table(spark, data_dir, "png_images"))
 
 

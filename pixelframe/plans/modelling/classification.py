@@ -85,7 +85,11 @@ def standard_scenarios(seed: int = SEED) -> dict[str, Trial]:
 def classify_gray_batches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """How well ten trees classify the delivered images from their 1,024 gray values."""
+    """How well ten trees classify the delivered images from their 1,024 gray values.
+
+    One row: the pooled images with a class, the rejected files, and the result on a held-out fifth.
+    Resent files count each time. The result is null if either side of the split is empty.
+    """
     paths = [delivery_folder(spark, data_dir)]
     return classify_batch_folders(spark, paths, GRAY, output, batch_files.file_id_from_name())
 
@@ -93,18 +97,29 @@ def classify_gray_batches(
 def classify_rgb_batches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """How well ten trees classify the delivered images from their 3,072 colour samples."""
+    """How well ten trees classify the delivered images from their 3,072 colour samples.
+
+    The same report, on the same split, as ``classify_gray_batches``.
+    """
     paths = [delivery_folder(spark, data_dir)]
     return classify_batch_folders(spark, paths, RGB, output, batch_files.file_id_from_name())
 
 
 def scenario_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What improves on the baseline for the delivered images: trees, depth, colour or the model."""
+    """What improves on the baseline for the delivered images: trees, depth, colour or the model.
+
+    One row per scenario of ``standard_scenarios``. All are fitted and tested on one split, so their
+    differences come from the settings alone. Equal accuracies share a rank.
+    """
     return study_batches(read_table(spark, data_dir, "batch_files"), output=output)
 
 
 def fit_image_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a model from PNG bytes to classes, save it, load it and score every upload with it."""
+    """Fit a model from PNG bytes to classes, save it, load it and score every upload with it.
+
+    One row per distinct upload. It is ``usable``, and gets a prediction, if it is readable and
+    32 x 32. It has a ``side`` only if it is also labelled with a class.
+    """
     uploads = spread(read_table(spark, data_dir, "png_images"))
     sided = assign_sides(uploads.select("image_id", "label", "image_data"), ["image_id"])
     train = sided.where((F.col("side") == TRAIN) & is_class("label")).dropDuplicates(["image_id"])

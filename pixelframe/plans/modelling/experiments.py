@@ -1,4 +1,8 @@
-"""Experiments on the labelled raw pictures: other settings, other amounts of data, other models."""
+"""Experiments on the labelled raw pictures: other settings, other amounts of data, other models.
+
+They learn from every well-formed 32 x 32 colour picture that has a class, and use its gray features
+unless they say otherwise. All that hold out a fifth hold out the same one.
+"""
 
 from __future__ import annotations
 
@@ -39,7 +43,10 @@ _TREES = (
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit the baseline forest on all labelled pictures, save it, and describe each tree."""
+    """Fit the baseline forest on all labelled pictures, save it, and describe each tree.
+
+    One row per tree, each with the whole forest's accuracy on the pictures it was fitted on.
+    """
     examples = _gray_examples(spark, data_dir)
     n_images = examples.count()
     if not n_images:
@@ -63,12 +70,18 @@ def sweep_forest_params(
     tree_counts: Sequence[int] = (10, 20, 50),
     depths: Sequence[int] = (5, 10),
 ) -> DataFrame:
-    """Tune tree count and depth on training rows only, then test the best forest once."""
+    """Tune tree count and depth on training rows only, then test the best forest once.
+
+    One row per pair of settings. Only the best on the validation rows has a ``test_accuracy``.
+    """
     return sweep_forests(_gray_examples(spark, data_dir), _KEY, tree_counts, depths)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """Predict every picture with a forest that never saw it, so no single split decides."""
+    """Predict every picture with a forest that never saw it, so no single split decides.
+
+    One row per picture, with its fold and that fold's accuracy.
+    """
     examples = _gray_examples(spark, data_dir)
     return cross_validate(examples, _KEY, estimators.random_forest(), n_folds)
 
@@ -76,7 +89,10 @@ def cross_validate_forest(spark: SparkSession, data_dir: str, n_folds: int = 5)
 def learning_curve(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 100)
 ) -> DataFrame:
-    """Whether more labels would help: the baseline forest on growing shares of the train side."""
+    """Whether more labels would help: the baseline forest on growing shares of the train side.
+
+    Each subset contains the smaller ones, and all are tested on the same pictures.
+    """
     trials = {str(p): Trial(estimators.random_forest(), train_share=p / 100) for p in percents}
     return run_trials(_gray_examples(spark, data_dir), _KEY, trials).select(
         F.col("trial").cast("int").alias("train_percent"),
@@ -89,14 +105,20 @@ def learning_curve(
 
 
 def grow_forest_until_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trees are enough: add ten at a time until held-out accuracy stops improving."""
+    """How many trees are enough: add ten at a time until held-out accuracy stops improving.
+
+    Ten rows, one per step. The first step that gains less than 0.005 is the last to be run.
+    """
     return grow_until_plateau(_gray_examples(spark, data_dir), _KEY)
 
 
 def compare_classifiers(
     spark: SparkSession, data_dir: str, models: Mapping[str, Estimator] | None = None
 ) -> DataFrame:
-    """Compare any MLlib classifiers, by default four families, on the same features and split."""
+    """Compare any MLlib classifiers, by default four families, on the same features and split.
+
+    One row per model. A wide gap between ``train_accuracy`` and ``accuracy`` shows overfitting.
+    """
     models = models or {
         "random_forest": estimators.random_forest(),
         "decision_tree": estimators.decision_tree(),
@@ -111,7 +133,10 @@ def compare_classifiers(
 def logistic_regression_fit(
     spark: SparkSession, data_dir: str, output: str | None = None, penalty: float = 0.005
 ) -> DataFrame:
-    """Fit a softmax regression to convergence, store its weights, and report each class's loss."""
+    """Fit a softmax regression to convergence, store its weights, and report each class's loss.
+
+    The ``objective`` is the mean log loss plus ``penalty`` times the sum of the squared weights.
+    """
     examples = _gray_examples(spark, data_dir)
     model, n_iterations = linear_models.fit_softmax_regression(examples, _KEY, penalty)
     weights = store(model.to_table(spark).coalesce(1), run_folder(spark, "softmax", output))
@@ -128,7 +153,10 @@ def logistic_regression_fit(
 
 
 def naive_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit naive Bayes on the raw pictures in one pass, and classify the uploads with it."""
+    """Fit naive Bayes on the raw pictures in one pass, and classify the uploads with it.
+
+    One row per distinct upload that is readable and 32 x 32.
+    """
     model = linear_models.fit_naive_bayes(_pictures(spark, data_dir))
     uploads = spread(read_table(spark, data_dir, "png_images"))
     scored = model.classify(uploads.select("image_id", "label", F.col("image_data").alias("image")))
@@ -149,7 +177,10 @@ def boosted_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduced_feature_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Classify both sides with a forest on 32 principal components of colour, and save it."""
+    """Classify both sides with a forest on 32 principal components of colour, and save it.
+
+    Components and forest are fitted on the train side only, and form one model.
+    """
     sided = assign_sides(_pictures(spark, data_dir), _KEY)
     train = sided.where(F.col("side") == TRAIN)
     try:

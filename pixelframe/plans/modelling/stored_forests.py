@@ -18,7 +18,11 @@ from pixelframe.sources.tables import read_table
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's predicted class and class probabilities for every uploaded image."""
+    """Every model's predicted class and class probabilities for every uploaded image.
+
+    One row per model and distinct upload. Scores are null unless the image is readable, 32 x 32
+    and, for a colour model, in colour. Ties go to the lower class.
+    """
     uploads = spread(read_table(spark, data_dir, "png_images"))
     images = uploads.select("image_id", "label", F.col("image_data").alias("image"))
     by_class = [value.alias(f"p{label}") for label, value in enumerate(class_probabilities())]
@@ -31,7 +35,10 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_stored_forests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy on the labelled images of the delivered batch files."""
+    """Each model's accuracy on the labelled images of the delivered batch files.
+
+    One row per model, with the mean probability that it gives to the true label.
+    """
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_data")
     return forests.evaluate(images_of(balanced_records(files)), _nodes(spark, data_dir))
 
@@ -42,21 +49,30 @@ def forest_size_curve(
     tree_counts: Sequence[int] = (1, 2, 5, 10, 20),
     depths: Sequence[int] = (1, 3, 5, 7, 9),
 ) -> DataFrame:
-    """How accuracy depends on tree count and depth, from cut-down versions of each model."""
+    """How accuracy depends on tree count and depth, from cut-down versions of each model.
+
+    One row per model, tree count and depth. Limits beyond a model's size cut nothing.
+    """
     cuts = [Cut(count, depth) for count in tree_counts for depth in depths]
     curve = forests.evaluate(_pictures(spark, data_dir), _nodes(spark, data_dir), cuts)
     return curve.drop("mean_label_probability")
 
 
 def pixel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pixels each model relies on when it classifies the labelled pictures."""
+    """Which pixels each model relies on when it classifies the labelled pictures.
+
+    1,024 rows per model, with zeros for pixels that no node tests.
+    """
     return forests.pixel_contributions(_pictures(spark, data_dir), _nodes(spark, data_dir))
 
 
 def sampled_forest_accuracy(
     spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 10)
 ) -> DataFrame:
-    """Estimate each model's accuracy from a tenth of every class."""
+    """Estimate each model's accuracy from a tenth of every class.
+
+    All models score the same sample, and each class's accuracy is weighted by its full size.
+    """
     pictures = _pictures(spark, data_dir)
     return forests.estimate_accuracy(pictures, ["image_id"], _nodes(spark, data_dir), share)
 

@@ -34,7 +34,10 @@ from pixelframe.sources.workspace import run_folder, store
 
 
 def flatten_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the raw images to unscaled integer arrays, row by row with channels interleaved."""
+    """Flatten the raw images to unscaled integer arrays, row by row with channels interleaved.
+
+    One row per raw image; the figures are null unless it is well-formed.
+    """
     samples = F.col("samples")
     return (
         spread(read_table(spark, data_dir, "planar_images"))
@@ -50,7 +53,10 @@ def flatten_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the raw images, of any size, as flat arrays scaled to the range 0 to 1."""
+    """Store the raw images, of any size, as flat arrays scaled to the range 0 to 1.
+
+    The divisor is always 255, whatever an image's own range. Malformed rows get null.
+    """
     raw = read_table(spark, data_dir, "planar_images")
     arrays = feature_table(spread(raw), planar_image(), normalized_samples)
     stored = store(arrays, run_folder(spark, "normalized", output))
@@ -74,13 +80,20 @@ def assemble_vectors(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def rgb_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each upload's samples as a normalised vector: 3,072 features for a colour picture."""
+    """Store each upload's samples as a normalised vector: 3,072 features for a colour picture.
+
+    Nothing is resized or converted, so other shapes give other lengths. Unreadable uploads get
+    null.
+    """
     folder = run_folder(spark, "rgb_features", output)
     return _store_vectors(spark, data_dir, feature_vector, folder)
 
 
 def gray_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each upload's gray values as a normalised vector: 1,024 features at 32 x 32."""
+    """Store each upload's gray values as a normalised vector: 1,024 features at 32 x 32.
+
+    Nothing is resized, so other sizes give other lengths. Unreadable uploads get null.
+    """
     folder = run_folder(spark, "gray_features", output)
     return _store_vectors(spark, data_dir, gray_vector, folder)
 
@@ -119,7 +132,11 @@ def train_test_split(
     shares: Mapping[str, float] = DEFAULT_SHARES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Store the uploads, with all their columns, as ``side=train`` and ``side=test``."""
+    """Store the uploads, with all their columns, as ``side=train`` and ``side=test``.
+
+    The split is not stratified. A side depends only on the seed and ``image_id``, so a retried
+    upload cannot end up on both.
+    """
     sided = assign_sides(read_table(spark, data_dir, "png_images"), ["image_id"], shares, seed)
     stored = store(sided, run_folder(spark, "split", output), partition_by=["side"])
     return stored.select("image_id", "label", "side")

@@ -58,7 +58,10 @@ def planar_to_interleaved(
 
 
 def encode_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the raw images as PNG, and decode each file again to show what it holds."""
+    """Encode the raw images as PNG, and decode each file again to show what it holds.
+
+    Any size is allowed. Rows that are not well-formed stay, with nulls.
+    """
     return (
         spread(read_table(spark, data_dir, "planar_images"))
         .select("image_id", "label", encode_png(planar_image()).alias("image_data"))
@@ -67,14 +70,20 @@ def encode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the uploads decoded. Unreadable ones go to ``part=quarantine`` with their status."""
+    """Store the uploads decoded. Unreadable ones go to ``part=quarantine`` with their status.
+
+    One row per upload, repeats included. Size and digest are null unless the status is ok.
+    """
     triaged = triage_uploads(spread(read_table(spark, data_dir, "png_images")))
     stored = store(triaged, run_folder(spark, "decoded", output), partition_by=["part"])
     return stored.select("image_id", "label", "status", *image_digest(F.col("image")))
 
 
 def grayscale_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a gray PNG to every upload, with the digest and the sum of what it decodes to."""
+    """Append a gray PNG to every upload, with the digest and the sum of what it decodes to.
+
+    No row is dropped and no earlier column changes. Unreadable uploads get nulls.
+    """
     check = together("grayscale_data", image=to_image, total=sample_sum)
     return (
         spread(read_table(spark, data_dir, "png_images"))
@@ -91,7 +100,10 @@ def invert(picture: np.ndarray) -> np.ndarray:
 def map_images(
     spark: SparkSession, data_dir: str, function: Callable[[np.ndarray], np.ndarray] = invert
 ) -> DataFrame:
-    """Apply the caller's image-to-image function to every upload and encode the results as PNG."""
+    """Apply the caller's image-to-image function to every upload and encode the results as PNG.
+
+    The default inverts them. One row per upload; unreadable ones get nulls.
+    """
     return (
         spread(read_table(spark, data_dir, "png_images"))
         .withColumn("mapped_data", encode_png(map_image("image_data", function)))
@@ -101,7 +113,11 @@ def map_images(
 
 
 def sql_image_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the image functions for SQL, and use them to report brightness by label."""
+    """Register the image functions for SQL, and use them to report brightness by label.
+
+    An image's brightness is its mean gray value, from 0 to 1. Every label value gets a row, also
+    null and those that name no class.
+    """
     register_sql_functions(spark)
     return spark.sql(BRIGHTNESS_BY_LABEL, uploads=spread(read_table(spark, data_dir, "png_images")))
 
@@ -109,7 +125,11 @@ def sql_image_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_and_read_png_folders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the uploads as files in a folder per class, and load that tree as a table."""
+    """Write the uploads as files in a folder per class, and load that tree as a table.
+
+    This is the layout that most image tools exchange. One row per file. Ids and labels come from
+    the paths alone, and uploads without a class go to ``no_class``.
+    """
     class_names = read_table(spark, data_dir, "class_names")
     folder = run_folder(spark, "png_folders", output)
     write_png_folders(read_table(spark, data_dir, "png_images"), class_names, folder)

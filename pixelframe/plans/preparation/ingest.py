@@ -53,7 +53,11 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def scan_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report for every delivered file what it holds or why it is rejected."""
+    """Report for every delivered file what it holds or why it is rejected.
+
+    One row per delivery, resends included. The counts are null for rejected files, which are also
+    stored in ``part=quarantine`` with their fault.
+    """
     paths = [delivery_folder(spark, data_dir)]
     files = batch_files.read_batch_files(spark, paths, file_id_from_name())
     delivered_as = read_table(spark, data_dir, "batch_files").select("file_id", "file_path")
@@ -65,7 +69,10 @@ def scan_image_batches(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def explode_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one row of raw planar pixels per image, so that later jobs need not open the files."""
+    """Store one row of raw planar pixels per image, so that later jobs need not open the files.
+
+    ``pos`` counts from 0 within a file, and labels are kept as given. Unsound files give no rows.
+    """
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_path", "file_data")
     stored = store_records(batch_files.batch_records(files), run_folder(spark, "planar", output))
     return images_of(stored).select(
@@ -74,7 +81,10 @@ def explode_batches(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def ingest_image_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every delivered image as a PNG with its label, and report what the PNGs decode to."""
+    """Store every delivered image as a PNG with its label, and report what the PNGs decode to.
+
+    Resent files and equal pictures all stay. Unsound files give no rows.
+    """
     paths = [delivery_folder(spark, data_dir)]
     images = ingest_batch_folders(spark, paths, output, file_id_from_name())
     return images.select("file_id", "pos", "label", "image_data", decoded_md5())
@@ -110,7 +120,11 @@ def build_gray_feature_table(
 
 
 def union_image_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pool batch files, raw rows and uploads into one decoded table, keeping duplicates."""
+    """Pool batch files, raw rows and uploads into one decoded table, keeping duplicates.
+
+    ``origin``, ``source_id`` and ``pos`` lead back to each image's source. Unsound files, malformed
+    rows and unreadable uploads are left out.
+    """
 
     def decoded(table: DataFrame, origin: str, key: str, pos: Column, image: Column) -> DataFrame:
         identity = [F.lit(origin).alias("origin"), F.col(key).alias("source_id"), pos.alias("pos")]
@@ -164,7 +178,11 @@ def resume_batch_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def upsert_redelivered_batches(
     spark: SparkSession, data_dir: str, output: str | None = None, n_waves: int = 3
 ) -> DataFrame:
-    """Merge the deliveries, wave by wave, into a table of each path's current images."""
+    """Merge the deliveries, wave by wave, into a table of each path's current images.
+
+    A newer sound version replaces all images of its path, so a shorter one removes rows. The result
+    is read back from the stored table.
+    """
     table = CurrentImages(spark, run_folder(spark, "current_images", output))
     for wave in in_waves(read_table(spark, data_dir, "batch_files"), "file_id", n_waves):
         table.merge(wave)

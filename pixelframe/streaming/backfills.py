@@ -34,7 +34,10 @@ _INPUT_BYTES_PER_STATE_PARTITION = 4 << 30
 def stream_ingest_batches(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the deliveries, as files, into a table of PNGs and labels."""
+    """Stream the deliveries, as files, into a table of PNGs and labels.
+
+    One row per image of every sound file. Unsound files are quarantined and do not stop the stream.
+    """
     job = BatchFileIngest(spark, *_folders(spark, "batch_stream", output), file_id_from_name())
     deliveries = read_table(spark, data_dir, "batch_files")
     piece = F.concat(F.lit("piece="), _piece_no())
@@ -55,7 +58,10 @@ def stream_gray_features(
 def stream_score_images(
     spark: SparkSession, data_dir: str, output: str | None = None, model_name: str = "gray_small"
 ) -> DataFrame:
-    """Stream the uploads through one stored forest into a table of predictions."""
+    """Stream the uploads through one stored forest into a table of predictions.
+
+    One row per upload, repeats included; null unless the image is readable and 32 x 32.
+    """
     nodes = read_table(spark, data_dir, "forest_nodes")
     job = UploadScoring(spark, *_folders(spark, "score_stream", output), nodes, model_name)
     return backfill(job, read_table(spark, data_dir, "png_images"))
@@ -72,7 +78,10 @@ def stream_daily_accuracy(
 def stream_naive_bayes_update(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the uploads into a stored naive Bayes model."""
+    """Stream the uploads into a stored naive Bayes model.
+
+    One row per class seen and gray feature. Earlier images are never read again.
+    """
     job = NaiveBayesUpdate(spark, *_folders(spark, "naive_bayes", output))
     return backfill(job, read_table(spark, data_dir, "png_images"))
 
