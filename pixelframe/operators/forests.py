@@ -151,7 +151,9 @@ def _broadcast_forests(group: DataFrame) -> Callable[[], list[Forest]]:
 
 
 def _share_sums(images: DataFrame, group: DataFrame, cuts: list[Cut]) -> DataFrame:
+    """Per image, model and cut: the leaves' class shares, added up over the group's trees."""
     forests = _broadcast_forests(group)
+    schema = StructType([*images.drop("image").schema, *StructType.fromDDL(_SHARE_SUMS)])
 
     def sum_leaf_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {forest.feature_kind for forest in forests()}
@@ -163,16 +165,16 @@ def _share_sums(images: DataFrame, group: DataFrame, cuts: list[Cut]) -> DataFra
                     rows, samples = fitting[forest.feature_kind]
                     source = part.positions_of(rows)
                     for cut, n_trees, sums in forest.share_sums(samples, cuts):
-                        labels = (forest.name, *map(np.int32, (*cut, n_trees)))
-                        added = [pa.repeat(value, part.length) for value in labels]
+                        constants = (forest.name, *map(np.int32, (*cut, n_trees)))
+                        added = [pa.repeat(value, part.length) for value in constants]
                         columns = [*others.columns, *added, list_array(sums).take(source)]
                         yield pa.record_batch(columns, names=schema.names)
 
-    schema = StructType([*images.drop("image").schema, *StructType.fromDDL(_SHARE_SUMS)])
     return images.mapInArrow(sum_leaf_shares, schema)
 
 
 def _share_sums_in_turns(images: DataFrame, groups: list[DataFrame], cuts: list[Cut]) -> DataFrame:
+    """``_share_sums`` over several groups, each stored before the next one is broadcast."""
     numbered = materialize(images.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
     pictures = numbered.select("row_no", "image")
     turns = [materialize(_share_sums(pictures, group, cuts), "shares") for group in groups]

@@ -97,6 +97,22 @@ def project_labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_labelled_images(images, "image_data", "label")
 
 
+def union_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_waves: int = 3
+) -> DataFrame:
+    """Store each wave of deliveries as a table of its own, and read those tables as one.
+
+    This is how separate ingests are pooled for training without a copy. Duplicates stay.
+    """
+    deliveries = read_table(spark, data_dir, "batch_files").drop("collection")
+    folder = run_folder(spark, "batch_tables", output)
+    tables = [
+        images_of(store_records(batch_files.png_records(wave), f"{folder}/wave_{number}"))
+        for number, wave in enumerate(in_waves(deliveries, "file_id", n_waves) or [deliveries])
+    ]
+    return union_all(tables).select("file_id", "pos", "label", decoded_md5())
+
+
 def build_gray_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -54,6 +54,11 @@ def test_project_labelled_images(spark, data):
     assert_rows(found, [(plain.md5(r.picture), r.label) for r in data.batch_images])
 
 
+def test_union_batches(spark, data):
+    expected = [(r.file_id, r.pos, r.label, plain.md5(r.picture)) for r in data.batch_images]
+    assert_rows(ingest.union_batches(spark, data.path), expected)
+
+
 def test_build_gray_feature_table(spark, data):
     expected = [
         (r.file_id, r.pos, r.label, plain.md5(gray), *plain.feature_digest(gray))

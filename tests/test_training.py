@@ -10,7 +10,7 @@ from pixelframe.operators.experiments import Trial, cross_validate, predict_both
 from pixelframe.operators.image_models import ImageFeatures, fit_pixel_model
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.split import assign_folds, assign_sides
-from pixelframe.operators.training import lay_out, training_partitions
+from pixelframe.operators.training import lay_out, training_partitions, training_set
 from pixelframe.operators.tuning import sweep_forests
 from pixelframe.sources.tables import read_table
 from tests.support.compare import assert_rows
@@ -38,6 +38,20 @@ def test_predictions_depend_neither_on_layout_nor_on_test_labels(pictures):
     assert_rows(first, second, tolerance=0)
 
 
+def test_caching_images_in_place_of_vectors_gives_the_same_model(pictures, monkeypatch):
+    first = predict_both_sides(pictures, KEY, estimators.random_forest()).collect()
+    monkeypatch.setattr("pixelframe.operators.training._CACHED_VECTOR_BYTES_PER_CORE", 0)
+    assert_rows(predict_both_sides(pictures, KEY, estimators.random_forest()), first, tolerance=0)
+
+
+def test_a_lost_cache_comes_back_with_every_row_in_its_place(spark, pictures):
+    with training_set(pictures.repartition(5), KEY, pictures.count()) as data:
+        placed = data.rows.select("image_id", F.spark_partition_id(), "gray")
+        before = placed.collect()
+        spark.catalog.clearCache()
+        assert placed.select("*").collect() == before
+
+
 def test_a_fold_is_predicted_by_a_model_that_never_saw_it(pictures):
     marked = relabelled(assign_folds(pictures, KEY, 3), F.col("fold") == 1)
     result = cross_validate(marked, KEY, estimators.decision_tree(max_depth=8), n_folds=3)
