@@ -1,4 +1,4 @@
-"""Stored image tables that grow run by run, survive a stop and follow corrected files."""
+"""A stored image table that grows run by run and survives a stop."""
 
 from __future__ import annotations
 
@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelframe.operators.split import id_ranges
-from pixelframe.operators.upsert import UpsertTable
 from pixelframe.partitioning import broadcast_if_few
 from pixelframe.sources import batch_files, pickles
 from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.files import list_files
 from pixelframe.sources.workspace import materialize
 
-_FILE_KEY = ["file_id", "file_path", "modified_at"]
-_DELIVERY = "file_id bigint, file_path string, modified_at timestamp_ntz"
+DELIVERY_KEY = ["file_id", "file_path", "modified_at"]
+DELIVERY = "file_id bigint, file_path string, modified_at timestamp_ntz"
 _RECORD = (
-    f"{_DELIVERY}, run_no int, pos int, label bigint, image_data binary, "
+    f"{DELIVERY}, run_no int, pos int, label bigint, image_data binary, "
     f"outcome {batch_files.OUTCOME}, part string"
 )
 _BYTES_PER_TASK = 128 << 20
-_IMAGES_PER_BLOCK = 1024
 
 
 class BatchStore:
@@ -65,7 +63,7 @@ class BatchStore:
         files. With ``max_commits`` the run stops early and leaves the rest to the next one.
         """
         unfinished = self._unfinished_files(paths, file_id)
-        waiting = materialize(unfinished.withColumn("turn", F.xxhash64(*_FILE_KEY)), "waiting")
+        waiting = materialize(unfinished.withColumn("turn", F.xxhash64(*DELIVERY_KEY)), "waiting")
         n_files, n_bytes, lowest, highest = waiting.agg(
             F.count("*"), F.sum("n_bytes"), F.min("turn"), F.max("turn")
         ).first()
@@ -76,7 +74,7 @@ class BatchStore:
         tasks = max(cores, math.ceil(n_bytes / len(portions) / _BYTES_PER_TASK))
         run_no, due = self._next_run_no(), portions[:max_commits]
         for portion in due:
-            self._commit(waiting.where(portion).repartition(tasks, *_FILE_KEY), run_no)
+            self._commit(waiting.where(portion).repartition(tasks, *DELIVERY_KEY), run_no)
         return len(due)
 
     def load_deliveries(self, deliveries: DataFrame) -> None:
@@ -85,15 +83,15 @@ class BatchStore:
         A delivery is one ``file_id``, ``file_path`` and ``modified_at``. These keys are looked at
         first. Usually all are new and distinct, and no file is shuffled.
         """
-        files = deliveries.select(*_FILE_KEY, "file_data")
-        offers = files.groupBy(*_FILE_KEY).count().join(self.outcomes(), _FILE_KEY, "left")
+        files = deliveries.select(*DELIVERY_KEY, "file_data")
+        offers = files.groupBy(*DELIVERY_KEY).count().join(self.outcomes(), DELIVERY_KEY, "left")
         is_repeated = F.col("count") > 1
         n_finished, n_repeated = offers.agg(F.count("status"), F.count_if(is_repeated)).first()
         if n_finished:
-            finished = offers.where(F.col("status").isNotNull()).select(*_FILE_KEY)
-            files = files.join(broadcast_if_few(finished), _FILE_KEY, "left_anti")
+            finished = offers.where(F.col("status").isNotNull()).select(*DELIVERY_KEY)
+            files = files.join(broadcast_if_few(finished), DELIVERY_KEY, "left_anti")
         if n_repeated:
-            files = files.dropDuplicates(_FILE_KEY)
+            files = files.dropDuplicates(DELIVERY_KEY)
         self._commit(files, self._next_run_no())
 
     def _unfinished_files(self, paths: Sequence[str], file_id: Column | None) -> DataFrame:
@@ -108,59 +106,3 @@ class BatchStore:
 
     def _next_run_no(self) -> int:
         return 1 + (self.outcomes().agg(F.max("run_no")).first()[0] or 0)
-
-
-class CurrentImages:
-    """A stored table that holds, for each ``file_path``, the images of its current version.
-
-    The current version is the sound delivery with the latest ``modified_at``, then the highest
-    ``file_id``. Rewriting terabytes of images for each correction is out of the question, so a
-    merge stores the new images and then switches the path over in a narrow table of versions. That
-    one write inserts, replaces or deletes all images of a path. ``compact`` sheds the old ones.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, max_broadcast_files: int = 2_000_000
-    ) -> None:
-        self.max_broadcast_files = max_broadcast_files
-        self.store = BatchStore(spark, f"{path}/records")
-        self.versions = UpsertTable(
-            spark,
-            f"{path}/versions",
-            StructType.fromDDL(_DELIVERY),
-            key=["file_path"],
-            order=["modified_at", "file_id"],
-        )
-
-    def merge(self, deliveries: DataFrame) -> None:
-        """Apply deliveries in any order. Unsound, older and repeated ones change no image."""
-        self.store.load_deliveries(deliveries)
-        self.versions.merge(self._sound_files().join(deliveries, _FILE_KEY, "left_semi"))
-
-    def read(self) -> DataFrame:
-        """The images of every path's current version."""
-        return self._without_retired(self.store.images())
-
-    def compact(self) -> None:
-        """Rewrite the table without retired images, keeping the record of every file."""
-        # A merge that stopped between its two writes has left images that are not retired but due.
-        self.versions.merge(self._sound_files())
-        self.store.records.replace(self._without_retired(self.store.records.read()))
-
-    def _sound_files(self) -> DataFrame:
-        return self.store.outcomes().where(F.col("status") == pickles.OK)
-
-    def _without_retired(self, records: DataFrame) -> DataFrame:
-        retired = self._sound_files().join(self.versions.read(), _FILE_KEY, "left_anti")
-        delivery, position = ["file_id", "modified_at"], F.col("pos")
-        if retired.count() <= self.max_broadcast_files:
-            # One block per file. A file's own record has no position, so it never matches.
-            keys = F.broadcast(retired.select(*delivery, F.lit(0).alias("block")))
-            block = F.when(position.isNotNull(), 0)
-        else:
-            # Blocks of positions keep a very large file from becoming a hot key of the shuffle.
-            blocks = F.sequence(F.lit(0), F.floor(F.col("n_images") / _IMAGES_PER_BLOCK))
-            keys = retired.select(*delivery, F.explode(blocks).alias("block"))
-            block = F.floor(position / _IMAGES_PER_BLOCK)
-        kept = records.withColumn("block", block).join(keys, keys.columns, "left_anti")
-        return kept.select(*records.columns)

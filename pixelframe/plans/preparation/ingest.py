@@ -18,7 +18,8 @@ from pixelframe.functions.images import (
     sample_sum,
 )
 from pixelframe.functions.udfs import together
-from pixelframe.operators.batch_store import BatchStore, CurrentImages
+from pixelframe.operators.batch_store import BatchStore
+from pixelframe.operators.current_images import CurrentImages
 from pixelframe.operators.image_tables import as_labelled_images, keep_decodable, union_all
 from pixelframe.operators.split import in_waves
 from pixelframe.partitioning import spread

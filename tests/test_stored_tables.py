@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixelframe.operators.batch_store import BatchStore, CurrentImages
+from pixelframe.operators.batch_store import BatchStore
+from pixelframe.operators.current_images import CurrentImages
 from pixelframe.operators.split import in_waves
 from pixelframe.operators.upsert import UpsertTable
 from pixelframe.sources.batch_files import read_batch_files
@@ -95,6 +96,15 @@ def test_a_correction_survives_a_stop_in_its_merge_and_a_compaction(spark, tmp_p
     assert_rows(table.read().select("label"), [(2,)] * 3)
 
 
+def test_a_merge_that_retires_much_of_the_table_removes_those_images(spark, tmp_path, output):
+    rng, table, file = np.random.default_rng(0), CurrentImages(spark, output), tmp_path / "in" / "f"
+    for modified, labels in enumerate([[1, 1, 1], [2]]):
+        deliver(file, made_up.batch_file(rng, labels), modified)
+        table.merge(read_batch_files(spark, [str(file)]))
+    assert_rows(table.store.images().select("label"), [(2,)])
+    assert_rows(table.store.outcomes().select("status", "n_images"), [("removed", 3), ("ok", 1)])
+
+
 def test_a_restart_redoes_the_lost_commit_and_opens_no_finished_file(spark, tmp_path, output):
     rng, inbox = np.random.default_rng(0), tmp_path / "inbox"
     for number in range(60):
