@@ -63,7 +63,8 @@ class BatchStore:
         files. With ``max_commits`` the run stops early and leaves the rest to the next one.
         """
         unfinished = self._unfinished_files(paths, file_id)
-        waiting = materialize(unfinished.withColumn("turn", F.xxhash64(*DELIVERY_KEY)), "waiting")
+        # Hashes are spread evenly whatever the ids are, so equal ranges make equal commits.
+        waiting = materialize(unfinished.withColumn("turn", F.xxhash64("file_id")), "waiting")
         n_files, n_bytes, lowest, highest = waiting.agg(
             F.count("*"), F.sum("n_bytes"), F.min("turn"), F.max("turn")
         ).first()
