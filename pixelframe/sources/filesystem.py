@@ -16,14 +16,14 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its location with scheme and authority."""
-    system, folder = _hadoop(spark, path)
+    system, folder = hadoop_path(spark, path)
     system.mkdirs(folder)
     return system.makeQualified(folder).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full locations that match a path or pattern."""
-    system, path = _hadoop(spark, pattern)
+    system, path = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
@@ -40,8 +40,8 @@ def escape_glob(path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    system, path = _hadoop(spark, source)
-    if not system.rename(path, _hadoop(spark, target)[1]):
+    system, path = hadoop_path(spark, source)
+    if not system.rename(path, hadoop_path(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -61,6 +61,7 @@ class TaskFileSystems:
         return system, base.rstrip("/") + path
 
 
-def _hadoop(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def hadoop_path(spark: SparkSession, path: str):
+    """The JVM's file system of a path, and the path as that file system takes it."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
