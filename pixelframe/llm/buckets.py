@@ -27,11 +27,16 @@ BLOCK_SIZE = 1024
 
 
 def bucket_components(
-    members: DataFrame, kernel: TileKernel, stage: Stage, block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    kernel: TileKernel,
+    stage: Stage,
+    block_size: int = BLOCK_SIZE,
+    hopeless: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components, as ``(node, component)``, of the links that ``kernel`` finds in buckets.
 
     ``members`` has ``bucket`` and ``node``, both bigint, and whatever else the kernel reads.
+    ``hopeless`` may pick the members of crowded buckets that provably have no link there.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n_rows"))
     crowded = sizes.where(F.col("n_rows") > block_size)
@@ -45,6 +50,8 @@ def bucket_components(
 
     crowd = placed.where(F.col("n_blocks").isNotNull()).join(components, "node", "left")
     crowd = stage(crowd.withColumn("component", F.coalesce("component", "node")))
+    if hopeless:
+        crowd = crowd.join(stage(hopeless(crowd)), ["bucket", "node"], "anti")
     across = _link_tiles(_block_pairs(crowd, stage, block_size).select("tile", *carried), kernel)
     return connected_components(components.unionByName(across), stage)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,8 @@ import pyarrow as pa
 # Kernels need some tens of bytes of memory for each byte of a slice.
 SLICE_BYTES = 2 << 20
 
+_PARTIAL_ROWS = 1_000_000
+
 
 def as_bytes(texts: pa.Array) -> pa.Array:
     """The texts in UTF-8, with null as empty."""
@@ -68,3 +70,21 @@ def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
     """One struct per row, from a column for each field."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def partial_counts(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Sum the last column by the others ahead of a shuffle, a bounded number of rows at a time."""
+
+    def summed(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        *keys, count = held[0].column_names
+        groups = pa.concat_tables(held).group_by(keys, use_threads=False)
+        return groups.aggregate([(count, "sum")]).rename_columns([*keys, count]).to_batches()
+
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) >= _PARTIAL_ROWS:
+            yield from summed(held)
+            held = []
+    if held:
+        yield from summed(held)

@@ -27,6 +27,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A new column of this value that later filters and projections read and do not compute again."""
+    return F.explode(F.array(value))
+
+
 def indexes(count: Column) -> Column:
     """0 to ``count - 1``, and no numbers if the count is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -16,8 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelframe.llm.buffers import SLICE_BYTES, as_bytes, flat_bytes, struct_column, sum_rows
-from pixelframe.llm.columns import unused_name
+from pixelframe.llm.buffers import (
+    SLICE_BYTES,
+    as_bytes,
+    flat_bytes,
+    partial_counts,
+    struct_column,
+    sum_rows,
+)
+from pixelframe.llm.columns import once, unused_name
 from pixelframe.llm.staging import staging
 from pixelframe.partitioning import spread
 
@@ -28,7 +35,6 @@ MAX_LANGUAGES = 10_000
 _PAD = 0xFF
 _ALPHABET = 256
 _HIGHEST_ORDER = 6
-_PARTIAL_ROWS = 1_000_000
 _BANDS_PER_DOUBLING = 8
 _PREDICTION = "lang_pred string, score double, code_bits double"
 
@@ -130,7 +136,8 @@ def fit_language_model(
         raise ValueError(f"the order must be 0 to {_HIGHEST_ORDER}")
     labelled = spread(documents.where(F.col("lang").isNotNull()).select("lang", "text"))
     partial = labelled.mapInArrow(
-        lambda batches: _count_grams(batches, order), "lang string, gram bigint, n bigint"
+        lambda batches: partial_counts(_count_grams(batches, order)),
+        "lang string, gram bigint, n bigint",
     )
     suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(k)) for k in range(order + 1)))
     longest = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -173,7 +180,7 @@ def keep_languages(
         return documents.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(documents, "language")
     found, wanted = F.col(name), list(model.trees) if languages is None else languages
-    judged = documents.withColumn(name, predicted_language("text", model))
+    judged = documents.withColumn(name, once(predicted_language("text", model)))
     return judged.where(found.lang_pred.isin(wanted) & (found.score >= min_score)).drop(name)
 
 
@@ -193,24 +200,14 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     return banded.join(floors, "lang").where("band >= lowest").select(*counts.columns)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        by_gram = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False)
-        return by_gram.aggregate([("n", "sum")]).rename_columns(["lang", "gram", "n"]).to_batches()
-
-    held = []
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Table]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for grams, _ in _gram_slices(texts, order):
                 grams, counts = np.unique(grams, return_counts=True)
                 found = {"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts}
-                held.append(pa.table(found).filter(grams & 0xFF != _PAD))
-                if sum(map(len, held)) >= _PARTIAL_ROWS:
-                    yield from summed(held)
-                    held = []
-    if held:
-        yield from summed(held)
+                yield pa.table(found).filter(grams & 0xFF != _PAD)
 
 
 def _gram_slices(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelframe.llm.columns import WORD, bind, indexes, or_empty
+from pixelframe.llm.columns import WORD, bind, indexes, once, or_empty, unused_name
 from pixelframe.partitioning import spread
 from pixelframe.sources.workspace import run_folder, store
 
@@ -68,7 +68,7 @@ def build_ledger(documents: DataFrame, output: str | None = None) -> DataFrame:
     ids each get their row, other columns are ignored, and no documents give an empty ledger. Texts
     of any length are measured whole, where they are read.
     """
-    entry = bind(measurements("text"), lambda m: m.withField("failure_bits", _failure_bits(m)))
+    entry = bind(measurements("text"), lambda m: m.withField("failure_bits", _bits_of(m)))
     ledger = spread(documents.select("doc_id", "text")).select("doc_id", F.inline(F.array(entry)))
     return store(ledger, run_folder(documents.sparkSession, "quality-ledger", output))
 
@@ -80,9 +80,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     )
 
 
-def passes_quality(text: Column | str, policy: Policy = CURRENT_POLICY) -> Column:
-    """The policy's verdict on a text's bits, for a filter that needs no ledger and no shuffle."""
-    return bind(bind(measurements(text), _failure_bits), policy.keeps)
+def keep_good_documents(documents: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """The rows that the policy keeps, unchanged. Each carries its own bits, so nothing is joined."""
+    bits = unused_name(documents, "failure_bits")
+    judged = documents.withColumn(bits, once(failure_bits("text")))
+    return judged.where(policy.keeps(F.col(bits))).drop(bits)
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -109,6 +111,11 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
+def failure_bits(text: Column | str) -> Column:
+    """The bits of the rules that a text fails."""
+    return bind(measurements(text), _bits_of)
+
+
 def measurements(text: Column | str) -> Column:
     """A struct of the counts that the rules read.
 
@@ -143,7 +150,7 @@ def measurements(text: Column | str) -> Column:
     )
 
 
-def _failure_bits(measured: Column) -> Column:
+def _bits_of(measured: Column) -> Column:
     return sum(fails(measured).cast("long") * rule_mask([name]) for name, fails in RULES.items())
 
 
