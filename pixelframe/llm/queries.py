@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm import language, quality, simhash
+from pixelframe.llm import bpe, extraction, language, packing, passages, quality, simhash, toxicity
+from pixelframe.llm.columns import once
 from pixelframe.llm.tables import is_held_out, read_text_table
+from pixelframe.llm.vocabulary import Vocabulary
 from pixelframe.partitioning import spread
 
 
@@ -34,3 +39,48 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_text_table(spark, data_dir, "documents"))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), simhash.BITS // 4, "0"))
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning only from labels that are not held out."""
+    documents = read_text_table(spark, data_dir, "documents")
+    labels = read_text_table(spark, data_dir, "labels").where(~is_held_out())
+    score = toxicity.toxicity_score("text", toxicity.fit_toxicity_model(documents, labels))
+    scored = spread(documents).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def cut_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the passages said earlier, and what was removed."""
+    documents = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = passages.cut_repeated_passages(documents, spans_column="removed_spans")
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return cut.withColumn("n_removed_chars", n_removed)
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize every document and decode it again, giving digests of the ids and of the text."""
+    documents = read_text_table(spark, data_dir, "documents")
+    lexicon = bpe.build_lexicon(documents, Vocabulary())
+    encoded = spread(documents).withColumn("token_ids", once(bpe.encode("text", lexicon)))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", lexicon.vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the tokens of every document in training sequences of 512 to 8,192 tokens."""
+    return packing.pack(bpe.token_lengths(read_text_table(spark, data_dir, "documents"), Vocabulary()))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the main text of every page."""
+    return extraction.extract_main_text(read_text_table(spark, data_dir, "pages"))
+
+
+def _ids_sha256(token_ids: pa.Array) -> pa.Array:
+    packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
