@@ -35,7 +35,7 @@ class SubsequenceKernel:
 
     lengths: tuple[int, ...] = (3, 4)
     max_gap: int = 2
-    decay: float = 0.7
+    decay: float = 0.85
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each subsequence of each word: the word's row, the slot and the weight."""
@@ -74,10 +74,11 @@ class SubsequenceKernel:
         np.add.at(by_slot, (places, columns), weights)
 
         rows, slots, weights = self.features(words)
-        shared = np.flatnonzero(np.isin(slots, used))
-        shared = shared[np.argsort(rows[shared], kind="stable")]
-        places, weights = np.searchsorted(used, slots[shared]), weights[shared].astype(np.float32)
-        bounds = np.searchsorted(rows[shared], np.arange(len(words) + 1))
+        shared = np.isin(slots, used)
+        cells, repeats = np.unique(rows[shared] * N_SLOTS + slots[shared], return_inverse=True)
+        places = np.searchsorted(used, cells % N_SLOTS)
+        weights = np.bincount(repeats, weights[shared]).astype(np.float32)
+        bounds = np.searchsorted(cells, np.arange(len(words) + 1) * N_SLOTS)
         return np.array([weights[a:b] @ by_slot[places[a:b]] for a, b in pairwise(bounds)], float)
 
     def nystroem_basis(self, landmarks: pa.Array) -> np.ndarray:

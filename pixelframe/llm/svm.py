@@ -1,13 +1,14 @@
 """Fits the toxicity model to a bounded sample of labelled texts, inside one task.
 
-Labels belong to texts, and a toxic text is mostly harmless sentences. So this is a multiple-instance
-support vector machine (Andrews et al., 2002). Every sentence of a clean text is labelled clean and
-the worst sentences of a toxic text toxic. A sentence stands or falls with its worst word, and
-choosing those words alternates with fitting the machine.
+Labels belong to texts, and a toxic text is mostly harmless sentences. So this is a
+multiple-instance support vector machine (Andrews et al., 2002). Every sentence of a clean text is
+labelled clean and the worst sentences of a toxic text toxic. A sentence stands or falls with its
+worst word, and labelling the sentences alternates with fitting the machine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,93 +19,140 @@ from pixelframe.llm.sentences import ENCODING, Sentences, read_sentences
 from pixelframe.llm.string_kernel import SubsequenceKernel
 
 _FITS = 4
-_MOST_VOTES = 10
+_LANDMARK_LETTERS = 24
 _CLEAN_WORDS_PER_FIT = 1500
-_ERROR_COST = 5.0
-_PRIOR_WEIGHT = 0.5
+# An example weighs as many texts as vote for it, up to a limit. A disguise gets a few votes.
+_COST_PER_VOTE, _MOST_VOTES, _VOTES_OF_A_DISGUISE = 0.5, 10, 3
+# A word begins to count against its text this far below the decision boundary.
+_DOUBT = 0.5
+_LEAST_SUSPICION = 0.2
 _CALIBRATION_PENALTY = 0.1
 _NEWTON_STEPS = 50
-_N_SIGNALS = 4
 
 
 @dataclass(frozen=True)
 class Machine:
-    """A word's margin is ``bias`` plus its kernels with the landmarks, by ``coefficients``."""
+    """A word's margin is ``bias`` plus its kernels with the landmarks, by ``coefficients``.
+
+    ``calibration`` turns a text's margins and length into a chance. It takes no length beyond
+    ``most_words``, so what it learned from short texts does not excuse every long one.
+    """
 
     landmarks: list[str]
     coefficients: list[float]
     bias: float
     calibration: list[float]
+    most_words: int
+
+    @classmethod
+    def constant(cls, n_toxic: int = 0, n_clean: int = 0) -> Machine:
+        """Gives every text about the toxic share, and a third if there are no texts at all."""
+        log_odds = float(np.log((n_toxic + 0.5) / (n_clean + 1)))
+        return cls([], [], 0.0, [log_odds, 0.0, 0.0, 0.0], 0)
 
     def table(self, kernel: SubsequenceKernel) -> np.ndarray:
-        return kernel.fold(_encoded(self.landmarks), np.array(self.coefficients))
+        """The landmarks, folded for ``kernel.apply``."""
+        return kernel.fold(encode_words(self.landmarks), np.array(self.coefficients))
 
     def scores(self, sentences: Sentences, margins: np.ndarray) -> np.ndarray:
         """The chance that each text is toxic, from the margins of the vocabulary."""
-        return _logistic(_signals(sentences, margins) @ self.calibration)
+        return _logistic(_signals(sentences, margins, self.most_words) @ self.calibration)
+
+
+def encode_words(words: list[str]) -> pa.Array:
+    """Words as the kernel takes them."""
+    return pa.array([word.encode(ENCODING) for word in words], pa.large_binary())
 
 
 def fit_machine(
     texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int
 ) -> Machine:
-    """Without words of both labels there are no landmarks, and all texts score the toxic share."""
-    sentences = read_sentences(texts)
-    vocabulary = sentences.vocabulary
-    owners = np.repeat(np.arange(len(texts)), np.diff(sentences.text_offsets))
-    in_toxic, in_clean = (
-        _text_counts(owners[side], sentences.words[side], len(vocabulary))
-        for side in (toxic[owners], ~toxic[owners])
-    )
-    if not (in_toxic.any() and in_clean.any()):
-        log_odds = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1)))
-        return Machine([], [], 0.0, [log_odds] + [0.0] * (_N_SIGNALS - 1))
-
-    suspicion = _association(vocabulary, in_toxic, in_clean, kernel)
-    margins, proven = suspicion, _beyond_chance(in_toxic, in_clean)
-    clean_words = _top(in_clean, _CLEAN_WORDS_PER_FIT, in_clean > 0)
-    sentence_owners = owners[sentences.sentence_offsets[:-1]]
-    from_toxic = toxic[sentence_owners]
+    """Without words of both labels, the machine is a constant one."""
+    sample = _Sample(read_sentences(texts), toxic)
+    if not (sample.in_toxic.any() and sample.in_clean.any()):
+        return Machine.constant(toxic.sum(), (~toxic).sum())
+    words, suspicion, proven = sample.vocabulary, sample.suspicion(kernel), sample.proven_words()
+
+    margins, believed = suspicion, proven
+    rivals = _top(sample.in_clean, _CLEAN_WORDS_PER_FIT, sample.in_clean > 0)
     for _ in range(_FITS):
-        ranking = margins + suspicion
-        worst = _worst_words(sentences, ranking)[from_toxic]
-        labelled = _worst_of_each_text(sentence_owners[from_toxic], ranking[worst]) | proven[worst]
-        votes = _text_counts(sentence_owners[from_toxic][labelled], worst[labelled], len(vocabulary))
-        worst = np.bincount(_worst_words(sentences, margins)[~from_toxic], minlength=len(vocabulary))
-        clean_words = np.union1d(clean_words, _top(margins, _CLEAN_WORDS_PER_FIT, worst > 0))
-
-        toxic_words = _top(votes + _logistic(ranking), len(votes), votes > 0)
-        landmarks = _landmarks(vocabulary, toxic_words, clean_words, votes, kernel, n_landmarks)
-        coefficients, bias = _fit_words(
-            vocabulary.take(np.concatenate([toxic_words, clean_words])),
-            np.concatenate([_weight(votes[toxic_words]), -_weight(in_clean[clean_words])]),
-            landmarks,
-            kernel,
-        )
-        margins = kernel.apply(kernel.fold(landmarks, coefficients), vocabulary) + bias
-    calibration = _fit_logistic(_signals(sentences, margins), toxic)
+        votes = sample.toxic_votes(margins + suspicion, believed)
+        insults = _top(votes + _logistic(margins + suspicion), len(words), votes > 0)
+        rivals = np.union1d(rivals, sample.worst_clean_words(margins, _CLEAN_WORDS_PER_FIT))
+        disguises = _with_insertions(words.take(_top(votes, n_landmarks // 2, proven)))
+
+        leading = insults[: max(n_landmarks // 2, 1)]
+        likeness = kernel.matrix(words.take(rivals), _as_landmarks(words.take(leading)))
+        confusable = rivals[np.argsort(-(likeness**4 @ np.sqrt(votes[leading])), kind="stable")]
+        chosen = np.union1d(leading, confusable[: n_landmarks - len(leading)])
+        landmarks = _as_landmarks(words.take(chosen))
+
+        examples = pa.concat_arrays([words.take(insults), disguises, words.take(rivals)])
+        sides = [votes[insults], [_VOTES_OF_A_DISGUISE] * len(disguises), -sample.in_clean[rivals]]
+        coefficients, bias = _fit_margins(examples, np.concatenate(sides), landmarks, kernel)
+        margins = kernel.apply(kernel.fold(landmarks, coefficients), words) + bias
+        doubtful, believed = (margins > -_DOUBT) & (suspicion > _LEAST_SUSPICION), proven.copy()
+        believed[_top(margins, n_landmarks, doubtful)] = True
+
+    most_words = int(np.diff(sample.sentences.text_offsets).max())
+    calibration = _fit_logistic(_signals(sample.sentences, margins, most_words), toxic)
     names = [word.decode(ENCODING) for word in landmarks.to_pylist()]
-    return Machine(names, coefficients.tolist(), bias, calibration.tolist())
-
-
-def _encoded(words: list[str]) -> pa.Array:
-    return pa.array([word.encode(ENCODING) for word in words], pa.large_binary())
+    return Machine(names, coefficients.tolist(), bias, calibration.tolist(), most_words)
 
 
-def _text_counts(owners: np.ndarray, words: np.ndarray, n_words: int) -> np.ndarray:
-    """In how many texts each word occurs."""
-    pairs = np.sort(owners << 32 | words)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF, minlength=n_words)
+class _Sample:
+    """The sentences of labelled texts, and in how many texts of each label every word occurs."""
 
-
-def _association(
-    vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray, kernel: SubsequenceKernel
-) -> np.ndarray:
-    """The first guess: how much likelier a word and its subsequences are in toxic texts."""
-    scale = in_toxic.sum() / in_clean.sum()
-    seen, expected = kernel.fold(vocabulary, in_toxic), kernel.fold(vocabulary, in_clean * scale)
-    by_parts = kernel.apply(np.log((seen + _PRIOR_WEIGHT) / (expected + _PRIOR_WEIGHT)), vocabulary)
-    by_parts /= np.maximum(kernel.apply(np.ones_like(seen), vocabulary), 1)
-    return by_parts + np.log((in_toxic + 2) / (in_clean * scale + 2)) / 2
+    def __init__(self, sentences: Sentences, toxic: np.ndarray) -> None:
+        self.sentences, self.vocabulary = sentences, sentences.vocabulary
+        texts = np.repeat(np.arange(len(toxic)), np.diff(sentences.text_offsets))
+        self.in_toxic, self.in_clean = (
+            self._count_texts(texts[side], sentences.words[side])
+            for side in (toxic[texts], ~toxic[texts])
+        )
+        self._sentence_texts = texts[sentences.sentence_offsets[:-1]]
+        self._from_toxic = toxic[self._sentence_texts]
+
+    def suspicion(self, kernel: SubsequenceKernel) -> np.ndarray:
+        """The first guess: smoothed log ratios, toxic to clean, of a word and its subsequences."""
+        expected = self.in_clean * self.in_toxic.sum() / self.in_clean.sum()
+        seen_parts = kernel.fold(self.vocabulary, self.in_toxic)
+        expected_parts = kernel.fold(self.vocabulary, expected)
+        total = kernel.apply(np.log((seen_parts + 0.5) / (expected_parts + 0.5)), self.vocabulary)
+        by_parts = total / np.maximum(kernel.apply(np.ones_like(seen_parts), self.vocabulary), 1)
+        return by_parts + np.log((self.in_toxic + 2) / (expected + 2)) / 2
+
+    def proven_words(self) -> np.ndarray:
+        """Which words are in far more toxic texts than luck could explain for any word."""
+        expected = (self.in_clean + 1) * max(self.in_toxic.sum() / self.in_clean.sum(), 1)
+        seen = np.maximum(self.in_toxic, expected)
+        return seen * np.log(seen / expected) - (seen - expected) > np.log(len(seen))
+
+    def toxic_votes(self, ranking: np.ndarray, believed: np.ndarray) -> np.ndarray:
+        """Per word, the texts in which it is the worst of a sentence that is labelled toxic.
+
+        Those are each toxic text's worst sentence, and its others with a word believed toxic.
+        """
+        texts = self._sentence_texts[self._from_toxic]
+        worst = self._worst_words(ranking)[self._from_toxic]
+        labelled = believed[worst]
+        labelled[np.lexsort((-ranking[worst], texts))[np.diff(texts, prepend=-1) != 0]] = True
+        return self._count_texts(texts[labelled], worst[labelled])
+
+    def worst_clean_words(self, margins: np.ndarray, count: int) -> np.ndarray:
+        """The words that bring clean sentences closest to being called toxic."""
+        worst = self._worst_words(margins)[~self._from_toxic]
+        return _top(margins, count, np.bincount(worst) > 0)
+
+    def _worst_words(self, margins: np.ndarray) -> np.ndarray:
+        order = np.argsort(margins, kind="stable")
+        ranks = np.argsort(order)[self.sentences.words]
+        return order[np.maximum.reduceat(ranks, self.sentences.sentence_offsets[:-1])]
+
+    def _count_texts(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        pairs = np.sort(texts << 32 | words)
+        distinct = pairs[np.diff(pairs, prepend=-1) != 0]
+        return np.bincount(distinct & 0xFFFFFFFF, minlength=len(self.vocabulary))
 
 
 def _top(values: np.ndarray, count: int, among: np.ndarray) -> np.ndarray:
@@ -112,59 +160,30 @@ def _top(values: np.ndarray, count: int, among: np.ndarray) -> np.ndarray:
     return places[np.argsort(-values[places], kind="stable")[:count]]
 
 
-def _worst_words(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """The word of highest margin in each sentence."""
-    order = np.argsort(margins, kind="stable")
-    ranks = np.argsort(order)[sentences.words]
-    return order[np.maximum.reduceat(ranks, sentences.sentence_offsets[:-1])]
-
-
-def _worst_of_each_text(owners: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """Which sentences have the highest margin of their text. ``owners`` is sorted."""
-    worst = np.zeros(len(owners), bool)
-    worst[np.lexsort((-margins, owners))[np.diff(owners, prepend=-1) != 0]] = True
-    return worst
-
-
-def _beyond_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Which words are in far more toxic texts than luck could explain for any word."""
-    expected = (in_clean + 1) * max(in_toxic.sum() / in_clean.sum(), 1)
-    seen = np.maximum(in_toxic, expected)
-    return seen * np.log(seen / expected) - (seen - expected) > np.log(len(seen))
-
-
-def _landmarks(
-    vocabulary: pa.Array,
-    toxic_words: np.ndarray,
-    clean_words: np.ndarray,
-    votes: np.ndarray,
-    kernel: SubsequenceKernel,
-    count: int,
-) -> pa.Array:
-    """The first toxic words, and the clean words that are easiest to mistake for them."""
-    chosen = toxic_words[: max(count // 2, 1)]
-    likeness = kernel.matrix(vocabulary.take(clean_words), vocabulary.take(chosen))
-    rivals = clean_words[np.argsort(-(likeness**4 @ np.sqrt(votes[chosen])), kind="stable")]
-    return vocabulary.take(np.union1d(chosen, rivals[: count - len(chosen)]))
+def _as_landmarks(words: pa.Array) -> pa.Array:
+    """Any string can be a landmark. An endless word gives its start, to keep the model small."""
+    return encode_words([word.decode(ENCODING)[:_LANDMARK_LETTERS] for word in words.to_pylist()])
 
 
-def _weight(n_texts: np.ndarray) -> np.ndarray:
-    return np.minimum(n_texts, _MOST_VOTES) / _MOST_VOTES
+def _with_insertions(words: pa.Array) -> pa.Array:
+    """Each word with a stray character at each inner place, to widen the margin around it."""
+    plain = [word.decode(ENCODING) for word in _as_landmarks(words).to_pylist()]
+    return encode_words([f"{w[:at]}*{w[at:]}" for w in plain for at in range(1, len(w))])
 
 
-def _fit_words(
+def _fit_margins(
     words: pa.Array, votes: np.ndarray, landmarks: pa.Array, kernel: SubsequenceKernel
 ) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss on Nyström features. Votes give each word's side and weight."""
+    """Minimise the squared hinge loss on Nyström features. Votes are negative for clean words."""
     basis = kernel.nystroem_basis(landmarks)
     features = np.c_[kernel.matrix(words, landmarks) @ basis, np.ones(len(words))]
-    signed, costs = features * np.sign(votes)[:, None], _ERROR_COST * np.abs(votes)
+    costs = _COST_PER_VOTE * np.minimum(np.abs(votes), _MOST_VOTES)
 
     def hinge(margins: np.ndarray) -> tuple[np.ndarray, ...]:
         slack = np.maximum(1 - margins, 0)
         return costs * slack**2, -2 * costs * slack, 2 * costs * (slack > 0)
 
-    weights = _minimize(signed, hinge, penalty=1.0)
+    weights = _minimize(features * np.sign(votes)[:, None], hinge, penalty=1.0)
     return basis @ weights[:-1], float(weights[-1])
 
 
@@ -176,7 +195,7 @@ def _fit_logistic(signals: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return _minimize(signals * np.where(toxic, 1, -1)[:, None], log_loss, _CALIBRATION_PENALTY)
 
 
-def _minimize(signed: np.ndarray, loss, penalty: float) -> np.ndarray:
+def _minimize(signed: np.ndarray, loss: Callable, penalty: float) -> np.ndarray:
     """Damped Newton steps. ``loss`` gives its value and two derivatives at each row's margin."""
 
     def objective(at: np.ndarray) -> float:
@@ -196,12 +215,13 @@ def _minimize(signed: np.ndarray, loss, penalty: float) -> np.ndarray:
     return weights
 
 
-def _signals(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+def _signals(sentences: Sentences, margins: np.ndarray, most_words: int) -> np.ndarray:
     """Per text: 1, the evidence of its worst word, that of all its words, and their number."""
-    evidence, offsets = np.clip(margins + 0.5, 0, 1)[sentences.words], sentences.text_offsets
+    evidence, offsets = np.clip(margins + _DOUBT, 0, 1)[sentences.words], sentences.text_offsets
     worst, sizes = np.zeros(len(offsets) - 1), np.diff(offsets)
     worst[sizes > 0] = np.maximum.reduceat(evidence, offsets[:-1][sizes > 0])
-    return np.c_[np.ones(len(sizes)), worst, np.log1p(sum_rows(evidence**2, offsets)), np.log1p(sizes)]
+    total = sum_rows(evidence**2, offsets)
+    return np.c_[np.ones(len(sizes)), worst, np.log1p(total), np.log1p(sizes.clip(max=most_words))]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from pixelframe.llm.buffers import text_slices
 from pixelframe.llm.sentences import read_sentences
@@ -21,15 +23,12 @@ from pixelframe.llm.string_kernel import SubsequenceKernel
 from pixelframe.llm.svm import Machine, fit_machine
 
 _MACHINE = (
-    "landmarks array<string>, coefficients array<double>, bias double, calibration array<double>"
-)
-_ARROW_MACHINE = pa.schema(
-    {
-        "landmarks": pa.list_(pa.string()),
-        "coefficients": pa.list_(pa.float64()),
-        "bias": pa.float64(),
-        "calibration": pa.list_(pa.float64()),
-    }
+    StructType()
+    .add("landmarks", ArrayType(StringType()))
+    .add("coefficients", ArrayType(DoubleType()))
+    .add("bias", DoubleType())
+    .add("calibration", ArrayType(DoubleType()))
+    .add("most_words", LongType())
 )
 
 
@@ -46,14 +45,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_texts: int = 4000,
     max_bytes: int = 8_000_000,
+    max_text_bytes: int = 200_000,
     n_landmarks: int = 512,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from ``documents(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
     A text may be one sentence or many. Of each label, the sample takes at most ``max_texts`` whole
-    texts and ``max_bytes`` bytes, chosen by hashes. Null ids, labels and texts are left out, and
-    equal texts of one label count once. Without texts of both labels, all scores are equal.
+    texts of up to ``max_text_bytes`` each and ``max_bytes`` together, chosen by hashes. Null ids,
+    labels and texts are left out, a repeated id gives its first text in order, and equal texts of
+    one label count once. Without texts of both labels, all scores are equal.
     """
 
     def ids_labelled(label: int) -> DataFrame:
@@ -62,16 +63,15 @@ def fit_toxicity_model(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = fit_machine(*_within_budget(batches, max_bytes), kernel, n_landmarks)
-        yield pa.RecordBatch.from_pylist([asdict(machine)], _ARROW_MACHINE)
+        yield pa.RecordBatch.from_pylist([asdict(machine)], to_arrow_schema(_MACHINE))
 
     sampled = F.broadcast(ids_labelled(0).union(ids_labelled(1)))
-    texts = documents.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    sample = texts.join(sampled, "doc_id").select("text", "toxic")
+    texts = documents.select("doc_id", "text").where(F.octet_length("text") <= max_text_bytes)
+    by_id = texts.join(sampled, "doc_id").groupBy("doc_id", "toxic")
+    sample = by_id.agg(F.min("text").alias("text"))
     in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic")
-    (fitted,) = in_order.mapInArrow(fit, _MACHINE).collect() or [None]
-    if fitted is None:
-        return ToxicityModel(kernel, fit_machine(*_within_budget(iter([]), 0), kernel, n_landmarks))
-    return ToxicityModel(kernel, Machine(**fitted.asDict()))
+    fitted = in_order.mapInArrow(fit, _MACHINE).collect()
+    return ToxicityModel(kernel, Machine(*fitted[0]) if fitted else Machine.constant())
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
