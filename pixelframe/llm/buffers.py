@@ -11,6 +11,9 @@ import pyarrow as pa
 # Kernels need some tens of bytes of memory for each byte of a slice.
 SLICE_BYTES = 2 << 20
 
+SPANS = "array<struct<start: bigint, end: bigint>>"
+SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
 _PARTIAL_ROWS = 1_000_000
 
 

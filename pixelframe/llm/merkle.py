@@ -2,13 +2,14 @@
 
 A paragraph is a line. A section ends at an empty line or at a paragraph whose digest says so, one
 in four on average. Since content and not position sets these ends, an insertion changes only its
-own branch. Trees are built by DataFrame functions, and are compared without their texts.
+own branch. Under each paragraph hang short hashes of its sentences, which narrow an edit down
+further. Trees are built by DataFrame functions, and are compared without their texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
@@ -17,85 +18,99 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelframe.llm.buffers import SPANS, SPANS_IN_ARROW
 from pixelframe.llm.columns import bind, indexes, once, or_empty
 
-# The first hex digits of a digest that ends a section are below this one.
+# The first hex digit of a digest that ends a section is below this one.
 _SECTION_END_BELOW = "4"
+_AFTER_SENTENCE = r"(?<=[.!?] )"
+_TREES_AT_ONCE = 256
 
-_SPANS = "array<struct<start: bigint, end: bigint>>"
-_COMPARISON = f"likeness double, removed {_SPANS}, added {_SPANS}"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_ARROW_COMPARISON = pa.struct(
-    {"likeness": pa.float64(), "removed": _ARROW_SPANS, "added": _ARROW_SPANS}
-)
-_TREES_AT_ONCE = 512
 
+class _Level(NamedTuple):
+    """A level's nodes in order. Their sizes count children, and at the bottom code points."""
 
-class _Tree(NamedTuple):
-    root: str
-    sections: list[str]
-    section_ends: list[int]
-    paragraphs: list[str]
-    paragraph_chars: list[int]
+    hashes: list
+    sizes: list[int]
 
 
 def with_merkle_tree(table: DataFrame, text: str = "text", tree: str = "tree") -> DataFrame:
     """Add or replace a column with the tree of each whole text. Only equal texts share a ``root``.
 
-    The struct also has the SHA-256 digests of ``sections`` and ``paragraphs``, the paragraph counts
-    at the ``section_ends``, and ``paragraph_chars``. Null counts as the empty text, which has one
-    empty paragraph. Every row stays, with its other columns.
+    The struct also has the ``hashes`` and ``sizes`` of its ``sections``, ``paragraphs`` and
+    ``sentences``; all but the last use SHA-256. Null counts as the empty text, which has one empty
+    paragraph. Every row stays, with its other columns.
     """
-    return table.withColumn(tree, once(_merkle_tree(text)))
+    return table.withColumn(tree, once(bind(F.split(or_empty(text), "\n"), _tree_of_lines)))
 
 
 def compare_trees(old: str, new: str) -> Column:
-    """A struct of the ``likeness`` of two trees and the edits that lead from one to the other.
+    """A struct of the ``likeness`` of two tree columns and the edits from one to the other.
 
-    Equal roots end the comparison, and equal sections are not opened. ``removed`` and ``added``
-    are the spans, in code points of the old and the new text, of paragraphs that the other text
-    lacks. ``likeness`` is the share of both texts outside them, counting a break per paragraph. So
+    Only nodes without an equal on the other side are opened. ``removed`` and ``added`` are the
+    spans of the sentences that this leads to, in code points of the old and the new text.
+    ``likeness`` is the share of both texts outside them, counting a final line break in each. So
     moving paragraphs changes the root but not the likeness. A null tree gives null.
     """
 
     def compare(old_trees: pa.Array, new_trees: pa.Array) -> pa.Array:
+        fields = {"likeness": pa.float64(), "removed": SPANS_IN_ARROW, "added": SPANS_IN_ARROW}
         found = map(_compare, _trees(old_trees), _trees(new_trees))
-        return pa.array(list(found), _ARROW_COMPARISON)
+        return pa.array(list(found), pa.struct(fields))
 
-    return F.arrow_udf(compare, _COMPARISON)(old, new)
+    return F.arrow_udf(compare, f"likeness double, removed {SPANS}, added {SPANS}")(old, new)
 
 
-def _merkle_tree(text: str) -> Column:
-    def digest(level: str, content: Column) -> Column:
-        return F.sha2(F.concat_ws("", F.lit(f"{level}:"), content), 256)
+def _digest(kind: str, content: Column) -> Column:
+    return F.sha2(F.concat_ws("", F.lit(f"{kind}:"), content), 256)
 
-    def from_paragraphs(lines: Column, leaves: Column) -> Column:
-        def ends_section(at: Column) -> Column:
-            return (leaves[at] < _SECTION_END_BELOW) | (lines[at] == "") | (at == F.size(lines) - 1)
 
-        def from_ends(ends: Column) -> Column:
-            def section(end: Column, at: Column) -> Column:
-                start = F.coalesce(F.get(ends, at - 1), F.lit(0))
-                return digest("section", F.slice(leaves, start + 1, end - start))
+def _tree_of_lines(lines: Column) -> Column:
+    def level(name: str, hashes: Column, nodes: Column, size: Callable) -> Column:
+        sizes = F.transform(nodes, lambda node: size(node))
+        return F.struct(hashes.alias("hashes"), sizes.alias("sizes")).alias(name)
 
-            def tree(sections: Column) -> Column:
-                sizes = F.transform(lines, lambda line: F.length(line))
-                parts = _Tree(digest("document", sections), sections, ends, leaves, sizes)
-                return F.struct(*(part.alias(name) for name, part in parts._asdict().items()))
+    def sentences_of(line: Column) -> Column:
+        return F.split(F.concat(line, F.lit("\n")), _AFTER_SENTENCE)
 
-            return bind(F.transform(ends, section), tree)
+    def tree(sections: Column, paragraphs: Column) -> Column:
+        digests = F.transform(sections, lambda members: _digest("section", members))
+        sentences = F.flatten(paragraphs)
+        short_hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+        return F.struct(
+            _digest("document", digests).alias("root"),
+            level("sections", digests, sections, F.size),
+            level("paragraphs", F.flatten(sections), paragraphs, F.size),
+            level("sentences", short_hashes, sentences, F.length),
+        )
 
-        lasts = F.filter(indexes(F.size(lines)), ends_section)
-        return bind(F.transform(lasts, lambda last: last + 1), from_ends)
+    leaves = F.transform(lines, lambda line: _digest("paragraph", line))
+    parts = F.struct(
+        bind(leaves, lambda digests: _sections(lines, digests)).alias("sections"),
+        F.transform(lines, sentences_of).alias("paragraphs"),
+    )
+    return bind(parts, lambda bound: tree(bound.sections, bound.paragraphs))
+
+
+def _sections(lines: Column, digests: Column) -> Column:
+    """The digests of the paragraphs, in one array per section."""
+
+    def ends_section(at: Column) -> Column:
+        return (digests[at] < _SECTION_END_BELOW) | (lines[at] == "") | (at == F.size(lines) - 1)
 
-    def from_lines(lines: Column) -> Column:
-        leaves = F.transform(lines, lambda line: digest("paragraph", line))
-        return bind(leaves, lambda bound: from_paragraphs(lines, bound))
+    def cut_after(lasts: Column) -> Column:
+        def section(last: Column, number: Column) -> Column:
+            before = F.coalesce(F.get(lasts, number - 1), F.lit(-1))
+            return F.slice(digests, before + 2, last - before)
 
-    return bind(F.split(or_empty(text), "\n"), from_lines)
+        return F.transform(lasts, section)
 
+    return bind(F.filter(indexes(F.size(lines)), ends_section), cut_after)
+
+
+def _trees(column: pa.Array) -> Iterator[tuple]:
+    """Each tree as its root, followed by its levels."""
 
-def _trees(column: pa.Array) -> Iterator[_Tree]:
     def rows(lists: pa.Array) -> list[list]:
         values = lists.flatten().to_numpy(zero_copy_only=False).tolist()
         offsets = accumulate(lists.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
@@ -103,31 +118,39 @@ def _trees(column: pa.Array) -> Iterator[_Tree]:
 
     for start in range(0, len(column), _TREES_AT_ONCE):
         roots, *levels = column.slice(start, _TREES_AT_ONCE).flatten()
-        yield from map(_Tree, roots.to_pylist(), *map(rows, levels))
+        by_level = (map(_Level, *map(rows, level.flatten())) for level in levels)
+        yield from zip(roots.to_pylist(), *by_level)
 
 
-def _compare(old: _Tree, new: _Tree) -> tuple | None:
-    if old.root is None or new.root is None:
+def _compare(old: tuple, new: tuple) -> tuple | None:
+    (old_root, *old_levels), (new_root, *new_levels) = old, new
+    if old_root is None or new_root is None:
         return None
-    if old.root == new.root:
+    if old_root == new_root:
         return 1.0, [], []
-    old_open, new_open = map(_paragraphs_of, (old, new), _unmatched(old.sections, new.sections))
-    lost, gained = _unmatched(
-        [old.paragraphs[n] for n in old_open], [new.paragraphs[n] for n in new_open]
+    removed, added = [(0, len(old_levels[0].hashes))], [(0, len(new_levels[0].hashes))]
+    for old_level, new_level in zip(old_levels, new_levels):
+        opened = [[n for span in side for n in range(*span)] for side in (removed, added)]
+        lost, gained = _unmatched(
+            [old_level.hashes[n] for n in opened[0]], [new_level.hashes[n] for n in opened[1]]
+        )
+        removed = _spans_below(old_level, [opened[0][n] for n in lost])
+        added = _spans_below(new_level, [opened[1][n] for n in gained])
+    old_size, new_size = sum(old_levels[-1].sizes), sum(new_levels[-1].sizes)
+    changed = sum(end - start for start, end in removed + added)
+    return (
+        1 - changed / (old_size + new_size),
+        [(start, min(end, old_size - 1)) for start, end in removed],
+        [(start, min(end, new_size - 1)) for start, end in added],
     )
-    removed = _spans(old, [old_open[n] for n in lost])
-    added = _spans(new, [new_open[n] for n in gained])
-    changed = sum(end + 1 - start for start, end in removed + added)
-    sizes = old.paragraph_chars + new.paragraph_chars
-    return 1 - changed / (sum(sizes) + len(sizes)), removed, added
 
 
-def _unmatched(old: list[str], new: list[str]) -> tuple[list[int], list[int]]:
+def _unmatched(old: list, new: list) -> tuple[list[int], list[int]]:
     """The places on each side without a partner. Equal heads and tails are paired first."""
     head = len(commonprefix([old, new]))
     tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
 
-    def alone(own: list[str], other: list[str]) -> Iterator[int]:
+    def alone(own: list, other: list) -> Iterator[int]:
         partners = Counter(other[head : len(other) - tail])
         for place in range(head, len(own) - tail):
             if partners.get(own[place]):
@@ -138,14 +161,10 @@ def _unmatched(old: list[str], new: list[str]) -> tuple[list[int], list[int]]:
     return list(alone(old, new)), list(alone(new, old))
 
 
-def _paragraphs_of(tree: _Tree, sections: list[int]) -> list[int]:
-    bounds = [0, *tree.section_ends]
-    return [n for section in sections for n in range(bounds[section], bounds[section + 1])]
-
-
-def _spans(tree: _Tree, paragraphs: list[int]) -> list[tuple[int, int]]:
-    starts, spans = list(accumulate((size + 1 for size in tree.paragraph_chars), initial=0)), []
-    for n in paragraphs:
-        joins_last = spans and spans[-1][1] + 1 == starts[n]
-        spans.append((spans.pop()[0] if joins_last else starts[n], starts[n + 1] - 1))
+def _spans_below(level: _Level, nodes: list[int]) -> list[tuple[int, int]]:
+    """What these nodes cover of the next level down, with neighbouring spans joined."""
+    starts, spans = list(accumulate(level.sizes, initial=0)), []
+    for n in nodes:
+        joins_last = spans and spans[-1][1] == starts[n]
+        spans.append((spans.pop()[0] if joins_last else starts[n], starts[n + 1]))
     return spans

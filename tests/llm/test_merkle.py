@@ -40,16 +40,23 @@ def test_roots_of_odd_rows(odd_documents, no_documents):
 
 def test_an_insertion_leaves_the_other_sections_alone(spark):
     texts = ["\n".join(LINES), "\n".join(["new first line", *LINES])]
-    old, new = (row.tree for row in with_merkle_tree(made_up.documents(spark, texts)).collect())
-    assert len(old.sections) > 4 and len(set(old.sections) - set(new.sections)) <= 1
+    rows = with_merkle_tree(made_up.documents(spark, texts)).collect()
+    old, new = (row.tree.sections for row in rows)
+    assert len(old.hashes) > 4 and len(set(old.hashes) - set(new.hashes)) <= 1
 
 
 def test_edits_are_located(spark):
     old = "\n".join(LINES)
     new = "\n".join([*LINES[:5], "changed", *LINES[6:20], *LINES[22:], "appended"])
     (found,) = compared(spark, [(old, new)])
-    assert [old[s:e] for s, e in found.removed] == [LINES[5], f"{LINES[20]}\n{LINES[21]}"]
-    assert [new[s:e] for s, e in found.added] == ["changed", "appended"]
+    assert [old[s:e] for s, e in found.removed] == [f"{LINES[5]}\n", f"{LINES[20]}\n{LINES[21]}\n"]
+    assert [new[s:e] for s, e in found.added] == ["changed\n", "appended"]
+
+
+def test_an_edit_inside_a_paragraph_is_narrowed_to_its_sentence(spark):
+    (found,) = compared(spark, [("Head\nOne. Two! Three", "Head\nOne. 2? Three")])
+    assert (found.removed, found.added) == ([(10, 15)], [(10, 13)])
+    assert found.likeness == pytest.approx(32 / 40)
 
 
 def test_likeness_is_the_shared_part_of_both_texts(spark):
