@@ -28,7 +28,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """A new column of this value that later filters and projections read and do not compute again."""
+    """A new column of this value, which later filters and projections do not compute again."""
     return F.explode(F.array(value))
 
 

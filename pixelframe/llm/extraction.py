@@ -30,10 +30,10 @@ def extract_main_text(
     """One row per page: ``page_id``, ``url``, its ``text``, ``n_chars`` and ``by_consensus``.
 
     The text is the container's blocks in page order, one per line, with references decoded and
-    white space collapsed, less menus, notices, adverts, forms and comments inside it. A page without
-    a host, or without a container on a winning path, goes by its own scores, ties to the inner or
-    later container. Null or empty markup gives the empty text. Repeated rows vote and are returned
-    each time, other columns are ignored, and no pages give no rows.
+    white space collapsed, less menus, notices, adverts, forms and comments inside it. A page
+    without a host, or without a container on a winning path, goes by its own scores, ties to the
+    inner or later container. Null or empty markup gives the empty text. Repeated rows vote and are
+    returned each time, other columns are ignored, and no pages give no rows.
     """
     pages = spread(pages.select("page_id", "url", "html"))
     winners = winning_paths(pages, min_votes, min_share)

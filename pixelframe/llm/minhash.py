@@ -45,7 +45,7 @@ class Matching:
             raise ValueError("threshold and recall must lie between 0 and 1")
 
     def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most rows, for the fewest needless pairs, that reach recall."""
+        """Bands and rows per band: the most rows, and so the fewest idle pairs, within recall."""
         for rows in range(self.max_hashes, 0, -1):
             bands = math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**rows)))
             if bands * rows <= self.max_hashes:

@@ -3,10 +3,10 @@
 Equal paragraphs are merged first. The distinct ones meet on their band keys, colliding ones are
 verified by exact Jaccard similarity, and of each connected component only the earliest stays.
 
-A passage pasted into otherwise different paragraphs leaves them too unlike for that. So every window
-of ``min_words`` words is also sketched, as a paragraph with a single band, and colliding windows are
-verified to be equal. Texts are never copied into buckets: only those with a collision are read
-again, for the hashes of just the stretches in question.
+A passage pasted into otherwise different paragraphs leaves them too unlike for that. So every
+window of ``min_words`` words is also sketched, as a paragraph with a single band, and colliding
+windows are verified to be equal. Texts are never copied into buckets: only those with a collision
+are read again, for the hashes of just the stretches in question.
 """
 
 from __future__ import annotations
@@ -47,11 +47,12 @@ def cut_repeated_passages(
     """Every row with all its columns, and its ``text`` without what is said earlier.
 
     A paragraph, which is a line, goes if its component has an earlier one, by id and then by place.
-    A window goes if a document of lower id has it. ``spans_column`` adds or replaces a column of the
-    removed spans, in code points of the old text.
+    A window goes if a document of lower id has it. ``spans_column`` adds or replaces a column of
+    the removed spans, in code points of the old text.
 
     A text with nothing left is empty, and a null text stays null. Null ids count as the last id.
-    Rows that are equal in id and text are one document and all get its result. No rows give no rows.
+    Rows that are equal in id and text are one document and all get its result. No rows give no
+    rows.
     """
     cuts = repeated_stretches(documents, matching, block_size)
     stretches, result = (unused_name(documents, name) for name in ("stretches", "result"))
@@ -80,7 +81,8 @@ def repeated_stretches(documents: DataFrame, matching: Matching, block_size: int
 
         shingled = distinct.join(candidates, "node", "semi").select("first.*", "node")
         wanted = _request(shingled, matching.shingle_words, "node")
-        wanted = wanted.union(_request(runs.where(~F.col("all_equal")), matching.min_words, "anchor"))
+        doubtful = runs.where(~F.col("all_equal"))
+        wanted = wanted.union(_request(doubtful, matching.min_words, "anchor"))
         wanted = wanted.groupBy(_TEXT_KEY).agg(F.collect_set("request").alias("requests"))
         excerpts = stage(texts.join(wanted, _TEXT_KEY).mapInArrow(_excerpt, _EXCERPTS))
 
@@ -98,7 +100,8 @@ def repeated_stretches(documents: DataFrame, matching: Matching, block_size: int
 
 def _text_key() -> dict[str, Column]:
     """The id orders documents. The hash tells apart texts that share an id, or have none."""
-    return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "variant": F.hash("text")}
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return {"doc": doc, "variant": F.hash("text")}
 
 
 def _distinct_paragraphs(paragraphs: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def _paragraph_groups(
     block_size: int,
 ) -> DataFrame:
     """For each digest that has something to lose, the earliest place in its component."""
-    sets = excerpts.select(F.col("owner").alias("node"), F.array_distinct("hashes").alias("shingles"))
+    sets = excerpts.select("owner", F.array_distinct("hashes")).toDF("node", "shingles")
     components = bucket_components(
         candidates.join(sets.distinct(), "node"),
         partial(jaccard_links, threshold=matching.threshold),
@@ -136,7 +139,8 @@ def _paragraph_groups(
         block_size,
         hopeless=partial(_mostly_unshared, threshold=matching.threshold),
     )
-    repeated = distinct.join(candidates.select("node", F.lit(True).alias("met")).distinct(), "node", "left")
+    met = candidates.select("node", F.lit(True).alias("met")).distinct()
+    repeated = distinct.join(met, "node", "left")
     repeated = repeated.where("n_rows > 1 OR met").drop("bands", "met")
     groups = group_firsts(repeated, components, stage).where("n_rows > 1 OR first > group_first")
     return stage(groups.select("digest", "group_first", "n_rows"))

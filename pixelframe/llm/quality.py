@@ -81,7 +81,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_good_documents(documents: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows that the policy keeps, unchanged. Each carries its own bits, so nothing is joined."""
+    """The rows that the policy keeps, unchanged. Each carries its own bits, so none is joined."""
     bits = unused_name(documents, "failure_bits")
     judged = documents.withColumn(bits, once(failure_bits("text")))
     return judged.where(policy.keeps(F.col(bits))).drop(bits)

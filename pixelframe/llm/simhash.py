@@ -123,7 +123,9 @@ def near_duplicate_groups(
     columns are ignored, and no documents give no rows.
     """
     prints = spread(documents.select("doc_id", "text")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words).alias("node")
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        simhash("text", shingle_words).alias("node"),
     )
     prints = keep(prints, "simhashes")
     with staging(documents.sparkSession, "simhash-search") as stage:

@@ -60,8 +60,8 @@ def filter_urls(
     """Judge each row of ``pages(page_id, url)``, given labelled ``outcomes(url, bad)``.
 
     Returns ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, the ``verdict``, and
-    the host's posterior ``bad_rate`` with its ``lower_bound``. Between rules of one length, blocking
-    wins. Without a rule, a page is blocked if that bound is above ``max_bad_rate``.
+    the host's posterior ``bad_rate`` with its ``lower_bound``. Between rules of one length,
+    blocking wins. Without a rule, a page is blocked if that bound is above ``max_bad_rate``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged like an unknown
     host, by the prior. Repeated rows and null ids each get their row, other columns are ignored,

@@ -27,7 +27,7 @@ _LONG_WORD_BYTES = 128
 
 
 class Vocabulary:
-    """Reads a byte-level BPE file of the ``tokenizers`` library, by default in ``TOKENIZER_DIR``."""
+    """A byte-level BPE file of the ``tokenizers`` library, by default from ``TOKENIZER_DIR``."""
 
     def __init__(self, path: str | None = None) -> None:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
@@ -186,4 +186,4 @@ def _require_plain_byte_level(settings: dict) -> None:
         or any(model.get(variant) for variant in variants)
         or any(token[option] for token in settings["added_tokens"] for option in matching)
     ):
-        raise ValueError("only plain byte-level BPE without normaliser or prefix space is supported")
+        raise ValueError("only byte-level BPE without normaliser or prefix space is supported")

@@ -56,7 +56,8 @@ def test_odd_texts_round_trip_whatever_the_lexicon(spark, library, vocabulary, m
     texts += ["<|endof", "text|>", "".join(map(chr, range(0x20, 0xD000, 7)))]
     rows = [*enumerate(texts, 100), *made_up.ODD_ROWS]
     table = made_up.with_clashing_columns(made_up.documents(spark, rows))
-    encoded = table.withColumn("ids", bpe.encode("text", bpe.build_lexicon(table, vocabulary, max_words)))
+    lexicon = bpe.build_lexicon(table, vocabulary, max_words)
+    encoded = table.withColumn("ids", bpe.encode("text", lexicon))
     found = encoded.select("text", "ids", bpe.decode("ids", vocabulary)).collect()
     assert len(found) == len(rows)
     for text, ids, decoded in found:
@@ -89,7 +90,8 @@ WORDS = st.lists(st.sampled_from([0, 63, 64, 255]), max_size=5).map(bytes)
 @given(st.dictionaries(WORDS, st.lists(st.integers(0, 2), max_size=3)), st.lists(WORDS))
 def test_the_transducer_is_its_dictionary(entries, others):
     asked = [*others, *entries]
-    known, ids = Transducer(compile_transducer(entries.items())).look_up(pa.array(asked, pa.binary()))
+    transducer = Transducer(compile_transducer(entries.items()))
+    known, ids = transducer.look_up(pa.array(asked, pa.binary()))
     assert known.tolist() == [word in entries for word in asked]
     assert ids.to_pylist() == [entries[word] for word in asked if word in entries]
 

@@ -39,11 +39,11 @@ def own_text(markup):
         ("<p title='a>b' data-x=\"<p>\">text</p><img alt=x>", "text"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\nb\nc\nd\ne"),
         ("<article><header><h1>Title</h1></header><p>a</p><footer>f</footer>", "Title\na"),
-        ("<article><p>a<div class='ad-slot'>buy</div><p>b<form>f<button>go</button></form>", "a\nb"),
-        ("<article><p>a <a href=x>link</a><ul><li><a href=y>m</a><li><a href=z>n</a></ul>", "a link"),
+        ("<article><p>a<div class='ad-slot'>buy</div><p>b<form>f<button>go</button>", "a\nb"),
+        ("<article><p>a <a href=x>link</a><ul><li><a href=y>m</a><li><a href=z>n</a>", "a link"),
         ("<p>a<span hidden>h</span><svg><text>s</text></svg>b<p style='display: none'>h", "ab"),
         ("<form><div class=content><p>a<p>b</div></form>", "a\nb"),
-        ("<main><section><p>aaa<p>bb</section><section><p>cc<p>dd</section></main>", "aaa\nbb\ncc\ndd"),
+        ("<main><section><p>aaa<p>bb</section><section><p>cc<p>dd</section>", "aaa\nbb\ncc\ndd"),
         ("<nav>n</nav><article></article><footer>f</footer>", ""),
         ("<p>a<script>never closed <p>b", "a"),
         ("<p>a<!-- never closed <p>b", "a"),
@@ -57,7 +57,8 @@ def test_markup(markup, text):
 
 def test_an_article_among_longer_boilerplate():
     body = made_up.prose(1, 40)
-    assert own_text(SURROUNDINGS % f"<div><h1>Title</h1><div><p>{body}<p>end</div></div>") == f"Title\n{body}\nend"
+    article = f"<div><h1>Title</h1><div><p>{body}<p>end</div></div>"
+    assert own_text(SURROUNDINGS % article) == f"Title\n{body}\nend"
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a b='", "<", "<!--", "<p><i>x", "&#1"])
@@ -77,13 +78,14 @@ def test_any_markup_gives_trimmed_lines(pieces):
 def test_the_host_outvotes_a_misleading_page(spark, without_broadcasts):
     def page(n, n_words):
         article = f"<div class='item-{n} wide'><p>{made_up.prose(n, n_words)}<p>end</div>"
-        return f"<div class=row>{article}<div class=slim><p>{made_up.prose(99, 30)}<p>more</div></div>"
+        return f"<div class=row>{article}<div class=slim><p>{made_up.prose(99, 30)}<p>more</div>"
 
     sizes = [3 if n < 6 else 300 for n in range(36)]
     rows = [(n, f"http://h{n % 6}.test/{n}", page(n, size)) for n, size in enumerate(sizes)]
     stranger = (36, "http://other.test/", page(36, 3))
     other_layout = (37, "http://h0.test/about", "<section><p>about<p>us</section>")
-    found = extract_main_text(literal_table(spark, [*rows, stranger, other_layout], SCHEMAS["pages"]))
+    pages = literal_table(spark, [*rows, stranger, other_layout], SCHEMAS["pages"])
+    found = extract_main_text(pages)
     expected = [(n, f"{made_up.prose(n, size)}\nend", True) for n, size in enumerate(sizes)]
     expected += [(36, f"{made_up.prose(99, 30)}\nmore", False), (37, "about\nus", False)]
     assert_rows(found.select("page_id", "text", "by_consensus"), expected)
@@ -92,7 +94,8 @@ def test_the_host_outvotes_a_misleading_page(spark, without_broadcasts):
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "http://a.test/", ""), (None, "nonsense", "<p>é😀")]
     rows += [(3, "http://b.test/", "<p>x</p>" * 50_000)] * 2
-    found = extract_main_text(made_up.with_clashing_columns(literal_table(spark, rows, SCHEMAS["pages"])))
+    pages = literal_table(spark, rows, SCHEMAS["pages"])
+    found = extract_main_text(made_up.with_clashing_columns(pages))
     texts = ["", "", "é😀"] + ["\n".join("x" * 50_000)] * 2
     assert_rows(found.drop("by_consensus"), [(*r[:2], t, len(t)) for r, t in zip(rows, texts)])
     assert extract_main_text(literal_table(spark, [], SCHEMAS["pages"])).collect() == []

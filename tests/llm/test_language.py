@@ -50,7 +50,10 @@ def test_code_lengths_match_a_textbook_coder_across_slices(model, monkeypatch):
     monkeypatch.setattr(language, "SLICE_BYTES", 64)
     texts = [made_up.prose(77, 30, lang) for lang in model.trees] + ["", "q", "😀 kaqke \x00"]
     expected = [
-        [textbook_bits([t for _, t, own in TRAINING if own == lang], text, 3) for lang in model.trees]
+        [
+            textbook_bits([known for _, known, own in TRAINING if own == lang], text, 3)
+            for lang in model.trees
+        ]
         for text in texts
     ]
     assert list(model.trees) == ["aa", "bb", "cc"]

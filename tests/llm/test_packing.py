@@ -30,7 +30,8 @@ def test_a_case_worked_by_hand(spark):
     table = literal_table(spark, enumerate([20, 13, 13, 9, 5, 3]), LENGTHS)
     found = packing.pack(table, COSTS).select("doc_id", "sequence_id", "position", "capacity")
     # 20 needs 32. Each 13 opens a 16, 9 joins the 20, 5 opens an 8, and 3 takes the first gap of 3.
-    expected = [(0, 0, 0, 32), (1, 1, 0, 16), (2, 2, 0, 16), (3, 0, 20, 32), (4, 3, 0, 8), (5, 0, 29, 32)]
+    expected = [(0, 0, 0, 32), (3, 0, 20, 32), (5, 0, 29, 32)]
+    expected += [(1, 1, 0, 16), (2, 2, 0, 16), (4, 3, 0, 8)]
     assert_rows(found, expected)
 
 
@@ -53,7 +54,8 @@ def test_best_fit_matches_a_scan_of_all_sequences():
 
 def test_documents_come_back_from_their_sequences_whatever_the_layout(spark):
     draw = random.Random(2)
-    tokens = {n: draw.choices(range(999), k=draw.choice([0, 3, 7, 12, 32, 33, 100])) for n in range(150)}
+    sizes = draw.choices([0, 3, 7, 12, 32, 33, 100], k=150)
+    tokens = {n: draw.choices(range(999), k=size) for n, size in enumerate(sizes)}
     encoded = literal_table(spark, tokens.items(), "doc_id bigint, token_ids array<int>")
     lengths = encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens")
     plan = packing.pack(lengths, COSTS, pieces_per_shard=40)
@@ -61,11 +63,12 @@ def test_documents_come_back_from_their_sequences_whatever_the_layout(spark):
     assert_sound(placements, COSTS)
     assert_rows(packing.pack(lengths.repartition(5), COSTS, pieces_per_shard=40), placements)
 
-    sequences = {row.sequence_id: row.token_ids for row in packing.fill_sequences(plan, encoded, -1).collect()}
+    sequences = dict(row[:2] for row in packing.fill_sequences(plan, encoded, -1).collect())
     restored = {n: [] for n in tokens}
     for p in sorted((p for p in placements if p.n_tokens), key=lambda p: p.token_start):
         restored[p.doc_id] += sequences[p.sequence_id][p.position : p.position + p.n_tokens]
-        assert sequences[p.sequence_id][p.sequence_tokens :] == [-1] * (p.capacity - p.sequence_tokens)
+        padding = sequences[p.sequence_id][p.sequence_tokens :]
+        assert padding == [-1] * (p.capacity - p.sequence_tokens)
     assert restored == tokens
 
 

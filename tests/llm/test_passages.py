@@ -38,7 +38,7 @@ def surviving_words(rows):
     ]
     for (doc, start, size), first in lowest_reachable(links).items():
         cut.update((doc, start + k) for k in range(size) if (doc, start, size) != first)
-    return [(doc, [w for n, w in enumerate(own) if (doc, n) not in cut]) for doc, own in words.items()]
+    return [(doc, [w for n, w in enumerate(words[doc]) if (doc, n) not in cut]) for doc in words]
 
 
 def assert_matches_brute_force(found, rows):
@@ -112,4 +112,5 @@ def test_bands_reach_their_recall_at_the_threshold():
 @pytest.mark.parametrize("texts", [[], [None], ["", "one"], ["a " * 49, "b " * 3]])
 def test_texts_too_short_for_a_sketch(texts):
     words = HashedWords(pa.array(texts, pa.string()))
-    assert words.runs(50).to_pylist() == words.paragraphs(Matching()).to_pylist() == [[]] * len(texts)
+    for sketch in (words.runs(50), words.paragraphs(Matching())):
+        assert sketch.to_pylist() == [[]] * len(texts)

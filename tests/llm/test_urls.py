@@ -32,7 +32,7 @@ def pages_of(host, n_bad, n_good):
 
 def test_parts_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?a=/b#c": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
+        "https://W.Example.ORG/es/1?a=/b#c": ("w.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://example.org/es/open/2": ("example.org", "/es/open/2", "example.org/es/open", ALLOW),
         "http://a.example.org/es/": ("a.example.org", "/es/", "example.org/es/", BLOCK),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", ALLOW),
@@ -63,8 +63,10 @@ def test_domains_and_suffixes(spark):
 
 
 def test_a_posterior_worked_by_hand(spark):
-    outcomes = [*pages_of("a.one.test", 9, 1), ("http://a.one.test/", None), (None, True), ("x", True)]
-    own, sibling = judge(spark, ["http://A.one.test:80/", "http://b.one.test/"], outcomes).sort("page_id").collect()
+    outcomes = pages_of("a.one.test", 9, 1)
+    outcomes += [("http://a.one.test/", None), (None, True), ("x", True)]
+    found = judge(spark, ["http://A.one.test:80/", "http://b.one.test/"], outcomes)
+    own, sibling = found.sort("page_id").collect()
     # No level has two members, so each prior is worth two pages and starts from one half.
     mean = (1 + 9) / (2 + 10)
     assert own.bad_rate == pytest.approx(mean) == sibling.bad_rate
@@ -91,7 +93,8 @@ def test_shrunken_rates_beat_raw_ones(spark):
     found = judge(spark, [f"http://h{n}.one.test/" for n in range(400)], outcomes).collect()
     error = sum((row.bad_rate - rates[row.page_id]) ** 2 for row in found)
     with_true_prior = sum(((k + 2) / 18 - rate) ** 2 for k, rate in zip(n_bad, rates))
-    assert error < 1.05 * with_true_prior < 0.6 * sum((k / 8 - r) ** 2 for k, r in zip(n_bad, rates))
+    unshrunken = sum((k / 8 - rate) ** 2 for k, rate in zip(n_bad, rates))
+    assert error < 1.05 * with_true_prior < 0.6 * unshrunken
 
 
 def test_no_pages(spark):
