@@ -25,6 +25,7 @@ from pixelframe.llm.buffers import (
     offsets_of,
     partial_counts,
     row_slices,
+    struct_column,
     sum_rows,
     text_slices,
 )
@@ -37,6 +38,7 @@ from pixelframe.sources.workspace import run_folder
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 48
+ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,7 @@ def encode(text: Column | str, lexicon: Lexicon) -> Column:
     """
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for word_ids, words, offsets in _encode_words(batches, lexicon):
-            ids = word_ids.take(words)
-            yield list_column(ids.offsets.to_numpy()[offsets], ids.values)
+        return _encode_texts(batches, lexicon)
 
     return F.arrow_udf(encode_texts, "array<int>")(text)
 
@@ -111,13 +111,39 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
         for lists in batches:
             lengths = lists.value_lengths().fill_null(0).to_numpy()
             for part in row_slices(offsets_of(lengths), SLICE_BYTES // 4):
-                data, token_offsets = flat_bytes(vocabulary.spell(lists[part].flatten()))
-                texts = cut_bytes(data, token_offsets[offsets_of(lengths[part])]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+                yield _decode_lists(lists[part], vocabulary)
 
     return F.arrow_udf(decode_ids, "string")(token_ids)
 
 
+def round_trip(text: Column | str, lexicon: Lexicon) -> Column:
+    """Encode and decode in one step, to check a corpus while its training shards are made.
+
+    Gives a struct of the ``packed_ids``, as little-endian 32-bit integers, and the ``decoded`` text.
+    """
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_texts(batches, lexicon):
+            ids = lists.values.to_numpy().astype("<u4")
+            packed = cut_bytes(ids, lists.offsets.to_numpy() * np.int64(ID_BYTES)).cast(pa.binary())
+            yield struct_column(packed_ids=packed, decoded=_decode_lists(lists, lexicon.vocabulary))
+
+    return F.arrow_udf(there_and_back, "packed_ids binary, decoded string")(text)
+
+
+def _encode_texts(batches: Iterator[pa.Array], lexicon: Lexicon) -> Iterator[pa.Array]:
+    for word_ids, words, offsets in _encode_words(batches, lexicon):
+        ids = word_ids.take(words)
+        yield list_column(ids.offsets.to_numpy()[offsets], ids.values)
+
+
+def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    data, token_offsets = flat_bytes(vocabulary.spell(lists.flatten()))
+    bounds = token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    texts = cut_bytes(data, bounds).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def _encode_words(
     batches: Iterator[pa.Array], lexicon: Lexicon
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

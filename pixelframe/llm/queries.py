@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.llm import bpe, extraction, language, packing, passages, quality, simhash, toxicity
-from pixelframe.llm.columns import once
 from pixelframe.llm.tables import is_held_out, read_text_table
 from pixelframe.llm.vocabulary import Vocabulary
 from pixelframe.partitioning import spread
@@ -62,12 +58,12 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize every document and decode it again, giving digests of the ids and of the text."""
     documents = read_text_table(spark, data_dir, "documents")
     lexicon = bpe.build_lexicon(documents, Vocabulary())
-    encoded = spread(documents).withColumn("token_ids", once(bpe.encode("text", lexicon)))
-    return encoded.select(
+    coded = spread(documents).select("doc_id", bpe.round_trip("text", lexicon).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", lexicon.vocabulary), 256).alias("decoded_sha256"),
+        (F.length("coded.packed_ids") / bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("coded.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -79,8 +75,3 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the main text of every page."""
     return extraction.extract_main_text(read_text_table(spark, data_dir, "pages"))
-
-
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
