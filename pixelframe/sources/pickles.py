@@ -20,7 +20,16 @@ BAD_PIXELS, BAD_LABELS = "bad_pixels", "bad_labels"
 
 _UINT8_NAMES = ("u1", "uint8", "B")
 _MAX_FAULT_LENGTH = 300
-_TUPLE_WEIGHT_PER_BYTE = 64
+# Hashing a key recurses on the C stack and cannot be interrupted.
+_MAX_KEY_DEPTH, _MAX_HASHED_ELEMENTS = 10_000, 2**31
+# Which of the values that an opcode takes from the stack it hashes.
+_HASHED = {
+    "DICT": slice(0, None, 2),
+    "SETITEM": slice(1, None, 2),
+    "SETITEMS": slice(1, None, 2),
+    "ADDITEMS": slice(1, None),
+    "FROZENSET": slice(0, None),
+}
 
 
 class UnsoundBatch(ValueError):
@@ -62,6 +71,12 @@ class _NotedArray:
         self.order = "F" if column_major else "C"
 
 
+def _text(value: object) -> str:
+    if not isinstance(value, str):
+        raise pickle.UnpicklingError("only text can be encoded")
+    return value
+
+
 def _text_to_bytes(text: str, encoding: str = "utf-8") -> bytes:
     if encoding not in ("latin1", "latin-1", "ascii", "utf-8"):
         raise pickle.UnpicklingError(f"the codec {encoding!r} is not allowed")
@@ -85,7 +100,9 @@ class _InertUnpickler(pickle.Unpickler):
     def __init__(self, content: bytes) -> None:
         super().__init__(io.BytesIO(content), encoding="bytes")
         # Encoding one long text over and over must not multiply the memory that a file takes.
-        self.stand_ins = _STAND_INS | {"_codecs.encode": functools.cache(_text_to_bytes)}
+        # Only texts may reach the cache, since it hashes them.
+        encode = functools.cache(_text_to_bytes)
+        self.stand_ins = _STAND_INS | {"_codecs.encode": lambda *texts: encode(*map(_text, texts))}
 
     def find_class(self, module: str, name: str):
         stand_in = self.stand_ins.get(f"{module}.{name}")
@@ -108,32 +125,37 @@ def _unpickle(content: bytes | None) -> object:
 def _refuse_bombs(content: bytes) -> None:
     """Reject what would take the worker down, where no exception could be caught.
 
-    The unpickler allocates whatever a length or memo index asks for, and hashes nested tuples
-    without a depth limit. This dry run gives each value a weight that doubles with every tuple
-    around it.
+    The unpickler allocates whatever a length or memo index asks for, and hashes tuples that are
+    keys however deep or large they are. This dry run knows each value's depth and count of
+    elements.
     """
-    weights, marks, memo = [], [], {}
+    stack, marks, memo, n_hashed = [], [], {}, 0
     for opcode, argument, _ in pickletools.genops(content):
         name, takes = opcode.name, opcode.stack_before
         if name == "MARK":
-            marks.append(len(weights))
+            marks.append(len(stack))
         elif name.endswith("GET"):
-            weights.append(memo[argument])
+            stack.append(memo[argument])
         elif name.endswith(("PUT", "MEMOIZE")):
             index = len(memo) if argument is None else argument
             if index > len(content):
                 raise pickle.UnpicklingError("a memo index is larger than the file")
-            memo[index] = weights[-1]
-        elif name == "POP" and marks[-1:] == [len(weights)]:
+            memo[index] = stack[-1]
+        elif name == "POP" and marks[-1:] == [len(stack)]:
             marks.pop()
         else:
             marked = pickletools.markobject in takes
-            first = marks.pop() - (len(takes) - 2) if marked else len(weights) - len(takes)
-            taken = weights[first:] or [1]
-            weight = 2 * sum(taken) if name.startswith("TUPLE") else taken[0]
-            if weight > _TUPLE_WEIGHT_PER_BYTE * len(content):
-                raise pickle.UnpicklingError("tuples are nested too deeply")
-            weights[first:] = [weight] * len(opcode.stack_after)
+            first = marks.pop() - (len(takes) - 2) if marked else len(stack) - len(takes)
+            taken = stack[first:]
+            for depth, size in taken[_HASHED.get(name, slice(0))]:
+                n_hashed += size
+                if depth > _MAX_KEY_DEPTH or n_hashed > _MAX_HASHED_ELEMENTS:
+                    raise pickle.UnpicklingError("its keys are too deep or too large to hash")
+            value = taken[0] if taken else (0, 1)
+            if name.startswith("TUPLE"):
+                depths, sizes = zip((0, 1), *taken)
+                value = 1 + max(depths), min(sum(sizes), _MAX_HASHED_ELEMENTS + 1)
+            stack[first:] = [value] * len(opcode.stack_after)
 
 
 def _sample_rows(array: object, row_length: int) -> np.ndarray:

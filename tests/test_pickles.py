@@ -89,8 +89,18 @@ def test_an_array_without_samples_neither_allocates_nor_exposes_memory(rows):
         b"\x80\x02c_codecs\nencode\nX\x01\x00\x00\x00aX\x04\x00\x00\x00idna\x86R.",
         b"\x80\x02})" + b"\x85" * 10**6 + b"Ns.",
         b"\x80\x02})" + b"q\x00h\x00\x86" * 80 + b"Ns.",
+        b"\x80\x04()" + b"\x85" * 10**5 + b"\x91.",
+        b"\x80\x02c_codecs\nencode\n)" + b"q\x00h\x00\x86" * 80 + b"R.",
+    ],
+    ids=[
+        "huge memo",
+        "huge bytes",
+        "other codec",
+        "deep key",
+        "exponential key",
+        "deep member of a set",
+        "exponential text",
     ],
-    ids=["huge memo", "huge bytes", "other codec", "deep key", "exponential key"],
 )
 def test_requests_for_memory_time_or_codecs_are_refused(content):
     assert status_of(content) == "unreadable"
@@ -115,6 +125,15 @@ def test_other_keys_may_hold_any_plain_values(protocol):
     assert status_of(pickle.dumps(batch, protocol), 6) == "ok"
 
 
+@pytest.mark.parametrize("depth, width", [(18, 1), (300, 1), (80, 2)])
+def test_nested_tuples_do_not_make_a_sound_file_unreadable(depth, width):
+    nested = ()
+    for _ in range(depth):
+        nested = (nested,) * width
+    key = nested if width == 1 else b"unused"
+    assert status_of(pickle.dumps({b"data": SAMPLES, b"labels": LABELS, key: nested}), 6) == "ok"
+
+
 def test_one_file_cannot_change_how_the_next_is_read():
     tampering = b"\x80\x02cnumpy\ndtype\nN}X\x08\x00\x00\x00__init__Ns\x86b."
     status_of(tampering)
