@@ -19,8 +19,8 @@ _CHANNELS_OF_COLOUR_TYPE = {0: 1, 2: 3}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 _MAX_DEFLATE_RATIO = 1032
 
-# A decoded image has to fit into one Spark row.
-_MAX_IMAGE_BYTES = 1 << 30
+# A Spark row holds just under 2 GiB, and a decoded image shares its row with a few small values.
+MAX_IMAGE_BYTES = 2**31 - 2**16
 
 Shape = tuple[int, int, int]
 
@@ -59,10 +59,13 @@ def inflate(data: bytes | None) -> tuple[Shape, bytes]:
     deflated = b"".join(body for name, body in chunks if name == b"IDAT")
     if compression or filtering or not width or not 0 < size <= _MAX_DEFLATE_RATIO * len(deflated):
         raise UnreadablePng(CORRUPT)
-    if size > _MAX_IMAGE_BYTES:
-        raise UnreadablePng(UNSUPPORTED)
     inflater = zlib.decompressobj()
     try:
+        if size - height > MAX_IMAGE_BYTES:
+            pieces = (deflated[at : at + 2**14] for at in range(0, len(deflated), 2**14))
+            if sum(map(len, map(inflater.decompress, pieces))) != size or not inflater.eof:
+                raise UnreadablePng(CORRUPT)
+            raise OverflowError(f"a PNG of {width} x {height} pixels does not fit a Spark row")
         scanlines = inflater.decompress(deflated, size + 1)
     except zlib.error:
         raise UnreadablePng(CORRUPT) from None

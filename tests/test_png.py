@@ -46,6 +46,16 @@ def test_unreadable_files_get_their_status(file, status):
         png.inflate(file)
 
 
+def test_a_readable_file_beyond_the_size_of_a_row_is_an_error_and_not_a_status(monkeypatch):
+    monkeypatch.setattr(png, "MAX_IMAGE_BYTES", 48)
+    fitting, too_large = (plain.write_png(np.zeros((n, 4, 3), np.uint8)) for n in (4, 5))
+    assert png.inflate(fitting)[0] == (4, 4, 3)
+    with pytest.raises(OverflowError, match="4 x 5 pixels does not fit"):
+        png.inflate(too_large)
+    with pytest.raises(png.UnreadablePng, match="corrupt"):
+        png.inflate(plain.header(6, 4) + too_large[33:])
+
+
 def test_slices_stay_small_and_keep_every_row_in_place(monkeypatch):
     monkeypatch.setattr(stacks, "SLICE_SAMPLES", 100)
     rng = np.random.default_rng(1)
