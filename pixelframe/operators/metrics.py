@@ -1,13 +1,16 @@
 """Measures of a table of ``label``, ``prediction`` and ``probability``.
 
-``by`` names the columns to report on separately, such as a scenario. Everything here is native
-and aggregates before it shuffles, so a group with most of the rows costs no more than a small one.
+``by`` names the columns to report on separately, such as a scenario. Everything here reduces its
+rows before it shuffles, so a group with most of the rows costs no more than a small one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ SMALLEST_PROBABILITY = 1e-15
 # A rank error of 0.1%, and distinct counts with a standard error of about 0.6%.
 _QUANTILE_ACCURACY = 1000
 _DISTINCT_SKETCH_BITS = 15
+_BANDS_PER_LOG_ODDS = 256
 
 
 def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -143,8 +147,9 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under each class's ROC curve against the rest; ties count one half.
 
     Each positive beats the negatives with a lower score, which is a running sum in score order.
-    One task must not run that sum for a whole class, so the distinct scores are cut into ranges of
-    even size. Wins are counted within each range, and then between ranges from their totals.
+    One task must not run that sum for a whole class, so scores are cut into narrow bands of their
+    log odds, which stay apart near 0 and 1 too. Wins are counted within each band, and then between
+    bands from their totals.
     """
     curve = [*by, "class"]
     is_positive = F.col("label") == F.col("class")
@@ -158,8 +163,9 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         .withColumn("wins", F.col("n_positive") / 2 * F.col("n_negative"))
     )
-    ranged = scores.repartitionByRange(*curve, "score").withColumn("range", F.spark_partition_id())
-    totals = _pool_in_score_order(_pool_in_score_order(ranged, [*curve, "range"]), curve)
+    inside = F.least(F.greatest("score", F.lit(sys.float_info.min)), F.lit(1 - 2**-53))
+    banded = scores.withColumn("band", F.floor(F.log(inside / (1 - inside)) * _BANDS_PER_LOG_ODDS))
+    totals = _pool_in_score_order(_pool_in_score_order(banded, [*curve, "band"]), curve)
     n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")
     return totals.select(
         *by,
@@ -173,19 +179,29 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def worst_mistakes(predictions: DataFrame, by: Sequence[str], keep: int = 20) -> DataFrame:
     """Each group's most confident wrong predictions, counting a ``prediction_id`` once.
 
-    Spark applies the rank limit in every task before the shuffle.
+    Every task keeps only its own worst distinct rows of each group, so few rows are shuffled.
     """
+
+    def worst_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worst = []
+        for batch in batches:
+            worst = _worst_rows(pa.Table.from_batches([*worst, batch]), by, keep).to_batches()
+        yield from worst
+
     order = Window.partitionBy(*by).orderBy(F.desc("confidence"), "prediction_id")
     figures = ["confidence", "label_probability"]
     details = ["prediction_id", "image_id", "label", "prediction", *figures]
-    return (
+    mistakes = (
         _with_confidence(predictions)
         .where(~is_correct())
         .withColumn("label_probability", probability_of("label"))
         .select(*by, *details)
-        .distinct()
-        .select(*by, F.row_number().over(order).alias("mistake_rank"), *details)
+    )
+    return (
+        mistakes.mapInArrow(worst_in_task, mistakes.schema)
+        .select(*by, F.dense_rank().over(order).alias("mistake_rank"), *details)
         .where(F.col("mistake_rank") <= keep)
+        .distinct()
     )
 
 
@@ -211,6 +227,17 @@ def _with_confidence(predictions: DataFrame) -> DataFrame:
     return complete.withColumn("confidence", probability_of("prediction"))
 
 
+def _worst_rows(mistakes: pa.Table, by: Sequence[str], keep: int) -> pa.Table:
+    distinct = mistakes.group_by(mistakes.column_names, use_threads=False).aggregate([])
+    worst_first = [("confidence", "descending"), ("prediction_id", "ascending")]
+    order = pc.sort_indices(distinct, worst_first)
+    groups = distinct.take(order).append_column("row", order)
+    # Arrow makes lists only per key, so there has to be one even if ``by`` is empty.
+    groups = groups.append_column("all", pa.nulls(len(order)))
+    rows = groups.group_by([*by, "all"], use_threads=False).aggregate([("row", "list")])["row_list"]
+    return distinct.take(pc.list_flatten(pc.list_slice(rows, 0, keep))).cast(mistakes.schema)
+
+
 def _ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 

@@ -42,13 +42,14 @@ def test_no_predictions_give_no_accuracy(spark, empty):
     assert metrics.accuracy(log).collect() == [(0, 0, 0, None)]
 
 
-def test_auc_over_many_score_ranges_counts_every_pair(spark):
+@pytest.mark.parametrize("lowest, step", [(0.1, 1e-12), (0.0, 1 / 79), (0.0, 1e-310)])
+def test_auc_within_and_across_bands_counts_every_pair(spark, lowest, step):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "37")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(0)
     labels = rng.integers(0, 10, 400)
-    scores = 0.1 + 1e-12 * (rng.integers(0, 60, (400, 10)) + 20 * np.eye(10)[labels])
+    scores = lowest + step * (rng.integers(0, 60, (400, 10)) + 20 * np.eye(10)[labels])
     rows = zip(labels.tolist(), scores.tolist())
     expected = []
     for label in range(10):
