@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from pixelframe.functions import png
-from pixelframe.functions.stacks import Slice, image_array, luma
+from pixelframe.functions.stacks import Slice, image_array, luma, model_samples
 from pixelframe.functions.udfs import slice_udf, stack_udf
 from pixelframe.schema import IMAGE, SIDE
 
@@ -88,6 +88,19 @@ def sample_sum(stack: np.ndarray) -> pa.Array:
     return pa.array(stack.sum(axis=(1, 2, 3), dtype=np.int64))
 
 
+def model_image(image: Column | str, feature_kind: str) -> Column:
+    """The image as a gray or rgb model sees it; null unless it is readable and its shape fits."""
+
+    @stack_udf(IMAGE)
+    def fitting(stack: np.ndarray) -> pa.Array:
+        samples = model_samples(stack, feature_kind)
+        if samples is None:
+            return pa.nulls(len(stack))
+        return image_array(samples.reshape(len(stack), SIDE, SIDE, -1))
+
+    return fitting(image)
+
+
 def map_image(image: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply the caller's function to each image.
 

@@ -79,12 +79,13 @@ class BatchStore:
         return len(due)
 
     def load_deliveries(self, deliveries: DataFrame) -> None:
-        """Load, as one commit, those rows of a table of files that are not finished yet.
+        """Load, as one commit, those files of a table or listing that are not finished yet.
 
         A delivery is one ``file_id``, ``file_path`` and ``modified_at``. These keys are looked at
         first. Usually all are new and distinct, and no file is shuffled.
         """
-        files = deliveries.select(*DELIVERY_KEY, "file_data")
+        content = ["file_data"] if "file_data" in deliveries.columns else ["location", "n_bytes"]
+        files = deliveries.select(*DELIVERY_KEY, *content)
         offers = files.groupBy(*DELIVERY_KEY).count().join(self.outcomes(), DELIVERY_KEY, "left")
         is_repeated = F.col("count") > 1
         n_finished, n_repeated = offers.agg(F.count("status"), F.count_if(is_repeated)).first()

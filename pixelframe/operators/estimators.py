@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pixelframe.operators.training import fit_classifier, map_fits, training_partitions
 from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SEED
 
+_NO_ITERATION_LIMIT = 2**31 - 1
+
 
 def random_forest(num_trees: int = 10, max_depth: int = 5, seed: int = SEED) -> Estimator:
     """The baseline: bootstrapped Gini trees that try the square root of the features per split."""
@@ -36,9 +38,11 @@ def decision_tree(max_depth: int = 5, seed: int = SEED) -> Estimator:
     return DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=seed)
 
 
-def logistic_regression(penalty: float = 0.01, max_iterations: int = 20) -> Estimator:
-    """A multinomial model for comparisons; its accuracy settles long before its weights do."""
-    return LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations)
+def logistic_regression(penalty: float = 0.3, tolerance: float = 1e-4) -> Estimator:
+    """A multinomial model that runs until it converges. Only its L2 penalty keeps it simple."""
+    return LogisticRegression(
+        family="multinomial", regParam=penalty, tol=tolerance, maxIter=_NO_ITERATION_LIMIT
+    )
 
 
 def naive_bayes(smoothing: float = 1.0) -> Estimator:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import linear_scores, model_vector
-from pixelframe.functions.images import evaluated_once
+from pixelframe.functions.images import evaluated_once, model_image
 from pixelframe.functions.scores import is_class
 from pixelframe.operators.components import leading_components
 from pixelframe.operators.training import (
@@ -26,6 +26,7 @@ from pixelframe.operators.training import (
     lay_out,
     predicted_label,
     training_partitions,
+    training_set,
 )
 from pixelframe.partitioning import cached
 from pixelframe.schema import GRAY, NUM_FEATURES, RGB, SEED
@@ -38,12 +39,15 @@ _DIRECTION_GRID = 2.0**-30
 class NothingToLearn(ValueError):
     """There is no usable labelled image to fit on."""
 
+    def __init__(self) -> None:
+        super().__init__("no image is both usable and labelled")
+
 
 class ImageFeatures(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``usable`` and the gray or rgb ``features`` of an image column of any form.
 
     MLlib cannot pass over a null vector, so unusable images get zeros; ``Verdict`` discards what
-    the classifier makes of those.
+    the classifier makes of those. To fit your own stages without them, use ``fit_stages``.
     """
 
     featureKind = Param(Params._dummy(), "featureKind", "gray or rgb", TypeConverters.toString)
@@ -104,13 +108,22 @@ class Verdict(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 def fit_pixel_model(
-    train: DataFrame, key: Sequence[str], estimator: Estimator, features: ImageFeatures
+    train: DataFrame,
+    key: Sequence[str],
+    estimator: Estimator,
+    features: ImageFeatures,
+    has_repeats: bool = False,
 ) -> PipelineModel:
-    """Fit a model from images to classes on the usable, labelled rows; keys must be unique."""
-    labelled = train.where(is_class("label")).select(*key, "label", features.getInputCol())
-    width = NUM_FEATURES[features.getOrDefault(features.featureKind)]
-    images = lay_out(labelled, key, training_partitions(labelled.count(), width))
-    return _fit_behind(features, estimator, features.transform(images))
+    """Fit a model from images to classes on the usable, labelled rows.
+
+    Images are decoded and shuffled once. Keys must be unique unless ``has_repeats`` is set.
+    """
+    kind, labelled = features.getOrDefault(features.featureKind), train.where(is_class("label"))
+    image = evaluated_once(model_image(features.getInputCol(), kind)).alias("image")
+    examples = labelled.select(*key, "label", image).where(F.col("image").isNotNull())
+    n_rows = (labelled.select(*key).distinct() if has_repeats else labelled).count()
+    with training_set(examples, key, n_rows, [kind], has_repeats) as data:
+        return _fit_behind(features, estimator, data.with_features(kind))
 
 
 def fit_projected_model(
@@ -130,15 +143,15 @@ def fit_projected_model(
         means=found.means.tolist(),
         directions=found.directions.tolist(),
     )
-    coordinates = features.transform(labelled).select(*key, "label", "usable", "features")
+    coordinates = features.transform(labelled).where("usable").select(*key, "label", "features")
     n_partitions = training_partitions(found.n_images, n_components)
-    return _fit_behind(features, estimator, lay_out(coordinates, key, n_partitions))
+    with cached(lay_out(coordinates, key, n_partitions)) as rows:
+        return _fit_behind(features, estimator, rows)
 
 
-def _fit_behind(features: ImageFeatures, estimator: Estimator, rows: DataFrame) -> PipelineModel:
-    with cached(rows.where("usable").select("label", "features")) as train:
-        labels = train.agg(F.collect_set("label")).first()[0]
-        if not labels:
-            raise NothingToLearn("no image is both usable and labelled")
-        model, classes = fit_classifier(estimator, train, labels)
+def _fit_behind(features: ImageFeatures, estimator: Estimator, train: DataFrame) -> PipelineModel:
+    labels = train.agg(F.collect_set("label")).first()[0]
+    if not labels:
+        raise NothingToLearn
+    model, classes = fit_classifier(estimator, train, labels)
     return PipelineModel([features, model, Verdict(classes)])

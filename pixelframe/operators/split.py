@@ -1,4 +1,4 @@
-"""Reproducible splits. A row's side depends only on the seed and its key, so none shuffles."""
+"""Reproducible splits. A row's side depends only on the seed and its key, without a shuffle."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from pixelframe.schema import SEED, TEST, TRAIN
 
 DEFAULT_SHARES = {TRAIN: 0.8, TEST: 0.2}
 
+_COPIES_PER_TASK = 50_000
+
 
 def assign_sides(
     rows: DataFrame,
@@ -26,7 +28,7 @@ def assign_sides(
     Splits into differently named columns are independent of each other.
     """
     if not key:
-        raise ValueError("a split needs at least one key column")
+        raise ValueError("name a key column, or use assign_sides_without_key")
     if not shares or min(shares.values()) < 0 or not sum(shares.values()) > 0:
         raise ValueError("shares must not be negative, and must not all be zero")
     bounds = list(accumulate(shares.values()))
@@ -35,6 +37,29 @@ def assign_sides(
     return rows.withColumn(column, F.lit(list(shares))[passed])
 
 
+def assign_sides_without_key(
+    rows: DataFrame,
+    shares: Mapping[str | int, float] = DEFAULT_SHARES,
+    seed: int = SEED,
+    column: str = "side",
+) -> DataFrame:
+    """Add a column that puts each row on a side by itself, so that equal rows may part.
+
+    A row's key is its content and its number among its copies. Counting those takes one shuffle,
+    and makes the result independent of row order, partitioning and retried tasks.
+    """
+    counted = rows.groupBy(F.struct("*").alias("row")).count()
+    first, last = F.col("first"), F.col("count") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK)))
+    runs, is_frequent = counted.withColumn("first", firsts), last >= _COPIES_PER_TASK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    runs = runs.where(~is_frequent).union(runs.where(is_frequent).repartition(cores, first))
+    copy_no = F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last)))
+    copies = runs.select("row", F.xxhash64("row").alias("content"), copy_no.alias("copy_no"))
+    sided = assign_sides(copies, ["content", "copy_no"], shares, seed)
+    return sided.select("row.*", F.col("side").alias(column))
+
+
 def assign_folds(rows: DataFrame, key: Sequence[str], n_folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, with equal chances."""
     return assign_sides(rows, key, dict.fromkeys(range(n_folds), 1), seed, "fold")

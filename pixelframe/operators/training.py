@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import model_vector
-from pixelframe.partitioning import cached
+from pixelframe.partitioning import cached, drop_nearby_repeats
 from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SIDE
 
 ALL_CLASSES = tuple(range(NUM_CLASSES))
@@ -27,7 +27,6 @@ ALL_CLASSES = tuple(range(NUM_CLASSES))
 _FEATURE_BYTES_PER_PARTITION = 256 << 20
 _SMALL_SET_ROWS_PER_PARTITION = 2500
 _SMALL_SET_PARTITIONS = 8
-_MOST_SHUFFLED_PARTITIONS = 4000
 _CACHED_VECTOR_BYTES_PER_CORE = 128 << 20
 _TASKS_PER_CORE = 4
 
@@ -68,38 +67,45 @@ class TrainingSet(NamedTuple):
 
 @contextmanager
 def training_set(
-    examples: DataFrame, key: Sequence[str], n_rows: int, feature_kinds: Sequence[str] = (GRAY,)
+    examples: DataFrame,
+    key: Sequence[str],
+    n_rows: int,
+    feature_kinds: Sequence[str] = (GRAY,),
+    has_repeats: bool = False,
 ) -> Iterator[TrainingSet]:
-    """Lay examples out by key, widen their images to vectors, and cache them while in use.
-
-    Vectors are eight times the size of images. Where they would not stay in memory, the images are
-    cached instead and widened again in each pass.
-    """
+    """Lay examples out by key, widen their images to vectors, and cache them while in use."""
     n_features = sum(NUM_FEATURES[kind] for kind in feature_kinds)
     n_partitions = training_partitions(n_rows, n_features)
-    images = lay_out(examples, key, n_partitions)
+    images = lay_out(examples, key, n_partitions, has_repeats)
     vectors = images.withColumns({kind: required_features(kind) for kind in feature_kinds})
     vectors = vectors.drop("image")
-    room = examples.sparkSession.sparkContext.defaultParallelism * _CACHED_VECTOR_BYTES_PER_CORE
-    with cached(vectors if n_rows * n_features * 8 <= room else images):
+    with cached(worth_caching(images, vectors, n_rows * n_features)):
         yield TrainingSet(vectors, n_partitions)
 
 
+def worth_caching(images: DataFrame, vectors: DataFrame, n_values: int) -> DataFrame:
+    """The vectors if they will stay in memory, else the images, to be widened in each pass."""
+    room = images.sparkSession.sparkContext.defaultParallelism * _CACHED_VECTOR_BYTES_PER_CORE
+    return vectors if n_values * 8 <= room else images
+
+
 def training_partitions(n_rows: int, n_features: int) -> int:
     """A partition count that follows from the data alone, so any cluster fits the same model."""
     for_speed = min(_SMALL_SET_PARTITIONS, math.ceil(n_rows / _SMALL_SET_ROWS_PER_PARTITION))
     return max(2, for_speed, math.ceil(n_rows * n_features * 8 / _FEATURE_BYTES_PER_PARTITION))
 
 
-def lay_out(rows: DataFrame, key: Sequence[str], n_partitions: int) -> DataFrame:
+def lay_out(
+    rows: DataFrame, key: Sequence[str], n_partitions: int, has_repeats: bool = False
+) -> DataFrame:
     """Fix each row's partition and place. MLlib's seeded draws depend on both.
 
-    That is not worth a shuffle of terabytes. A set that large stays as it was scanned, and gives
-    the same model again for the same files and settings.
+    With ``has_repeats``, one row per key is kept, within the same single shuffle.
     """
-    if n_partitions > _MOST_SHUFFLED_PARTITIONS:
-        return rows
-    return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
+    if not has_repeats:
+        return rows.repartition(n_partitions, *key).sortWithinPartitions(*key)
+    dealt = drop_nearby_repeats(rows, key).repartition(n_partitions, *key)
+    return dealt.dropDuplicates(list(key)).sortWithinPartitions(*key)
 
 
 def required_features(feature_kind: str) -> Column:
@@ -117,14 +123,19 @@ def fit_classifier(
     in the column's metadata, which saves MLlib a pass over the data.
     """
     classes = tuple(sorted(classes))
-    number = (F.array_position(F.lit(list(classes)), F.col("label")) - 1).cast("double")
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-    numbered = train.select(number.alias("label", metadata=metadata), "features")
+    number = F.array_position(F.lit(list(classes)), F.col("label")) - 1
+    numbered = train.select(as_label(number, len(classes)), "features")
     # A network has ten outputs even when it was shown fewer classes.
     unseen = tuple(label for label in ALL_CLASSES if label not in classes)
     return Classifier(estimator.fit(numbered), classes + unseen)
 
 
+def as_label(number: Column, n_classes: int) -> Column:
+    """A class number as the column ``label``, with the count of classes in its metadata."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, n_classes)}}
+    return number.cast("double").alias("label", metadata=metadata)
+
+
 def predicted_label(classes: Sequence[int]) -> Column:
     """The label, as a double, of the class number in ``prediction``."""
     return F.lit(list(classes))[F.col("prediction").cast("int")].cast("double")

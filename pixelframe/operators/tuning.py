@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.scores import best_class
 from pixelframe.functions.trees import Cut
-from pixelframe.operators import forests
 from pixelframe.operators.estimators import random_forest
 from pixelframe.operators.metrics import accuracy
 from pixelframe.operators.split import assign_sides
-from pixelframe.operators.training import fit_classifier, training_set
+from pixelframe.operators.training import Classifier, fit_classifier, map_fits, training_set
 from pixelframe.schema import GRAY, NUM_CLASSES, SEED, TEST, TRAIN
-from pixelframe.sources.saved_forests import save_forest
 from pixelframe.sources.tables import literal_table
-from pixelframe.sources.workspace import run_folder
 
 VALIDATION = "validation"
 
 # The same test side as an 80/20 split, with a quarter of the rest held back.
-_SWEEP_SHARES = {TRAIN: 3, VALIDATION: 1, TEST: 1}
+SWEEP_SHARES = {TRAIN: 3, VALIDATION: 1, TEST: 1}
 _SWEEP = (
     "num_trees int, max_depth int, n_images bigint, n_validation bigint, n_test bigint, "
     "validation_accuracy double, is_best boolean, test_accuracy double"
@@ -43,28 +40,23 @@ def sweep_forests(
     feature_kind: str = GRAY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Validate each size of forest, refit the best on all training rows, and test it once.
+    """Fit and validate each size of forest, refit the best on all training rows, and test it once.
 
-    Trees are independent and grow level by level, so the first trees of a large forest, stopped at
-    a lesser depth, are a forest of that smaller size. One fit therefore yields the whole grid.
-    Ties go to fewer trees, then to less depth.
+    All fits share one cached set, and one pass over it validates them all. Ties go to fewer trees,
+    then to less depth.
     """
     spark = examples.sparkSession
     grid = sorted({Cut(count, depth) for count in tree_counts for depth in depths})
     if not grid:
         raise ValueError("the grid is empty")
-    sided, side = assign_sides(examples, key, _SWEEP_SHARES, seed), F.col("side")
+    sided, side = assign_sides(examples, key, SWEEP_SHARES, seed), F.col("side")
     sizes = _side_sizes(sided)
 
     validated, best, tested = {}, None, None
     if sizes[TRAIN] and sizes[VALIDATION]:
         with training_set(sided, key, sizes.total(), [feature_kind]) as data:
             rows = data.with_features(feature_kind)
-            estimator = random_forest(max(tree_counts), max(depths), seed)
-            largest = fit_classifier(estimator, rows.where(side == TRAIN)).model
-            nodes = save_forest(spark, largest, run_folder(spark, "sweep"), "largest", feature_kind)
-            scores = forests.evaluate(sided.where(side == VALIDATION), nodes, grid).collect()
-            validated = {Cut(row.num_trees, row.max_depth): row.accuracy for row in scores}
+            validated = _validate(rows, grid, seed, data.n_partitions)
             best = max(grid, key=validated.get)
             final = fit_classifier(random_forest(*best, seed), rows.where(side != TEST))
             tested = accuracy(final.predict(rows.where(side == TEST))).first().accuracy
@@ -114,6 +106,18 @@ def grow_until_plateau(
     return literal_table(examples.sparkSession, report, _GROWTH)
 
 
+def _validate(rows: DataFrame, grid: list[Cut], seed: int, n_partitions: int) -> dict[Cut, float]:
+    def fit(size: Cut) -> Classifier:
+        return fit_classifier(random_forest(*size, seed), rows.where(F.col("side") == TRAIN))
+
+    slowest_first = sorted(grid, key=lambda size: (size.max_depth, size.num_trees), reverse=True)
+    scored, shares = rows.where(F.col("side") == VALIDATION), []
+    for number, forest in enumerate(map_fits(rows.sparkSession, fit, slowest_first, n_partitions)):
+        scored = forest.predict(scored, f"prediction_{number}")
+        shares.append(F.count_if(F.col(f"prediction_{number}") == F.col("label")) / F.count("*"))
+    return dict(zip(slowest_first, scored.agg(*shares).first()))
+
+
 def _side_sizes(sided: DataFrame) -> Counter:
     return Counter(dict(sided.groupBy("side").count().collect()))
 

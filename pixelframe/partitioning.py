@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Spark does not cut files into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
-_SMALL_FILE_BYTES_PER_TASK = 16 << 20
 _BYTES_PER_PARTIAL = 1 << 30
 
 MAX_BROADCAST_KEYS = 250_000
@@ -28,20 +29,24 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if too_few_splits else table
 
 
-def pack_small_files(scan: DataFrame, most_splits_per_task: int) -> DataFrame:
-    """Merge the splits of a scan by their real size, without a shuffle.
+def pack_for_partials(table: DataFrame) -> DataFrame:
+    """Merge splits, without a shuffle, ahead of a step that emits a sizeable partial per task."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(input_bytes(table) / _BYTES_PER_PARTIAL))
+    # A source of unknown size reports the largest size there is.
+    return table.coalesce(tasks) if tasks < 2**31 else table
 
-    Spark charges every file 4 MB, which would start a task for each 32 files of a few kilobytes.
-    It also puts the largest files into neighbouring splits, so where sizes vary widely only a few
-    splits may be merged.
-    """
-    fewest_tasks = math.ceil(scan.rdd.getNumPartitions() / most_splits_per_task)
-    return _merge_splits(scan, _SMALL_FILE_BYTES_PER_TASK, fewest_tasks)
 
+def drop_nearby_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep a key's first row in each Arrow batch, so that a much-repeated one floods no shuffle."""
 
-def pack_for_partials(table: DataFrame) -> DataFrame:
-    """Merge splits, without a shuffle, ahead of a step that emits a sizeable partial per task."""
-    return _merge_splits(table, _BYTES_PER_PARTIAL)
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("", "min")]).columns[-1]
+            yield batch.take(firsts.to_numpy())
+
+    return rows.mapInArrow(first_rows, rows.schema)
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -62,10 +67,3 @@ def input_bytes(table: DataFrame) -> int:
     """The size of the files behind a table, from Spark's own listing. Runs no job."""
     sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-
-
-def _merge_splits(table: DataFrame, bytes_per_task: int, fewest_tasks: int = 1) -> DataFrame:
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, fewest_tasks, math.ceil(input_bytes(table) / bytes_per_task))
-    # A source of unknown size reports the largest size there is.
-    return table.coalesce(tasks) if tasks < 2**31 else table

@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelframe.functions.features import array_sum, dense_values
 from pixelframe.functions.images import to_gray
-from pixelframe.functions.scores import is_class, report_line
+from pixelframe.functions.scores import is_class, is_correct, report_line
 from pixelframe.operators.comparison import BASELINE, rank_by_accuracy
+from pixelframe.operators.custom_stages import fit_stages
 from pixelframe.operators.estimators import logistic_regression, random_forest
 from pixelframe.operators.experiments import Trial, run_trials, without_predictions
 from pixelframe.operators.image_models import ImageFeatures, NothingToLearn, fit_pixel_model
 from pixelframe.operators.split import assign_sides
 from pixelframe.partitioning import spread
-from pixelframe.plans.preparation.ingest import delivery_folder
-from pixelframe.schema import GRAY, RGB, SEED, TRAIN
+from pixelframe.plans.preparation.ingest import unpacked_deliveries
+from pixelframe.schema import GRAY, RGB, SEED, TEST, TRAIN
 from pixelframe.sources import batch_files
 from pixelframe.sources.filesystem import escape_glob
 from pixelframe.sources.tables import read_table
 from pixelframe.sources.workspace import run_folder, store
 
 _BATCH_IMAGE = ("file_id", "pos")
+_VERDICT = ("prediction", "confidence")
+
+
+class TrainingRun(NamedTuple):
+    """What ``train_on_batches`` has stored. Without training images there is no ``model_path``."""
+
+    examples: DataFrame
+    model_path: str | None
+    report: DataFrame
 
 
 def classify_batch_folders(
@@ -35,25 +48,63 @@ def classify_batch_folders(
     num_trees: int = 10,
     max_depth: int = 5,
     seed: int = SEED,
+    delivered_as: DataFrame | None = None,
 ) -> DataFrame:
     """Pool the batch files below the paths, fit a forest on 80% and report accuracy on the rest.
 
-    The output folder gets ``records`` (the pooled images and the quarantine) and the ``report``.
+    The output folder gets all that ``train_on_batches`` stores, the fitted model included.
     """
-    files = batch_files.read_batch_files(spark, paths, file_id)
+    files = batch_files.read_batch_files(spark, paths, file_id, delivered_as)
     folder = run_folder(spark, f"classify_{feature_kind}", output)
-    trials = {BASELINE: Trial(random_forest(num_trees, max_depth, seed), feature_kind)}
-    records, scores = _try_on_batches(files, trials, folder, seed)
-    n_rejected = batch_files.quarantine_of(records).agg(F.count("*")).scalar()
-    report = scores.select(
-        "n_images",
-        n_rejected.alias("n_rejected_files"),
-        "n_test",
-        "n_correct",
-        "accuracy",
+    forest = random_forest(num_trees, max_depth, seed)
+    return train_on_batches(files, forest, feature_kind, folder, seed).report
+
+
+def train_on_batches(
+    files: DataFrame, estimator: Estimator, feature_kind: str, folder: str, seed: int = SEED
+) -> TrainingRun:
+    """Fit a classifier on 80% of the files' labelled images, and test it on the rest.
+
+    The folder gets ``records`` (the pooled images and the quarantine), the ``model``, which
+    ``PipelineModel.load`` opens and which scores ``image_data``, the held-out ``predictions``, and
+    the ``report``.
+    """
+    records, examples = _store_examples(files, [feature_kind], folder)
+    sided = assign_sides(examples.withColumnRenamed("image", "image_data"), _BATCH_IMAGE, seed=seed)
+    train, test = (sided.where(F.col("side") == side) for side in (TRAIN, TEST))
+    features, model_path = ImageFeatures(featureKind=feature_kind), f"{folder}/model"
+    try:
+        model = fit_pixel_model(train, _BATCH_IMAGE, estimator, features)
+    except NothingToLearn:
+        model_path, scored = None, without_predictions(test)
+    else:
+        model.save(model_path)
+        scored = model.transform(test)
+    held_out = store(scored.select(*_BATCH_IMAGE, "label", *_VERDICT), f"{folder}/predictions")
+
+    def size_of(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    right = is_correct().cast("long")
+    tested = held_out.agg(
+        F.count("*").alias("n_test"),
+        F.sum(right).alias("n_correct"),
+        F.avg(right).alias("accuracy"),
+    )
+    report = tested.select(
+        size_of(examples).alias("n_images"),
+        size_of(batch_files.quarantine_of(records)).alias("n_rejected_files"),
+        *tested.columns,
         report_line(F.col("accuracy")).alias("report"),
     )
-    return store(report, f"{folder}/report")
+    return TrainingRun(sided, model_path, store(report, f"{folder}/report"))
+
+
+def score_with_saved_model(images: DataFrame, model_path: str | None) -> DataFrame:
+    """Load a model and add its ``prediction`` and ``confidence``; null where there is no model."""
+    if model_path is None:
+        return without_predictions(images)
+    return PipelineModel.load(escape_glob(model_path)).transform(images)
 
 
 def study_batches(
@@ -64,8 +115,9 @@ def study_batches(
 ) -> DataFrame:
     """Fit scenarios on one split of batch files, and store them ranked against ``baseline``."""
     folder = run_folder(files.sparkSession, "study", output)
-    _, scores = _try_on_batches(files, scenarios or standard_scenarios(seed), folder, seed)
-    named = scores.select(
+    trials = scenarios or standard_scenarios(seed)
+    _, examples = _store_examples(files, [trial.feature_kind for trial in trials.values()], folder)
+    named = run_trials(examples, _BATCH_IMAGE, trials, seed).select(
         F.col("trial").alias("scenario"), "n_images", "n_test", "n_correct", "accuracy"
     )
     return store(rank_by_accuracy(named, "scenario"), f"{folder}/report")
@@ -90,8 +142,8 @@ def classify_gray_batches(
     One row: the pooled images with a class, the rejected files, and the result on a held-out fifth.
     Resent files count each time. The result is null if either side of the split is empty.
     """
-    paths = [delivery_folder(spark, data_dir)]
-    return classify_batch_folders(spark, paths, GRAY, output, batch_files.file_id_from_name())
+    deliveries = unpacked_deliveries(spark, data_dir)
+    return classify_batch_folders(spark, feature_kind=GRAY, output=output, **deliveries)
 
 
 def classify_rgb_batches(
@@ -101,8 +153,30 @@ def classify_rgb_batches(
 
     The same report, on the same split, as ``classify_gray_batches``.
     """
-    paths = [delivery_folder(spark, data_dir)]
-    return classify_batch_folders(spark, paths, RGB, output, batch_files.file_id_from_name())
+    deliveries = unpacked_deliveries(spark, data_dir)
+    return classify_batch_folders(spark, feature_kind=RGB, output=output, **deliveries)
+
+
+def train_on_batches_score_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train and keep the gray forest on the delivered files, then load it to classify the uploads.
+
+    One row per labelled batch image, with its ``side``, and one per distinct upload. All are scored
+    by the reloaded model; an upload that is unreadable or not 32 x 32 gets nulls.
+    """
+    files = batch_files.read_batch_files(spark, **unpacked_deliveries(spark, data_dir))
+    run = train_on_batches(files, random_forest(), GRAY, run_folder(spark, "kept_model", output))
+    pooled = run.examples.withColumnRenamed("file_id", "source_id")
+    uploads = spread(read_table(spark, data_dir, "png_images")).withColumns(
+        {"source_id": F.col("image_id"), "pos": F.lit(0), "side": F.lit(None).cast("string")}
+    )
+
+    def scored(images: DataFrame, origin: str) -> DataFrame:
+        identity = [F.lit(origin).alias("origin"), "source_id", "pos", "label", "side"]
+        return score_with_saved_model(images, run.model_path).select(*identity, *_VERDICT)
+
+    return scored(pooled, "batch").unionByName(scored(uploads, "png").distinct())
 
 
 def scenario_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,25 +196,61 @@ def fit_image_model(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     uploads = spread(read_table(spark, data_dir, "png_images"))
     sided = assign_sides(uploads.select("image_id", "label", "image_data"), ["image_id"])
-    train = sided.where((F.col("side") == TRAIN) & is_class("label")).dropDuplicates(["image_id"])
+    train = sided.where(F.col("side") == TRAIN)
     features, folder = ImageFeatures(featureKind=GRAY), run_folder(spark, "image_model", output)
     try:
-        fit_pixel_model(train, ["image_id"], random_forest(), features).save(folder)
-        scored = PipelineModel.load(escape_glob(folder)).transform(sided)
+        model = fit_pixel_model(train, ["image_id"], random_forest(), features, has_repeats=True)
+        model.save(folder)
+        scored = score_with_saved_model(sided, folder)
     except NothingToLearn:
         scored = without_predictions(features.transform(sided))
     side = F.when(F.col("usable") & is_class("label"), F.col("side")).alias("side")
     # Retried uploads are dropped after scoring, when their rows no longer carry an image.
-    return scored.select("image_id", "label", "usable", side, "prediction", "confidence").distinct()
+    return scored.select("image_id", "label", "usable", side, *_VERDICT).distinct()
+
+
+def standardised_forest() -> list[Estimator | Transformer]:
+    """Gray features, scaled to mean 0 and deviation 1, and the baseline forest on those."""
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+    return [ImageFeatures(featureKind=GRAY), scaler, random_forest().setFeaturesCol("scaled")]
+
+
+def fit_custom_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stages: Sequence[Estimator | Transformer] | None = None,
+) -> DataFrame:
+    """Fit any list of stages on the usable labelled uploads, save it as one model, and score all.
+
+    One row per distinct upload, saying whether it was ``trained`` on. ``scaled_norm`` is the length
+    of the stages' ``scaled`` vector. It and ``prediction`` are null for an unusable image, without
+    training images, or if no stage makes that column.
+    """
+    uploads = spread(read_table(spark, data_dir, "png_images"))
+    uploads = uploads.select("image_id", "label", "image_data")
+    try:
+        model = fit_stages(uploads, ["image_id"], stages or standardised_forest())
+        model.save(run_folder(spark, "custom_model", output))
+        scored = model.transform(uploads)
+    except NothingToLearn:
+        scored = uploads.withColumn("usable", F.lit(False))
+    norm = prediction = F.lit(None).cast("double")
+    if "scaled" in scored.columns:
+        norm = F.sqrt(array_sum(F.transform(dense_values(F.col("scaled")), lambda x: x * x)))
+    if "prediction" in scored.columns:
+        prediction = F.col("prediction")
+    trained = (F.col("usable") & is_class("label")).eqNullSafe(True).alias("trained")
+    results = [trained, norm.alias("scaled_norm"), prediction.alias("prediction")]
+    return scored.select("image_id", "label", *results).distinct()
 
 
-def _try_on_batches(
-    files: DataFrame, trials: Mapping[str, Trial], folder: str, seed: int
+def _store_examples(
+    files: DataFrame, feature_kinds: Sequence[str], folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Open each file once, store its records, and run the trials on the labelled images."""
-    records = batch_files.balanced_records(files.select("file_id", "file_path", "file_data"))
-    if all(trial.feature_kind == GRAY for trial in trials.values()):
+    """Open each file once and store its records. Returns those, and their labelled images."""
+    records = batch_files.balanced_records(files.drop("collection", "modified_at"))
+    if RGB not in feature_kinds:
         records = records.withColumn("image", to_gray("image"))
     stored = batch_files.store_records(records, f"{folder}/records")
-    examples = batch_files.images_of(stored).where(is_class("label")).drop("file_path")
-    return stored, run_trials(examples, _BATCH_IMAGE, trials, seed)
+    return stored, batch_files.images_of(stored).where(is_class("label")).drop("file_path")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.features import array_sum
 from pixelframe.functions.images import to_gray
-from pixelframe.operators import estimators, linear_models
+from pixelframe.operators import estimators, forests, linear_models
 from pixelframe.operators.experiments import (
     Trial,
     cross_validate,
@@ -26,13 +26,14 @@ from pixelframe.operators.experiments import (
 from pixelframe.operators.image_models import NothingToLearn, fit_projected_model
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.metrics import accuracy
+from pixelframe.operators.neighbours import nearest_examples, with_majority_label
 from pixelframe.operators.split import assign_sides
 from pixelframe.operators.training import fit_classifier, training_set
 from pixelframe.operators.tuning import grow_until_plateau, sweep_forests
 from pixelframe.partitioning import spread
 from pixelframe.schema import GRAY, TRAIN
 from pixelframe.sources.saved_forests import save_forest
-from pixelframe.sources.tables import literal_table, read_table
+from pixelframe.sources.tables import SCHEMAS, literal_table, read_table
 from pixelframe.sources.workspace import run_folder, store
 
 _KEY = ("image_id",)
@@ -64,6 +65,27 @@ def train_random_forest(spark: SparkSession, data_dir: str, output: str | None =
     return literal_table(spark, trees, _TREES)
 
 
+def publish_forest_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_name: str = "gray_new"
+) -> DataFrame:
+    """Fit the baseline forest and store it as ``forest_nodes.parquet``, for the stored-forest jobs.
+
+    One row per stored node, each with the accuracy of those nodes on the pictures they were fitted
+    on. The output folder also gets MLlib's own ``model``. No pictures give no nodes.
+    """
+    examples, folder = _gray_examples(spark, data_dir), run_folder(spark, "published", output)
+    n_images, nodes = examples.count(), literal_table(spark, [], SCHEMAS["forest_nodes"])
+    if n_images:
+        with training_set(examples, _KEY, n_images) as data:
+            forest = fit_classifier(estimators.random_forest(), data.with_features())
+        nodes = save_forest(spark, forest.model, f"{folder}/model", model_name, GRAY)
+    stored = store(nodes, f"{folder}/forest_nodes.parquet")
+    learned = forests.evaluate(examples, stored).first().accuracy if n_images else None
+    return stored.withColumns(
+        {"n_images": F.lit(n_images).cast("long"), "train_accuracy": F.lit(learned).cast("double")}
+    )
+
+
 def sweep_forest_params(
     spark: SparkSession,
     data_dir: str,
@@ -163,6 +185,17 @@ def naive_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.dropDuplicates(["image_id"])
 
 
+def nearest_neighbour_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Classify each upload by the vote of its nearest labelled pictures, and show which they are.
+
+    One row per neighbour of each distinct upload that is readable and 32 x 32. The search goes
+    through an index and finds about 97% of the true neighbours; the distances are exact.
+    """
+    uploads = spread(read_table(spark, data_dir, "png_images"))
+    queries = uploads.withColumnRenamed("image_data", "image")
+    return with_majority_label(nearest_examples(queries, _pictures(spark, data_dir), k))
+
+
 def neural_net_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify both sides of the split with a network of 64 hidden units fitted on train."""
     return predict_both_sides(_gray_examples(spark, data_dir), _KEY, estimators.neural_net())

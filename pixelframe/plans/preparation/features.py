@@ -25,30 +25,31 @@ from pixelframe.functions.features import (
     weighted_sum,
 )
 from pixelframe.functions.images import planar_image
-from pixelframe.operators.image_tables import append_gray_features, feature_table
-from pixelframe.operators.split import DEFAULT_SHARES, assign_sides
+from pixelframe.operators.image_tables import (
+    append_gray_features,
+    as_labelled_images,
+    feature_table,
+)
+from pixelframe.operators.split import DEFAULT_SHARES, assign_sides, assign_sides_without_key
 from pixelframe.partitioning import spread
 from pixelframe.schema import MAX_SAMPLE, SEED
 from pixelframe.sources.tables import read_table
 from pixelframe.sources.workspace import run_folder, store
 
 
-def flatten_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the raw images to unscaled integer arrays, row by row with channels interleaved.
+def flatten_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the raw images as unscaled integer ``samples``, row by row with channels interleaved.
 
-    One row per raw image; the figures are null unless it is well-formed.
+    One row per raw image, read back from that table; the figures are null unless it is well-formed.
     """
-    samples = F.col("samples")
-    return (
-        spread(read_table(spark, data_dir, "planar_images"))
-        .withColumn("samples", flat_samples(planar_image()))
-        .select(
-            "image_id",
-            "label",
-            F.array_size(samples).alias("n_samples"),
-            array_sum(samples).cast("long").alias("sample_sum"),
-            weighted_sum(samples).alias("weighted_sum"),
-        )
+    raw, samples = spread(read_table(spark, data_dir, "planar_images")), F.col("samples")
+    flat = raw.select("image_id", "label", flat_samples(planar_image()).alias("samples"))
+    return store(flat, run_folder(spark, "flat_samples", output)).select(
+        "image_id",
+        "label",
+        F.array_size(samples).alias("n_samples"),
+        array_sum(samples).cast("long").alias("sample_sum"),
+        weighted_sum(samples).alias("weighted_sum"),
     )
 
 
@@ -98,10 +99,17 @@ def gray_features(spark: SparkSession, data_dir: str, output: str | None = None)
     return _store_vectors(spark, data_dir, gray_vector, folder)
 
 
-def append_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a gray PNG and gray features to the uploads, keeping every row and earlier column."""
+def append_derived_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the uploads with a gray PNG and gray ``features`` appended, and return that table.
+
+    Every row and earlier column stays. The features come back as an array, followed by their sums.
+    """
     widened = append_gray_features(spread(read_table(spark, data_dir, "png_images")))
-    return widened.select("*", *feature_digest(dense_values(F.col("features")))).drop("features")
+    stored = store(widened, run_folder(spark, "derived_columns", output))
+    arrays = stored.withColumn("features", dense_values(F.col("features")))
+    return arrays.select("*", *feature_digest(F.col("features")))
 
 
 def mean_per_channel(picture: np.ndarray) -> np.ndarray:
@@ -142,6 +150,23 @@ def train_test_split(
     return stored.select("image_id", "label", "side")
 
 
+def split_keyless_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    shares: Mapping[str, float] = DEFAULT_SHARES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Store just the uploads' ``image_data`` and ``label`` as ``side=train`` and ``side=test``.
+
+    No key is needed. Every row is drawn by itself, so equal rows all stay and may part.
+    """
+    rows = as_labelled_images(read_table(spark, data_dir, "png_images"), "image_data", "label")
+    sided = assign_sides_without_key(rows, shares, seed)
+    stored = store(sided, run_folder(spark, "keyless_split", output), partition_by=["side"])
+    return stored.select(F.md5("image_data").alias("data_md5"), "label", "side")
+
+
 def _store_vectors(spark: SparkSession, data_dir: str, vector: Callable, folder: str) -> DataFrame:
     uploads = spread(read_table(spark, data_dir, "png_images"))
     stored = store(feature_table(uploads, "image_data", vector), folder)

@@ -35,22 +35,27 @@ def ingest_batch_folders(
     paths: Sequence[str],
     output: str | None = None,
     file_id: Column | None = None,
+    delivered_as: DataFrame | None = None,
 ) -> DataFrame:
     """Pool the batch files below any number of paths into one stored table of PNGs and labels.
 
     The table is ``part=images`` in the output folder. Unsound files are listed beside it, in
     ``part=quarantine``, with their path and fault.
     """
-    files = batch_files.read_batch_files(spark, paths, file_id)
+    files = batch_files.read_batch_files(spark, paths, file_id, delivered_as)
     folder = run_folder(spark, "image_table", output)
     return images_of(store_records(batch_files.png_records(files), folder))
 
 
-def delivery_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the ``batch_files`` table into a new shared folder, for the jobs that read files."""
-    folder = run_folder(spark, "deliveries")
-    batch_files.unpack_deliveries(read_table(spark, data_dir, "batch_files"), folder)
-    return escape_glob(folder)
+def unpacked_deliveries(spark: SparkSession, data_dir: str) -> dict:
+    """Unpack the ``batch_files`` table into a new shared folder, for the jobs that read files.
+
+    Returns their ``paths``, ``file_id`` and ``delivered_as`` arguments.
+    """
+    deliveries, folder = read_table(spark, data_dir, "batch_files"), run_folder(spark, "deliveries")
+    batch_files.unpack_deliveries(deliveries, folder)
+    paths = [escape_glob(folder)]
+    return {"paths": paths, "file_id": file_id_from_name(), "delivered_as": deliveries}
 
 
 def scan_image_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,11 +64,8 @@ def scan_image_batches(spark: SparkSession, data_dir: str, output: str | None =
     One row per delivery, resends included. The counts are null for rejected files, which are also
     stored in ``part=quarantine`` with their fault.
     """
-    paths = [delivery_folder(spark, data_dir)]
-    files = batch_files.read_batch_files(spark, paths, file_id_from_name())
-    delivered_as = read_table(spark, data_dir, "batch_files").select("file_id", "file_path")
-    records = batch_files.scan_batches(files.select("file_id", "file_data"))
-    stored = store_records(records.join(delivered_as, "file_id"), run_folder(spark, "scan", output))
+    files = batch_files.read_batch_files(spark, **unpacked_deliveries(spark, data_dir))
+    stored = store_records(batch_files.scan_batches(files), run_folder(spark, "scan", output))
     return batch_files.outcomes_of(stored).select(
         "file_id", "file_path", "status", "n_images", "n_labelled", "sample_sum"
     )
@@ -86,8 +88,7 @@ def ingest_image_table(spark: SparkSession, data_dir: str, output: str | None =
 
     Resent files and equal pictures all stay. Unsound files give no rows.
     """
-    paths = [delivery_folder(spark, data_dir)]
-    images = ingest_batch_folders(spark, paths, output, file_id_from_name())
+    images = ingest_batch_folders(spark, output=output, **unpacked_deliveries(spark, data_dir))
     return images.select("file_id", "pos", "label", "image_data", decoded_md5())
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from pixelframe.functions.images import encode_png
 from pixelframe.partitioning import input_bytes
 from pixelframe.schema import ACCEPTED, IMAGES, NUM_CLASSES, QUARANTINE, SIDE
-from pixelframe.sources.files import file_contents, read_files, write_files
+from pixelframe.sources.files import deal_files, file_contents, list_files, write_files
 from pixelframe.sources.pickles import OK, UnsoundBatch, load_batch
 from pixelframe.sources.workspace import store
 
@@ -39,10 +39,25 @@ _BYTES_PER_FOLDER = 1 << 30
 
 
 def read_batch_files(
-    spark: SparkSession, paths: Sequence[str], file_id: Column | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    file_id: Column | None = None,
+    delivered_as: DataFrame | None = None,
 ) -> DataFrame:
-    """The files below the given paths, keyed by ``file_id``: by default a hash of their path."""
-    return with_file_id(read_files(spark, paths), file_id)
+    """The files below the given paths, listed once and dealt out to the tasks that will open them.
+
+    They are keyed by ``file_id``, by default a hash of their path, and named by ``delivered_as``.
+    """
+    files = with_file_id(list_files(spark, paths), file_id)
+    return deal_files(files if delivered_as is None else with_delivered_paths(files, delivered_as))
+
+
+def with_delivered_paths(files: DataFrame, delivered_as: DataFrame) -> DataFrame:
+    """Give files stored under other names the ``file_path`` that is known for their ``file_id``."""
+    known = delivered_as.select("file_id", F.col("file_path").alias("delivered_path"))
+    named = files.join(known, "file_id", "left")
+    path = F.coalesce("delivered_path", "file_path")
+    return named.withColumn("file_path", path).select(files.columns)
 
 
 def with_file_id(files: DataFrame, file_id: Column | None = None) -> DataFrame:
@@ -82,10 +97,13 @@ def batch_records(files: DataFrame, shape: tuple[int, int, int] = BATCH_SHAPE) -
 def balanced_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """``batch_records`` for jobs that do much work on each image.
 
-    A pickle cannot be split, so one task has to open it. The images of a large file are then dealt
-    out to all cores, while those of ordinary files stay where they are and are never shuffled.
+    A pickle cannot be split, so one task has to open it. Where a listing gives the sizes, the
+    images of a large file are then dealt out to all cores, while those of ordinary files are never
+    shuffled. A table of contents has no sizes short of a second scan, so its images all stay.
     """
-    size = F.col("n_bytes") if "n_bytes" in files.columns else F.zeroifnull(F.length("file_data"))
+    if "n_bytes" not in files.columns:
+        return batch_records(files)
+    size = F.col("n_bytes")
     ordinary = batch_records(files.where(size <= large_file_bytes))
     large = batch_records(files.where(size > large_file_bytes))
     return ordinary.unionByName(large.hint("rebalance", "pos"))

@@ -6,43 +6,47 @@ key), ``modified_at``, ``n_bytes`` and either its ``file_data`` or its ``locatio
 
 from __future__ import annotations
 
+import math
 import os.path
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pixelframe.partitioning import pack_small_files
-from pixelframe.sources.filesystem import (
-    TaskFileSystems,
-    escape_glob,
-    glob,
-    make_folder,
-    require_new,
-)
+from pixelframe.sources.filesystem import TaskFileSystems, glob, make_folder, require_new
 from pixelframe.sources.tables import literal_table
+from pixelframe.sources.workspace import materialize
 
 _ENTRIES = "location string, is_folder boolean, n_bytes bigint, modified_millis bigint"
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 16 << 20
+# Opening a file takes about as long as reading this much.
+_BYTES_PER_OPENING = 32 << 10
 
 
-def read_files(
-    spark: SparkSession, paths: Sequence[str], keep_empty: bool = True, splits_per_task: int = 4
-) -> DataFrame:
+def deal_files(listing: DataFrame) -> DataFrame:
+    """Store a listing, and deal its files out evenly to the tasks that will open them."""
+    stored = materialize(listing, "listing")
+    work = stored.agg(F.sum(F.col("n_bytes") + _BYTES_PER_OPENING)).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, math.ceil(work / _BYTES_PER_TASK)))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read all files below the given files, folders or patterns, skipping hidden names.
 
-    Spark's file scan passes over files of length zero, so ``keep_empty`` adds those from a listing.
-    Files that are all tiny can do with more ``splits_per_task``.
+    Tasks list and open the files, empty ones too, so their number is no burden to the session.
     """
-    roots = _resolve_roots(spark, paths)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    scan = pack_small_files(reader.load([escape_glob(root) for root in roots]), splits_per_task)
-    files = from_binary_scan(scan, _common_folder(roots))
-    return files.unionByName(empty_files(spark, paths)) if keep_empty else files
+    files = deal_files(list_files(spark, paths))
+    schema = StructType([*files.drop("location").schema, StructField("file_data", BinaryType())])
+    return files.mapInArrow(_load_contents, schema)
 
 
 def empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -150,6 +154,15 @@ def _utc_time(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def _load_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        filled = batch["n_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
+        for start, count in zip(*np.unique(filled, return_index=True, return_counts=True)[1:]):
+            files = batch.slice(start, count)
+            contents = pa.array(list(file_contents(files)), pa.binary())
+            yield files.drop_columns("location").append_column("file_data", contents)
+
+
 def _expand_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     systems = TaskFileSystems()
     for batch in batches:

@@ -36,7 +36,7 @@ def read_png_folders(spark: SparkSession, folder: str, class_names: DataFrame) -
     """
     file_name = F.substring_index("file_path", "/", -1)
     return (
-        read_files(spark, [escape_glob(folder)], keep_empty=False, splits_per_task=128)
+        read_files(spark, [escape_glob(folder)])
         .withColumn("folder", F.split_part("file_path", F.lit("/"), F.lit(-2)))
         .join(class_lookup(class_names), F.col("folder") == F.col("class_name"), "left")
         .select(

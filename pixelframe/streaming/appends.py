@@ -1,13 +1,15 @@
-"""Streams that append to a table. Spark's file sink logs each micro-batch, so rows land once."""
+"""Streams that append to a table. Each micro-batch is recorded with its rows, so they land once."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from functools import cached_property
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pixelframe.functions.features import gray_vector, with_digest
 from pixelframe.operators import forests
@@ -16,10 +18,13 @@ from pixelframe.schema import IMAGES, QUARANTINE
 from pixelframe.sources import batch_files
 from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.files import empty_files
-from pixelframe.sources.filesystem import escape_glob
+from pixelframe.sources.filesystem import escape_glob, make_folder
 from pixelframe.streaming.inbox import first_arrivals, watch_files, watch_rows
 from pixelframe.streaming.job import StreamJob
 
+_DELIVERED_AS = StructType().add("file_id", "long").add("file_path", "string")
+_PREDICTIONS = "image_id bigint, label bigint, prediction double, confidence double"
+
 
 class AppendJob(StreamJob):
     """Appends ``rows`` to a Parquet table, in one folder per ``part`` if they have that column."""
@@ -44,29 +49,56 @@ class AppendJob(StreamJob):
 
 
 class BatchFileIngest(AppendJob):
-    """Appends the images of arriving batch files, as PNG with labels, and quarantines bad files."""
+    """Appends the images of arriving batch files, as PNG with labels, and quarantines bad files.
+
+    Spark never passes a file of length zero to a stream. The job looks for those itself, when it
+    starts and then every ``seconds_between_sweeps`` while it polls. Finished files can be moved to
+    an ``archive`` folder outside the inbox.
+    """
+
+    seconds_between_sweeps = 60
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, file_id: Column | None = None
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        file_id: Column | None = None,
+        archive: str | None = None,
     ) -> None:
         super().__init__(spark, inbox, output)
-        self.file_id = file_id
+        self.file_id, self.archive = file_id, archive
+        self.delivered_as = CommittedTable(spark, f"{output}/delivered_as", _DELIVERED_AS)
+        """The path to report for each ``file_id`` whose file arrives under another name."""
 
     def rows(self) -> DataFrame:
-        files = batch_files.with_file_id(watch_files(self.spark, self.inbox), self.file_id)
-        return batch_files.png_records(files)
+        arriving = watch_files(self.spark, self.inbox, self.archive)
+        return batch_files.png_records(batch_files.with_file_id(arriving, self.file_id))
+
+    def start(
+        self, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        self._quarantine_empty_files()
+        query = super().start(interval, state_partitions)
+        if interval:
+            Thread(target=self._sweep_while_active, args=[query], daemon=True).start()
+        return query
 
     def read(self) -> DataFrame:
         return batch_files.images_of(self._stored())
 
     def quarantine(self) -> DataFrame:
-        """The unsound files, with the empty ones as of the last ``quarantine_empty_files``."""
+        """The unsound files, under the paths that they were delivered as."""
         streamed = batch_files.quarantine_of(self._stored())
-        return streamed.unionByName(self._empty_files(streamed).read())
+        rejected = streamed.unionByName(self._empty_files(streamed).read())
+        return batch_files.with_delivered_paths(rejected, self.delivered_as.read())
+
+    def _sweep_while_active(self, query: StreamingQuery) -> None:
+        while not query.awaitTermination(self.seconds_between_sweeps):
+            self._quarantine_empty_files()
 
-    def quarantine_empty_files(self) -> None:
-        """Record the inbox's files of length zero, which Spark never passes to a stream."""
-        files = empty_files(self.spark, [escape_glob(self.inbox)])
+    def _quarantine_empty_files(self) -> None:
+        files = empty_files(self.spark, [escape_glob(make_folder(self.spark, self.inbox))])
         records = batch_files.scan_batches(batch_files.with_file_id(files, self.file_id))
         rejected = batch_files.quarantine_of(records)
         self._empty_files(rejected).replace(rejected)
@@ -94,21 +126,28 @@ class GrayFeatureIngest(AppendJob):
         return unreadable.select("image_id", "label", "image_data", "status")
 
 
-class UploadScoring(AppendJob):
-    """Appends a prediction for every arriving upload. It keeps no state and shuffles nothing."""
+class UploadScoring(StreamJob):
+    """Appends a prediction for every arriving upload, from a stored forest of any size."""
 
     def __init__(
         self, spark: SparkSession, inbox: str, output: str, nodes: DataFrame, model_name: str
     ) -> None:
         super().__init__(spark, inbox, output)
         self.nodes = nodes.where(F.col("model_name") == model_name)
-        n_nodes, most = self.nodes.count(), forests.MAX_BROADCAST_NODES
-        if not 0 < n_nodes <= most:
-            raise ValueError(f"{model_name!r} has {n_nodes} nodes; a stream takes 1 to {most}")
+        if self.nodes.isEmpty():
+            raise ValueError(f"{model_name!r} has 0 nodes")
+        self._table = CommittedTable(spark, self.table_path, StructType.fromDDL(_PREDICTIONS))
 
-    def rows(self) -> DataFrame:
+    def writer(self) -> DataStreamWriter:
         uploads = watch_rows(self.spark, self.inbox, "png_images")
-        images = uploads.select("image_id", "label", F.col("image_data").alias("image"))
-        return forests.score(images, self.nodes).select(
-            "image_id", "label", "prediction", F.array_max("probability").alias("confidence")
-        )
+        return uploads.writeStream.foreachBatch(self._append)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _append(self, uploads: DataFrame, batch_no: int) -> None:
+        """Each micro-batch makes one commit, so one that is run again finds its own and is done."""
+        if len(self._table.commits()) <= batch_no:
+            images = uploads.select("image_id", "label", F.col("image_data").alias("image"))
+            scored = forests.score(images, self.nodes, max_nodes=forests.MAX_BROADCAST_NODES)
+            self._table.append(scored.withColumn("confidence", F.array_max("probability")))

@@ -40,9 +40,9 @@ def stream_ingest_batches(
     """
     job = BatchFileIngest(spark, *_folders(spark, "batch_stream", output), file_id_from_name())
     deliveries = read_table(spark, data_dir, "batch_files")
+    job.delivered_as.replace(deliveries)
     piece = F.concat(F.lit("piece="), _piece_no())
     _feed(job, lambda folder: unpack_deliveries(deliveries, folder, piece))
-    job.quarantine_empty_files()
     return job.read().select("file_id", "pos", "label", decoded_md5())
 
 

@@ -6,12 +6,9 @@ a file by its path, so a resend needs a name of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelframe.partitioning import drop_nearby_repeats
 from pixelframe.sources.files import from_binary_scan
 from pixelframe.sources.filesystem import escape_glob, make_folder
 from pixelframe.sources.tables import SCHEMAS
@@ -27,11 +24,13 @@ def watch_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return _watch(spark, inbox, "parquet", SCHEMAS[table], maxBytesPerTrigger=most_bytes)
 
 
-def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """Arriving files, one per row."""
+def watch_files(spark: SparkSession, inbox: str, archive: str | None = None) -> DataFrame:
+    """Arriving files, one per row. Moving finished ones to ``archive`` keeps listings short."""
     cores = spark.sparkContext.defaultParallelism
-    most_files = _FILES_PER_CORE_AND_TRIGGER * cores
-    scan = _watch(spark, inbox, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=most_files)
+    options = {"maxFilesPerTrigger": _FILES_PER_CORE_AND_TRIGGER * cores}
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    scan = _watch(spark, inbox, "binaryFile", _BINARY_FILE, **options)
     return from_binary_scan(scan, make_folder(spark, inbox)).coalesce(cores)
 
 
@@ -42,23 +41,17 @@ def first_arrivals(rows: DataFrame, id_column: str) -> DataFrame:
     step of its own; dropping the repeats within each Arrow batch first keeps a much-retried id from
     flooding one state partition.
     """
-
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
     identified = rows.where(rows[id_column].isNotNull())
-    return identified.mapInArrow(drop_nearby_repeats, rows.schema).dropDuplicates([id_column])
+    return drop_nearby_repeats(identified, [id_column]).dropDuplicates([id_column])
 
 
-def _watch(spark: SparkSession, inbox: str, file_format: str, schema: str, **limits) -> DataFrame:
+def _watch(spark: SparkSession, inbox: str, file_format: str, schema: str, **options) -> DataFrame:
     return (
         spark.readStream.format(file_format)
         .schema(schema)
         .option("recursiveFileLookup", "true")
         # By default Spark ignores files that are a week older than the newest one.
         .option("maxFileAge", "365000d")
-        .options(**limits)
+        .options(**options)
         .load(escape_glob(make_folder(spark, inbox)))
     )

@@ -1,5 +1,8 @@
 """The jobs that read batch files, against a plain reader."""
 
+import pytest
+
+from pixelframe.plans.modelling.classification import classify_gray_batches
 from pixelframe.plans.preparation import ingest
 from tests.support import plain
 from tests.support.compare import assert_rows, grouped
@@ -36,13 +39,16 @@ def test_ingest_image_table(spark, data):
     assert_rows(found, expected)
 
 
-def test_unsound_files_are_quarantined_with_path_and_fault(spark, awkward, output):
-    ingest.ingest_image_table(spark, awkward.path, output)
-    held = spark.read.parquet(f"{output}/part=quarantine").collect()
+@pytest.mark.parametrize(
+    "job, table", [(ingest.ingest_image_table, "."), (classify_gray_batches, "records")]
+)
+def test_unsound_files_are_quarantined_with_path_and_fault(spark, awkward, output, job, table):
+    job(spark, awkward.path, output)
+    held = spark.read.parquet(f"{output}/{table}/part=quarantine").collect()
     rejected = [file for file in awkward.files if file.status != "ok"]
     assert_rows(
         [(row.file_path, row.outcome.status) for row in held],
-        [(f"{file.file_id}.batch", file.status) for file in rejected],
+        [(file.file_path, file.status) for file in rejected],
     )
     assert "1 labels for 2 images" in {row.outcome.fault for row in held}
 
@@ -68,13 +74,19 @@ def test_build_gray_feature_table(spark, data):
     assert_rows(ingest.build_gray_feature_table(spark, data.path), expected)
 
 
-def test_the_feature_table_keeps_the_colour_png(spark, awkward, output):
+def test_the_feature_table_holds_the_colour_png_and_the_gray_features(spark, awkward, output):
     ingest.build_gray_feature_table(spark, awkward.path, output)
     stored = spark.read.parquet(f"{output}/part=images")
     assert dict(stored.dtypes)["features"] == "vector"
     assert_rows(
-        [(r.file_id, r.pos, decoded_md5(r.image_data)) for r in stored.collect()],
-        [(r.file_id, r.pos, plain.md5(r.picture)) for r in awkward.batch_images],
+        [
+            (r.file_id, r.pos, decoded_md5(r.image_data), r.features.toArray().tolist())
+            for r in stored.collect()
+        ],
+        [
+            (r.file_id, r.pos, plain.md5(r.picture), plain.features(plain.gray(r.picture)).tolist())
+            for r in awkward.batch_images
+        ],
     )
 
 

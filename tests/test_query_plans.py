@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pixelframe import partitioning
@@ -22,6 +23,19 @@ def large_plan(spark, awkward, monkeypatch):
     return lambda name: plan_of(table_jobs()[name](session, awkward.path))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def python_stages(plan):
     assert "BatchEvalPython" not in plan
     return plan.count("ArrowEvalPython") + plan.count("MapInArrow")
@@ -33,8 +47,6 @@ def python_stages(plan):
         ("encode_images", 0, 2),
         ("grayscale_images", 0, 2),
         ("map_images", 0, 2),
-        ("flatten_pixels", 0, 1),
-        ("append_derived_columns", 0, 1),
         ("extract_features", 0, 1),
         ("sql_image_functions", 1, 1),
         ("channel_statistics", 1, 1),
@@ -48,6 +60,9 @@ def python_stages(plan):
         ("confusion_matrix", 2, 0),
         ("weighted_metrics", 2, 0),
         ("ensemble_scenarios", 2, 0),
+        ("class_roc_auc", 3, 0),
+        ("confident_mistakes", 1, 1),
+        ("project_labelled_images", 0, 2),
     ],
 )
 def test_shuffles_and_python_stages(large_plan, job, n_shuffles, n_python_stages):
@@ -76,8 +91,37 @@ def test_size_and_label_filters_reach_the_scan(large_plan):
     assert all(part in pushed for part in ("EqualTo(height,32)", "EqualTo(channels,3)", "In(label"))
 
 
-def test_the_list_of_mistakes_is_cut_short_before_its_shuffle(large_plan):
-    assert re.search(r"WindowGroupLimit .* 20, Partial", large_plan("confident_mistakes"))
+@pytest.mark.parametrize("job", ["flatten_pixels", "append_derived_columns"])
+def test_derived_tables_are_written_from_one_python_stage(large_plan, written_plans, job):
+    large_plan(job)
+    assert [(plan.count("Exchange"), python_stages(plan)) for plan in written_plans] == [(0, 1)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "build_gray_feature_table",
+        "evaluate_stored_forests",
+        "project_labelled_images",
+        "union_batches",
+        "union_image_tables",
+        "upsert_redelivered_batches",
+    ],
+)
+def test_no_plan_scans_the_batch_files_twice(large_plan, written_plans, job):
+    plans = [large_plan(job), *written_plans]
+    assert max(len(re.findall("ReadSchema: .*file_data", plan)) for plan in plans) == 1
+
+
+@pytest.mark.parametrize("job", ["ingest_image_table", "export_and_read_png_folders"])
+def test_folders_are_listed_once_and_by_tasks(large_plan, written_plans, job):
+    plans = [large_plan(job), *written_plans]
+    assert not any("binaryFile" in plan for plan in plans)
+    assert sum("is_folder" in plan for plan in plans) == 1
+
+
+def test_the_list_of_mistakes_is_cut_short_before_its_first_shuffle(large_plan):
+    assert "worst_in_task" in large_plan("confident_mistakes").rpartition("Exchange")[2]
 
 
 def test_filtering_on_a_decoded_image_does_not_decode_twice(spark, awkward):

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from pixelframe.operators import forests
 from pixelframe.sources.tables import read_table
 from pixelframe.streaming import backfills
 from pixelframe.streaming.aggregates import DailyAccuracy, NaiveBayesUpdate
@@ -46,8 +48,8 @@ def test_stream_ingest_batches(spark, data, output):
     expected = [(r.file_id, r.pos, r.label, plain.md5(r.picture)) for r in data.batch_images]
     assert_rows(backfills.stream_ingest_batches(spark, data.path, output), expected)
     held = BatchFileIngest(spark, f"{output}/inbox", output).quarantine()
-    rejected = [(file.file_id, file.status) for file in data.files if file.status != "ok"]
-    assert_rows(held.select("file_id", "status"), rejected)
+    rejected = [(f.file_id, f.file_path, f.status) for f in data.files if f.status != "ok"]
+    assert_rows(held.select("file_id", "file_path", "status"), rejected)
 
 
 def test_stream_gray_features(spark, data, output):
@@ -56,8 +58,13 @@ def test_stream_gray_features(spark, data, output):
         (r.image_id, r.label, *plain.feature_digest(plain.gray(r.picture))) for r in by_status[True]
     ]
     assert_rows(backfills.stream_gray_features(spark, data.path, output), expected)
-    held = GrayFeatureIngest(spark, f"{output}/inbox", output).quarantine()
-    assert_rows(held, [(r.image_id, r.label, r.image_data, r.status) for r in by_status[False]])
+    job = GrayFeatureIngest(spark, f"{output}/inbox", output)
+    rejected = [(r.image_id, r.label, r.image_data, r.status) for r in by_status[False]]
+    assert_rows(job.quarantine(), rejected)
+    assert_rows(
+        [(row.image_id, row.features.toArray().tolist()) for row in job.read().collect()],
+        [(r.image_id, plain.features(plain.gray(r.picture)).tolist()) for r in by_status[True]],
+    )
 
 
 def test_stream_score_images(spark, data):
@@ -94,6 +101,51 @@ def test_old_files_are_ingested_and_a_repeated_micro_batch_adds_nothing(spark, i
     assert_rows(job.read().select("file_path", "pos", "label"), expected)
 
 
+def test_the_job_itself_quarantines_empty_files(spark, inbox, output):
+    job = BatchFileIngest(spark, str(inbox), output)
+    (inbox / "empty").touch()
+    (inbox / "junk").write_text("not a batch file")
+    job.catch_up()
+    assert_rows(job.quarantine().select("file_path"), [("empty",), ("junk",)])
+
+    job.seconds_between_sweeps = 1
+    query, deadline = job.start(interval="1 second"), time.monotonic() + 60
+    try:
+        (inbox / "empty too").touch()
+        while job.quarantine().count() < 3:
+            assert time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
+def test_finished_files_can_be_archived(spark, tmp_path, output):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = BatchFileIngest(spark, str(inbox), output, archive=str(tmp_path / "archive"))
+    for name in ("first", "second"):
+        (inbox / name).write_bytes(made_up.batch_file(np.random.default_rng(0), [1]))
+        run(job)
+    deadline = time.monotonic() + 60
+    while not list((tmp_path / "archive").rglob("first")):
+        assert time.monotonic() < deadline
+    assert_rows(job.read().select("file_path"), [("first",), ("second",)])
+
+
+def test_a_forest_too_large_to_broadcast_scores_a_stream_once(
+    spark, awkward, inbox, output, monkeypatch
+):
+    forest = awkward.forests["gray_small"]
+    monkeypatch.setattr(forests, "MAX_BROADCAST_NODES", len(forest.nodes) // 2)
+    nodes = read_table(spark, awkward.path, "forest_nodes")
+    job = UploadScoring(spark, str(inbox), output, nodes, "gray_small")
+    deliver(job, "png_images", [row.values() for row in awkward.table("png_images")])
+    lose_last_commit(job)
+    assert run(job).lastProgress.batchId == 0
+    expected = [
+        (r.image_id, plain.best_class(forest.probabilities(r.picture))) for r in awkward.uploads
+    ]
+    assert_rows(job.read().select("image_id", "prediction"), expected)
+
+
 def test_an_interrupted_backfill_goes_on_past_a_stray_file(spark, awkward, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(BatchFileIngest, "writer", lambda job: 1 / 0)

@@ -9,11 +9,17 @@ from pixelframe.operators.components import exact_components, leading_components
 from pixelframe.operators.experiments import Trial, cross_validate, predict_both_sides, run_trials
 from pixelframe.operators.image_models import ImageFeatures, fit_pixel_model
 from pixelframe.operators.image_tables import labelled_pictures
+from pixelframe.operators.metrics import accuracy
 from pixelframe.operators.split import assign_folds, assign_sides
-from pixelframe.operators.training import lay_out, training_partitions, training_set
-from pixelframe.operators.tuning import sweep_forests
+from pixelframe.operators.training import (
+    fit_classifier,
+    lay_out,
+    training_partitions,
+    training_set,
+)
+from pixelframe.operators.tuning import SWEEP_SHARES, grow_until_plateau, sweep_forests
 from pixelframe.sources.tables import read_table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 KEY = ["image_id"]
 
@@ -89,10 +95,47 @@ def test_training_on_mixed_sizes_says_what_is_wrong_and_leaves_no_cache(spark, a
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_partitions_stay_bounded_and_a_huge_training_set_is_not_shuffled(pictures):
+def test_partitions_stay_bounded_and_a_huge_training_set_is_laid_out_too(pictures):
     n_rows = 30_000_000_000
-    assert n_rows / training_partitions(n_rows, 3072) * 3072 * 8 <= 256 << 20
-    assert lay_out(pictures, KEY, training_partitions(n_rows, 1024)) is pictures
+    n_partitions = training_partitions(n_rows, 3072)
+    assert n_rows / n_partitions * 3072 * 8 <= 256 << 20
+    assert f"{n_partitions}), REPARTITION_BY_NUM" in plan_of(lay_out(pictures, KEY, n_partitions))
+
+
+def test_repeats_are_dropped_within_the_one_shuffle_of_the_layout(spark, awkward):
+    laid_out = lay_out(read_table(spark, awkward.path, "png_images"), KEY, 3, has_repeats=True)
+    assert plan_of(laid_out).count("Exchange") == 1
+    assert_rows(laid_out.select(KEY), [(row.image_id,) for row in awkward.distinct_uploads])
+
+
+def test_every_point_of_a_sweep_is_a_forest_of_its_own(spark, learnable):
+    pictures = labelled_pictures(read_table(spark, learnable.path, "planar_images"))
+    swept = sweep_forests(pictures, KEY, [2, 5], [2, 4]).collect()
+    with training_set(assign_sides(pictures, KEY, SWEEP_SHARES), KEY, swept[0].n_images) as data:
+        rows = data.with_features()
+        train, validation = rows.where("side = 'train'"), rows.where("side = 'validation'")
+        for row in swept:
+            forest = fit_classifier(estimators.random_forest(row.num_trees, row.max_depth), train)
+            assert row.validation_accuracy == accuracy(forest.predict(validation)).first().accuracy
+
+
+def test_logistic_regression_stops_because_it_has_converged(spark, learnable):
+    pictures = labelled_pictures(read_table(spark, learnable.path, "planar_images"))
+    with training_set(pictures, KEY, pictures.count()) as data:
+        usual, strict = (
+            fit_classifier(estimator, data.with_features()).model.summary.objectiveHistory
+            for estimator in (
+                estimators.logistic_regression(),
+                estimators.logistic_regression(tolerance=1e-7),
+            )
+        )
+    assert len(usual) < len(strict) and usual[-1] == pytest.approx(strict[-1], rel=1e-3)
+
+
+def test_test_labels_do_not_teach_a_growing_forest(pictures):
+    altered = relabelled(assign_sides(pictures, KEY), F.col("side") == "test")
+    steps = grow_until_plateau(altered, KEY, max_steps=2, max_depth=8).collect()
+    assert [step.accuracy for step in steps] == [0.0, 0.0]
 
 
 def test_sketched_components_are_close_to_the_exact_ones(spark, learnable):

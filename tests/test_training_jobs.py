@@ -69,6 +69,32 @@ def test_the_report_does_not_depend_on_the_order_of_deliveries(spark, awkward, t
     assert first.first().n_rejected_files == sum(file.status != "ok" for file in awkward.files)
 
 
+def test_the_report_does_not_depend_on_the_size_of_splits(spark, learnable):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    first, second = (
+        classification.classify_gray_batches(session, learnable.path).collect()
+        for session in (spark, small_splits)
+    )
+    assert first == second
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (classification.fit_image_model, "png_images"),
+        (experiments.reduced_feature_forest, "planar_images"),
+    ],
+)
+def test_test_labels_do_not_affect_the_model(spark, awkward, tmp_path, job, table):
+    first = job(spark, awkward.path).drop("label").collect()
+    held_out = {row.image_id for row in first if row.side == "test"}
+    given = awkward.table(table)
+    rows = [(r | {"label": 5} if r.image_id in held_out else r).values() for r in given]
+    assert held_out
+    assert_rows(job(spark, made_up.write_tables(tmp_path, {table: rows})).drop("label"), first, 0)
+
+
 def test_scenario_study(spark, learnable, output):
     result = classification.scenario_study(spark, learnable.path, output).collect()
     rows = {row.scenario: row for row in result}
