@@ -92,7 +92,7 @@ def encode(text: Column | str, lexicon: Lexicon) -> Column:
 
 
 def token_lengths(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row's ``doc_id`` and the ``n_tokens`` that ``encode`` gives, without gathering the ids."""
+    """Each row's ``doc_id`` and the ``n_tokens`` of ``encode``, without gathering the ids."""
     lexicon = build_lexicon(documents, vocabulary)
 
     def count_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,7 +119,8 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 def round_trip(text: Column | str, lexicon: Lexicon) -> Column:
     """Encode and decode in one step, to check a corpus while its training shards are made.
 
-    Gives a struct of the ``packed_ids``, as little-endian 32-bit integers, and the ``decoded`` text.
+    Gives a struct of the ``packed_ids``, as little-endian 32-bit integers, and the ``decoded``
+    text.
     """
 
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

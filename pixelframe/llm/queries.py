@@ -42,7 +42,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_text_table(spark, data_dir, "documents")
     labels = read_text_table(spark, data_dir, "labels").where(~is_held_out())
     score = toxicity.toxicity_score("text", toxicity.fit_toxicity_model(documents, labels))
-    scored = spread(documents).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    held_out = is_held_out().alias("held_out")
+    scored = spread(documents).select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -50,7 +51,8 @@ def cut_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the passages said earlier, and what was removed."""
     documents = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = passages.cut_repeated_passages(documents, spans_column="removed_spans")
-    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    sizes = F.transform("removed_spans", lambda span: span.end - span.start)
+    n_removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return cut.withColumn("n_removed_chars", n_removed)
 
 
@@ -69,7 +71,8 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the tokens of every document in training sequences of 512 to 8,192 tokens."""
-    return packing.pack(bpe.token_lengths(read_text_table(spark, data_dir, "documents"), Vocabulary()))
+    documents = read_text_table(spark, data_dir, "documents")
+    return packing.pack(bpe.token_lengths(documents, Vocabulary()))
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
