@@ -46,7 +46,7 @@ def extract_main_text(
 
 
 def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """Per hashed ``host``, the hashed ``paths`` with enough votes: ``1 / min_share`` at most."""
+    """Per hashed ``host``, its ``1 / min_share`` or fewer winning ``paths``, most votes first."""
     if not 0.01 <= min_share <= 1:
         raise ValueError("min_share must be from 0.01 to 1")
     vote = F.arrow_udf(_vote, "bigint")(or_empty("html"))
@@ -64,7 +64,7 @@ def winning_paths(pages: DataFrame, min_votes: int, min_share: float) -> DataFra
             join_lookup(running, turnout, ["host"], salt_by=["path"])
             .where(F.col("votes") >= min_share * F.col("n_votes"))
             .groupBy("host", F.col("n_pages").alias("n_rows"))
-            .agg(F.collect_list("path").alias("paths"))
+            .agg(F.sort_array(F.collect_list(F.struct("votes", "path")), False).path.alias("paths"))
         )
         return keep(winners, "winning-paths")
 

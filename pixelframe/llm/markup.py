@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import xxhash
@@ -33,17 +33,18 @@ _ENDED_BY = {
 
 # Words in class names, ids and roles that mark what surrounds an article, and the article itself.
 _BOILERPLATE_HINTS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply search share side sidebar social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_HINTS = frozenset("article body content entry main post story text".split())
 
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:--!?>|\Z)
     | <(iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])
-      .*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+      [^>]*>?(.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?
     | <[!?/][^>]*>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -58,6 +59,9 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _NESTED_SHARE = 0.75
 _SEMANTIC_BONUS, _HINT_BONUS, _HEADLINE_BONUS, _SURROUNDED_PENALTY = 2.0, 1.25, 1.75, 0.1
+# A container with this much text beside the headline is the article and not just its head.
+_BODY_CHARS = 150
+_LONGEST_TITLE = 1000
 
 
 class Element:
@@ -69,10 +73,21 @@ class Element:
         self.path = xxhash.xxh3_64_intdigest(step.encode()) >> 1
         self.surrounded = parent is not None and (parent.surrounded or parent.boilerplate)
         self.boilerplate = self.has_headline = False
-        self.bonus, self.score = 1.0, None
+        self.bonus, self.score = 1.0, 0.0
         self.n_blocks = self.n_links = self.chars = self.link_chars = 0
         self.own_weight = self.nested_weight = self.heaviest_nested = 0.0
 
+    def absorb(self, child: Element) -> None:
+        """Count a child's text as part of this element."""
+        self.has_headline |= child.has_headline
+        self.n_blocks += child.n_blocks
+        self.n_links += child.n_links
+        self.chars += child.chars
+        self.link_chars += child.link_chars
+        self.own_weight += child.own_weight
+        self.nested_weight += child.nested_weight
+        self.heaviest_nested = max(self.heaviest_nested, child.heaviest_nested)
+
 
 class _Open(NamedTuple):
     tag: str
@@ -92,7 +107,7 @@ class Page:
         self._pieces, self._link_chars = [], 0
         parts = _MARKUP.split(markup)
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(*(parts[n::5] for n in range(2, 6))):
+        for closing, tag, attributes, text in zip(*(parts[n::6] for n in range(3, 7))):
             if tag and (tag := tag.lower()) in _BREAKS:
                 self._end_block()
             elif closing:
@@ -102,13 +117,17 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
-        self._score()
+        titles = (raw for tag, raw in zip(parts[1::6], parts[2::6]) if tag in ("title", "TITLE"))
+        self._weigh(" ".join(_unescape(next(titles, "")).split()))
+
+    def best_container(self, paths: Sequence[int] = ()) -> Element:
+        """The container of highest score, on the first of the given paths that leads to text."""
+
+        def preference(element: Element) -> tuple:
+            rank = paths.index(element.path) if element.path in paths else len(paths)
+            return rank < len(paths), element.score > 0, -rank, element.score
 
-    def best_container(self, paths: Collection[int] = ()) -> Element:
-        """The container of highest score, among those on the given paths if there are any."""
-        containers = [element for element in reversed(self._elements) if element.score is not None]
-        agreed = [element for element in containers if element.path in paths]
-        return max(agreed or containers, key=lambda element: element.score)
+        return max(filter(_may_be_article, reversed(self._elements)), key=preference)
 
     def text_of(self, container: Element) -> str:
         """The container's blocks outside boilerplate, one per line."""
@@ -158,7 +177,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._stack[-1].muted:
-            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+            text = _unescape(text)
             self._pieces.append(text)
             self._link_chars += len(text.strip()) if self._stack[-1].in_link else 0
 
@@ -172,37 +191,52 @@ class Page:
             element.own_weight += len(text) - link_chars
         self._pieces, self._link_chars = [], 0
 
-    def _score(self) -> None:
+    def _mark_headline(self, title: str) -> int:
+        """Mark the longest heading that the title has, else a leading ``h1``; return its length."""
+        headings = [block for block in self._blocks if block[0].tag in ("h1", "h2", "h3")]
+        title = title[:_LONGEST_TITLE]
+        named = sorted((b for b in headings if b[1] in title), key=lambda b: -len(b[1]))
+        leading = sorted((b for b in headings if b[0].tag == "h1"), key=lambda b: b[0].surrounded)
+        if not (named or leading):
+            return 0
+        element, text = (named or leading)[0]
+        element.has_headline = True
+        return len(text)
+
+    def _weigh(self, title: str) -> None:
         """Text outside links counts fully for its container, and less for each one further out."""
+        least_for_body, bonus_left = self._mark_headline(title) + _BODY_CHARS, _HEADLINE_BONUS
         for element in reversed(self._elements):
-            parent, weight = element.parent, element.own_weight + element.nested_weight
+            weight = element.own_weight + element.nested_weight
             is_menu = element.n_links > 1 and element.link_chars >= 0.7 * element.chars > 0
             element.boilerplate |= is_menu and element.tag != "p" and element.bonus == 1
-            holds_blocks = element.n_blocks > 1 or element.bonus > 1 or parent is None
-            if element.tag in _CONTAINERS and holds_blocks:
-                if weight > element.heaviest_nested:
-                    weight -= (1 - _NESTED_SHARE) * element.nested_weight
-                element.own_weight, element.nested_weight = 0.0, weight
-                element.heaviest_nested = weight
+            holds_article = element.has_headline and weight >= least_for_body
+            if holds_article and (element.tag in _CONTAINERS or element.tag == "form"):
+                element.boilerplate = False
             if element.tag in _CONTAINERS:
-                element.score = _container_score(element, weight)
-            if parent is not None and not element.boilerplate:
-                parent.has_headline |= element.has_headline or element.tag == "h1"
-                parent.n_blocks += element.n_blocks
-                parent.n_links += element.n_links
-                parent.chars += element.chars
-                parent.link_chars += element.link_chars
-                parent.own_weight += element.own_weight
-                parent.nested_weight += element.nested_weight
-                parent.heaviest_nested = max(parent.heaviest_nested, element.heaviest_nested)
-
-
-def _container_score(element: Element, weight: float) -> float | None:
-    """None for what cannot be the article. Marked content may lie in a wrapper like a form."""
-    if element.parent and (element.boilerplate or element.surrounded and element.bonus == 1):
-        return None
-    headline = _HEADLINE_BONUS if element.has_headline else 1
-    return weight * element.bonus * headline * (_SURROUNDED_PENALTY if element.surrounded else 1)
+                if element.n_blocks > 1 or element.bonus > 1:
+                    if weight > element.heaviest_nested:
+                        weight -= (1 - _NESTED_SHARE) * element.nested_weight
+                    element.own_weight, element.nested_weight = 0.0, weight
+                    element.heaviest_nested = weight
+                element.score = weight * element.bonus * (bonus_left if element.has_headline else 1)
+                bonus_left = 1 if holds_article else bonus_left
+            if element.parent and not element.boilerplate:
+                element.parent.absorb(element)
+        for element in self._elements[1:]:
+            element.surrounded = element.parent.surrounded or element.parent.boilerplate
+            element.score *= _SURROUNDED_PENALTY if element.surrounded else 1
+
+
+def _may_be_article(element: Element) -> bool:
+    """Inside boilerplate, only a container that is marked as content may be."""
+    unmarked = element.surrounded and element.bonus == 1
+    is_candidate = element.tag in _CONTAINERS and not (element.boilerplate or unmarked)
+    return is_candidate or element.parent is None
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:

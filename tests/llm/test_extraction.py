@@ -61,6 +61,22 @@ def test_an_article_among_longer_boilerplate():
     assert own_text(SURROUNDINGS % article) == f"Title\n{body}\nend"
 
 
+def test_the_title_leads_to_the_article_where_class_names_say_nothing():
+    body, remarks = made_up.prose(1, 60), f"<div class=c><p>{made_up.prose(2, 25)}</div>" * 2
+    page = (
+        "<title>A long headline - Site</title><form><div class=sidebar-wrap><h1>Site</h1>"
+        f"<div class=a><h2>A long headline</h2><p>{body}</div><div class=b>{remarks}</div>"
+    )
+    assert own_text(page) == f"A long headline\n{body}"
+
+
+def test_the_path_with_most_votes_that_leads_to_text_wins():
+    page = Page("<div class=a></div><div class=b><p>b<p>b</div><div class=c><p>longer<p>c</div>")
+    a, b, c = (Page(f"<div class={name}><p>x<p>y").best_container().path for name in "abc")
+    texts = [page.text_of(page.best_container(paths)) for paths in ([a, b, c], [c, b], [a])]
+    assert texts == ["b\nb", "longer\nc", ""]
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a b='", "<", "<!--", "<p><i>x", "&#1"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
