@@ -29,7 +29,7 @@ from pixelframe.llm.staging import staging
 from pixelframe.partitioning import spread
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 10_000
+MAX_LANGUAGES = 2000
 
 # UTF-8 never has this byte. It stands for "before the text" in contexts and is never coded.
 _PAD = 0xFF

@@ -115,31 +115,29 @@ def near_duplicate_groups(
     ring: Pigeonring = Pigeonring(),
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and whether it leads.
 
-    The last is the lowest id that links of at most ``ring.max_distance`` bits lead to. Texts
-    without words, null ones too, share fingerprint 0 and so one group. Repeated rows each get their
-    row. A null id is grouped like any other but names a group only if all its ids are null. Other
-    columns are ignored, and no documents give no rows.
+    ``component_id`` is the lowest id that links of at most ``ring.max_distance`` bits reach. The
+    row of least ``key`` in its group ``is_first``; the key orders by id, with nulls last, then by a
+    hash of the text. Texts without words, null ones too, share fingerprint 0 and so one group.
+    Repeated rows each get their row, other columns are ignored, and no documents give no rows.
     """
-    prints = spread(documents.select("doc_id", "text")).select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        simhash("text", shingle_words).alias("node"),
-    )
-    prints = keep(prints, "simhashes")
+    texts, node = spread(documents.select("doc_id", "text")), simhash("text", shingle_words)
+    prints = keep(texts.select(_row_key().alias("key"), node.alias("node")), "simhashes")
     with staging(documents.sparkSession, "simhash-search") as stage:
         copies = prints.groupBy("node")
-        distinct = stage(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows")))
+        distinct = stage(copies.agg(F.min("key").alias("first"), F.count("*").alias("n_rows")))
         components = bucket_components(_buckets(distinct, ring), ring.links, stage, block_size)
         groups = group_firsts(distinct, components, stage)
-        alone = (F.col("n_rows") == 1) & F.col("first").eqNullSafe(F.col("group_first"))
+        alone = (F.col("n_rows") == 1) & (F.col("first") == F.col("group_first"))
         groups = keep(groups.where(~alone).drop("first"), "simhash-groups")
-    return join_lookup(prints, groups, ["node"], salt_by=["doc_id"], how="left").select(
-        "doc_id",
-        "text_hash",
+    first = F.coalesce("group_first", "key")
+    return join_lookup(prints, groups, ["node"], salt_by=["key"], how="left").select(
+        "key.doc_id",
         F.col("node").alias("fingerprint"),
-        F.coalesce("group_first", "doc_id").alias("component_id"),
+        first.doc_id.alias("component_id"),
+        "key",
+        (F.col("key") == first).alias("is_first"),
     )
 
 
@@ -148,16 +146,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document of lowest id in each group of near duplicates.
 
-    Of rows that are equal in id and text, one stays. Rows that share a group's lowest id but not
-    their text tie, and all stay. Null ids come last. Texts without words form one group.
+    Exactly one row of a group stays, also among repeated rows and tied ids. Null ids come last, and
+    texts without words form one group.
     """
-    groups = near_duplicate_groups(documents, shingle_words, ring)
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
-    rows = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), is_first).count()
+    rows = near_duplicate_groups(documents, shingle_words, ring).groupBy("key", "is_first").count()
     surplus = keep(rows.where(~F.col("is_first") | (F.col("count") > 1)), "surplus-documents")
 
     key = unused_name(documents, "key")
-    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = documents.withColumn(key, _row_key())
     kept = keyed.join(broadcast_if_few(surplus), keyed[key] == surplus["key"], "anti")
     repeated = surplus.where("is_first")
     if not repeated.isEmpty():
@@ -166,6 +162,11 @@ def drop_near_duplicates(
     return kept.drop(key)
 
 
+def _row_key() -> Column:
+    without_id = F.col("doc_id").isNull().alias("without_id")
+    return F.struct(without_id, "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def _buckets(distinct: DataFrame, ring: Pigeonring) -> DataFrame:
     keys = []
     for number, (start, mask) in enumerate(ring.key_masks()):

@@ -80,5 +80,12 @@ def test_one_whole_row_of_each_group_stays(odd_documents):
     assert_rows(drop_near_duplicates(odd_documents), [rows[n] for n in (0, 3, 4, 5, 6, 8, 10, 11)])
 
 
+def test_one_of_tied_ids_stays(spark):
+    texts = [made_up.prose(n, 40) for n in range(2)]
+    rows = [(n, case(text)) for n, text in zip([5, None], texts) for case in (str, str.upper)]
+    kept = drop_near_duplicates(made_up.documents(spark, [*rows, (None, texts[0])]))
+    assert_rows([(row.doc_id, row.text.lower()) for row in kept.collect()], rows[::2])
+
+
 def test_no_documents(no_documents):
     assert drop_near_duplicates(no_documents).collect() == []
