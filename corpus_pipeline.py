@@ -6,6 +6,8 @@ last return the columns of their input, extra ones included. An empty input give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pixelframe.llm.columns import WORD
 from pixelframe.llm.tables import is_held_out, read_text_table
 from pixelframe.llm.vocabulary import Vocabulary
 from pixelframe.partitioning import spread
+from pixelframe.sources.filesystem import escape_glob
 from pixelframe.sources.workspace import run_folder, store
 
 
@@ -63,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.data_dir, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(escape_glob(f'{options.output}/{name}')).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
