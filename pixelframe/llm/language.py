@@ -170,18 +170,22 @@ def keep_languages(
     model: LanguageModel,
     languages: list[str] | None = None,
     min_score: float = 0.65,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """Keep, unchanged, the rows confidently in one of ``languages``: by default, any learned one.
 
-    Texts that are null or have no letter go. A model without languages cannot judge the others and
-    keeps them. Repeated rows are judged alike.
+    A text that even the best tree codes in more than ``max_bits_per_byte`` is in none of them.
+    Texts that are null or have no letter go too. A model without languages cannot judge the others
+    and keeps them. Repeated rows are judged alike.
     """
     if not model.trees:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(documents, "language")
     found, wanted = F.col(name), list(model.trees) if languages is None else languages
     judged = documents.withColumn(name, once(predicted_language("text", model)))
-    return judged.where(found.lang_pred.isin(wanted) & (found.score >= min_score)).drop(name)
+    familiar = found.code_bits <= max_bits_per_byte * F.octet_length("text")
+    confident = familiar & (found.score >= min_score)
+    return judged.where(confident & found.lang_pred.isin(wanted)).drop(name)
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:

@@ -90,7 +90,8 @@ def test_odd_rows(odd_documents, model):
 
 
 def test_the_filter_keeps_whole_rows_of_wanted_languages(spark, model):
-    texts = [made_up.prose(50, 30, lang) for lang in ("aa", "bb", "aa")] + [None, "12 34"]
+    texts = [made_up.prose(50, 30, lang) for lang in ("aa", "bb", "aa")]
+    texts += [None, "12 34", "これは学んでいない言語です。"]
     table = made_up.with_clashing_columns(made_up.documents(spark, texts, lang=None))
     rows = table.collect()
     assert_rows(language.keep_languages(table, model), rows[:3])
