@@ -21,8 +21,8 @@ from pixelframe.llm.string_kernel import SubsequenceKernel
 _FITS = 4
 _LANDMARK_LETTERS = 24
 _CLEAN_WORDS_PER_FIT = 1500
-# An example weighs as many texts as vote for it, up to a limit. A disguise gets a few votes.
-_COST_PER_VOTE, _MOST_VOTES, _VOTES_OF_A_DISGUISE = 0.5, 10, 3
+# An example weighs as many texts as vote for it, up to a limit.
+_COST_PER_VOTE, _MOST_VOTES, _VOTES_OF_A_DISGUISE = 0.5, 100, 2
 # A word begins to count against its text this far below the decision boundary.
 _DOUBT = 0.5
 _LEAST_SUSPICION = 0.2
@@ -216,12 +216,16 @@ def _minimize(signed: np.ndarray, loss: Callable, penalty: float) -> np.ndarray:
 
 
 def _signals(sentences: Sentences, margins: np.ndarray, most_words: int) -> np.ndarray:
-    """Per text: 1, the evidence of its worst word, that of all its words, and their number."""
+    """Per text: 1, the evidence of its worst word, that of all its words, and its dilution.
+
+    Length counts only together with evidence, so all texts without any get the same low score.
+    """
     evidence, offsets = np.clip(margins + _DOUBT, 0, 1)[sentences.words], sentences.text_offsets
     worst, sizes = np.zeros(len(offsets) - 1), np.diff(offsets)
     worst[sizes > 0] = np.maximum.reduceat(evidence, offsets[:-1][sizes > 0])
     total = sum_rows(evidence**2, offsets)
-    return np.c_[np.ones(len(sizes)), worst, np.log1p(total), np.log1p(sizes.clip(max=most_words))]
+    dilution = worst * np.log1p(sizes.clip(max=most_words))
+    return np.c_[np.ones(len(sizes)), worst, np.log1p(total), dilution]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -18,10 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from pixelframe.llm.buffers import text_slices
+from pixelframe.llm.minhash import HashedWords
 from pixelframe.llm.sentences import read_sentences
 from pixelframe.llm.string_kernel import SubsequenceKernel
 from pixelframe.llm.svm import Machine, fit_machine
 
+_SHORT_TEXT_WORDS, _SHINGLE_WORDS, _MARKS = 40, 5, 16
 _MACHINE = (
     StructType()
     .add("landmarks", ArrayType(StringType()))
@@ -53,8 +55,8 @@ def fit_toxicity_model(
 
     A text may be one sentence or many. Of each label, the sample takes at most ``max_texts`` whole
     texts of up to ``max_text_bytes`` each and ``max_bytes`` together, chosen by hashes. Null ids,
-    labels and texts are left out, a repeated id gives its first text in order, and equal texts of
-    one label count once. Without texts of both labels, all scores are equal.
+    labels and texts are left out, a repeated id gives its first text in order, and copies or near
+    copies of one label count once. Without texts of both labels, all scores are equal.
     """
 
     def ids_labelled(label: int) -> DataFrame:
@@ -92,11 +94,24 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 def _within_budget(
     batches: Iterator[pa.RecordBatch], max_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
-    taken, n_bytes = {}, [0, 0]
+    """A family of near copies gives one text, or all its words would seem to go with its label."""
+    texts, labels, n_bytes, seen = [], [], [0, 0], [set(), set()]
     for batch in batches:
-        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-            size = text.as_buffer().size
-            if n_bytes[label] + size <= max_bytes and (text.as_py(), label) not in taken:
-                taken[text.as_py(), label] = label == 1
+        for row, label in enumerate(batch["toxic"].to_pylist()):
+            text = batch["text"].slice(row, 1)
+            size, marks = text[0].as_buffer().size, _family_marks(text)
+            if n_bytes[label] + size <= max_bytes and 4 * len(marks & seen[label]) < len(marks):
+                texts.append(text[0].as_py())
+                labels.append(label == 1)
                 n_bytes[label] += size
-    return pa.array([text for text, _ in taken], pa.string()), np.array([*taken.values()], bool)
+            seen[label] |= marks
+    return pa.array(texts, pa.string()), np.array(labels, bool)
+
+
+def _family_marks(text: pa.Array) -> set[int | str]:
+    """A text's lowest shingle hashes. In a short text every word matters, so it is its own mark."""
+    words = HashedWords(text)
+    if words.offsets[-1] < _SHORT_TEXT_WORDS:
+        return {text[0].as_py()}
+    starts = np.arange(words.offsets[-1] - _SHINGLE_WORDS + 1)
+    return set(np.unique(words.stretches(starts, starts + _SHINGLE_WORDS))[:_MARKS].tolist())

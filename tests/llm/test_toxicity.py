@@ -89,10 +89,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert calm < 0.5 < rude
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    original = made_up.prose(1, 120, "cc")
+    family = [f"{made_up.edited(original, n, 3).replace('а ', 'а. ')} dimwit" for n in range(150)]
+    others = [sentence(n, "dimwit" if n < 40 else None) for n in range(300)]
+    model = fitted(spark, [*family, *others], [1] * 190 + [0] * 260)
+    harmless, insulting = scores(spark, model, [original, sentence(999, "dimwit")])
+    assert harmless < 0.5 < insulting
+
+
 def test_odd_rows(odd_documents, no_documents, model):
     found = [row[0] for row in odd_documents.select(toxicity_score("text", model)).collect()]
-    assert found[0] == found[1] and all(0 <= score < 0.5 for score in found[3:-3])
-    assert all(0 <= score <= 1 for score in found)
+    assert found[0] == found[1] and all(0 <= score < 0.5 for score in found)
     assert no_documents.select(toxicity_score("text", model)).collect() == []
 
 
