@@ -48,7 +48,7 @@ def assign_sides_without_key(
     A row's key is its content and its number among its copies. Counting those takes one shuffle,
     and makes the result independent of row order, partitioning and retried tasks.
     """
-    counted = rows.groupBy(F.struct("*").alias("row")).count()
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").count()
     first, last = F.col("first"), F.col("count") - 1
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK)))
     runs, is_frequent = counted.withColumn("first", firsts), last >= _COPIES_PER_TASK

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from hashlib import md5
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.draws import uniform_draw
 from pixelframe.operators.sampling import sample_classes
-from pixelframe.operators.split import assign_folds, assign_sides, in_waves
+from pixelframe.operators.split import (
+    assign_folds,
+    assign_sides,
+    assign_sides_without_key,
+    in_waves,
+)
+from pixelframe.plans.preparation.features import split_keyless_table
 from pixelframe.sources.tables import literal_table
 from tests.support.compare import assert_rows, plan_of
 from tests.support.made_up import HIGHEST, LOWEST
@@ -34,6 +41,29 @@ def test_sides_follow_the_shares_and_are_independent_of_folds(spark):
         assert all(abs(counts[side, fold] - expected) <= 4 * expected**0.5 for fold in range(5))
 
 
+def test_without_a_key_every_copy_is_drawn_by_itself_whatever_the_layout(spark):
+    pairs = spark.range(20_000).selectExpr("id DIV 2 AS count", "'pair' AS `a.b`")
+    rows = pairs.union(spark.range(120_001).selectExpr("NULL", "NULL"))
+    sided, shuffled = (assign_sides_without_key(table) for table in (rows, rows.repartition(7)))
+    assert sided.columns == ["count", "a.b", "side"]
+    drawn = Counter(map(tuple, sided.collect()))
+    assert drawn == Counter(map(tuple, shuffled.collect()))
+    assert all(drawn[n, "pair", "train"] + drawn[n, "pair", "test"] == 2 for n in range(10_000))
+    assert abs(sum(drawn[n, "pair", "test"] == 1 for n in range(10_000)) - 3200) <= 200
+    assert drawn.total() == 140_001 and abs(drawn[None, None, "test"] - 24_000) <= 600
+
+
+def test_split_keyless_table(spark, data, output):
+    result = split_keyless_table(spark, data.path, output).collect()
+    given = [(row.image_data, row.label) for row in data.table("png_images")]
+    digests = [(None if file is None else md5(file).hexdigest(), label) for file, label in given]
+    assert_rows([row[:2] for row in result], digests)
+    n_test = sum(row.side == "test" for row in result)
+    assert abs(n_test - len(given) / 5) <= 2 * math.sqrt(len(given))
+    sides = [spark.read.parquet(f"{output}/side={side}") for side in {row.side for row in result}]
+    assert_rows([row for side in sides for row in side.collect()], given)
+
+
 @pytest.mark.parametrize("shares", [{}, {"a": 0}, {"a": 2, "b": -1}])
 def test_senseless_shares_are_refused(spark, shares):
     with pytest.raises(ValueError, match="shares"):
