@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     ``links`` has rows as ``stars`` makes them: a ``node`` and a lower one, ``component``.
     """
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
+        by_node = links.distinct().repartition("node").sortWithinPartitions("node")
         links = stage(by_node.mapInArrow(_contract, LINK_SCHEMA))
         inner = stage(_inner_nodes(links))
         if inner.isEmpty():
