@@ -15,7 +15,7 @@ from pixelframe.llm.buffers import as_bytes, list_column, offsets_of, ranges, st
 from pixelframe.llm.components import Links
 
 PARAGRAPHS = "array<struct<start: int, end: int, digest: binary, bands: array<bigint>>>"
-RUNS = "array<struct<start: int, end: int, anchor: bigint, content: int>>"
+RUNS = "array<struct<start: int, end: int, anchor: bigint, content: bigint>>"
 
 # Any odd multiplier will do for the rolling hash. This is 2^64 over the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
@@ -102,7 +102,7 @@ class HashedWords:
         anchors, opens = least[at], np.ones(len(at) + 1, bool)
         opens[1:-1] = (anchors[1:] != anchors[:-1]) | (np.diff(at) > 1)
         starts, ends = at[opens[:-1]], at[opens[1:]] + window
-        content = (self.stretches(starts, ends) >> 32).astype(np.int32)
+        content = self.stretches(starts, ends)
         return self._per_text(starts, ends, anchor=anchors[opens[:-1]], content=content)
 
     def _per_text(self, starts: np.ndarray, ends: np.ndarray, **fields: pa.Array) -> pa.Array:

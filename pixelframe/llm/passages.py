@@ -81,8 +81,7 @@ def repeated_stretches(documents: DataFrame, matching: Matching, block_size: int
 
         shingled = distinct.join(candidates, "node", "semi").select("first.*", "node")
         wanted = _request(shingled, matching.shingle_words, "node")
-        doubtful = runs.where(~F.col("all_equal"))
-        wanted = wanted.union(_request(doubtful, matching.min_words, "anchor"))
+        wanted = wanted.union(_request(runs.where("NOT is_copy"), matching.min_words, "anchor"))
         wanted = wanted.groupBy(_TEXT_KEY).agg(F.collect_set("request").alias("requests"))
         excerpts = stage(texts.join(wanted, _TEXT_KEY).mapInArrow(_excerpt, _EXCERPTS))
 
@@ -91,7 +90,7 @@ def repeated_stretches(documents: DataFrame, matching: Matching, block_size: int
         later_paragraphs = join_lookup(paragraphs, groups, ["digest"], salt_by=_PLACE).where(
             F.struct(*_PLACE) > F.col("group_first")
         )
-        later_runs = runs.where(F.col("all_equal") & (F.col("doc") > F.col("first_doc")))
+        later_runs = runs.where("is_copy")
         later_windows = _later_windows(excerpts.where(F.col("width") == matching.min_words), stage)
         cuts = later_paragraphs.select(_PLACE).union(later_runs.select(_PLACE)).union(later_windows)
         stretches = F.sort_array(F.collect_set(F.array("start", "end"))).alias("stretches")
@@ -157,12 +156,21 @@ def _mostly_unshared(crowd: DataFrame, threshold: float) -> DataFrame:
 
 
 def _colliding_runs(runs: DataFrame, stage: Stage) -> DataFrame:
-    """Runs whose anchor is in several documents. If all are equal, they need no closer look."""
+    """The runs that matter, among those whose anchor is in several documents.
+
+    One that an earlier document has word for word ``is_copy``. Of the others, only those that share
+    their anchor with a different run remain, to be compared window by window.
+    """
     anchors = runs.groupBy("anchor").agg(
-        *_spread_over_documents(), (F.min("content") == F.max("content")).alias("all_equal")
+        *_spread_over_documents(), (F.min("content") < F.max("content")).alias("varies")
     )
-    shared = stage(anchors.where("in_several").drop("in_several"))
-    return join_lookup(runs.drop("content"), shared, ["anchor"], salt_by=_PLACE)
+    anchors = stage(anchors.where("in_several").drop("in_several", "first_doc"))
+    colliding = stage(join_lookup(runs, anchors, ["anchor"], salt_by=_PLACE))
+    equal = colliding.groupBy("anchor", "content").agg(*_spread_over_documents())
+    equal = stage(equal.where("in_several").drop("in_several"))
+    compared = join_lookup(colliding, equal, ["anchor", "content"], salt_by=_PLACE, how="left")
+    is_copy = (F.col("doc") > F.col("first_doc")).eqNullSafe(True)
+    return compared.withColumn("is_copy", is_copy).where("is_copy OR varies")
 
 
 def _later_windows(excerpts: DataFrame, stage: Stage) -> DataFrame:
