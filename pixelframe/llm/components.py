@@ -1,8 +1,8 @@
 """Connected components of a graph that no single machine holds.
 
-The rounds follow the alternating stars of Kiveris et al., "Connected Components in MapReduce and
+The passes follow the alternating stars of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). The small-star step is widened to a union-find over a bounded run of links, which
-saves most rounds.
+saves most passes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """
     while True:
         by_node = links.distinct().repartition("node").sortWithinPartitions("node")
-        links = stage(by_node.mapInArrow(_contract, LINK_SCHEMA))
+        links = stage(by_node.mapInArrow(_merge_links, LINK_SCHEMA))
         inner = stage(_inner_nodes(links))
         if inner.isEmpty():
             return links
@@ -60,7 +60,7 @@ def _inner_nodes(links: DataFrame) -> DataFrame:
     return nodes.where(F.col("lowest").isNotNull() & (F.col("n_rows") > 1))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return stars((batch["node"].to_numpy(), batch["component"].to_numpy()) for batch in batches)
 
 

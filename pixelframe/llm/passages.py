@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.llm.buckets import bucket_components, group_firsts
-from pixelframe.llm.buffers import list_column, offsets_of, ranges, text_slices
+from pixelframe.llm.buffers import (
+    SPANS,
+    SPANS_IN_ARROW,
+    list_column,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from pixelframe.llm.columns import WORD, once, unused_name
 from pixelframe.llm.joins import join_lookup
 from pixelframe.llm.minhash import PARAGRAPHS, RUNS, HashedWords, Matching, jaccard_links
@@ -35,7 +42,7 @@ _PLACE = [*_TEXT_KEY, "start", "end"]
 _LAST_ID = 2**63 - 1
 _SKETCH_BYTES = 1 << 19
 _EXCERPTS = "doc bigint, variant int, start int, width int, owner bigint, hashes array<bigint>"
-_CUT_TEXT = "text string, spans array<struct<start: bigint, end: bigint>>"
+_SKETCHES = f"doc bigint, variant int, paragraphs {PARAGRAPHS}, runs {RUNS}"
 
 
 def cut_repeated_passages(
@@ -51,15 +58,15 @@ def cut_repeated_passages(
     the removed spans, in code points of the old text.
 
     A text with nothing left is empty, and a null text stays null. Null ids count as the last id.
-    Rows that are equal in id and text are one document and all get its result. No rows give no
-    rows.
+    Rows that are equal in id and text are one document and all get its result. An empty table
+    stays empty.
     """
     cuts = repeated_stretches(documents, matching, block_size)
     stretches, result = (unused_name(documents, name) for name in ("stretches", "result"))
     keys = {unused_name(documents, name): value for name, value in _text_key().items()}
     marked = documents.withColumns(keys).join(cuts.toDF(*keys, stretches), list(keys), "left")
     touched_text = F.when(F.col(stretches).isNotNull(), F.col("text"))
-    cut_text = F.arrow_udf(_cut_texts, _CUT_TEXT)(touched_text, stretches)
+    cut_text = F.arrow_udf(_cut_texts, f"text string, spans {SPANS}")(touched_text, stretches)
     cut = marked.withColumn(result, once(cut_text))
     cut = cut.drop(*keys, stretches).withColumn("text", F.coalesce(F.col(result).text, "text"))
     if spans_column:
@@ -72,27 +79,23 @@ def repeated_stretches(documents: DataFrame, matching: Matching, block_size: int
     key = [value.alias(name) for name, value in _text_key().items()]
     texts = documents.where(F.col("text").isNotNull()).select(*key, "text")
     with staging(documents.sparkSession, "passage-search") as stage:
-        sketched = f"doc bigint, variant int, paragraphs {PARAGRAPHS}, runs {RUNS}"
-        sketches = stage(spread(texts).mapInArrow(partial(_sketch, matching=matching), sketched))
+        sketches = stage(spread(texts).mapInArrow(partial(_sketch, matching=matching), _SKETCHES))
         paragraphs = sketches.select(*_TEXT_KEY, F.inline("paragraphs"))
         distinct = stage(_distinct_paragraphs(paragraphs))
         candidates = stage(_colliding_paragraphs(distinct, stage))
         runs = stage(_colliding_runs(sketches.select(*_TEXT_KEY, F.inline("runs")), stage))
 
-        shingled = distinct.join(candidates, "node", "semi").select("first.*", "node")
-        wanted = _request(shingled, matching.shingle_words, "node")
-        wanted = wanted.union(_request(runs.where("NOT is_copy"), matching.min_words, "anchor"))
-        wanted = wanted.groupBy(_TEXT_KEY).agg(F.collect_set("request").alias("requests"))
-        excerpts = stage(texts.join(wanted, _TEXT_KEY).mapInArrow(_excerpt, _EXCERPTS))
-
-        shingles = excerpts.where(F.col("width") == matching.shingle_words)
+        in_question = distinct.join(candidates, "node", "semi").select("first.*", "node")
+        shingles, windows = _reread(texts, in_question, runs.where("NOT is_copy"), matching, stage)
         groups = _paragraph_groups(distinct, candidates, shingles, matching, stage, block_size)
-        later_paragraphs = join_lookup(paragraphs, groups, ["digest"], salt_by=_PLACE).where(
-            F.struct(*_PLACE) > F.col("group_first")
+
+        grouped = join_lookup(paragraphs, groups, ["digest"], salt_by=_PLACE)
+        cuts = (
+            grouped.where(F.struct(*_PLACE) > F.col("group_first"))
+            .select(_PLACE)
+            .union(runs.where("is_copy").select(_PLACE))
+            .union(_later_windows(windows, stage))
         )
-        later_runs = runs.where("is_copy")
-        later_windows = _later_windows(excerpts.where(F.col("width") == matching.min_words), stage)
-        cuts = later_paragraphs.select(_PLACE).union(later_runs.select(_PLACE)).union(later_windows)
         stretches = F.sort_array(F.collect_set(F.array("start", "end"))).alias("stretches")
         return keep(cuts.groupBy(_TEXT_KEY).agg(stretches), "repeated-stretches")
 
@@ -189,10 +192,20 @@ def _spread_over_documents() -> list[Column]:
     return [F.min("doc").alias("first_doc"), in_several, F.count("*").alias("n_rows")]
 
 
-def _request(places: DataFrame, width: int, owner: str) -> DataFrame:
-    """Ask for the hash of every ``width`` words in each place, on behalf of its ``owner``."""
-    request = F.struct("start", "end", F.lit(width).alias("width"), F.col(owner).alias("owner"))
-    return places.select(*_TEXT_KEY, request.alias("request"))
+def _reread(
+    texts: DataFrame, paragraphs: DataFrame, runs: DataFrame, matching: Matching, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the ``hashes`` of these paragraphs' shingles and of these runs' windows."""
+
+    def requests(places: DataFrame, width: int, owner: str) -> DataFrame:
+        request = F.struct("start", "end", F.lit(width).alias("width"), F.col(owner).alias("owner"))
+        return places.select(*_TEXT_KEY, request.alias("request"))
+
+    shingle, window = matching.shingle_words, matching.min_words
+    wanted = requests(paragraphs, shingle, "node").union(requests(runs, window, "anchor"))
+    wanted = wanted.groupBy(_TEXT_KEY).agg(F.collect_set("request").alias("requests"))
+    excerpts = stage(texts.join(wanted, _TEXT_KEY).mapInArrow(_excerpt, _EXCERPTS))
+    return excerpts.where(F.col("width") == shingle), excerpts.where(F.col("width") == window)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, HashedWords]]:
@@ -222,8 +235,7 @@ def _excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    fields = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
+    fields = pa.struct({"text": pa.string(), "spans": SPANS_IN_ARROW})
     for texts, stretches in batches:
         for part in text_slices(texts):
             yield pa.array(list(map(_cut_text, texts[part].to_pylist(), stretches[part])), fields)
