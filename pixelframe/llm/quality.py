@@ -6,7 +6,7 @@ and what each rule of a policy costs, without another look at the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -155,31 +155,45 @@ def _bits_of(measured: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Windows are sorted as text only if two of their hashes are equal, which is rare in prose."""
-    starts = indexes(F.size(words) - WINDOW_WORDS + 1)
+    """Only windows that share their hash with another are spelled out and compared as text."""
 
     def window(items: Column, start: Column) -> Column:
         return F.slice(items, start + 1, WINDOW_WORDS)
 
-    def hash_repeats(word_hashes: Column) -> Column:
-        hashes = F.transform(starts, lambda start: F.xxhash64(window(word_hashes, start)))
-        return F.size(F.array_distinct(hashes)) <= F.size(words) - WINDOW_WORDS
+    def window_hashes(word_hashes: Column) -> Column:
+        starts = indexes(F.size(words) - WINDOW_WORDS + 1)
+        return F.transform(starts, lambda start: F.hash(window(word_hashes, start)))
+
+    def repeated_starts(hashes: Column) -> Column:
+        # The hash in the upper half of a number and the start in the lower, since those sort fast.
+        packed = F.transform(hashes, lambda value, at: F.shiftleft(value.cast("long"), 32) + at)
+        suspects = _with_a_twin(packed, lambda number: F.shiftright(number, 32))
+        starts = F.transform(suspects, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
+        return F.sort_array(_with_a_twin(F.transform(starts, spelled_out), lambda w: w.text).start)
 
     def spelled_out(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", window(words, start)).alias("text"), start.alias("start"))
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return one.text.isin(F.get(in_order, at - 1).text, F.get(in_order, at + 1).text)
+    def words_covered(starts: Column) -> Column:
+        def new_words(start: Column, at: Column) -> Column:
+            return F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))
+
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b)
 
-        return F.sort_array(F.filter(in_order, has_twin).start)
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(bind(repeated_starts(hashes), words_covered))
 
-    def words_covered(repeated: Column) -> Column:
-        def new_words(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(repeated, at - 1), F.lit(WINDOW_WORDS))
+    return bind(bind(F.transform(words, lambda word: F.hash(word)), window_hashes), count)
+
+
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. Items must sort by their key first."""
+
+    def twins(in_order: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(in_order, at - 1)), key(F.get(in_order, at + 1)))
 
-        return F.aggregate(F.transform(repeated, new_words), F.lit(0), lambda a, b: a + b)
+        return F.filter(in_order, has_twin)
 
-    repeated = bind(F.sort_array(F.transform(starts, spelled_out)), repeated_starts)
-    may_repeat = bind(F.transform(words, lambda word: F.xxhash64(word)), hash_repeats)
-    return F.when(may_repeat, bind(repeated, words_covered)).otherwise(0)
+    return bind(F.sort_array(items), twins)
