@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from contextlib import suppress
 from functools import cached_property
 from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -94,14 +96,18 @@ class BatchFileIngest(AppendJob):
         return batch_files.with_delivered_paths(rejected, self.delivered_as.read())
 
     def _sweep_while_active(self, query: StreamingQuery) -> None:
-        while not query.awaitTermination(self.seconds_between_sweeps):
-            self._quarantine_empty_files()
+        # The query reports its own failure to whoever started it.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(self.seconds_between_sweeps):
+                self._quarantine_empty_files()
 
     def _quarantine_empty_files(self) -> None:
         files = empty_files(self.spark, [escape_glob(make_folder(self.spark, self.inbox))])
         records = batch_files.scan_batches(batch_files.with_file_id(files, self.file_id))
         rejected = batch_files.quarantine_of(records)
-        self._empty_files(rejected).replace(rejected)
+        recorded, digest = self._empty_files(rejected), F.bit_xor(F.xxhash64(*rejected.columns))
+        if rejected.agg(digest).first() != recorded.read().agg(digest).first():
+            recorded.replace(rejected)
 
     def _empty_files(self, like: DataFrame) -> CommittedTable:
         return CommittedTable(self.spark, f"{self.output}/empty_files", like.schema)
