@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
 import xxhash
@@ -52,12 +52,14 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Class names that tell a page's state or topic, and so differ between pages of one template.
 _VARYING_CLASS = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]|(?:active|even|odd)$")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character has, and than Python may be willing to read as a number.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-_NESTED_SHARE = 0.75
+# A container of unlike parts counts for this much of its heaviest kind, or this much of them all.
+_SHARE_OF_HEAVIEST, _SHARE_OF_ALL = 0.9, 0.5
 _SEMANTIC_BONUS, _HINT_BONUS, _HEADLINE_BONUS, _SURROUNDED_PENALTY = 2.0, 1.25, 1.75, 0.1
 # A container with this much text beside the headline is the article and not just its head.
 _BODY_CHARS = 150
@@ -68,25 +70,39 @@ class Element:
     """A block-level element, with the amounts of text below it."""
 
     def __init__(self, tag: str, parent: Element | None, names: str = "") -> None:
-        self.tag, self.parent = tag, parent
-        step = f"{parent.path if parent else ''}/{tag}.{names}"
+        self.tag, self.parent, self.names = tag, parent, names
+        step = f"{parent.path if parent else ''}/{tag}.{names and _SERIAL_NUMBER.sub('0', names)}"
         self.path = xxhash.xxh3_64_intdigest(step.encode()) >> 1
         self.surrounded = parent is not None and (parent.surrounded or parent.boilerplate)
         self.boilerplate = self.has_headline = False
-        self.bonus, self.score = 1.0, 0.0
+        self.bonus, self.score, self.own_weight = 1.0, 0.0, 0.0
         self.n_blocks = self.n_links = self.chars = self.link_chars = 0
-        self.own_weight = self.nested_weight = self.heaviest_nested = 0.0
-
-    def absorb(self, child: Element) -> None:
+        self.parts: dict[Hashable, list[float]] = {}
+
+    @property
+    def kind(self) -> Hashable:
+        """Equal for sibling containers that look like parts of one text."""
+        alike = self.names or self.tag == "section" or (self.tag == "div" and self.n_blocks == 1)
+        return (self.tag, self.names) if alike else self
+
+    def weight(self) -> float:
+        """Its text outside links. Parts of one kind add up, but a mix of kinds counts for less."""
+        kinds = [sum(weights) for weights in self.parts.values()]
+        if len(kinds) <= 1:
+            return self.own_weight + sum(kinds)
+        return self.own_weight + max(_SHARE_OF_HEAVIEST * max(kinds), _SHARE_OF_ALL * sum(kinds))
+
+    def absorb(self, child: Element, weight: float) -> None:
         """Count a child's text as part of this element."""
         self.has_headline |= child.has_headline
         self.n_blocks += child.n_blocks
         self.n_links += child.n_links
         self.chars += child.chars
         self.link_chars += child.link_chars
-        self.own_weight += child.own_weight
-        self.nested_weight += child.nested_weight
-        self.heaviest_nested = max(self.heaviest_nested, child.heaviest_nested)
+        if weight and (child.tag in _CONTAINERS or child.parts):
+            self.parts.setdefault(child.kind, []).append(weight)
+        else:
+            self.own_weight += weight
 
 
 class _Open(NamedTuple):
@@ -149,9 +165,9 @@ class Page:
             element, block_depth = Element(tag, element, names), len(self._stack)
             heads_page = (tag == "header" or "header" in hints) and not self._depths["article"]
             element.boilerplate = unwanted or heads_page or tag in _BOILERPLATE_BLOCKS
-            if tag in ("article", "main"):
+            if tag == "article":
                 element.bonus = _SEMANTIC_BONUS
-            elif not hints.isdisjoint(_CONTENT_HINTS):
+            elif tag == "main" or not hints.isdisjoint(_CONTENT_HINTS):
                 element.bonus = _HINT_BONUS
             self._elements.append(element)
         elif tag in _NOT_PROSE and attributes.endswith("/"):
@@ -204,25 +220,23 @@ class Page:
         return len(text)
 
     def _weigh(self, title: str) -> None:
-        """Text outside links counts fully for its container, and less for each one further out."""
-        least_for_body, bonus_left = self._mark_headline(title) + _BODY_CHARS, _HEADLINE_BONUS
+        """Score containers from the inside out, favouring the first with headline and body."""
+        least_for_body, around_headline = self._mark_headline(title) + _BODY_CHARS, []
         for element in reversed(self._elements):
-            weight = element.own_weight + element.nested_weight
+            weight = element.weight()
             is_menu = element.n_links > 1 and element.link_chars >= 0.7 * element.chars > 0
             element.boilerplate |= is_menu and element.tag != "p" and element.bonus == 1
-            holds_article = element.has_headline and weight >= least_for_body
-            if holds_article and (element.tag in _CONTAINERS or element.tag == "form"):
-                element.boilerplate = False
-            if element.tag in _CONTAINERS:
-                if element.n_blocks > 1 or element.bonus > 1:
-                    if weight > element.heaviest_nested:
-                        weight -= (1 - _NESTED_SHARE) * element.nested_weight
-                    element.own_weight, element.nested_weight = 0.0, weight
-                    element.heaviest_nested = weight
-                element.score = weight * element.bonus * (bonus_left if element.has_headline else 1)
-                bonus_left = 1 if holds_article else bonus_left
+            if element.has_headline and (element.tag in _CONTAINERS or element.tag == "form"):
+                around_headline.append(element)
+                element.boilerplate &= weight < least_for_body
+            element.score = weight * element.bonus
             if element.parent and not element.boilerplate:
-                element.parent.absorb(element)
+                element.parent.absorb(element, weight)
+        for element in around_headline:
+            element.score *= _HEADLINE_BONUS
+            is_part = element.parent and len(element.parent.parts.get(element.kind, ())) > 1
+            if element.weight() >= least_for_body and not is_part:
+                break
         for element in self._elements[1:]:
             element.surrounded = element.parent.surrounded or element.parent.boilerplate
             element.score *= _SURROUNDED_PENALTY if element.surrounded else 1
@@ -240,12 +254,12 @@ def _unescape(text: str) -> str:
 
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's generalised class names, the words that hint at its use, and if it is hidden."""
+    """An element's lasting class names, the words that hint at its use, and if it is hidden."""
     if not attributes:
         return "", set(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _VARYING_CLASS.match(name)]
-    names = ".".join(sorted({re.sub(r"\d+", "0", name.lower()) for name in classes}))
+    names = ".".join(sorted({name.lower() for name in classes}))
     described = " ".join([*classes, values.get("id", ""), values.get("role", "")])
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return names, {word.lower() for word in _HINT_WORD.findall(described)}, hidden

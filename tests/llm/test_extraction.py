@@ -70,6 +70,13 @@ def test_the_title_leads_to_the_article_where_class_names_say_nothing():
     assert own_text(page) == f"A long headline\n{body}"
 
 
+def test_like_parts_make_one_article_and_unlike_neighbours_stay_out():
+    first, second, remark = (made_up.prose(n, size) for n, size in enumerate([90, 20, 60]))
+    parts = f"<div class=p><h1>T</h1><p>{first}</div><hr><div class=p><p>{second}</div>"
+    page = f"<main><div class=a>{parts}</div><div class=b><p>{remark}</div></main>"
+    assert own_text(page) == f"T\n{first}\n{second}"
+
+
 def test_the_path_with_most_votes_that_leads_to_text_wins():
     page = Page("<div class=a></div><div class=b><p>b<p>b</div><div class=c><p>longer<p>c</div>")
     a, b, c = (Page(f"<div class={name}><p>x<p>y").best_container().path for name in "abc")
