@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.features import (
     DIGEST_SUMS,
-    array_sum,
     dense_values,
     dense_vector,
     extract_vector,
@@ -42,14 +41,14 @@ def flatten_pixels(spark: SparkSession, data_dir: str, output: str | None = None
 
     One row per raw image, read back from that table; the figures are null unless it is well-formed.
     """
-    raw, samples = spread(read_table(spark, data_dir, "planar_images")), F.col("samples")
-    flat = raw.select("image_id", "label", flat_samples(planar_image()).alias("samples"))
+    raw = spread(read_table(spark, data_dir, "planar_images"))
+    flat = feature_table(raw, planar_image(), flat_samples).withColumnRenamed("features", "samples")
     return store(flat, run_folder(spark, "flat_samples", output)).select(
         "image_id",
         "label",
-        F.array_size(samples).alias("n_samples"),
-        array_sum(samples).cast("long").alias("sample_sum"),
-        weighted_sum(samples).alias("weighted_sum"),
+        F.col("digest.n_features").alias("n_samples"),
+        F.col("digest.feature_sum").cast("long").alias("sample_sum"),
+        "digest.weighted_sum",
     )
 
 
