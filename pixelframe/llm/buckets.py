@@ -25,6 +25,9 @@ TileKernel = Callable[[pa.Table, np.ndarray], Iterator[Links]]
 
 BLOCK_SIZE = 1024
 
+# No member is copied for the first blocks, so they can be smaller and spread more evenly.
+_FIRST_BLOCK_SHARE = 0.25
+
 
 def bucket_components(
     members: DataFrame,
@@ -40,7 +43,8 @@ def bucket_components(
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n_rows"))
     crowded = sizes.where(F.col("n_rows") > block_size)
-    crowded = stage(crowded.withColumn("n_blocks", F.ceil(F.col("n_rows") / block_size)))
+    n_blocks = F.ceil(F.col("n_rows") / (block_size * _FIRST_BLOCK_SHARE))
+    crowded = stage(crowded.withColumn("n_blocks", n_blocks))
     placed = join_lookup(members, crowded, ["bucket"], salt_by=["node"], how="left")
     tile = F.xxhash64("bucket", _block(F.col("n_blocks"))).alias("tile")
     carried = members.drop("bucket").columns
