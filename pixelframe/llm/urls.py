@@ -8,13 +8,13 @@ the lower bound of its posterior is too high, so that a few bad pages do not con
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelframe.llm.beta import beta_quantile
 from pixelframe.llm.columns import url_host, url_path
 from pixelframe.llm.joins import join_lookup
 from pixelframe.llm.staging import Stage, keep, staging
@@ -91,7 +91,7 @@ def host_reputation(
 ) -> DataFrame:
     """A stored row per distinct ``host``: its ``n_rows``, evidence and posterior.
 
-    ``lower_bound`` is one-sided, from the posterior's exact mean and variance. Outcomes without a
+    The posterior puts the rate above ``lower_bound`` with chance ``confidence``. Outcomes without a
     label or a host are left out, and repeated ones count each time. Hosts that differ only in user,
     port or a final dot share their evidence. Without any outcome, every rate is one half.
     """
@@ -110,15 +110,13 @@ def host_reputation(
         tallies = stage(tallies.withColumns({level: _key(names[level]) for level in _LEVELS}))
         family = stage(_with_totals(tallies, stage))
         bad, good = _posterior(_prior_strengths(family))
-        mean = bad / (bad + good)
-        margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (bad + good + 1))
         reputation = family.where("n_asked > 0").select(
             "host",
             F.col("n_asked").alias("n_rows"),
             F.col("site_n").alias("n_labelled"),
             F.col("site_bad").alias("n_bad"),
-            mean.alias("bad_rate"),
-            F.greatest(mean - margin, F.lit(0.0)).alias("lower_bound"),
+            (bad / (bad + good)).alias("bad_rate"),
+            beta_quantile(bad, good, 1 - confidence).alias("lower_bound"),
         )
         return keep(reputation, "host-reputation")
 
@@ -192,15 +190,23 @@ def _prior_strengths(family: DataFrame) -> dict[str, float]:
 
 
 def _posterior(strengths: dict[str, float]) -> tuple[Column, Column]:
-    """The beta posterior's two counts. Each page counts at one level only, the nearest."""
-    prior_bad, prior_n = F.lit(1.0), 2.0
-    for level, child in zip(_LEVELS, _LEVELS[1:]):
-        others_bad = F.col(f"{level}_bad") - F.col(f"{child}_bad")
-        others_n = F.col(f"{level}_n") - F.col(f"{child}_n")
-        rate = (prior_bad + others_bad) / (prior_n + others_n)
-        prior_bad, prior_n = rate * strengths[child], strengths[child]
-    bad = prior_bad + F.col("site_bad")
-    return bad, prior_n + F.col("site_n") - bad
+    """The beta posterior's two counts. Each page counts at one level only, the nearest.
+
+    Neither is taken as the rest of the other, which could round to zero where all pages are bad.
+    """
+
+    def count(pages: Callable[[str], Column]) -> Column:
+        prior, prior_n = F.lit(1.0), 2.0
+        for level, child in zip(_LEVELS, _LEVELS[1:]):
+            others_n = F.col(f"{level}_n") - F.col(f"{child}_n")
+            rate = (prior + (pages(level) - pages(child))) / (prior_n + others_n)
+            prior, prior_n = rate * strengths[child], strengths[child]
+        return prior + pages("site")
+
+    return (
+        count(lambda level: F.col(f"{level}_bad")),
+        count(lambda level: F.col(f"{level}_n") - F.col(f"{level}_bad")),
+    )
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:

@@ -1,6 +1,5 @@
 """URL parts, rule precedence, and reputations against a calculation by hand."""
 
-import math
 import random
 
 import pytest
@@ -70,10 +69,18 @@ def test_a_posterior_worked_by_hand(spark):
     # No level has two members, so each prior is worth two pages and starts from one half.
     mean = (1 + 9) / (2 + 10)
     assert own.bad_rate == pytest.approx(mean) == sibling.bad_rate
-    assert own.lower_bound == pytest.approx(mean - 1.644854 * math.sqrt(mean * (1 - mean) / 13))
+    # The share of Beta(10, 2) that lies below the bound.
+    assert own.lower_bound**10 * (11 - 10 * own.lower_bound) == pytest.approx(0.05, abs=1e-3)
     assert (own.verdict, sibling.verdict) == (BLOCK, ALLOW)
 
 
+@pytest.mark.parametrize("n_bad, verdict", [(3, ALLOW), (4, BLOCK)])
+def test_a_few_bad_pages_block_only_with_the_stated_confidence(spark, n_bad, verdict):
+    # From an even prior, the rate is above one half with chance 15/16 and then 31/32.
+    (row,) = judge(spark, ["http://a.test/"], pages_of("a.test", n_bad, 0)).collect()
+    assert row.verdict == verdict
+
+
 def test_evidence_is_borrowed_from_the_domain(spark, without_broadcasts):
     outcomes = pages_of("unlucky.good0.test", 2, 0) + pages_of("big.good0.test", 100, 900)
     for n in range(24):
