@@ -22,6 +22,7 @@ from pixelframe.llm.staging import keep
 PIECES_PER_SHARD = 8192
 
 _SHARD_ID_BITS = 32
+_PIECE = ["doc_id", "token_start", "n_tokens"]
 _PLACEMENTS = (
     "doc_id bigint, token_start bigint, n_tokens bigint, "
     "sequence_id bigint, position bigint, capacity bigint, sequence_tokens bigint"
@@ -63,15 +64,10 @@ def pack(
     start = F.coalesce("start", F.lit(0))
     size = F.least(F.col("total") - start, F.lit(longest))
     pieces = pieces.select("doc_id", start.alias("token_start"), size.alias("n_tokens"))
-    # Equal pieces are counted and numbered, so that any number of them spreads over the shards.
     pieces = keep(pieces.groupBy(pieces.columns).count(), "pieces")
     n_shards = math.ceil((pieces.agg(F.sum("count")).first()[0] or 1) / pieces_per_shard)
-    pieces = pieces.withColumn("copy", F.explode(indexes(F.col("count")))).drop("count")
-
-    shard = F.pmod(F.xxhash64("doc_id", "token_start", "copy"), F.lit(n_shards))
-    shards = pieces.where("n_tokens > 0").withColumn("shard", shard).groupBy("shard")
-    placed = shards.applyInArrow(lambda table: _pack_shard(table, costs), _PLACEMENTS)
-    return placed.unionByName(pieces.where("n_tokens = 0").drop("copy"), allowMissingColumns=True)
+    shards = _deal_out(pieces, n_shards).groupBy("shard")
+    return shards.applyInArrow(lambda table: _pack_shard(table, costs), _PLACEMENTS)
 
 
 def fill_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
@@ -121,19 +117,33 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], l
     return sequences, positions
 
 
+def _deal_out(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """Deal each piece's ``count`` over neighbouring shards, as one row of ``copies`` per shard."""
+    n_turns = F.least("count", F.lit(n_shards))
+    first = F.pmod(F.xxhash64("doc_id", "token_start", "n_tokens"), F.lit(n_shards))
+    return pieces.withColumn("turn", F.explode(indexes(n_turns))).select(
+        *_PIECE,
+        ((first + F.col("turn")) % n_shards).alias("shard"),
+        F.ceil((F.col("count") - F.col("turn")) / n_shards).alias("copies"),
+    )
+
+
 def _pack_shard(pieces: pa.Table, costs: dict[int, float]) -> pa.Table:
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-    pieces = pieces.sort_by(order)
-    sizes = pieces["n_tokens"].to_pylist()
-    sequences, positions = map(np.array, best_fit(sizes, costs))
+    first_id = pieces["shard"][0].as_py() << _SHARD_ID_BITS
+    copies = np.repeat(np.arange(len(pieces)), pieces["copies"])
+    pieces = pieces.select(_PIECE).take(copies).sort_by(order)
+    sizes = [size for size in pieces["n_tokens"].to_pylist() if size]
+    sequences, positions = np.array(best_fit(sizes, costs), np.int64)
     loads = np.bincount(sequences, sizes).astype(np.int64)
     downsized = [min((c, n) for n, c in costs.items() if n >= load)[1] for load in loads]
-    return pa.table(
-        {name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")}
-        | {
-            "sequence_id": sequences + (pieces["shard"][0].as_py() << _SHARD_ID_BITS),
-            "position": positions,
-            "capacity": np.array(downsized, np.int64)[sequences],
-            "sequence_tokens": loads[sequences],
-        }
-    )
+    places = {
+        "sequence_id": sequences + first_id,
+        "position": positions,
+        "capacity": np.array(downsized, np.int64)[sequences],
+        "sequence_tokens": loads[sequences],
+    }
+    nowhere = pa.nulls(len(pieces) - len(sizes), pa.int64())
+    for name, values in places.items():
+        pieces = pieces.append_column(name, pa.chunked_array([values, nowhere]))
+    return pieces

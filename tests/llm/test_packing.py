@@ -82,6 +82,21 @@ def test_odd_rows(spark):
     assert len({row.sequence_id >> 32 for row in placements if row.doc_id == 4}) > 5
 
 
+def test_rows_without_ids_and_a_much_repeated_row_fill_the_shards_evenly(spark):
+    rows = [(None, size) for size in range(1, 601)] + [(1, 7)] * 400
+    placements = packing.pack(literal_table(spark, rows, LENGTHS), pieces_per_shard=100).collect()
+    assert_sound(placements, packing.DEFAULT_COSTS)
+    assert_rows([(row.doc_id, row.n_tokens) for row in placements], rows)
+    shards = grouped(placements, lambda row: row.sequence_id >> 32).values()
+    assert [sum(row.doc_id == 1 for row in shard) for shard in shards] == [40] * 10
+    assert max(map(len, shards)) < 130
+
+
+def test_only_empty_documents(spark):
+    placements = packing.pack(literal_table(spark, [(1, 0), (1, 0), (2, None)], LENGTHS))
+    assert_rows(placements, [(n, 0, 0, None, None, None, None) for n in (1, 1, 2)])
+
+
 def test_no_rows_and_no_lengths(spark):
     nothing = literal_table(spark, [], LENGTHS)
     assert packing.pack(nothing).collect() == []
