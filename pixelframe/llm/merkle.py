@@ -2,8 +2,9 @@
 
 A paragraph is a line. A section ends at an empty line or at a paragraph whose digest says so, one
 in four on average. Since content and not position sets these ends, an insertion changes only its
-own branch. Under each paragraph hang short hashes of its sentences, which narrow an edit down
-further. Trees are built by DataFrame functions, and are compared without their texts.
+own branch. Under each paragraph hang short hashes of its sentences, long ones in several pieces,
+which narrow an edit down further. Trees are built by DataFrame functions, and are compared without
+their texts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pixelframe.llm.columns import bind, indexes, once, or_empty
 
 # The first hex digit of a digest that ends a section is below this one.
 _SECTION_END_BELOW = "4"
-_AFTER_SENTENCE = r"(?<=[.!?] )"
+# Up to a stop within 64 characters, else on to the end of a word, else 128 characters.
+_SENTENCE_PIECE = r"(?s).{0,63}?(?:[.!?] |[。！？])|.{1,64}[^\s。！？]{0,64}[\s。！？]?"
 _TREES_AT_ONCE = 256
 
 
@@ -71,7 +73,7 @@ def _tree_of_lines(lines: Column) -> Column:
         return F.struct(hashes.alias("hashes"), sizes.alias("sizes")).alias(name)
 
     def sentences_of(line: Column) -> Column:
-        return F.split(F.concat(line, F.lit("\n")), _AFTER_SENTENCE)
+        return F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_SENTENCE_PIECE), 0)
 
     def tree(sections: Column, paragraphs: Column) -> Column:
         digests = F.transform(sections, lambda members: _digest("section", members))

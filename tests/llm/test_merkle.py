@@ -59,6 +59,21 @@ def test_an_edit_inside_a_paragraph_is_narrowed_to_its_sentence(spark):
     assert found.likeness == pytest.approx(32 / 40)
 
 
+@pytest.mark.parametrize("gap", [" ", "", "😀", "。"])
+def test_an_edit_is_located_in_a_text_without_full_stops(spark, gap):
+    kept, old_end, new_end = (gap.join(made_up.words(n, n)) for n in (3000, 1000, 1001))
+    (found,) = compared(spark, [(kept + old_end, kept + new_end)])
+    assert found.likeness == pytest.approx(0.75, abs=0.08)
+    assert abs(found.removed[0].start - len(kept)) <= 129
+    assert found.removed[-1].end == len(kept + old_end)
+
+
+def test_pieces_line_up_again_after_an_insertion(spark):
+    old = made_up.prose(1, 20_000)
+    (found,) = compared(spark, [(old, f"a few more words {old}")])
+    assert found.likeness > 0.95
+
+
 def test_likeness_is_the_shared_part_of_both_texts(spark):
     draw = random.Random(1)
     texts = ["\n".join(draw.choices([*LINES[:6], ""], k=n % 15)) for n in range(300)] + [None, ""]
