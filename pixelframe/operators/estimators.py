@@ -13,10 +13,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelframe.operators.boosting import BoostedTrees
 from pixelframe.operators.training import fit_classifier, map_fits, training_partitions
+from pixelframe.operators.tree_training import has_tree_steps
 from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SEED
 
 _NO_ITERATION_LIMIT = 2**31 - 1
@@ -74,6 +76,8 @@ def boosted_trees(num_trees: int = 10, max_depth: int = 3, seed: int = SEED) ->
         featureSubsetStrategy="sqrt",
         seed=seed,
     )
+    if has_tree_steps(SparkSession.active()):
+        return BoostedTrees(binary)
     return EachAgainstRest(binary)
 
 
