@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import model_vector
+from pixelframe.operators.tree_training import fit_forest, has_tree_steps, is_plain_forest
 from pixelframe.partitioning import cached, drop_nearby_repeats
 from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SIDE
 
@@ -117,7 +118,7 @@ def required_features(feature_kind: str) -> Column:
 def fit_classifier(
     estimator: Estimator, train: DataFrame, classes: Sequence[int] = ALL_CLASSES
 ) -> Classifier:
-    """Fit on ``label`` and ``features``.
+    """Fit on ``label`` and ``features``, which must be finite, as those of images are.
 
     The classes are numbered without gaps, as some estimators assume, and their number is declared
     in the column's metadata, which saves MLlib a pass over the data.
@@ -127,6 +128,8 @@ def fit_classifier(
     numbered = train.select(as_label(number, len(classes)), "features")
     # A network has ten outputs even when it was shown fewer classes.
     unseen = tuple(label for label in ALL_CLASSES if label not in classes)
+    if is_plain_forest(estimator) and has_tree_steps(train.sparkSession):
+        return Classifier(fit_forest(estimator, numbered, max(2, len(classes))), classes + unseen)
     return Classifier(estimator.fit(numbered), classes + unseen)
 
 

@@ -8,20 +8,87 @@ versions of Spark go through the estimators.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 from py4j.java_gateway import JavaObject, JavaPackage
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A task ships a histogram for every node, however few of its rows reach it.
+_ROWS_PER_TASK_AND_LEAF = 256
+_MIN_HISTOGRAM_TASKS = 4
+
 
 def has_tree_steps(spark: SparkSession) -> bool:
     """Whether this version of Spark is known to have the steps that this module calls."""
     return spark.version.startswith("4.1.")
 
 
+def is_plain_forest(estimator: object) -> bool:
+    """Whether an estimator is MLlib's forest, on ``label`` and ``features`` and without weights."""
+    return (
+        type(estimator) is RandomForestClassifier
+        and (estimator.getLabelCol(), estimator.getFeaturesCol()) == ("label", "features")
+        and not estimator.isSet("weightCol")
+    )
+
+
+def fit_forest(settings: RandomForestClassifier, dataset: DataFrame, n_classes: int) -> Model:
+    """The model of ``settings.fit``, for continuous features that are known to be finite.
+
+    Rows are drawn in their own partitions. For deep trees those are then merged, so that fewer
+    histograms are shuffled. Histograms hold whole numbers, so that changes no sum.
+    """
+    context, jvm = dataset.sparkSession.sparkContext, dataset.sparkSession._jvm
+    spark, forest = jvm.org.apache.spark, settings._to_java()
+    steps, rows = spark.ml.tree.impl, _instances(dataset)
+    n_trees, seed = settings.getNumTrees(), settings.getSeed()
+    subsets, nothing = settings.getFeatureSubsetStrategy(), jvm.scala.Option.empty()
+    kind = spark.mllib.tree.configuration.Algo.Classification()
+    no_categories = jvm.PythonUtils.toScalaMap({})
+    strategy = forest.getOldStrategy(no_categories, n_classes, kind, forest.getOldImpurity())
+    strategy.setBootstrap(settings.getBootstrap())
+    metadata = steps.DecisionTreeMetadata.buildMetadata(rows, strategy, n_trees, subsets)
+    splits = _scala_object(steps, "RandomForest").findSplits(rows, metadata, seed)
+    drawn = steps.BaggedPoint.convertToBaggedRDD(
+        steps.TreePoint.convertToTreeRDD(rows, splits, metadata),
+        settings.getSubsamplingRate(),
+        n_trees,
+        settings.getBootstrap(),
+        getattr(steps.BaggedPoint, "convertToBaggedRDD$default$5")(),
+        seed,
+    )
+    n_tasks = histogram_tasks(metadata.numExamples(), settings.getMaxDepth())
+    if n_tasks < drawn.getNumPartitions():
+        drawn = drawn.toJavaRDD().coalesce(n_tasks).rdd()
+    shared = context._jsc.broadcast(splits)
+    drawn.persist(spark.storage.StorageLevel.MEMORY_AND_DISK())
+    try:
+        trees = steps.RandomForest.runBagged(
+            drawn, metadata, shared, strategy, n_trees, subsets, seed, nothing, True, nothing, 0
+        )
+    finally:
+        drawn.unpersist(False)
+        shared.destroy()
+    models = spark.ml.classification
+    typed = context._gateway.new_array(models.DecisionTreeClassificationModel, n_trees)
+    for number, tree in enumerate(trees):
+        typed[number] = forest.copyValues(tree, spark.ml.param.ParamMap())
+    size = metadata.numFeatures()
+    fitted = models.RandomForestClassificationModel(forest.uid(), typed, size, n_classes)
+    fitted = forest.copyValues(fitted, spark.ml.param.ParamMap())
+    return settings._copyValues(settings._create_model(fitted))
+
+
+def histogram_tasks(n_rows: int, max_depth: int) -> int:
+    """How many tasks a forest's rows can keep busy enough to be worth their histograms."""
+    return max(_MIN_HISTOGRAM_TASKS, math.ceil(n_rows / (_ROWS_PER_TASK_AND_LEAF << max_depth)))
+
+
 def split_thresholds(dataset: DataFrame, settings: GBTClassifier) -> np.ndarray:
     """The thresholds that MLlib would try, a row per feature, filled up with infinity."""
     steps = dataset.sparkSession._jvm.org.apache.spark.ml.tree.impl
