@@ -22,6 +22,7 @@ from pixelframe.operators.split import assign_sides
 from pixelframe.partitioning import spread
 from pixelframe.plans.preparation.ingest import unpacked_deliveries
 from pixelframe.schema import GRAY, RGB, SEED, TEST, TRAIN
+from pixelframe.settings import small_arrow_batches
 from pixelframe.sources import batch_files
 from pixelframe.sources.filesystem import escape_glob
 from pixelframe.sources.tables import read_table
@@ -57,7 +58,8 @@ def classify_batch_folders(
     files = batch_files.read_batch_files(spark, paths, file_id, delivered_as)
     folder = run_folder(spark, f"classify_{feature_kind}", output)
     forest = random_forest(num_trees, max_depth, seed)
-    return train_on_batches(files, forest, feature_kind, folder, seed).report
+    with small_arrow_batches(spark):
+        return train_on_batches(files, forest, feature_kind, folder, seed).report
 
 
 def train_on_batches(
@@ -252,5 +254,6 @@ def _store_examples(
     records = batch_files.balanced_records(files.drop("collection", "modified_at"))
     if RGB not in feature_kinds:
         records = records.withColumn("image", to_gray("image"))
-    stored = batch_files.store_records(records, f"{folder}/records")
+    with small_arrow_batches(files.sparkSession):
+        stored = batch_files.store_records(records, f"{folder}/records")
     return stored, batch_files.images_of(stored).where(is_class("label")).drop("file_path")

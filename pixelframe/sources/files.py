@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pixelframe.settings import small_arrow_batches
 from pixelframe.sources.filesystem import TaskFileSystems, glob, make_folder, require_new
 from pixelframe.sources.tables import literal_table
 from pixelframe.sources.workspace import materialize
@@ -115,12 +116,13 @@ def write_files(files: DataFrame, folder: str) -> int:
                     system.create_dir(parent)
                     folders.add(parent)
                 with system.open_output_stream(f"{parent}/{unfinished}", compression=None) as out:
-                    out.write(data.as_py() or b"")
+                    out.write(data.as_buffer() or b"")
                 system.move(f"{parent}/{unfinished}", f"{base}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = files.select("file_path", "file_data").mapInArrow(write, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    with small_arrow_batches(files.sparkSession):
+        return written.agg(F.sum("n_files")).first()[0] or 0
 
 
 def _resolve_roots(spark: SparkSession, paths: Sequence[str]) -> list[str]:
