@@ -163,14 +163,27 @@ def _nearest(rows: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray,
 
     Samples are whole numbers, so the sums are exact, and a tie always goes to the earlier place.
     """
-    others, k = others.astype(np.float64), min(k, len(others))
-    lengths, best = np.square(others).sum(axis=1), np.zeros((len(rows), k), np.int64)
+    (others, lengths), k = _centred(others), min(k, len(others))
+    places, squares = np.zeros((len(rows), k), np.int64), np.zeros((len(rows), k))
     for start in range(0, len(rows) if k else 0, _ROWS_PER_PRODUCT):
-        block = rows[start : start + _ROWS_PER_PRODUCT].astype(np.float64)
-        squares = np.square(block).sum(axis=1)[:, None] - 2 * block @ others.T + lengths
-        keys = squares.astype(np.int64) << 32 | np.arange(len(others))
-        best[start : start + len(block)] = np.sort(np.partition(keys, k - 1)[:, :k])
-    return best & 0xFFFFFFFF, (best >> 32).astype(np.float64)
+        part = slice(start, start + _ROWS_PER_PRODUCT)
+        block, own_lengths = _centred(rows[part])
+        gaps = (-2 * block @ others.T).astype(np.int32)
+        gaps += lengths
+        for rank in range(k):
+            best = np.arange(len(block)), gaps.argmin(axis=1)
+            places[part, rank], squares[part, rank] = best[1], gaps[best] + own_lengths
+            gaps[best] = np.iinfo(np.int32).max
+    return places, squares
+
+
+def _centred(pictures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The samples moved to -128 to 127, and each picture's squared length.
+
+    Sums of 1,024 products of these stay within 2**24, where single precision is still exact.
+    """
+    centred = np.subtract(pictures, 128, dtype=np.float32)
+    return centred, np.einsum("ij,ij->i", centred, centred).astype(np.int32)
 
 
 def _matrix(pixels: pa.Array | pa.ChunkedArray) -> np.ndarray:

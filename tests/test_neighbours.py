@@ -1,12 +1,13 @@
 """Nearest neighbours against the distances between all uploads and all examples."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from pixelframe.operators.image_tables import labelled_pictures
-from pixelframe.operators.neighbours import nearest_examples
+from pixelframe.operators.neighbours import _nearest, nearest_examples
 from pixelframe.plans.modelling.experiments import nearest_neighbour_classifier
 from pixelframe.sources.tables import read_table
 from tests.support import made_up, plain
@@ -55,3 +56,19 @@ def test_no_examples_few_examples_and_copies_of_one(spark, tmp_path, n_copies):
     folder = made_up.write_tables(tmp_path, made_up.awkward_tables() | {"planar_images": copies})
     result = nearest_neighbour_classifier(spark, folder).collect()
     assert share_of_true_neighbours(result, DataSet(folder)) == 1 if copies else result == []
+
+
+def test_a_tile_is_searched_exactly_without_widening_it_to_doubles():
+    others = np.random.default_rng(0).integers(0, 256, (2000, 1024), np.uint8)
+    others[:6], others[6:12] = 0, 255
+    others[1, -1], others[7, -1] = 1, 254
+    rows = others[:20]
+    tracemalloc.start()
+    places, squares = _nearest(rows, others, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    exact = np.array([np.square(others - row.astype(np.int32)).sum(axis=1) for row in rows])
+    assert (places == exact.argsort(kind="stable")[:, :8]).all()
+    assert (squares == np.sort(exact)[:, :8]).all()
+    assert (_nearest(rows, others[:12], 12)[1] == np.sort(exact[:, :12])).all()
+    assert peak < 8 * others.size
