@@ -5,6 +5,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from pixelframe.operators import estimators
+from pixelframe.operators.experiments import Trial, run_trials
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.training import as_label, fit_classifier, training_set
 from pixelframe.sources.tables import read_table
@@ -29,3 +30,16 @@ def test_a_deep_forest_ships_histograms_from_few_tasks_and_stays_the_same(spark,
         assert forest.toDebugString == expected.toDebugString
         assert forest.extractParamMap() == expected.extractParamMap()
         assert forest.transform(rows).collect() == expected.transform(rows).collect()
+
+
+def assert_same_without_checking_each_value(experiment, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("values are checked"))
+        result = sorted(experiment().collect())
+    monkeypatch.setattr("pixelframe.operators.training.has_tree_steps", lambda spark: False)
+    assert result == sorted(experiment().collect())
+
+
+def test_trials_need_no_check_of_each_value(pictures, monkeypatch):
+    trials = {"rgb": Trial(estimators.random_forest(2, 3), "rgb")}
+    assert_same_without_checking_each_value(lambda: run_trials(pictures, KEY, trials), monkeypatch)
