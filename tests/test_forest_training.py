@@ -5,7 +5,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from pixelframe.operators import estimators
-from pixelframe.operators.experiments import Trial, run_trials
+from pixelframe.operators.experiments import Trial, cross_validate, run_trials
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.training import as_label, fit_classifier, training_set
 from pixelframe.sources.tables import read_table
@@ -43,3 +43,10 @@ def assert_same_without_checking_each_value(experiment, monkeypatch):
 def test_trials_need_no_check_of_each_value(pictures, monkeypatch):
     trials = {"rgb": Trial(estimators.random_forest(2, 3), "rgb")}
     assert_same_without_checking_each_value(lambda: run_trials(pictures, KEY, trials), monkeypatch)
+
+
+def test_folds_need_no_check_of_each_value(pictures, monkeypatch):
+    def folds():
+        return cross_validate(pictures, KEY, estimators.random_forest(2, 3), n_folds=2)
+
+    assert_same_without_checking_each_value(folds, monkeypatch)
