@@ -13,8 +13,10 @@ from pixelframe.functions.trees import Cut
 from pixelframe.operators import forests
 from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.partitioning import spread
+from pixelframe.settings import small_arrow_batches
 from pixelframe.sources.batch_files import balanced_records, images_of
 from pixelframe.sources.tables import read_table
+from pixelframe.sources.workspace import materialize
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,9 @@ def evaluate_stored_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per model, with the mean probability that it gives to the true label.
     """
     files = read_table(spark, data_dir, "batch_files").select("file_id", "file_data")
-    return forests.evaluate(images_of(balanced_records(files)), _nodes(spark, data_dir))
+    report = forests.evaluate(images_of(balanced_records(files)), _nodes(spark, data_dir))
+    with small_arrow_batches(spark):
+        return materialize(report, "evaluation")
 
 
 def forest_size_curve(

@@ -37,3 +37,8 @@ def run_in_few_tasks(spark, tmp_path, monkeypatch):
 def test_classifying(run_in_few_tasks):
     (report,) = run_in_few_tasks("classify_gray_batches")
     assert report.n_images == N_FILES * IMAGES_PER_FILE
+
+
+def test_evaluating_stored_forests(run_in_few_tasks):
+    report = run_in_few_tasks("evaluate_stored_forests")
+    assert {row.n_images for row in report} == {N_FILES * IMAGES_PER_FILE}
