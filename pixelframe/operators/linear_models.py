@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import array_sum, linear_scores
 from pixelframe.functions.images import evaluated_once
 from pixelframe.functions.scores import best_class
+from pixelframe.functions.stacks import model_batches
+from pixelframe.operators.blocks import Block, cached_blocks, sum_in_order
+from pixelframe.operators.components import exact_components
 from pixelframe.operators.profiles import class_pixel_sums
-from pixelframe.operators.training import fit_classifier, training_set
-from pixelframe.schema import GRAY, MAX_SAMPLE, NUM_FEATURES
+from pixelframe.operators.training import lay_out, training_partitions
+from pixelframe.schema import GRAY, MAX_SAMPLE, NUM_FEATURES, SIDE
 from pixelframe.sources.tables import literal_table
 
 SCORE_TOLERANCE = 1e-6
 """Log scores this close count as equal, and the lowest class wins."""
 
+# A usual p * (1 - p) among ten classes. It affects the speed of a fit, but not its minimum.
+_CURVATURE = 0.05
+_GRADIENT_TOLERANCE = 1e-6
+_REMEMBERED_STEPS = 30
+_ROWS_PER_PRODUCT = 256
+
 
 class LinearModel(NamedTuple):
     """An intercept and 1,024 weights for each of at most ten classes."""
@@ -84,24 +94,41 @@ def fit_softmax_regression(
 ) -> tuple[LinearModel, int]:
     """Minimise mean log loss plus ``penalty`` times the squared weights; also count iterations.
 
-    Features are not standardised and intercepts are not penalised.
+    Features are not standardised and intercepts are not penalised. The images are cached as bytes,
+    and each iteration adds up their gradients. Neighbouring pixels are much alike, so the search
+    runs along the scaled principal components, where it needs far fewer iterations.
     """
     n_images, labels = examples.agg(F.count("*"), F.collect_set("label")).first()
     classes = sorted(labels)
     if len(classes) < 2:
         zeros = np.zeros((len(classes), NUM_FEATURES[GRAY]))
         return LinearModel(classes, zeros[:, 0], zeros), 0
-    estimator = LogisticRegression(
-        family="multinomial",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=1e-8,
-        maxIter=max_iterations,
-    )
-    with training_set(examples, key, n_images) as data:
-        fitted = fit_classifier(estimator, data.with_features(), classes).model
-    intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-    return LinearModel(classes, intercepts, weights), fitted.summary.totalIterations
+    found = exact_components(examples, GRAY)
+    if found.n_images < n_images:
+        raise ValueError(f"gray models need readable {SIDE} x {SIDE} images")
+    stiffness = _CURVATURE * np.maximum(found.variances, 1e-12) + 2 * penalty
+    axes, offset_scale = found.directions / np.sqrt(stiffness)[:, None], _CURVATURE**-0.5
+
+    def model_at(point: np.ndarray) -> LinearModel:
+        weights = point[:, 1:] @ axes
+        return LinearModel(classes, point[:, 0] * offset_scale - weights @ found.means, weights)
+
+    # A sample takes an eighth of the room of a feature.
+    n_partitions = training_partitions(n_images, NUM_FEATURES[GRAY] // 8)
+    images = lay_out(examples, key, n_partitions).select("label", "image")
+    with cached_blocks(images, lambda batches: model_batches(batches, GRAY, "label")) as blocks:
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            model = model_at(point)
+            means = sum_in_order(blocks.map(partial(_softmax_sums, *model))) / n_images
+            losses, by_intercept, by_weight = means[:, 0], means[:, 1], means[:, 2:]
+            centred = by_weight + 2 * penalty * model.weights - np.outer(by_intercept, found.means)
+            gradient = np.column_stack([by_intercept * offset_scale, centred @ axes.T])
+            return losses.sum() + penalty * np.square(model.weights).sum(), gradient
+
+        start = np.zeros((len(classes), 1 + len(axes)))
+        best, n_iterations = _minimise(objective, start, max_iterations)
+    return model_at(best), n_iterations
 
 
 def class_losses(examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -118,3 +145,54 @@ def class_losses(examples: DataFrame, model: LinearModel) -> DataFrame:
             F.avg(log_total - F.element_at(scores, place.cast("int"))).alias("log_loss"),
         )
     )
+
+
+def _softmax_sums(
+    classes: list[int], intercepts: np.ndarray, weights: np.ndarray, block: Block
+) -> np.ndarray:
+    """Per class: the log loss of its images, then the slopes of its intercept and its weights."""
+    sums = np.zeros((len(classes), 2 + weights.shape[1]))
+    for start in range(0, len(block[0]), _ROWS_PER_PRODUCT):
+        samples, labels = (part[start : start + _ROWS_PER_PRODUCT] for part in block)
+        samples, is_own = samples.astype(np.float64), labels[:, None] == classes
+        scores = samples @ weights.T / MAX_SAMPLE + intercepts
+        scores -= scores.max(axis=1, keepdims=True)
+        log_chances = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        errors = np.exp(log_chances) - is_own
+        sums[:, 0] -= (log_chances * is_own).sum(axis=0)
+        sums[:, 1] += errors.sum(axis=0)
+        sums[:, 2:] += errors.T @ samples / MAX_SAMPLE
+    return sums
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, int]:
+    """L-BFGS for a convex function that also gives its gradient. Returns the point and the steps."""
+    (value, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
+    for n_steps in range(max_steps):
+        if np.linalg.norm(gradient) <= _GRADIENT_TOLERANCE:
+            return point, n_steps
+        step = _newton_step(gradient, history)
+        while (reached := objective(point + step))[0] > value + 1e-4 * np.vdot(gradient, step):
+            step = step / 2
+        if reached[0] >= value:
+            return point, n_steps
+        if np.vdot(step, change := reached[1] - gradient) > 0:
+            history.append((step, change))
+        point, (value, gradient) = point + step, reached
+    return point, max_steps
+
+
+def _newton_step(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The step to the minimum, judged by how earlier steps changed the gradient."""
+    result, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(np.vdot(step, result) / np.vdot(step, change))
+        result = result - shares[-1] * change
+    if history:
+        step, change = history[-1]
+        result = result * np.vdot(step, change) / np.vdot(change, change)
+    for (step, change), share in zip(history, reversed(shares)):
+        result = result + (share - np.vdot(change, result) / np.vdot(step, change)) * step
+    return result
