@@ -17,6 +17,7 @@ from pixelframe.functions.features import gray_vector, with_digest
 from pixelframe.operators import forests
 from pixelframe.operators.image_tables import triage_uploads
 from pixelframe.schema import IMAGES, QUARANTINE
+from pixelframe.settings import small_arrow_batches
 from pixelframe.sources import batch_files
 from pixelframe.sources.commits import CommittedTable
 from pixelframe.sources.files import empty_files
@@ -81,7 +82,8 @@ class BatchFileIngest(AppendJob):
         self, interval: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
         self._quarantine_empty_files()
-        query = super().start(interval, state_partitions)
+        with small_arrow_batches(self.spark):
+            query = super().start(interval, state_partitions)
         if interval:
             Thread(target=self._sweep_while_active, args=[query], daemon=True).start()
         return query
