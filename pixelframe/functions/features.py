@@ -21,6 +21,7 @@ from pixelframe.functions.stacks import (
     list_array,
     luma,
     model_samples,
+    required_samples,
     vector_array,
 )
 from pixelframe.functions.udfs import ImageFunction, stack_udf
@@ -135,6 +136,20 @@ def linear_scores(
     return scores(image)
 
 
+def sample_prediction(feature_kind: str, scores: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The place of the highest score that a function gives the unscaled features of ``image``.
+
+    Several such columns share one Python worker, which gets each image once.
+    """
+
+    def predict(images: pa.Array) -> pa.Array:
+        runs = required_samples(images, feature_kind)
+        best = [scores(samples).argmax(axis=1) for _, samples in runs]
+        return pa.array(np.concatenate([np.empty(0), *best]))
+
+    return F.arrow_udf(predict, DoubleType())("image")
+
+
 def dense_vector(values: Column) -> Column:
     """A number array as a dense vector; null if it is empty or any value is not a finite number."""
     doubles = values.cast("array<double>")

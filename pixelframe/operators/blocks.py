@@ -16,6 +16,8 @@ Block = tuple[np.ndarray, np.ndarray]
 """A ``uint8`` matrix with one row per example, and the examples' classes."""
 
 _PARTIALS_PER_SUM = 32
+# Training partitions are sized for doubles, and a sample takes an eighth of that room.
+_PARTITIONS_PER_TASK = 8
 
 
 @contextmanager
@@ -42,6 +44,13 @@ def cached_blocks(
         blocks.unpersist()
 
 
+def merged(blocks: RDD) -> RDD:
+    """The same blocks in fewer tasks that fill whole waves of the cores. Nothing is shuffled."""
+    cores, n_partitions = blocks.context.defaultParallelism, blocks.getNumPartitions()
+    n_tasks = cores * math.ceil(n_partitions / (_PARTITIONS_PER_TASK * cores))
+    return blocks.coalesce(n_tasks) if n_tasks < n_partitions else blocks
+
+
 def sum_in_order(arrays: RDD) -> np.ndarray:
     """Add arrays up in a fixed order, so a rerun rounds alike. No step gets more than a few."""
 

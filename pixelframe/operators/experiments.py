@@ -1,6 +1,6 @@
 """Ways to train on some examples and test the model on the others.
 
-Each function widens and caches its examples once, however many models it fits. Only counts and
+Each function lays out and caches its examples once, however many models it fits. Only counts and
 fitted models come back from the cluster.
 """
 
@@ -21,6 +21,7 @@ from pixelframe.operators.training import (
     Classifier,
     TrainingSet,
     fit_classifier,
+    learns_from_samples,
     map_fits,
     required_features,
     training_set,
@@ -65,7 +66,8 @@ def run_trials(
     hits = {}
     if classes:
         kinds = sorted({trials[name].feature_kind for name in classes})
-        with training_set(sided, key, n_images, kinds) as data:
+        needs_vectors = not all(learns_from_samples(trials[name].estimator) for name in classes)
+        with training_set(sided, key, n_images, kinds, needs_vectors=needs_vectors) as data:
             hits = _fit_and_count(data, {name: trials[name] for name in classes}, classes)
     rows = [
         (name, n_images, n_test, n_train, *hits.get(name, (None, None)))
@@ -150,7 +152,7 @@ def _fit_and_count(
     def fit(name: str) -> Classifier:
         trial = trials[name]
         train = data.with_features(trial.feature_kind).where(_learns_from(trial))
-        return fit_classifier(trial.estimator.copy(), train, classes[name])
+        return fit_classifier(trial.estimator.copy(), train, classes[name], trial.feature_kind)
 
     classifiers = map_fits(data.rows.sparkSession, fit, list(trials), data.n_partitions)
     scored, counts = data.rows, []

@@ -15,8 +15,10 @@ from pixelframe.functions.features import array_sum, linear_scores
 from pixelframe.functions.images import evaluated_once
 from pixelframe.functions.scores import best_class
 from pixelframe.functions.stacks import model_batches
-from pixelframe.operators.blocks import Block, cached_blocks, sum_in_order
+from pixelframe.operators.blocks import cached_blocks, sum_in_order
 from pixelframe.operators.components import exact_components
+from pixelframe.operators.descent import newton_step
+from pixelframe.operators.pixel_regression import softmax_sums
 from pixelframe.operators.profiles import class_pixel_sums
 from pixelframe.operators.training import lay_out, training_partitions
 from pixelframe.schema import GRAY, MAX_SAMPLE, NUM_FEATURES, SIDE
@@ -29,7 +31,6 @@ SCORE_TOLERANCE = 1e-6
 _CURVATURE = 0.05
 _GRADIENT_TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 30
-_ROWS_PER_PRODUCT = 256
 
 
 class LinearModel(NamedTuple):
@@ -120,7 +121,7 @@ def fit_softmax_regression(
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = model_at(point)
-            means = sum_in_order(blocks.map(partial(_softmax_sums, *model))) / n_images
+            means = sum_in_order(blocks.map(partial(softmax_sums, *model))) / n_images
             losses, by_intercept, by_weight = means[:, 0], means[:, 1], means[:, 2:]
             centred = by_weight + 2 * penalty * model.weights - np.outer(by_intercept, found.means)
             gradient = np.column_stack([by_intercept * offset_scale, centred @ axes.T])
@@ -147,24 +148,6 @@ def class_losses(examples: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def _softmax_sums(
-    classes: list[int], intercepts: np.ndarray, weights: np.ndarray, block: Block
-) -> np.ndarray:
-    """Per class: the log loss of its images, then the slopes of its intercept and its weights."""
-    sums = np.zeros((len(classes), 2 + weights.shape[1]))
-    for start in range(0, len(block[0]), _ROWS_PER_PRODUCT):
-        samples, labels = (part[start : start + _ROWS_PER_PRODUCT] for part in block)
-        samples, is_own = samples.astype(np.float64), labels[:, None] == classes
-        scores = samples @ weights.T / MAX_SAMPLE + intercepts
-        scores -= scores.max(axis=1, keepdims=True)
-        log_chances = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        errors = np.exp(log_chances) - is_own
-        sums[:, 0] -= (log_chances * is_own).sum(axis=0)
-        sums[:, 1] += errors.sum(axis=0)
-        sums[:, 2:] += errors.T @ samples / MAX_SAMPLE
-    return sums
-
-
 def _minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
 ) -> tuple[np.ndarray, int]:
@@ -173,7 +156,7 @@ def _minimise(
     for n_steps in range(max_steps):
         if np.linalg.norm(gradient) <= _GRADIENT_TOLERANCE:
             return point, n_steps
-        step = _newton_step(gradient, history)
+        step = newton_step(gradient, history)
         while (reached := objective(point + step))[0] > value + 1e-4 * np.vdot(gradient, step):
             step = step / 2
         if reached[0] >= value:
@@ -182,17 +165,3 @@ def _minimise(
             history.append((step, change))
         point, (value, gradient) = point + step, reached
     return point, max_steps
-
-
-def _newton_step(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
-    """The step to the minimum, judged by how earlier steps changed the gradient."""
-    result, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(np.vdot(step, result) / np.vdot(step, change))
-        result = result - shares[-1] * change
-    if history:
-        step, change = history[-1]
-        result = result * np.vdot(step, change) / np.vdot(change, change)
-    for (step, change), share in zip(history, reversed(shares)):
-        result = result + (share - np.vdot(change, result) / np.vdot(step, change)) * step
-    return result

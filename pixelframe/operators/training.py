@@ -13,14 +13,18 @@ from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.features import model_vector
+from pixelframe.functions.stacks import unfit_message
+from pixelframe.operators.pixel_forests import FOREST_SETTINGS, fit_pixel_forest
+from pixelframe.operators.pixel_regression import REGRESSION_SETTINGS, fit_pixel_regression
 from pixelframe.operators.tree_training import fit_forest, has_tree_steps, is_plain_forest
 from pixelframe.partitioning import cached, drop_nearby_repeats
-from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES, SIDE
+from pixelframe.schema import GRAY, NUM_CLASSES, NUM_FEATURES
 
 ALL_CLASSES = tuple(range(NUM_CLASSES))
 
@@ -56,7 +60,7 @@ class Classifier(NamedTuple):
 
 
 class TrainingSet(NamedTuple):
-    """Cached examples with one vector column per feature kind, named after the kind."""
+    """Cached examples with their ``image`` and a vector column per feature kind, named after it."""
 
     rows: DataFrame
     n_partitions: int
@@ -73,14 +77,17 @@ def training_set(
     n_rows: int,
     feature_kinds: Sequence[str] = (GRAY,),
     has_repeats: bool = False,
+    needs_vectors: bool = True,
 ) -> Iterator[TrainingSet]:
-    """Lay examples out by key, widen their images to vectors, and cache them while in use."""
+    """Lay examples out by key, widen their images to vectors, and cache them while in use.
+
+    Without ``needs_vectors`` only the images are cached, and only a step that asks widens them.
+    """
     n_features = sum(NUM_FEATURES[kind] for kind in feature_kinds)
     n_partitions = training_partitions(n_rows, n_features)
     images = lay_out(examples, key, n_partitions, has_repeats)
     vectors = images.withColumns({kind: required_features(kind) for kind in feature_kinds})
-    vectors = vectors.drop("image")
-    with cached(worth_caching(images, vectors, n_rows * n_features)):
+    with cached(worth_caching(images, vectors, n_rows * n_features) if needs_vectors else images):
         yield TrainingSet(vectors, n_partitions)
 
 
@@ -111,26 +118,56 @@ def lay_out(
 
 def required_features(feature_kind: str) -> Column:
     """The feature vector of ``image``. The job fails with a clear message if there is none."""
-    message = f"{feature_kind} models need readable {SIDE} x {SIDE} images with enough channels"
+    message = unfit_message(feature_kind)
     return F.coalesce(model_vector("image", feature_kind), F.raise_error(message))
 
 
 def fit_classifier(
-    estimator: Estimator, train: DataFrame, classes: Sequence[int] = ALL_CLASSES
+    estimator: Estimator,
+    train: DataFrame,
+    classes: Sequence[int] = ALL_CLASSES,
+    feature_kind: str | None = None,
 ) -> Classifier:
     """Fit on ``label`` and ``features``, which must be finite, as those of images are.
 
     The classes are numbered without gaps, as some estimators assume, and their number is declared
     in the column's metadata, which saves MLlib a pass over the data.
+
+    A ``feature_kind`` says that the features are those of ``image``. An estimator that
+    ``learns_from_samples`` then reads that column, and so does its model.
     """
     classes = tuple(sorted(classes))
     number = F.array_position(F.lit(list(classes)), F.col("label")) - 1
-    numbered = train.select(as_label(number, len(classes)), "features")
+    label, n_classes = as_label(number, len(classes)), max(2, len(classes))
+    is_forest = is_plain_forest(estimator) and has_tree_steps(train.sparkSession)
+    if feature_kind and learns_from_samples(estimator):
+        fit = fit_pixel_forest if is_forest else fit_pixel_regression
+        model = fit(estimator, train.select(label, "image"), feature_kind, n_classes)
+    elif is_forest:
+        model = fit_forest(estimator, train.select(label, "features"), n_classes)
+    else:
+        model = estimator.fit(train.select(label, "features"))
     # A network has ten outputs even when it was shown fewer classes.
-    unseen = tuple(label for label in ALL_CLASSES if label not in classes)
-    if is_plain_forest(estimator) and has_tree_steps(train.sparkSession):
-        return Classifier(fit_forest(estimator, numbered, max(2, len(classes))), classes + unseen)
-    return Classifier(estimator.fit(numbered), classes + unseen)
+    unseen = tuple(other for other in ALL_CLASSES if other not in classes)
+    return Classifier(model, classes + unseen)
+
+
+def learns_from_samples(estimator: Estimator) -> bool:
+    """Whether an estimator's model can be fitted on the bytes of images, with no vector made."""
+
+    def changed() -> set[str]:
+        usual = {param.name: value for param, value in type(estimator)().extractParamMap().items()}
+        own = {param.name: value for param, value in estimator.extractParamMap().items()}
+        return {name for name in own if name not in usual or own[name] != usual[name]}
+
+    if type(estimator) is LogisticRegression:
+        return estimator.getFamily() == "multinomial" and changed() <= REGRESSION_SETTINGS
+    return (
+        is_plain_forest(estimator)
+        and has_tree_steps(SparkSession.active())
+        and estimator.getFeatureSubsetStrategy() == "sqrt"
+        and changed() <= FOREST_SETTINGS
+    )
 
 
 def as_label(number: Column, n_classes: int) -> Column:

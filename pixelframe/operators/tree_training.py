@@ -8,8 +8,9 @@ versions of Spark go through the estimators.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from py4j.java_gateway import JavaObject, JavaPackage
@@ -74,14 +75,85 @@ def fit_forest(settings: RandomForestClassifier, dataset: DataFrame, n_classes:
     finally:
         drawn.unpersist(False)
         shared.destroy()
-    models = spark.ml.classification
-    typed = context._gateway.new_array(models.DecisionTreeClassificationModel, n_trees)
-    for number, tree in enumerate(trees):
-        typed[number] = forest.copyValues(tree, spark.ml.param.ParamMap())
-    size = metadata.numFeatures()
-    fitted = models.RandomForestClassificationModel(forest.uid(), typed, size, n_classes)
-    fitted = forest.copyValues(fitted, spark.ml.param.ParamMap())
-    return settings._copyValues(settings._create_model(fitted))
+    return _forest_model(settings, list(trees), metadata.numFeatures(), n_classes)
+
+
+def forest_of_nodes(
+    settings: RandomForestClassifier, nodes: np.ndarray, impurities: np.ndarray, n_features: int
+) -> Model:
+    """MLlib's model for the nodes of a ``PixelForest``."""
+    spark, n_classes = SparkSession.active()._jvm.org.apache.spark, nodes["counts"].shape[1]
+    parse, gini = spark.mllib.linalg.Vectors.parse, spark.mllib.tree.impurity.GiniCalculator
+    parts, tree = spark.ml.tree, spark.ml.classification.DecisionTreeClassificationModel
+    leaf, branch, split = parts.LeafNode, parts.InternalNode, parts.ContinuousSplit
+
+    def build(node: int) -> JavaObject:
+        feature, _, threshold, gain, left, counts = nodes[node].item()
+        verdict = float(counts.argmax()), float(impurities[node])
+        classes = gini(parse(str(counts.tolist())).toArray(), int(counts.sum()))
+        if left == node:
+            return leaf(*verdict, classes)
+        children = build(left), build(left + 1)
+        return branch(*verdict, gain, *children, split(feature, threshold), classes)
+
+    trees = [tree(build(root), n_features, n_classes) for root in range(settings.getNumTrees())]
+    return _forest_model(settings, trees, n_features, n_classes)
+
+
+def with_bootstrap_draws(rows: DataFrame, settings: RandomForestClassifier) -> DataFrame:
+    """Add ``draws``: how often each tree of the forest would draw the row."""
+    session, jvm = rows.sparkSession, rows.sparkSession._jvm
+    sql, nothing = jvm.org.apache.spark.sql, jvm.scala.Option.empty()
+    bagged = jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    drawn = bagged.convertToBaggedRDD(
+        rows._jdf.rdd(),
+        settings.getSubsamplingRate(),
+        settings.getNumTrees(),
+        settings.getBootstrap(),
+        getattr(bagged, "convertToBaggedRDD$default$5")(),
+        settings.getSeed(),
+    )
+    parts = {
+        "datum": sql.Encoders.row(rows._jdf.schema()),
+        "subsampleCounts": session._jsparkSession.implicits().newIntArrayEncoder(),
+    }
+    field = getattr(sql.catalyst.encoders, "AgnosticEncoders$EncoderField")
+    product = getattr(sql.catalyst.encoders, "AgnosticEncoders$ProductEncoder")
+    fields = [
+        field(name, part, False, sql.types.Metadata.empty(), nothing, nothing)
+        for name, part in parts.items()
+    ]
+    encoder = product(drawn.elementClassTag(), jvm.PythonUtils.toSeq(fields), nothing)
+    table = DataFrame(session._jsparkSession.createDataset(drawn, encoder).toDF(), session)
+    return table.select("datum.*", F.col("subsampleCounts").alias("draws"))
+
+
+def threshold_rows(
+    spark: SparkSession, sizes: Sequence[int], share: float, seed: int
+) -> list[list[int]]:
+    """For partitions of these sizes, the places of the rows that MLlib takes thresholds from."""
+    if share == 1:
+        return [list(range(size)) for size in sizes]
+    size = F.from_json(F.lit(json.dumps(sizes)), "array<int>")[F.col("id").cast("int")]
+    partitions = spark.range(len(sizes), numPartitions=len(sizes))
+    rows = partitions.select("id", F.posexplode(F.array_repeat(F.lit(0), size))).drop("col")._jdf
+    own_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = rows.javaRDD().sample(False, share, own_seed)
+    table = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows.schema()), spark)
+    places = [[] for _ in sizes]
+    for partition, place in table.collect():
+        places[partition].append(place)
+    return places
+
+
+def tree_order(spark: SparkSession, trees: Iterable[int]) -> list[int]:
+    """The order in which MLlib queues these trees' new nodes, which decides the features drawn."""
+    collections = spark._jvm.scala.collection
+    by_tree = collections.mutable.HashMap()
+    for tree in trees:
+        by_tree.update(tree, tree)
+    ordered = getattr(_scala_object(collections.immutable, "Map"), "from")(by_tree)
+    return json.loads(ordered.keysIterator().mkString("[", ",", "]"))
 
 
 def histogram_tasks(n_rows: int, max_depth: int) -> int:
@@ -113,8 +185,25 @@ def feature_subsets(
     seeds, numbers = jvm.java.util.Random(seed), _scala_object(jvm.scala.reflect, "ClassTag").Int()
     features = _scala_object(jvm.scala.collection.immutable, "Range").apply(0, n_features)
     draw = jvm.org.apache.spark.util.random.SamplingUtils.reservoirSampleAndCount
+    # As text, an array takes one call to the JVM and not one per element.
+    as_text = jvm.java.util.Arrays.toString
     while True:
-        yield np.array(list(draw(features.iterator(), size, seeds.nextLong(), numbers)._1()))
+        drawn = draw(features.iterator(), size, seeds.nextLong(), numbers)._1()
+        yield np.array(json.loads(as_text(drawn)))
+
+
+def _forest_model(
+    settings: RandomForestClassifier, trees: Sequence[JavaObject], n_features: int, n_classes: int
+) -> Model:
+    context, forest = SparkSession.active().sparkContext, settings._to_java()
+    ml = context._jvm.org.apache.spark.ml
+    models = ml.classification
+    typed = context._gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
+    for number, tree in enumerate(trees):
+        typed[number] = forest.copyValues(tree, ml.param.ParamMap())
+    fitted = models.RandomForestClassificationModel(forest.uid(), typed, n_features, n_classes)
+    fitted = forest.copyValues(fitted, ml.param.ParamMap())
+    return settings._copyValues(settings._create_model(fitted))
 
 
 def _instances(dataset: DataFrame, label: str = "label", features: str = "features") -> JavaObject:
