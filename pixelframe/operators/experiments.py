@@ -21,6 +21,7 @@ from pixelframe.operators.training import (
     Classifier,
     TrainingSet,
     fit_classifier,
+    fit_for_vectors,
     learns_from_samples,
     map_fits,
     required_features,
@@ -95,7 +96,8 @@ def predict_both_sides(
     if not classes:
         return without_predictions(sided.drop("image"))
     with training_set(sided.where(~_is_test()), key, n_images, [feature_kind]) as data:
-        classifier = fit_classifier(estimator, data.with_features(feature_kind), classes)
+        train = data.with_features(feature_kind)
+        classifier = fit_for_vectors(estimator, train, classes, feature_kind)
     featured = sided.withColumn("features", required_features(feature_kind))
     return classifier.predict_with_confidence(featured).drop("image", "features")
 
@@ -117,12 +119,14 @@ def cross_validate(
     if len(labels) < 2:
         predictions = without_predictions(dealt).select(*columns)
     else:
-        with training_set(dealt, key, n_images, [feature_kind]) as data:
+        vectors = not learns_from_samples(estimator)
+        with training_set(dealt, key, n_images, [feature_kind], needs_vectors=vectors) as data:
             rows = data.with_features(feature_kind)
 
             def predict_fold(fold: int) -> DataFrame:
                 classes = {label for other in labels.keys() - {fold} for label in labels[other]}
-                model = fit_classifier(estimator.copy(), rows.where(rows.fold != fold), classes)
+                train = rows.where(rows.fold != fold)
+                model = fit_classifier(estimator.copy(), train, classes, feature_kind)
                 return model.predict(rows.where(rows.fold == fold)).select(*columns)
 
             folds = map_fits(spark, predict_fold, sorted(labels), data.n_partitions)

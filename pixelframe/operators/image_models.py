@@ -22,12 +22,14 @@ from pixelframe.functions.scores import is_class
 from pixelframe.operators.components import leading_components
 from pixelframe.operators.training import (
     ALL_CLASSES,
-    fit_classifier,
+    fit_for_vectors,
     lay_out,
+    learns_from_samples,
     predicted_label,
     training_partitions,
     training_set,
 )
+from pixelframe.operators.tree_training import is_plain_forest
 from pixelframe.partitioning import cached
 from pixelframe.schema import GRAY, NUM_FEATURES, RGB, SEED
 
@@ -122,8 +124,9 @@ def fit_pixel_model(
     image = evaluated_once(model_image(features.getInputCol(), kind)).alias("image")
     examples = labelled.select(*key, "label", image).where(F.col("image").isNotNull())
     n_rows = (labelled.select(*key).distinct() if has_repeats else labelled).count()
-    with training_set(examples, key, n_rows, [kind], has_repeats) as data:
-        return _fit_behind(features, estimator, data.with_features(kind))
+    needs_vectors = not (is_plain_forest(estimator) and learns_from_samples(estimator))
+    with training_set(examples, key, n_rows, [kind], has_repeats, needs_vectors) as data:
+        return _fit_behind(features, estimator, data.with_features(kind), kind)
 
 
 def fit_projected_model(
@@ -149,9 +152,11 @@ def fit_projected_model(
         return _fit_behind(features, estimator, rows)
 
 
-def _fit_behind(features: ImageFeatures, estimator: Estimator, train: DataFrame) -> PipelineModel:
+def _fit_behind(
+    features: ImageFeatures, estimator: Estimator, train: DataFrame, kind: str | None = None
+) -> PipelineModel:
     labels = train.agg(F.collect_set("label")).first()[0]
     if not labels:
         raise NothingToLearn
-    model, classes = fit_classifier(estimator, train, labels)
+    model, classes = fit_for_vectors(estimator, train, labels, kind)
     return PipelineModel([features, model, Verdict(classes)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.features import model_vector
 from pixelframe.functions.stacks import unfit_message
-from pixelframe.operators.pixel_forests import FOREST_SETTINGS, fit_pixel_forest
+from pixelframe.operators.pixel_forests import FOREST_SETTINGS, PixelForest, fit_pixel_forest
 from pixelframe.operators.pixel_regression import REGRESSION_SETTINGS, fit_pixel_regression
 from pixelframe.operators.tree_training import fit_forest, has_tree_steps, is_plain_forest
 from pixelframe.partitioning import cached, drop_nearby_repeats
@@ -60,7 +60,7 @@ class Classifier(NamedTuple):
 
 
 class TrainingSet(NamedTuple):
-    """Cached examples with their ``image`` and a vector column per feature kind, named after it."""
+    """Cached examples with ``image`` and a vector column per feature kind, named after it."""
 
     rows: DataFrame
     n_partitions: int
@@ -152,6 +152,18 @@ def fit_classifier(
     return Classifier(model, classes + unseen)
 
 
+def fit_for_vectors(
+    estimator: Estimator,
+    train: DataFrame,
+    classes: Sequence[int] = ALL_CLASSES,
+    feature_kind: str | None = None,
+) -> Classifier:
+    """``fit_classifier`` for a model that must take ``features``, be saved or give chances."""
+    kind = feature_kind if is_plain_forest(estimator) else None
+    model, labels = fit_classifier(estimator, train, classes, kind)
+    return Classifier(model.to_mllib() if isinstance(model, PixelForest) else model, labels)
+
+
 def learns_from_samples(estimator: Estimator) -> bool:
     """Whether an estimator's model can be fitted on the bytes of images, with no vector made."""
 

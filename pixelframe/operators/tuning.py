@@ -15,7 +15,13 @@ from pixelframe.functions.trees import Cut
 from pixelframe.operators.estimators import random_forest
 from pixelframe.operators.metrics import accuracy
 from pixelframe.operators.split import assign_sides
-from pixelframe.operators.training import Classifier, fit_classifier, map_fits, training_set
+from pixelframe.operators.training import (
+    Classifier,
+    fit_classifier,
+    fit_for_vectors,
+    map_fits,
+    training_set,
+)
 from pixelframe.schema import GRAY, NUM_CLASSES, SEED, TEST, TRAIN
 from pixelframe.sources.tables import literal_table
 
@@ -54,11 +60,12 @@ def sweep_forests(
 
     validated, best, tested = {}, None, None
     if sizes[TRAIN] and sizes[VALIDATION]:
-        with training_set(sided, key, sizes.total(), [feature_kind]) as data:
+        with training_set(sided, key, sizes.total(), [feature_kind], needs_vectors=False) as data:
             rows = data.with_features(feature_kind)
-            validated = _validate(rows, grid, seed, data.n_partitions)
+            validated = _validate(rows, feature_kind, grid, seed, data.n_partitions)
             best = max(grid, key=validated.get)
-            final = fit_classifier(random_forest(*best, seed), rows.where(side != TEST))
+            train = rows.where(side != TEST)
+            final = fit_classifier(random_forest(*best, seed), train, feature_kind=feature_kind)
             tested = accuracy(final.predict(rows.where(side == TEST))).first().accuracy
 
     counts = (sizes.total(), sizes[VALIDATION], sizes[TEST])
@@ -87,12 +94,13 @@ def grow_until_plateau(
 
     results = {}
     if sizes[TRAIN] and sizes[TEST]:
-        with training_set(sided, key, sizes.total()) as data:
+        with training_set(sided, key, sizes.total(), needs_vectors=False) as data:
             rows, grown, previous = data.with_features(), [], None
             for step in range(1, max_steps + 1):
                 # MLlib adds the partition number to the seed, so close seeds would repeat draws.
                 estimator = random_forest(trees_per_step, max_depth, seed + ((step - 1) << 32))
-                grown.append(fit_classifier(estimator, rows.where(side == TRAIN)).model)
+                train = rows.where(side == TRAIN)
+                grown.append(fit_for_vectors(estimator, train, feature_kind=GRAY).model)
                 current = _joint_accuracy(grown, rows.where(side == TEST))
                 gain = None if previous is None else current - previous
                 results[step], previous = (current, gain), current
@@ -106,9 +114,12 @@ def grow_until_plateau(
     return literal_table(examples.sparkSession, report, _GROWTH)
 
 
-def _validate(rows: DataFrame, grid: list[Cut], seed: int, n_partitions: int) -> dict[Cut, float]:
+def _validate(
+    rows: DataFrame, feature_kind: str, grid: list[Cut], seed: int, n_partitions: int
+) -> dict[Cut, float]:
     def fit(size: Cut) -> Classifier:
-        return fit_classifier(random_forest(*size, seed), rows.where(F.col("side") == TRAIN))
+        train = rows.where(F.col("side") == TRAIN)
+        return fit_classifier(random_forest(*size, seed), train, feature_kind=feature_kind)
 
     slowest_first = sorted(grid, key=lambda size: (size.max_depth, size.num_trees), reverse=True)
     scored, shares = rows.where(F.col("side") == VALIDATION), []

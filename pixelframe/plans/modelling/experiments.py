@@ -28,7 +28,7 @@ from pixelframe.operators.image_tables import labelled_pictures
 from pixelframe.operators.metrics import accuracy
 from pixelframe.operators.neighbours import nearest_examples, with_majority_label
 from pixelframe.operators.split import assign_sides
-from pixelframe.operators.training import fit_classifier, training_set
+from pixelframe.operators.training import fit_for_vectors, training_set
 from pixelframe.operators.tuning import grow_until_plateau, sweep_forests
 from pixelframe.partitioning import spread
 from pixelframe.schema import GRAY, TRAIN
@@ -53,8 +53,9 @@ def train_random_forest(spark: SparkSession, data_dir: str, output: str | None =
     if not n_images:
         return literal_table(spark, [], _TREES)
     with training_set(examples, _KEY, n_images) as data:
-        forest = fit_classifier(estimators.random_forest(), data.with_features())
-        learned = accuracy(forest.predict(data.with_features())).first().accuracy
+        rows = data.with_features()
+        forest = fit_for_vectors(estimators.random_forest(), rows, feature_kind=GRAY)
+        learned = accuracy(forest.predict(rows)).first().accuracy
 
     nodes = save_forest(spark, forest.model, run_folder(spark, "forest", output), "forest", GRAY)
     roots = dict(nodes.where(F.col("node_no") == 0).select("tree_no", "feature_no").collect())
@@ -77,7 +78,8 @@ def publish_forest_nodes(
     n_images, nodes = examples.count(), literal_table(spark, [], SCHEMAS["forest_nodes"])
     if n_images:
         with training_set(examples, _KEY, n_images) as data:
-            forest = fit_classifier(estimators.random_forest(), data.with_features())
+            rows = data.with_features()
+            forest = fit_for_vectors(estimators.random_forest(), rows, feature_kind=GRAY)
         nodes = save_forest(spark, forest.model, f"{folder}/model", model_name, GRAY)
     stored = store(nodes, f"{folder}/forest_nodes.parquet")
     learned = forests.evaluate(examples, stored).first().accuracy if n_images else None

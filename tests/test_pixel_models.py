@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pixelframe.operators.descent import descend
 from pixelframe.operators.estimators import logistic_regression, random_forest
-from pixelframe.operators.experiments import Trial, run_trials
+from pixelframe.operators.experiments import Trial, cross_validate, run_trials
+from pixelframe.operators.image_models import ImageFeatures, fit_pixel_model
 from pixelframe.operators.training import fit_classifier, learns_from_samples, training_set
+from pixelframe.operators.tuning import sweep_forests
 from pixelframe.schema import IMAGE
 from pixelframe.sources.tables import literal_table
 
@@ -47,6 +49,26 @@ def test_trials_make_no_vectors(spark, monkeypatch):
     assert_same_without_vectors(lambda: run_trials(examples, KEY, trials), monkeypatch)
 
 
+def test_folds_make_no_vectors(spark, monkeypatch):
+    examples, forest = noisy_examples(spark, 150), random_forest(2, 3)
+    assert_same_without_vectors(lambda: cross_validate(examples, KEY, forest, 2), monkeypatch)
+
+
+def test_a_sweep_makes_no_vectors(spark, monkeypatch):
+    examples = noisy_examples(spark, 150)
+    assert_same_without_vectors(lambda: sweep_forests(examples, KEY, [2], [3]), monkeypatch)
+
+
+def test_a_model_to_keep_is_fitted_without_vectors(spark, monkeypatch):
+    examples, features = noisy_examples(spark, 150), ImageFeatures(inputCol="image")
+
+    def scored():
+        model = fit_pixel_model(examples, KEY, random_forest(2, 3), features)
+        return model.transform(examples).select("image_id", "prediction", "probability")
+
+    assert_same_without_vectors(scored, monkeypatch)
+
+
 @pytest.mark.parametrize(
     "count, n_trees, depth, memory",
     [(3, 4, 2, 256), (40, 2, 0, 256), (300, 7, 8, 1), (10_500, 2, 3, 256)],
