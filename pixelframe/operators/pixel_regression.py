@@ -106,7 +106,7 @@ def _scores(intercepts: np.ndarray, weights: np.ndarray, samples: np.ndarray) ->
 
 
 def _moments(n_classes: int, block: Block) -> np.ndarray:
-    """The rows of each class, then the sum of each feature's samples, then that of their squares."""
+    """The rows of each class, then each feature's sum of samples, then its sum of squares."""
     samples, labels = block
     squares = np.square(samples, dtype=np.uint16)
     sums = [values.sum(axis=0, dtype=np.int64) for values in (samples, squares)]
